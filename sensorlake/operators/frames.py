@@ -1,0 +1,46 @@
+"""Aggregates over a sliding time frame, at a cost that does not depend on the frame's size.
+
+Spark's range frames add up the whole frame again for every row, which is quadratic for a fast
+sensor. Here time is cut into blocks as long as the frame. A frame is then the start of one
+block plus the end of the block before it, and both are running aggregates (van Herk, 1992).
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.functions.times import floor_div, micros
+from sensorlake.operators.groups import COMBINE, SLICE, Groups, Running
+from sensorlake.operators.relational import named
+
+
+def with_trailing_frame(groups: Groups, length: timedelta, **columns: Running) -> DataFrame:
+    """Add aggregates over the rows later than `length` before each row, up to its own time."""
+    step, instant = micros(length), F.unix_micros(groups.axis)
+    is_echo = F.col("_echo") == 1
+    # Every row is echoed in the next block, at the last position whose frame still holds it.
+    doubled = groups.with_rows(
+        groups.rows.withColumn("_echo", F.explode(F.array(F.lit(0), F.lit(1))))
+    ).with_columns(
+        _block=floor_div(instant, step) + F.col("_echo"),
+        _offset=F.pmod(instant, F.lit(step)) - F.col("_echo"),
+    )
+    kept = [name for name in groups.rows.columns if name != SLICE]
+
+    def only(condition: Column, prefix: str) -> dict[str, Running]:
+        return {
+            prefix + name: (aggregate, F.when(condition, value))
+            for name, (aggregate, value) in columns.items()
+        }
+
+    def combine_halves(blocks: Groups) -> DataFrame:
+        ends = blocks.with_running(backwards=True, **only(is_echo, "_end_")).where(~is_echo)
+        halves = ends.with_running(**only(~is_echo, "_start_")).rows
+        frames = {
+            name: COMBINE[aggregate](F.col(f"_end_{name}"), F.col(f"_start_{name}"))
+            for name, (aggregate, _) in columns.items()
+        }
+        return halves.select(*kept, *named(frames))
+
+    return doubled.per_subgroup("_block", "_offset", combine_halves)

@@ -1,0 +1,297 @@
+"""Ordered work per group that holds up when one group has a large share of all rows.
+
+A window puts a whole group in one task, which is right for nearly every sensor and wrong for
+a test rig that sends a third of the traffic. `per_group` counts the rows of each group first.
+Ordinary groups use plain windows (`Groups`). Larger ones are cut into consecutive slices that
+run in parallel and exchange only what crosses their edges (`SlicedGroups`). Both offer the
+same methods with the same results, so an operator is written once.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from sensorlake.functions.times import MINUTE, period_index
+from sensorlake.operators.relational import join_on, named, union_all
+from sensorlake.sources.scratch import materialize
+
+MAX_GROUP_ROWS = "spark.sensorlake.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+SLICE = "_slice"
+
+_MAX_LISTED_GROUPS = 1_000
+_SLICES_PER_LIMIT = 8
+_CELLS_PER_E_FOLD = 1_024
+
+# An aggregate that can be applied again to its own results (sum, min or max), and its input.
+Running = tuple[Callable[[Column], Column], Column]
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply `small` to the groups that fit in a task and `large` to the rest, if there are any.
+
+    This runs one counting job over the key columns, so `rows` should be cheap to read.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("_group")).count()
+    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select("_group")
+    listed = [row[0] for row in oversized.orderBy("_group").take(_MAX_LISTED_GROUPS + 1)]
+    if not listed:
+        return small(rows)
+    if len(listed) <= _MAX_LISTED_GROUPS:
+        ordinary, hot = rows.where(~group.isin(listed)), rows.where(group.isin(listed))
+    else:
+        oversized = materialize(oversized)
+        ordinary = rows.join(oversized, group == F.col("_group"), "left_anti")
+        hot = rows.join(oversized, group == F.col("_group"), "left_semi")
+    return small(ordinary).unionByName(large(hot))
+
+
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    axis: str,
+    compute: Callable[["Groups"], DataFrame],
+    merge: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Run `compute` on the groups of `rows`, each ordered by the non-null column `axis`.
+
+    With `merge`, a group's rows at one position first become one row of those aggregates.
+    Without it, only a few rows may share a position.
+    """
+    keys = tuple(keys)
+    return by_group_size(
+        rows,
+        keys,
+        small=lambda part: compute(Groups.of(part, keys, axis, merge)),
+        large=lambda part: compute(SlicedGroups.of(part, keys, axis, merge)),
+    )
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Ordered groups that each fit in one task. All steps share a single shuffle."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    axis: str
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: tuple[str, ...],
+        axis: str,
+        merge: Mapping[str, Column] | None = None,
+    ) -> Self:
+        if merge is not None:
+            # Merging in the window reuses the sort that the later steps need anyway.
+            order = Window.partitionBy(*keys).orderBy(axis)
+            ties = order.rangeBetween(Window.currentRow, Window.currentRow)
+            merged = {name: aggregate.over(ties) for name, aggregate in merge.items()}
+            repeats = F.lag(axis).over(order).eqNullSafe(F.col(axis)).alias("_repeats")
+            rows = rows.select(*keys, axis, *named(merged), repeats)
+            rows = rows.where(~F.col("_repeats")).drop("_repeats")
+        return cls(rows, keys, axis)
+
+    @property
+    def task_keys(self) -> tuple[str, ...]:
+        """The columns that name a stretch of rows handled by one task."""
+        return self.keys
+
+    @property
+    def order(self) -> WindowSpec:
+        """The window over such a stretch. Use it in `with_neighbours` to see past its edges."""
+        return Window.partitionBy(*self.task_keys).orderBy(self.axis)
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        return replace(self, rows=rows)
+
+    def with_columns(self, **columns: Column) -> Self:
+        return self.with_rows(self.rows.withColumns(columns))
+
+    def where(self, condition: Column) -> Self:
+        return self.with_rows(self.rows.where(condition))
+
+    def with_neighbours(self, before: int = 0, after: int = 0, **columns: Column) -> Self:
+        """Add expressions over `order` that look at most `before` rows back and `after` ahead."""
+        return self.using_neighbours(lambda rows: rows.withColumns(columns), before, after)
+
+    def using_neighbours(
+        self, step: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
+    ) -> Self:
+        """`with_neighbours` for any `step` that keeps the columns it is given."""
+        return self.with_rows(step(self.rows))
+
+    def with_running(self, backwards: bool = False, **columns: Running) -> Self:
+        """Add aggregates from the group's start, or its end, up to and including each position."""
+        direction = F.desc(self.axis) if backwards else F.asc(self.axis)
+        so_far = Window.partitionBy(*self.task_keys).orderBy(direction)
+        return self.with_columns(
+            **{name: aggregate(value).over(so_far) for name, (aggregate, value) in columns.items()}
+        )
+
+    def with_totals(self, **aggregates: Column) -> Self:
+        """Add aggregates over the whole group."""
+        whole = self.order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return self.with_columns(**{name: total.over(whole) for name, total in aggregates.items()})
+
+    def per_subgroup(
+        self, key: str, axis: str, compute: Callable[["Groups"], DataFrame]
+    ) -> DataFrame:
+        """Divide each group further by `key`, order the parts by `axis` and run `compute`."""
+        return compute(Groups(self.rows, (*self.keys, key), axis))
+
+
+@dataclass(frozen=True)
+class SlicedGroups(Groups):
+    """Ordered groups cut into slices. Only one summary row per slice is windowed by group."""
+
+    stored: bool = False
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: tuple[str, ...],
+        axis: str,
+        merge: Mapping[str, Column] | None = None,
+    ) -> Self:
+        if merge:
+            rows = rows.groupBy(*keys, axis).agg(*named(merge))
+        elif merge is not None:
+            rows = rows.select(*keys, axis).distinct()
+        return cls(_with_slices(materialize(rows), keys, axis), keys, axis, stored=True)
+
+    @property
+    def task_keys(self) -> tuple[str, ...]:
+        return (SLICE, *self.keys)
+
+    @property
+    def slice_order(self) -> WindowSpec:
+        """The window over a group's slices, for tables with one row per slice."""
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        return replace(self, rows=rows, stored=False)
+
+    def reusable(self) -> Self:
+        """The same groups, computed once however often their rows are read."""
+        return self if self.stored else replace(self, rows=materialize(self.rows), stored=True)
+
+    def using_neighbours(
+        self, step: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
+    ) -> Self:
+        groups = self.reusable()
+        parts = [groups.rows.withColumn("_own", F.lit(True))]
+        for count, forwards in ((before, True), (after, False)):
+            if count:
+                parts.append(groups._edge_copies(count, forwards).withColumn("_own", F.lit(False)))
+        return self.with_rows(step(union_all(parts)).where("_own").drop("_own"))
+
+    def with_running(self, backwards: bool = False, **columns: Running) -> Self:
+        groups = self.reusable()
+        totals = {name: aggregate(value) for name, (aggregate, value) in columns.items()}
+        earlier = (
+            Window.partitionBy(*self.keys)
+            .orderBy(F.desc(SLICE) if backwards else F.asc(SLICE))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        carried = {
+            f"_carried_{name}": aggregate(F.col(name)).over(earlier)
+            for name, (aggregate, _) in columns.items()
+        }
+        slices = groups.rows.groupBy(*self.task_keys).agg(*named(totals))
+        slices = materialize(slices.select(*self.task_keys, *named(carried)))
+        combined = {
+            name: COMBINE[aggregate](F.col(f"_carried_{name}"), F.col(name))
+            for name, (aggregate, _) in columns.items()
+        }
+        within = Groups.with_running(groups, backwards, **columns).rows
+        joined = join_on(within, slices, self.task_keys)
+        return self.with_rows(joined.withColumns(combined).drop(*carried))
+
+    def with_totals(self, **aggregates: Column) -> Self:
+        groups = self.reusable()
+        totals = materialize(groups.rows.groupBy(*self.keys).agg(*named(aggregates)))
+        return replace(groups, rows=join_on(groups.rows, totals, self.keys))
+
+    def per_subgroup(
+        self, key: str, axis: str, compute: Callable[[Groups], DataFrame]
+    ) -> DataFrame:
+        return per_group(materialize(self.rows.drop(SLICE)), (*self.keys, key), axis, compute)
+
+    def _edge_copies(self, count: int, forwards: bool) -> DataFrame:
+        """Each slice's last `count` rows, relabelled for every later slice within their reach.
+
+        Backwards, it is the first rows for earlier slices. Short slices are reached across.
+        """
+        along, against = (F.asc, F.desc) if forwards else (F.desc, F.asc)
+        from_edge = Window.partitionBy(*self.task_keys).orderBy(against(self.axis))
+        ranked = self.rows.withColumn("_place", F.row_number().over(from_edge))
+        edges = materialize(ranked.where(F.col("_place") <= count).drop("_place"))
+
+        onwards = Window.partitionBy(*self.keys).orderBy(along(SLICE))
+        in_reach = Window.partitionBy(*self.keys).orderBy("_end").rangeBetween(0, count - 1)
+        targets = (
+            edges.groupBy(*self.task_keys)
+            .count()
+            .withColumn("_end", F.sum("count").over(onwards))
+            .withColumn("_next", F.lead(SLICE).over(onwards))
+            .select(*self.task_keys, F.collect_list("_next").over(in_reach).alias("_targets"))
+        )
+        copies = join_on(edges, targets, self.task_keys)
+        return copies.withColumn(SLICE, F.explode("_targets")).drop("_targets")
+
+
+def _add_ignoring_nulls(left: Column, right: Column) -> Column:
+    """The sum of two partial sums, either of which is null if it covered nothing."""
+    return F.coalesce(left + right, left, right)
+
+
+# How two partial results of a `Running` aggregate become one.
+COMBINE = {F.sum: _add_ignoring_nulls, F.min: F.least, F.max: F.greatest}
+
+
+def _with_slices(rows: DataFrame, keys: Sequence[str], axis: str) -> DataFrame:
+    """Number consecutive stretches of about equal size along each group's axis.
+
+    A histogram of fixed cells (minutes, or steps of 0.1% for numbers) gives each row an
+    estimated rank that never decreases along the axis, so bursts and pauses do not matter.
+    """
+    if isinstance(rows.schema[axis].dataType, TimestampType):
+        position, cell = F.unix_micros(axis), period_index(axis, MINUTE)
+    else:
+        position, cell = F.col(axis), F.floor(F.asinh(axis) * _CELLS_PER_E_FOLD)
+    placed = rows.withColumns({"_group": F.xxhash64(*keys), "_cell": cell})
+    group = Window.partitionBy("_group")
+    # For a vast group, slices grow so that neither they nor their number get out of hand.
+    slice_rows = F.greatest(
+        F.lit(max(1, max_group_rows(rows.sparkSession) // _SLICES_PER_LIMIT)),
+        F.sqrt(F.sum("_rows").over(group)),
+    )
+    cells = materialize(
+        placed.groupBy("_group", "_cell")
+        .agg(*named({"_rows": F.count("*"), "_low": F.min(position), "_high": F.max(position)}))
+        .withColumn("_before", F.sum("_rows").over(group.orderBy("_cell")) - F.col("_rows"))
+        .withColumn("_slice_rows", slice_rows)
+    )
+    progress = F.try_divide(position - F.col("_low"), F.col("_high") - F.col("_low"))
+    rank = F.col("_before") + (F.col("_rows") - 1) * F.coalesce(progress, F.lit(0.0))
+    return placed.join(cells, ["_group", "_cell"]).select(
+        *rows.columns, F.floor(rank / F.col("_slice_rows")).alias(SLICE)
+    )

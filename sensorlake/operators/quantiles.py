@@ -1,0 +1,70 @@
+"""Exact, linearly interpolated quantiles that never hold a large group in one task."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.operators.groups import Groups, SlicedGroups, per_group
+from sensorlake.operators.relational import join_on, named
+from sensorlake.sources.scratch import materialize
+
+WEIGHT = "weight"
+
+
+def histogram(rows: DataFrame, *columns: Column | str, **aggregates: Column) -> DataFrame:
+    """The distinct combinations of `columns`, stored with the number of rows as `weight`."""
+    return materialize(rows.groupBy(*columns).agg(*named({WEIGHT: F.count("*"), **aggregates})))
+
+
+def weight_where(condition: Column) -> Column:
+    """The aggregate that counts a histogram's original rows meeting `condition`."""
+    return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0))
+
+
+def exact_quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    **aggregates: Column,
+) -> DataFrame:
+    """One row per group of a `histogram`, with the named quantiles of `value`.
+
+    Beside each quantile, `<name>_exceeded` counts the rows strictly above it.
+    Further `aggregates` of the histogram are computed in the same pass.
+    """
+    picks, results = dict(aggregates), {}
+    for name, fraction in fractions.items():
+        rank = (F.col("_total") - 1) * fraction
+        for side, place in (("low", F.floor(rank)), ("high", F.ceil(rank))):
+            reached = F.col("_through") > place
+            picks[f"_{name}_{side}"] = F.min(F.when(reached, F.col(value)))
+            picks[f"_{name}_through_{side}"] = F.min(F.when(reached, F.col("_through")))
+        low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
+        results[name] = low + (high - low) * (rank - F.floor(rank))
+        at_most = F.when(results[name] < high, F.col(f"_{name}_through_low"))
+        at_most = at_most.otherwise(F.col(f"_{name}_through_high"))
+        results[f"{name}_exceeded"] = F.col("_total") - at_most
+
+    def from_ranks(groups: Groups) -> DataFrame:
+        counted = groups.with_totals(_total=F.sum(WEIGHT))
+        ranked = counted.with_running(_through=(F.sum, F.col(WEIGHT))).rows
+        picked = ranked.groupBy(*groups.keys, "_total").agg(*named(picks))
+        return picked.select(*keys, *aggregates, *named(results))
+
+    if not keys:
+        return per_group(counts.withColumn("_all", F.lit(0)), ["_all"], value, from_ranks)
+    return per_group(counts, keys, value, from_ranks)
+
+
+def with_median(groups: Groups, name: str, value: Column) -> Groups:
+    """Add the exact median of each group's non-null `value`s to its rows."""
+    if not isinstance(groups, SlicedGroups):
+        return groups.with_totals(**{name: F.percentile(value, 0.5)})
+    groups = groups.reusable()
+    counts = histogram(groups.rows.where(value.isNotNull()), *groups.keys, value.alias("_value"))
+    medians = exact_quantiles(counts, groups.keys, "_value", {name: 0.5})
+    medians = materialize(medians.select(*groups.keys, name))
+    return replace(groups, rows=join_on(groups.rows, medians, groups.keys))

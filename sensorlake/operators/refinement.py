@@ -1,0 +1,85 @@
+"""Estimates that are improved by repeated passes over each group's values.
+
+An estimate is described once, as column expressions. A group whose distinct values fit in a
+task runs all its passes there, in one stage. A larger group takes one aggregation per pass.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.operators.groups import by_group_size
+from sensorlake.operators.quantiles import WEIGHT
+from sensorlake.operators.relational import join_on, named
+from sensorlake.sources.scratch import materialize
+
+
+class Estimate(Protocol):
+    """The state is a struct whose boolean field `done` ends the group's passes."""
+
+    @property
+    def max_passes(self) -> int: ...
+
+    def start(self, rows: Column, mean: Column) -> Column:
+        """The first state, from the group's row count and mean value."""
+
+    def terms(self, state: Column, value: Column) -> dict[str, Column]:
+        """What one row adds to each of a pass's sums."""
+
+    def step(self, state: Column, sums: Column) -> Column:
+        """The next state, from the struct of those sums."""
+
+
+def refine(counts: DataFrame, keys: Sequence[str], estimate: Estimate) -> DataFrame:
+    """The final state's fields for each group of a histogram of `value`."""
+    states = by_group_size(
+        counts,
+        keys,
+        small=partial(_refine_in_place, keys=keys, estimate=estimate),
+        large=partial(_refine_by_aggregation, keys=keys, estimate=estimate),
+    )
+    return states.select(*keys, F.inline(F.array("state"))).drop("done")
+
+
+def _first_state(estimate: Estimate) -> Column:
+    rows = F.sum(WEIGHT)
+    return estimate.start(rows, F.sum(F.col("value") * F.col(WEIGHT)) / rows).alias("state")
+
+
+def _refine_in_place(counts: DataFrame, keys: Sequence[str], estimate: Estimate) -> DataFrame:
+    def one_pass(state: Column, _: Column) -> Column:
+        def add(sums: Column, entry: Column) -> Column:
+            terms = estimate.terms(state, entry["value"]).items()
+            return F.struct(named({name: sums[name] + t * entry[WEIGHT] for name, t in terms}))
+
+        zeros = F.struct(named(dict.fromkeys(estimate.terms(state, F.lit(0.0)), F.lit(0.0))))
+        following = F.aggregate("entries", zeros, add, lambda sums: estimate.step(state, sums))
+        return F.when(state["done"], state).otherwise(following)
+
+    entries = F.sort_array(F.collect_list(F.struct("value", WEIGHT))).alias("entries")
+    passes = F.sequence(F.lit(1), F.lit(estimate.max_passes))
+    return (
+        counts.groupBy(*keys)
+        .agg(entries, _first_state(estimate))
+        .select(*keys, F.aggregate(passes, "state", one_pass).alias("state"))
+    )
+
+
+def _refine_by_aggregation(counts: DataFrame, keys: Sequence[str], estimate: Estimate) -> DataFrame:
+    state = F.col("state")
+    terms = estimate.terms(state, F.col("value"))
+    sums = F.struct(named({name: F.sum(term * F.col(WEIGHT)) for name, term in terms.items()}))
+    following = F.when(state["done"], state).otherwise(estimate.step(state, F.col("sums")))
+
+    states = materialize(counts.groupBy(*keys).agg(_first_state(estimate)))
+    for _ in range(estimate.max_passes):
+        unfinished = states.where(~state["done"])
+        if unfinished.isEmpty():
+            break
+        summed = join_on(counts, unfinished, keys).groupBy(*keys).agg(sums.alias("sums"))
+        advanced = join_on(states, summed, keys, "left").select(*keys, following.alias("state"))
+        states = materialize(advanced)
+    return states

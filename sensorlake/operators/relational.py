@@ -1,0 +1,46 @@
+"""Joins, unions and picks in which null is a key like any other."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions of a mapping, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null matches null. The keys are taken from the left side."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is smallest by `order`, nulls last.
+
+    Spark applies the limit before the shuffle too, so a key's copies never meet in one task.
+    """
+    ranking = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(name) for name in order])
+    ranked = rows.withColumn("_place", F.row_number().over(ranking))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
+def partition_filter(rows: DataFrame, column: str) -> Column:
+    """A literal test for the values that `rows` has in a partition column, null included.
+
+    Only for columns with few values, such as dates. As literals they prune folders in planning.
+    """
+    values = [row[0] for row in rows.select(column).distinct().collect()]
+    test = F.col(column).isin([value for value in values if value is not None])
+    return test | F.col(column).isNull() if None in values else test

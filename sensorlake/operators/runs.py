@@ -1,0 +1,96 @@
+"""Stretches in which something keeps happening: anomalies, a frozen value or a site in trouble."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sensorlake.functions.keys import has_key
+from sensorlake.functions.limits import DEFAULT_LIMITS, Limits, is_flagged
+from sensorlake.functions.times import HOUR, micros, period_index
+from sensorlake.operators.groups import Groups
+from sensorlake.operators.series import SERIES, per_series
+
+
+def anomaly_episodes(
+    readings: DataFrame, limits: Mapping[str, Limits] = DEFAULT_LIMITS
+) -> DataFrame:
+    """Runs of flagged points with their extremes, and the time of the next normal point."""
+
+    def compute(series: Groups) -> DataFrame:
+        runs = _runs(series, F.when(is_flagged(limits), True))
+        return runs.withColumnRenamed("next_ts", "recovered_ts")
+
+    return per_series(readings.where(F.col("metric").isin(list(limits))), compute)
+
+
+def stuck_runs(readings: DataFrame, min_points: int = 6) -> DataFrame:
+    """Runs of exactly the same value; `ongoing` if the series has no later point."""
+
+    def compute(series: Groups) -> DataFrame:
+        return _runs(series, F.col("value"), min_points).select(
+            *SERIES,
+            "start_ts",
+            "end_ts",
+            F.col("min_value").alias("value"),
+            "points",
+            F.col("next_ts").isNull().alias("ongoing"),
+        )
+
+    return per_series(readings, compute)
+
+
+def site_incidents(silver: DataFrame, min_devices: int = 2, min_share: float = 0.25) -> DataFrame:
+    """Runs of clock hours in which a large share of a site's reporting devices is flagged."""
+    device_hours = (
+        silver.where(has_key() & F.col("site").isNotNull())
+        .groupBy("site", period_index("event_ts", HOUR).alias("hour"), "device_id")
+        .agg(F.max("is_anomaly").alias("flagged"))
+    )
+    flagged = F.count_if("flagged")
+    # Adjacent hours keep the same distance to their place in line. The calendar bounds the window.
+    incident = F.col("hour") - F.row_number().over(Window.partitionBy("site").orderBy("hour"))
+    bad_hours = (
+        device_hours.groupBy("site", "hour")
+        .agg(flagged.alias("affected"), (flagged / F.count("*")).alias("share"))
+        .where((F.col("affected") >= min_devices) & (F.col("share") >= min_share))
+        .withColumn("incident", incident)
+    )
+    return (
+        device_hours.join(bad_hours, ["site", "hour"])
+        .where("flagged")
+        .groupBy("site", "incident")
+        .agg(
+            F.timestamp_micros(F.min("hour") * micros(HOUR)).alias("start_ts"),
+            F.timestamp_micros((F.max("hour") + 1) * micros(HOUR)).alias("end_ts"),
+            F.count_distinct("device_id").alias("devices"),
+            F.max("share").alias("peak_share"),
+        )
+        .drop("incident")
+    )
+
+
+def _runs(series: Groups, state: Column, min_points: int = 1) -> DataFrame:
+    """The maximal stretches of consecutive points with the same non-null `state`."""
+    order, ts = series.order, F.col("event_ts")
+    marked = series.with_neighbours(
+        before=1,
+        after=1,
+        opens=~F.lag(state).over(order).eqNullSafe(state),
+        closes=~F.lead(state).over(order).eqNullSafe(state),
+        next_ts=F.lead(ts).over(order),
+    ).where(state.isNotNull())
+    if min_points > 1:
+        marked = marked.where(~(F.col("opens") & F.col("closes")))
+    return (
+        marked.with_running(start_ts=(F.max, F.when(F.col("opens"), ts)))
+        .rows.groupBy(*series.keys, "start_ts")
+        .agg(
+            F.max(ts).alias("end_ts"),
+            F.count("*").alias("points"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.max(F.when(F.col("closes"), F.col("next_ts"))).alias("next_ts"),
+        )
+        .where(F.col("points") >= min_points)
+    )

@@ -1,0 +1,69 @@
+"""Folder listings and marker files on whichever Hadoop file system a path names."""
+
+from pyspark.sql import SparkSession
+
+from sensorlake.errors import MissingInputError
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The JVM file system that holds `path`, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that fit a glob; none if the folder is absent."""
+    file_system, location = hadoop_path(spark, f"{folder}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is or holds a data file. The search ends at the first one."""
+    file_system, root = hadoop_path(spark, path)
+
+    def search(location) -> bool:
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            hidden = entry.getPath().getName().startswith(("_", "."))
+            if not hidden and (entry.isFile() or search(entry.getPath())):
+                return True
+        return False
+
+    return file_system.exists(root) and search(root)
+
+
+def require_data(spark: SparkSession, path: str) -> None:
+    """Fail with a clear message unless `path` holds data."""
+    if not has_data(spark, path):
+        raise MissingInputError(f"No data files found at {path}")

@@ -1,0 +1,77 @@
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorlake.sources.files import hadoop_path
+
+
+class OwnFolder:
+    """A new, uniquely named folder. These are the only things that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = hadoop_path(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders taken inside the block when it ends.
+
+    Streams wrap each trigger in this, so that months of running leave nothing behind.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
+    """A fresh shared folder that lasts as long as the enclosing scope, or else the application."""
+    folder = OwnFolder(spark, _shared_root(spark), f"sensorlake-{label}")
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and read that.
+
+    This cuts the lineage, and Spark then knows the true size when it decides on a broadcast.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+    return context.getCheckpointDir()
