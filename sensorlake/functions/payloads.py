@@ -39,8 +39,8 @@ def numeric_value(text: Column, parsed: Column) -> Column:
 
     Spark refuses quoted numbers except "NaN" and "Infinity", so only those get a second look.
     """
-    quoted = json_type(top_level_fields(text)["value"]) == "string"
-    return F.when(is_finite(parsed), parsed).when(parsed.isNull() | quoted, None).otherwise(parsed)
+    is_quoted = F.schema_of_variant(F.from_json(text, "value variant")["value"]) == "STRING"
+    return F.when(~is_finite(parsed), F.when(is_quoted, None).otherwise(parsed)).otherwise(parsed)
 
 
 def is_blank(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.model.encoding import drop_missing_values
-from sensorlake.model.training import DEFAULT_FOREST, ForestSpec, grow_trees, score_thresholds
+from sensorlake.model.training import DEFAULT_FOREST, ForestSpec, grow_trees
 from sensorlake.model.trees import Forest
 from sensorlake.operators.groups import max_group_rows
 from sensorlake.operators.quantiles import WEIGHT, histogram
@@ -30,8 +30,12 @@ class GroupModels:
 
     def score(self, counts: DataFrame) -> DataFrame:
         """Add `score`, `threshold` and `is_outlier` to the `value_counts` that have a model."""
-        scored = _score_values(counts, self.nodes).join(self.thresholds, GROUP)
-        return scored.withColumn("is_outlier", F.col("score") > F.col("threshold"))
+        return self.mark_outliers(score_values(counts, self.nodes))
+
+    def mark_outliers(self, scored: DataFrame) -> DataFrame:
+        """The second half of `score`, for rows that have their score already."""
+        with_threshold = scored.join(self.thresholds, GROUP)
+        return with_threshold.withColumn("is_outlier", F.col("score") > F.col("threshold"))
 
 
 def value_counts(readings: DataFrame) -> DataFrame:
@@ -39,18 +43,19 @@ def value_counts(readings: DataFrame) -> DataFrame:
     return histogram(drop_missing_values(readings).dropna(subset=GROUP), *GROUP, "value")
 
 
-def fit_group_models(counts: DataFrame, spec: ForestSpec = DEFAULT_FOREST) -> GroupModels:
-    """Fit a forest on `value` for every group of `value_counts` that can fill a sample."""
+def fit_group_forests(counts: DataFrame, spec: ForestSpec = DEFAULT_FOREST) -> DataFrame:
+    """The nodes of a forest on `value` for every group of `value_counts` that can fill a sample."""
     sizes = counts.groupBy(GROUP).agg(F.sum(WEIGHT).alias("rows"))
     eligible = counts.join(sizes.where(F.col("rows") >= spec.sample_size), GROUP, "left_semi")
     drawn = draw_samples(eligible, spec.sample_size, spec.seed, spec.trees, GROUP, WEIGHT)
-    nodes = materialize(grow_trees(drawn, ["value"], spec.seed, GROUP))
-    thresholds = score_thresholds(_score_values(counts, nodes), spec.contamination, GROUP)
-    return GroupModels(nodes, thresholds)
+    return materialize(grow_trees(drawn, ["value"], spec.seed, GROUP))
+
 
+def score_values(counts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add each value's `score` under its own group's forest.
 
-def _score_values(counts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A group with many distinct values is divided, and each part gets a copy of its forest."""
+    A group with many distinct values is divided, and each part gets a copy of the forest.
+    """
     part = [*GROUP, "part"]
     per_task = max_group_rows(counts.sparkSession)
     parts = materialize(counts.groupBy(GROUP).agg(F.ceil(F.count("*") / per_task).alias("parts")))

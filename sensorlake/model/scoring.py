@@ -56,6 +56,11 @@ class Model:
         scored = encoded.withColumn("score", self._score)
         return scored.withColumn("is_hit", F.col("score") > self.threshold)
 
+    def mark_outliers(self, scored: DataFrame) -> DataFrame:
+        """Add the `threshold` to scored rows, and whether each `is_outlier` by it."""
+        marks = {"threshold": F.lit(self.threshold), "is_outlier": F.col("score") > self.threshold}
+        return scored.withColumns(marks)
+
     def hits(self, rows: DataFrame) -> DataFrame:
         """The rows that score strictly above the threshold, with `score` and `threshold`."""
         threshold = F.lit(self.threshold).alias("threshold")

@@ -23,7 +23,8 @@ def clipped_limits(
     return (
         refine(counts, keys, SigmaClipping(sigmas, max_clips))
         .where(F.col("readings") >= min_rows)
-        .select(*keys, "readings", "kept", F.col("clips").alias("rounds"), mean, "std_value")
+        .withColumnsRenamed({"clips": "rounds", "centre": "mean_value"})
+        .select(*keys, "readings", "kept", "rounds", "mean_value", "std_value")
         .withColumns({"low": mean - reach, "high": mean + reach})
     )
 
@@ -34,7 +35,8 @@ def operating_modes(readings: DataFrame, min_points: int = 20, max_passes: int =
     is_normal = (F.col("metric") == VIBRATION) & (F.col("value") <= DEFAULT_LIMITS[VIBRATION].high)
     counts = histogram(points(readings.where(is_normal)), *keys, "value")
     modes = refine(counts, keys, TwoLevels(max_passes))
-    return modes.where((F.col("points") >= min_points) & (F.col("loaded_points") > 0))
+    split = modes.where((F.col("points") >= min_points) & (F.col("loaded_points") > 0))
+    return split.drop("centre")
 
 
 def _record(**fields: Column) -> Column:
@@ -62,7 +64,7 @@ class SigmaClipping:
             readings=rows,
             kept=rows,
             clips=F.lit(-1),
-            mean_value=mean,
+            centre=mean,
             std_value=F.lit(0.0),
             low=F.lit(-INFINITY),
             high=F.lit(INFINITY),
@@ -70,30 +72,28 @@ class SigmaClipping:
             done=F.lit(False),
         )
 
-    def terms(self, state: Column, value: Column) -> dict[str, Column]:
-        is_kept, offset = value.between(state["low"], state["high"]), value - state["mean_value"]
-        terms = {"rows": F.lit(1.0), "value": value, "offset": offset, "square": offset * offset}
-        return {name: F.when(is_kept, term).otherwise(0.0) for name, term in terms.items()}
+    def covers(self, state: Column, value: Column) -> Column:
+        return value.between(state["low"], state["high"])
 
     def step(self, state: Column, sums: Column) -> Column:
         rows = sums["rows"]
         shift = sums["offset"] / rows
         variance = F.try_divide(sums["square"] - sums["offset"] * shift, rows - 1)
-        mean, std = state["mean_value"] + shift, F.sqrt(F.greatest(variance, F.lit(0.0)))
+        mean, std = state["centre"] + shift, F.sqrt(F.greatest(variance, F.lit(0.0)))
         is_settled = (state["clips"] >= 0) & (rows == state["kept"])
         clips = state["clips"] + F.when(is_settled, 0).otherwise(1)
         clipped = _record(
             readings=state["readings"],
             kept=rows.cast("long"),
             clips=clips,
-            mean_value=mean,
+            centre=mean,
             std_value=std,
             low=F.greatest(state["low"], mean - self.sigmas * std),
             high=F.least(state["high"], mean + self.sigmas * std),
             centred=F.lit(False),
             done=is_settled | (clips == self.max_clips),
         )
-        recentred = state.withField("mean_value", sums["value"] / rows)
+        recentred = state.withField("centre", sums["value"] / rows)
         is_precise = state["centred"] | (F.abs(shift) <= self.max_shift_in_sigmas * std)
         return F.when(is_precise, clipped).otherwise(recentred.withField("centred", F.lit(True)))
 
@@ -112,17 +112,18 @@ class TwoLevels:
             loaded_level=mean,
             boundary=mean,
             loaded_points=F.lit(0).cast("long"),
+            centre=mean,
             done=F.lit(False),
         )
 
-    def terms(self, state: Column, value: Column) -> dict[str, Column]:
-        loaded = (value > state["boundary"] + self.tolerance).cast("double")
-        return {"loaded": loaded, "loaded_sum": loaded * value, "idle_sum": (1 - loaded) * value}
+    def covers(self, state: Column, value: Column) -> Column:
+        return value > state["boundary"] + self.tolerance
 
     def step(self, state: Column, sums: Column) -> Column:
-        loaded = sums["loaded"].cast("long")
-        idle_level = F.try_divide(sums["idle_sum"], state["points"] - loaded)
-        loaded_level = F.try_divide(sums["loaded_sum"], loaded)
+        # The centre is the overall mean, so the idle side's offsets cancel the loaded side's.
+        loaded = sums["rows"].cast("long")
+        idle_level = state["centre"] - F.try_divide(sums["offset"], state["points"] - loaded)
+        loaded_level = F.try_divide(sums["value"], loaded)
         boundary = (idle_level + loaded_level) / 2
         return _record(
             points=state["points"],
@@ -130,5 +131,6 @@ class TwoLevels:
             loaded_level=loaded_level,
             boundary=boundary,
             loaded_points=F.when(boundary.isNull(), 0).otherwise(loaded),
+            centre=state["centre"],
             done=boundary.isNull() | (loaded == state["loaded_points"]),
         )

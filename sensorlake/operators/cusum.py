@@ -1,20 +1,20 @@
 """Small lasting level shifts, by cumulative sums that restart after each alarm (Page, 1954)."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from math import isnan
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake import schemas
-from sensorlake.operators.groups import Groups, SlicedGroups
+from sensorlake.operators.groups import Batches, Groups, SlicedGroups
 from sensorlake.operators.outliers import z_score
-from sensorlake.operators.relational import join_on, named
+from sensorlake.operators.relational import join_on
 from sensorlake.operators.series import POINT_COLUMNS, per_series
 from sensorlake.sources.scratch import materialize
 
-_ENTRIES = {"up": "entry_up", "down": "entry_down"}
+_SUMS = "struct<up: double, down: double>"
 
 
 def shift_alarms(
@@ -24,96 +24,81 @@ def shift_alarms(
 
     def compute(series: Groups) -> DataFrame:
         value = F.col("value")
-        scored = (
-            series.with_totals(
-                points=F.count("*"),
-                mean=F.avg(value),
-                std=F.stddev_samp(value),
-                lowest=F.min(value),
-                highest=F.max(value),
-            )
-            .where((F.col("points") >= min_points) & (F.col("lowest") < F.col("highest")))
-            .with_columns(z=z_score("mean", "std"))
-        )
-        scored = scored.with_rows(scored.rows.select(*scored.task_keys, "event_ts", "value", "z"))
-        scan = partial(_scan, groups=scored, slack=slack, limit=limit)
+        scored = series.with_totals(
+            points=F.count("*"),
+            mean=F.avg(value),
+            std=F.stddev_samp(value),
+            lowest=F.min(value),
+            highest=F.max(value),
+        ).where((F.col("points") >= min_points) & (F.col("lowest") < F.col("highest")))
+        z = z_score("mean", "std").alias("z")
+        scored = scored.with_rows(scored.rows.select(*scored.task_keys, "event_ts", "value", z))
         if isinstance(scored, SlicedGroups):
-            sums = _scan_until_consistent(scored.reusable(), scan)
+            sums = _scan_until_consistent(scored.reusable(), slack, limit)
         else:
-            sums = scan(_from_zero(scored.rows))
-        strength = F.greatest("up", "down")
-        direction = F.when(F.col("up") >= F.col("down"), "up").otherwise("down")
-        return sums.where(strength > limit).select(
-            *POINT_COLUMNS, direction.alias("direction"), strength.alias("strength")
+            sums = _scan(scored.with_columns(entry=_zero()), slack, limit).rows
+        direction = F.when(F.col("sums.up") >= F.col("sums.down"), "up").otherwise("down")
+        return sums.where(_strength() > limit).select(
+            *POINT_COLUMNS, direction.alias("direction"), _strength().alias("strength")
         )
 
     return per_series(readings, compute)
 
 
-def _from_zero(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({entry: F.lit(0.0) for entry in _ENTRIES.values()})
+def _zero() -> Column:
+    return F.struct(F.lit(0.0).alias("up"), F.lit(0.0).alias("down"))
 
 
-def _scan_until_consistent(
-    slices: SlicedGroups, scan: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _strength() -> Column:
+    return F.greatest("sums.up", "sums.down")
+
+
+def _scan_until_consistent(slices: SlicedGroups, slack: float, limit: float) -> DataFrame:
     """Scan all slices in parallel from zero, then again those that started from the wrong sums.
 
     The sums keep returning to zero, so how a slice ends rarely depends on how it starts and
     two scans usually suffice. Each scan settles at least one more slice of every series.
     """
-    sums = materialize(scan(_from_zero(slices.rows)))
+
+    def alarms_and_ends(rows: DataFrame) -> DataFrame:
+        marked = slices.with_rows(rows).with_columns(ends=F.lead("z").over(slices.order).isNull())
+        return _scan(marked, slack, limit).rows.where(F.col("ends") | (_strength() > limit))
+
+    left_with = F.when(_strength() <= limit, F.col("sums"))
+    handed_over = F.coalesce(F.lag(left_with).over(slices.slice_order), _zero())
+    found = materialize(alarms_and_ends(slices.rows.withColumn("entry", _zero())))
     while True:
-        handed_over = {
-            entry: F.lag(f"exit_{name}", 1, 0.0).over(slices.slice_order)
-            for name, entry in _ENTRIES.items()
-        }
-        entries = F.struct(*_ENTRIES.values())
         corrections = materialize(
-            sums.where("is_last")
-            .select(*slices.task_keys, entries.alias("assumed"), *named(handed_over))
-            .where(F.col("assumed") != entries)
-            .drop("assumed")
+            found.where("ends")
+            .withColumn("due", handed_over)
+            .where(F.col("due") != F.col("entry"))
+            .select(*slices.task_keys, F.col("due").alias("entry"))
         )
         if corrections.isEmpty():
-            return sums
-        settled = join_on(sums, corrections, slices.task_keys, "left_anti")
-        redone = scan(join_on(slices.rows, corrections, slices.task_keys))
-        sums = materialize(settled.unionByName(redone))
-
-
-def _scan(rows: DataFrame, groups: Groups, slack: float, limit: float) -> DataFrame:
-    """The sums at each alarm and at the last point of each stretch, given its entry sums."""
-    marked = rows.withColumns(
-        {
-            "is_first": F.lag("z").over(groups.order).isNull(),
-            "is_last": F.lead("z").over(groups.order).isNull(),
-        }
-    ).sortWithinPartitions(*groups.task_keys, groups.axis)
-    sums = dict.fromkeys(("up", "down", "exit_up", "exit_down"), schemas.DOUBLE)
-    accumulate = partial(_accumulate, names=list(sums), slack=slack, limit=limit)
-    return marked.mapInArrow(accumulate, schemas.struct(marked.schema, **sums))
-
-
-def _accumulate(
-    batches: Iterator[pa.RecordBatch], names: list[str], slack: float, limit: float
-) -> Iterator[pa.RecordBatch]:
+            return found
+        settled = join_on(found, corrections.drop("entry"), slices.task_keys, "left_anti")
+        redone = alarms_and_ends(join_on(slices.rows, corrections, slices.task_keys))
+        found = materialize(settled.unionByName(redone))
+
+
+def _scan(groups: Groups, slack: float, limit: float) -> Groups:
+    """Add the `sums` at each point, before any reset. A stretch starts from its `entry` sums."""
+    is_first = F.lag("z").over(groups.order).isNull()
+    started = groups.with_columns(start=F.when(is_first, F.col("entry")))
+    accumulate = partial(_accumulate, slack=slack, limit=limit)
+    return started.with_recurrence("sums", accumulate, ["z", "start.up", "start.down"], _SUMS)
+
+
+def _accumulate(batches: Batches, slack: float, limit: float) -> Iterator[pa.Array]:
     up = down = 0.0
-    for batch in batches:
-        kept, sums = [], []
-        inputs = (batch[name].to_numpy(False).tolist() for name in ("z", "is_first", "is_last"))
-        for index, (z, is_first, is_last) in enumerate(zip(*inputs)):
-            if is_first:
-                up, down = (batch[entry][index].as_py() for entry in _ENTRIES.values())
-            reached = up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
-            is_alarm = up > limit or down > limit
-            if is_alarm:
+    for columns in batches:
+        ups, downs = [], []
+        for z, start_up, start_down in zip(*(array.to_numpy(False).tolist() for array in columns)):
+            if not isnan(start_up):
+                up, down = start_up, start_down
+            elif up > limit or down > limit:
                 up = down = 0.0
-            if is_alarm or is_last:
-                kept.append(index)
-                sums.append((*reached, up, down))
-        if kept:
-            found = batch.take(kept)
-            for name, column in zip(names, zip(*sums)):
-                found = found.append_column(name, pa.array(column, pa.float64()))
-            yield found
+            up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
+            ups.append(up)
+            downs.append(down)
+        yield pa.StructArray.from_arrays([ups, downs], ["up", "down"])

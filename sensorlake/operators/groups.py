@@ -7,10 +7,11 @@ run in parallel and exchange only what crosses their edges (`SlicedGroups`). Bot
 same methods with the same results, so an operator is written once.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -29,6 +30,8 @@ _CELLS_PER_E_FOLD = 1_024
 
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Running = tuple[Callable[[Column], Column], Column]
+# One partition's input columns, a batch of rows at a time.
+Batches = Iterator[tuple[pa.Array, ...]]
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -150,6 +153,28 @@ class Groups:
         whole = self.order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return self.with_columns(**{name: total.over(whole) for name, total in aggregates.items()})
 
+    def with_recurrence(
+        self,
+        name: str,
+        kernel: Callable[[Batches], Iterator[pa.Array]],
+        inputs: Sequence[Column | str],
+        returns: str = "double",
+    ) -> Self:
+        """Add a column whose value depends on its own previous value, which windows cannot do.
+
+        `kernel` streams through the `inputs` in order, stretch after stretch, and they must
+        tell it where each stretch starts. The other columns never leave the JVM.
+        """
+
+        def recurrence(batches: Batches) -> Iterator[pa.Array]:
+            return kernel(batches)
+
+        column = F.arrow_udf(recurrence, returns).asNondeterministic()(*inputs)
+        in_order = self.rows.sortWithinPartitions(*self.task_keys, self.axis)
+        # The generator keeps later filters from being pushed below the kernel and hiding rows.
+        whole_row = F.inline(F.array(F.struct("*")))
+        return self.with_rows(in_order.withColumn(name, column).select(whole_row))
+
     def per_subgroup(
         self, key: str, axis: str, compute: Callable[["Groups"], DataFrame]
     ) -> DataFrame:

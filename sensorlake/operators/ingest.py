@@ -45,20 +45,14 @@ def bronze_envelope(records: DataFrame) -> DataFrame:
 
 def parse_readings(bronze: DataFrame) -> DataFrame:
     """Add the five typed reading columns and the key `pk`. Bad input gives nulls, not errors."""
-    text, fields = F.col("json"), F.col("_fields")
-    reading = F.struct(
-        fields["device_id"].alias("device_id"),
-        parse_iso_time(fields["ts"]).alias("event_ts"),
-        fields["metric"].alias("metric"),
-        payloads.numeric_value(text, fields["value"]).alias("value"),
-        fields["site"].alias("site"),
-    )
+    text = F.col("json")
     # Filters are not pushed through a generator. Without these one-element ones,
     # every later test on a field would parse the payload and its time again.
     return (
-        bronze.withColumn("_fields", F.explode(F.array(payloads.payload_fields(text))))
-        .select(*bronze.columns, F.inline(F.array(reading)))
-        .withColumn("pk", dedup_key())
+        bronze.select("*", F.inline(F.array(payloads.payload_fields(text))))
+        .withColumn("value", F.explode(F.array(payloads.numeric_value(text, F.col("value")))))
+        .withColumn("event_ts", F.explode(F.array(parse_iso_time(F.col("ts")))))
+        .select(*bronze.columns, *READING_COLUMNS, dedup_key().alias("pk"))
     )
 
 

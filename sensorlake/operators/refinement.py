@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.groups import by_group_size
 from sensorlake.operators.quantiles import WEIGHT
-from sensorlake.operators.relational import join_on, named
+from sensorlake.operators.relational import join_on, named, spread_over_cores
 from sensorlake.sources.scratch import materialize
 
 
 class Estimate(Protocol):
-    """The state is a struct whose boolean field `done` ends the group's passes."""
+    """The state is a struct with a number `centre`, and `done`, which ends the group's passes."""
 
     @property
     def max_passes(self) -> int: ...
@@ -26,11 +26,15 @@ class Estimate(Protocol):
     def start(self, rows: Column, mean: Column) -> Column:
         """The first state, from the group's row count and mean value."""
 
-    def terms(self, state: Column, value: Column) -> dict[str, Column]:
-        """What one row adds to each of a pass's sums."""
+    def covers(self, state: Column, value: Column) -> Column:
+        """Whether a value counts in the next pass."""
 
     def step(self, state: Column, sums: Column) -> Column:
-        """The next state, from the struct of those sums."""
+        """The next state, from the struct of the pass's sums.
+
+        `rows` and `value` add up the covered rows. `offset` and `square` add up their
+        distances from the state's `centre`, and the squares of those.
+        """
 
 
 def refine(counts: DataFrame, keys: Sequence[str], estimate: Estimate) -> DataFrame:
@@ -49,29 +53,38 @@ def _first_state(estimate: Estimate) -> Column:
     return estimate.start(rows, F.sum(F.col("value") * F.col(WEIGHT)) / rows).alias("state")
 
 
+def _terms(centre: Column, value: Column, weight: Column) -> dict[str, Column]:
+    offset = value - centre
+    factors = {"rows": F.lit(1.0), "value": value, "offset": offset, "square": offset * offset}
+    return {name: factor * weight for name, factor in factors.items()}
+
+
 def _refine_in_place(counts: DataFrame, keys: Sequence[str], estimate: Estimate) -> DataFrame:
     def one_pass(state: Column, _: Column) -> Column:
         def add(sums: Column, entry: Column) -> Column:
-            terms = estimate.terms(state, entry["value"]).items()
-            return F.struct(named({name: sums[name] + t * entry[WEIGHT] for name, t in terms}))
+            terms = _terms(state["centre"], entry["value"], entry[WEIGHT])
+            added = F.struct(named({name: sums[name] + term for name, term in terms.items()}))
+            return F.when(estimate.covers(state, entry["value"]), added).otherwise(sums)
 
-        zeros = F.struct(named(dict.fromkeys(estimate.terms(state, F.lit(0.0)), F.lit(0.0))))
+        zeros = F.struct(named(_terms(*[F.lit(0.0)] * 3)))
         following = F.aggregate("entries", zeros, add, lambda sums: estimate.step(state, sums))
         return F.when(state["done"], state).otherwise(following)
 
     entries = F.sort_array(F.collect_list(F.struct("value", WEIGHT))).alias("entries")
     passes = F.sequence(F.lit(1), F.lit(estimate.max_passes))
     return (
-        counts.groupBy(*keys)
+        spread_over_cores(counts, *keys)
+        .groupBy(*keys)
         .agg(entries, _first_state(estimate))
         .select(*keys, F.aggregate(passes, "state", one_pass).alias("state"))
     )
 
 
 def _refine_by_aggregation(counts: DataFrame, keys: Sequence[str], estimate: Estimate) -> DataFrame:
-    state = F.col("state")
-    terms = estimate.terms(state, F.col("value"))
-    sums = F.struct(named({name: F.sum(term * F.col(WEIGHT)) for name, term in terms.items()}))
+    state, value = F.col("state"), F.col("value")
+    terms = _terms(state["centre"], value, F.col(WEIGHT)).items()
+    covered = {name: F.when(estimate.covers(state, value), t).otherwise(0.0) for name, t in terms}
+    sums = F.struct(named({name: F.sum(term) for name, term in covered.items()}))
     following = F.when(state["done"], state).otherwise(estimate.step(state, F.col("sums")))
 
     states = materialize(counts.groupBy(*keys).agg(_first_state(estimate)))

@@ -36,6 +36,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` for work that is slow per byte, which Spark would merge into few tasks."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def partition_filter(rows: DataFrame, column: str) -> Column:
     """A literal test for the values that `rows` has in a partition column, null included.
 

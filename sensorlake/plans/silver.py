@@ -64,14 +64,6 @@ def reflag_silver(spark: SparkSession, silver: str, rules: str) -> DataFrame:
 
 
 def compact_silver(spark: SparkSession, silver: str, since: date | None = None) -> DataFrame:
-    """Rewrite the partitions that have more files than they need, and return all as they were."""
-    table = lake.silver_table(spark, silver)
-    table.recover()
-    partitions = table.partitions().drop("file")
-    if since:
-        partitions = partitions.where(F.col("event_date") >= since)
-    partitions = materialize(partitions)
-    fragmented = partitions.where(F.col("files") > F.ceil(F.col("rows") / table.rows_per_file))
-    if not fragmented.isEmpty():
-        table.rewrite_partitions(table.read_partitions(fragmented))
-    return partitions
+    """Merge the small files that appends leave, and return the partitions as they were before."""
+    recent = F.col("event_date") >= since if since else None
+    return lake.silver_table(spark, silver).compact(recent).drop("file")

@@ -20,8 +20,8 @@ from sensorlake.sources.table import Table
 from sensorlake.sources.topic import EARLIEST, LATEST
 from sensorlake.streaming.bronze import start_bronze
 from sensorlake.streaming.chain import run_topic_to_gold
-from sensorlake.streaming.runner import AVAILABLE_NOW, start_handling
-from sensorlake.streaming.silver import SilverWriter, start_silver
+from sensorlake.streaming.runner import AVAILABLE_NOW
+from sensorlake.streaming.silver import SilverJob, start_silver
 
 FIRST_SUBSCRIPTION = date(2024, 1, 26)
 
@@ -130,17 +130,17 @@ def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     bronze, outputs = _prepare_silver_stream(capture)
     for failing in (capture.output("ledger"), capture.output("alerts"), None):
-        writer = DrillWriter(spark, *outputs, failing_at=failing)
-        writer.run(stream_bronze(spark, bronze), capture.output("checkpoint"))
+        job = RecoveryDrill(spark, *outputs, failing_at=failing)
+        job.run(stream_bronze(spark, bronze), capture.output("checkpoint"))
 
     new_keys = (
-        dedup.drop_seen(writer.ledger.read(), capture.read("dedup_ledger"))
+        dedup.drop_seen(job.ledger.read(), capture.read("dedup_ledger"))
         .groupBy(F.col("key_date").try_cast("date").alias("event_date"))
         .agg(F.count("*").alias("new_keys"))
     )
-    raised, alerted = writer.alerts.read().agg(F.count("*"), F.sum("anomalies")).first()
+    raised, alerted = job.alerts.read().agg(F.count("*"), F.sum("anomalies")).first()
     return (
-        writer.silver.read()
+        job.silver.read()
         .groupBy("event_date")
         .agg(F.count("*").alias("silver_rows"), F.count_if("is_anomaly").alias("anomalies"))
         .join(new_keys, "event_date", "left")
@@ -178,8 +178,8 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.field_census(Capture(spark, data_dir).read("bronze_events"))
 
 
-class DrillWriter(SilverWriter):
-    """A Silver writer that fails on purpose just before it writes the table at `failing_at`."""
+class RecoveryDrill(SilverJob):
+    """A Silver job that fails on purpose just before it writes the table at `failing_at`."""
 
     def __init__(self, spark: SparkSession, *outputs: str, failing_at: str | None):
         super().__init__(spark, *outputs)
@@ -195,7 +195,7 @@ class DrillWriter(SilverWriter):
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         """Work off `lines` until they end or the planned failure occurs. Any other one raises."""
         try:
-            start_handling(lines, self, checkpoint, AVAILABLE_NOW).awaitTermination()
+            self.start(lines, checkpoint, AVAILABLE_NOW).awaitTermination()
         except StreamingQueryException:
             if not self.has_failed:
                 raise

@@ -98,7 +98,8 @@ def scores_of(source: str) -> str:
             FROM walk JOIN model_nodes USING (tree_id, node_pos)
             WHERE feature IS NULL OR split IS NULL GROUP BY value, metric_id, site_id)
         SELECT encoded.*, round(score, 12) AS score,
-               (SELECT threshold FROM model_meta) AS threshold, score > threshold AS is_hit
+               (SELECT threshold FROM model_meta) AS threshold,
+               score > (SELECT m.threshold FROM model_meta m) AS is_hit
         FROM encoded JOIN scores USING (value, metric_id, site_id))"""
 
 

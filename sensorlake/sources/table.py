@@ -3,20 +3,24 @@
 Any engine can read these folders as plain Parquet. Each has one writing job at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.operators.relational import join_on, partition_filter
+from sensorlake.operators.relational import join_on, named, partition_filter
+from sensorlake.schemas import LONG, STRING, struct
 from sensorlake.sources import files
 from sensorlake.sources.scratch import OwnFolder, materialize
 
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_LISTED_FILE = struct(path=STRING, length=LONG)
+
+# How rows are distributed over the writing tasks, and so over files.
+_Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,7 +41,7 @@ class Table:
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
-    rows_per_file: int = 5_000_000
+    file_bytes: int = 128 * 2**20
     staging: str = "_staged"
 
     @property
@@ -69,15 +73,18 @@ class Table:
         return join_on(self.read_for_update(wanted), wanted, self.partition_by, "left_semi")
 
     def partitions(self) -> DataFrame:
-        """Each partition that holds rows, with its `rows`, its `files` and the path of one."""
+        """Each partition with its number of `files`, their `bytes` and the path of one `file`.
+
+        This comes from the folder listing; no data is read.
+        """
+        layout = [self.schema[name] for name in self.partition_by]
+        schema = StructType([*_LISTED_FILE, *layout])
         if self.has_data():
-            stored = self._scan(self.path).withColumn("file", F.col("_metadata.file_path"))
+            listing = self.spark.read.format("binaryFile").schema(schema).load(self.path)
         else:
-            stored = self.read().withColumn("file", F.lit(""))
-        per_file = stored.groupBy(*self.partition_by, "file").count()
-        return per_file.groupBy(*self.partition_by).agg(
-            F.sum("count").alias("rows"), F.count("*").alias("files"), F.min("file").alias("file")
-        )
+            listing = empty_frame(self.spark, schema)
+        totals = {"files": F.count("*"), "bytes": F.sum("length"), "file": F.min("path")}
+        return listing.groupBy(*self.partition_by).agg(*named(totals))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating the call doubles them; see `append_missing`."""
@@ -121,13 +128,27 @@ class Table:
         lose the only copy. So the new rows are staged first, and `recover` can finish the swap.
         """
         old_files = self._one_file_per_partition(covering)
-        stage = OwnFolder(self.spark, f"{self.path}/{self.staging}", "rewrite")
-        rows.select(self.columns).write.parquet(f"{stage.path}/rows")
-        files.touch(self.spark, f"{stage.path}/{_READY}")
-        self._publish(stage.path)
-        stage.remove()
+        self._stage_and_publish(rows.select(self.columns), self._balanced)
         self._empty_partitions_holding(old_files)
 
+    def compact(self, where: Column | None = None) -> DataFrame:
+        """Rewrite the partitions that have more files than their size calls for.
+
+        Returns the `partitions` that were considered, as they were before.
+        """
+        self.recover()
+        layout, needed = self.partition_by, F.ceil(F.col("bytes") / self.file_bytes)
+        before = materialize(self.partitions().where(F.lit(True) if where is None else where))
+        fragmented = before.where(F.col("files") > needed).select(*layout, needed.alias("_files"))
+        if not fragmented.isEmpty():
+            # Rows are dealt out by their place in the old files, which also spreads equal rows.
+            place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+            stored = self._scan(self.path).where(partition_filter(fragmented, layout[-1]))
+            rows = join_on(stored.select("*", place), fragmented, layout)
+            dealt = rows.select(*self.columns, F.pmod("_place", "_files").alias("_file"))
+            self._stage_and_publish(dealt, lambda staged: staged.repartition(*layout, "_file"))
+        return before
+
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
@@ -151,16 +172,18 @@ class Table:
         for name in files.matching(self.spark, root):
             markers = files.matching(self.spark, f"{root}/{name}", "_*")
             if _READY in markers and _PUBLISHED not in markers:
-                self._publish(f"{root}/{name}")
-
-    def _publish(self, stage: str) -> None:
-        """Swap staged rows in, as the fewest files that `rows_per_file` allows."""
-        staged = self._scan(f"{stage}/rows")
-        layout = list(self.partition_by)
-        needed = staged.groupBy(layout).agg(F.ceil(F.count("*") / self.rows_per_file).alias("_n"))
-        spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        sized = join_on(staged.withColumn("_spread", spread), needed, layout)
-        self._overwrite(sized.repartition(*layout, F.pmod("_spread", "_n")), "dynamic")
+                self._publish(f"{root}/{name}", self.schema, self._balanced)
+
+    def _stage_and_publish(self, rows: DataFrame, arrange: _Arrangement) -> None:
+        stage = OwnFolder(self.spark, f"{self.path}/{self.staging}", "rewrite")
+        rows.write.parquet(f"{stage.path}/rows")
+        files.touch(self.spark, f"{stage.path}/{_READY}")
+        self._publish(stage.path, rows.schema, arrange)
+        stage.remove()
+
+    def _publish(self, stage: str, schema: StructType, arrange: _Arrangement) -> None:
+        staged = self.spark.read.schema(schema).parquet(f"{stage}/rows")
+        self._overwrite(arrange(staged), "dynamic")
         files.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
     def _one_file_per_partition(self, covering: DataFrame | None) -> list[str]:
@@ -168,7 +191,7 @@ class Table:
             return []
         wanted = covering.select(*self.partition_by).distinct()
         found = join_on(self.partitions(), wanted, self.partition_by, "left_semi")
-        return [unquote(row.file) for row in found.select("file").collect()]
+        return [row.file for row in found.select("file").collect()]
 
     def _empty_partitions_holding(self, old_files: Sequence[str]) -> None:
         """A file that outlived the overwrite marks a partition that got no new rows."""

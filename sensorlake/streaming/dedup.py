@@ -1,6 +1,8 @@
-"""One row per device, second and metric, with the keys kept in Spark's state store."""
+"""One row per device, second and metric, with the keys kept in Spark's state store.
+
+Keys that are never forgotten need the RocksDB state store, which `build_session` selects.
+"""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -74,11 +76,10 @@ def _thinned(rows: DataFrame) -> DataFrame:
 
     Otherwise a message that is redelivered without end would flood one state partition.
     """
-    return rows.mapInArrow(_first_of_each_key, rows.schema)
+    return rows.where(F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()(*KEY))
 
 
-def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.table(batch.select(KEY)).append_column("row", pa.array(np.arange(len(batch))))
-        firsts = keys.group_by(KEY, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].to_numpy())
+def _is_first_in_batch(pk: pa.Array, metric: pa.Array) -> pa.Array:
+    rows = np.arange(len(pk))
+    keys = pa.table([pk, metric, rows], [*KEY, "row"]).group_by(KEY, use_threads=False)
+    return pa.array(np.isin(rows, keys.aggregate([("row", "min")])["row_min"]))

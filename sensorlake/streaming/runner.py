@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sensorlake.sources import files
 from sensorlake.sources.scratch import scratch_scope
 
 # A trigger is an interval between micro-batches, or this word: work off what is there and stop.
@@ -13,14 +14,6 @@ AVAILABLE_NOW = "available-now"
 EVERY_MINUTE = "60 seconds"
 CONTINUALLY = "0 seconds"
 
-# Keyed state lives on disk rather than on the heap, unless the session chooses otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_appending(
     rows: DataFrame,
@@ -32,7 +25,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream to a folder exactly once, through Spark's file sink."""
     writer = rows.writeStream.format(file_format).option("path", path).partitionBy(*partition_by)
-    return _start(rows.sparkSession, writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger)
 
 
 def start_handling(
@@ -45,34 +38,33 @@ def start_handling(
     """Call `handle` with each trigger's rows and id. It must be safe to call twice with them."""
 
     def handle_and_tidy(batch: DataFrame, trigger_id: int) -> None:
-        # Spark turns adaptive execution off in a stateful query's session. The handler runs
-        # ordinary batch jobs, which depend on it to split skewed partitions.
-        with scratch_scope(), _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with scratch_scope(), _adaptive_execution(batch.sparkSession):
             handle(batch, trigger_id)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
-    return _start(rows.sparkSession, writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
-) -> StreamingQuery:
+def has_run_before(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a trigger was ever begun on this checkpoint, so that the next may be a replay."""
+    return files.has_data(spark, f"{checkpoint}/offsets")
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with _settings(spark, unset):
-        return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Spark turns this off in a stateful query's private session.
+
+    A handler runs ordinary batch jobs there, which depend on it to split skewed partitions.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.conf.set(setting, previous)

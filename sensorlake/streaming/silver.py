@@ -11,7 +11,7 @@ from sensorlake.sources import lake
 from sensorlake.sources.bronze import stream_bronze
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
-from sensorlake.streaming.runner import CONTINUALLY, start_handling
+from sensorlake.streaming.runner import CONTINUALLY, has_run_before, start_handling
 
 
 def start_silver(
@@ -30,14 +30,14 @@ def start_silver(
     All rows of the first batch that brings a key are kept, however late. A batch is the
     `batch_id` of a line, which must arrive whole, or the trigger for lines without one.
     """
-    writer = SilverWriter(spark, silver, ledger, quarantine, alerts)
-    return start_handling(stream_bronze(spark, bronze, max_files), writer, checkpoint, trigger)
+    job = SilverJob(spark, silver, ledger, quarantine, alerts)
+    return job.start(stream_bronze(spark, bronze, max_files), checkpoint, trigger)
 
 
-class SilverWriter:
-    """Writes one trigger to four tables, and finishes it correctly after a crash at any point.
+class SilverJob:
+    """Writes each trigger to four tables, and finishes it correctly after a crash at any point.
 
-    Only the first trigger after a start can have run before. That trigger ignores the keys it
+    Only the first trigger after a restart can have run before. That trigger ignores the keys it
     recorded itself, so it keeps the same rows again, and adds to each table what is missing.
     """
 
@@ -48,7 +48,11 @@ class SilverWriter:
         self.alerts = lake.alerts_table(spark, alerts, BATCH)
         self._may_be_replay = True
 
-    def __call__(self, lines: DataFrame, trigger_id: int) -> None:
+    def start(self, lines: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
+        self._may_be_replay = has_run_before(lines.sparkSession, checkpoint)
+        return start_handling(lines, self.handle, checkpoint, trigger)
+
+    def handle(self, lines: DataFrame, trigger_id: int) -> None:
         parsed = materialize(ingest.parse_for_storage(lines.fillna({"batch_id": trigger_id})))
         readings = parsed.where(has_key())
         new_keys = self._new_keys(readings, trigger_id)
