@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.operators.relational import join_on, named, partition_filter
-from sensorlake.schemas import LONG, STRING, struct
 from sensorlake.sources import files
 from sensorlake.sources.scratch import OwnFolder, materialize
 
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
-_LISTED_FILE = struct(path=STRING, length=LONG)
+_LISTED_FILE = (
+    "path string NOT NULL, modificationTime timestamp NOT NULL, length long NOT NULL, content binary"
+)
 
 # How rows are distributed over the writing tasks, and so over files.
 _Arrangement = Callable[[DataFrame], DataFrame]
@@ -78,7 +79,7 @@ class Table:
         This comes from the folder listing; no data is read.
         """
         layout = [self.schema[name] for name in self.partition_by]
-        schema = StructType([*_LISTED_FILE, *layout])
+        schema = StructType([*StructType.fromDDL(_LISTED_FILE), *layout])
         if self.has_data():
             listing = self.spark.read.format("binaryFile").schema(schema).load(self.path)
         else:
