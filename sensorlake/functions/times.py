@@ -93,3 +93,11 @@ def parse_iso_time(text: Column) -> Column:
         text.rlike(_ISO_LOCAL_TIME + r"\z"), F.concat(text, F.lit("Z"))
     )
     return zoned.try_cast("timestamp")
+
+
+def parse_epoch_time(text: Column) -> Column:
+    """Ten digits as seconds since 1970, or thirteen as milliseconds; null for any other text."""
+    number = text.try_cast("long")
+    return F.timestamp_millis(
+        F.when(text.rlike(r"^\d{10}\z"), number * 1_000).when(text.rlike(r"^\d{13}\z"), number)
+    )

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from sensorlake.functions.limits import is_flagged
 from sensorlake.model.encoding import CATEGORIES, category_counts, drop_missing_values
 from sensorlake.model.scoring import Model
+from sensorlake.model.training import score_histogram
 from sensorlake.operators.ingest import READING_COLUMNS
-from sensorlake.operators.quantiles import WEIGHT, exact_quantiles, histogram, weight_where
-from sensorlake.operators.relational import named, union_all
+from sensorlake.primitives.groups import Groups, per_group
+from sensorlake.primitives.quantiles import WEIGHT, exact_quantiles, weight_where
+from sensorlake.primitives.relational import named, union_all
+from sensorlake.primitives.runs import runs_of
+from sensorlake.primitives.scratch import materialize
+
+_PER_GROUP = ["site", "metric"]
 
 
 def weighted_scores(readings: DataFrame, model: Model) -> DataFrame:
@@ -24,7 +30,7 @@ def score_cutoffs(
 ) -> DataFrame:
     """The exact cutoff that would mark each share of the readings, and the hits it would give."""
     shares = {f"cutoff_{index}": share for index, share in enumerate(contaminations)}
-    scores = histogram(weighted_scores(readings, model), "score", **{WEIGHT: F.sum(WEIGHT)})
+    scores = score_histogram(weighted_scores(readings, model))
     fractions = {name: 1 - share for name, share in shares.items()}
     cutoffs = exact_quantiles(scores, [], "score", fractions, scored=F.sum(WEIGHT))
     # Aggregating the one row of cutoffs gives a row of nulls when nothing was scored.
@@ -71,6 +77,51 @@ def rule_agreement(readings: DataFrame, model: Model) -> DataFrame:
     return weighted_scores(readings, model).groupBy("site", "metric").agg(*named(cells | ratios))
 
 
+def ranking_quality(readings: DataFrame, model: Model) -> DataFrame:
+    """Per site and metric, the exact area under the ROC curve of the score against the rules.
+
+    It is the chance that a flagged reading outscores an unflagged one, with ties counting half.
+    Unlike `rule_agreement` it tells a poor model from a poorly placed threshold.
+    """
+    counts = histogram(
+        weighted_scores(readings, model),
+        *_PER_GROUP,
+        # Equally long paths can differ in their last bits, from the order of addition.
+        F.round("score", 12).alias("score"),
+        flagged=weight_where(is_flagged()),
+        unflagged=weight_where(~is_flagged()),
+    )
+
+    def compute(scores: Groups) -> DataFrame:
+        ranked = scores.with_running(through=(F.sum, F.col("unflagged"))).rows
+        wins = F.sum(F.col("flagged") * (F.col("through") - F.col("unflagged") / 2))
+        flagged, unflagged = F.sum("flagged"), F.sum("unflagged")
+        auc = F.try_divide(wins, flagged.cast("double") * unflagged)
+        return ranked.groupBy(_PER_GROUP).agg(
+            *named({"flagged": flagged, "unflagged": unflagged, "auc": auc})
+        )
+
+    return per_group(counts, _PER_GROUP, "score", compute)
+
+
+def verdict_ranges(readings: DataFrame, model: Model) -> DataFrame:
+    """The model in the terms of limits: the ranges of seen values that it does or doesn't hit."""
+    counts = materialize(weighted_scores(readings, model))
+
+    def compute(values: Groups) -> DataFrame:
+        ranges = runs_of(
+            values,
+            F.col("is_hit"),
+            is_hit=F.max("is_hit"),
+            readings=F.sum(WEIGHT),
+            max_score=F.max("score"),
+        )
+        bounds = F.col("start").alias("low"), F.col("end").alias("high")
+        return ranges.select(*_PER_GROUP, *bounds, "is_hit", "readings", "max_score")
+
+    return per_group(counts, _PER_GROUP, "value", compute)
+
+
 def code_coverage(readings: DataFrame, codes: DataFrame) -> DataFrame:
     """Freshly built category codes beside a model's stored ones, showing what it never saw."""
     fresh = category_counts(drop_missing_values(readings)).withColumnRenamed("code", "fresh_code")

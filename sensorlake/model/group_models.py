@@ -13,10 +13,10 @@ from sensorlake import schemas
 from sensorlake.model.encoding import drop_missing_values
 from sensorlake.model.training import DEFAULT_FOREST, ForestSpec, grow_trees
 from sensorlake.model.trees import Forest
-from sensorlake.operators.groups import max_group_rows
-from sensorlake.operators.quantiles import WEIGHT, histogram
-from sensorlake.operators.sampling import draw_samples
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import max_group_rows
+from sensorlake.primitives.quantiles import WEIGHT, histogram
+from sensorlake.primitives.sampling import draw_samples
+from sensorlake.primitives.scratch import materialize
 
 GROUP = ["site", "metric"]
 

@@ -9,12 +9,13 @@ from sensorlake import schemas
 from sensorlake.functions import payloads
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.limits import is_flagged
-from sensorlake.functions.times import HOUR, elapsed, utc_date, utc_hour
+from sensorlake.functions.times import HOUR, MINUTE, elapsed, utc_date, utc_hour
 from sensorlake.functions.values import is_finite
 from sensorlake.operators.dedup import METRIC_KEY, with_event_second
 from sensorlake.operators.ingest import READING_COLUMNS, keyed_readings, parse_readings
-from sensorlake.operators.quantiles import WEIGHT, exact_quantiles, histogram, weight_where
-from sensorlake.operators.relational import named
+from sensorlake.primitives.groups import Groups, per_group
+from sensorlake.primitives.quantiles import WEIGHT, exact_quantiles, histogram, weight_where
+from sensorlake.primitives.relational import named
 
 
 def reconcile(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -97,6 +98,48 @@ def arrival_lateness(bronze: DataFrame, late_after: timedelta = HOUR) -> DataFra
     )
 
 
+def clock_offsets(bronze: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """Each device's median lag in seconds, and whether its clock is `ahead`, `behind` or `ok`.
+
+    A late delivery now and then leaves the median alone, whereas a wrong clock moves it.
+    """
+    lag = elapsed("event_ts", "timestamp").alias("lag")
+    lags = histogram(keyed_readings(bronze), "device_id", lag)
+    medians = exact_quantiles(
+        lags, ["device_id"], "lag", {"median_lag": 0.5}, readings=F.sum(WEIGHT)
+    )
+    median, limit = F.col("median_lag"), tolerance.total_seconds()
+    clock = F.when(median < -limit, "ahead").when(median > limit, "behind").otherwise("ok")
+    return medians.select("device_id", "readings", median, clock.alias("clock"))
+
+
+def offset_audit(records: DataFrame) -> DataFrame:
+    """Per topic partition: the offsets that are missing, and how far record times step back.
+
+    It also takes Bronze lines, where missing offsets show what was lost on the way.
+    """
+
+    def compute(partitions: Groups) -> DataFrame:
+        offset, order = F.col("record_offset"), partitions.order
+        steps = partitions.with_neighbours(
+            before=1,
+            skipped=F.zeroifnull(offset - F.lag(offset).over(order) - 1),
+            back=F.zeroifnull(elapsed("timestamp", F.lag("timestamp").over(order))),
+        )
+        return steps.rows.groupBy("partition_id").agg(
+            F.count("*").alias("records"),
+            F.sum("skipped").alias("missing_offsets"),
+            F.count_if(F.col("skipped") > 0).alias("gaps"),
+            F.max("skipped").alias("longest_gap"),
+            F.count_if(F.col("back") > 0).alias("steps_back"),
+            F.max("back").alias("max_seconds_back"),
+        )
+
+    merge = {"timestamp": F.min("timestamp")}
+    placed = records.dropna(subset=["record_offset"])
+    return per_group(placed, ["partition_id"], "record_offset", compute, merge)
+
+
 def field_census(bronze: DataFrame) -> DataFrame:
     """Every top-level payload field and JSON type: how often, since when and if it is expected."""
     fields = F.explode(payloads.top_level_fields(F.col("json"))).alias("field", "content")

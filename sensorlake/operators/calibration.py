@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.limits import DEFAULT_LIMITS, VIBRATION
 from sensorlake.functions.values import INFINITY, is_finite
-from sensorlake.operators.quantiles import histogram
-from sensorlake.operators.refinement import refine
-from sensorlake.operators.relational import named
 from sensorlake.operators.series import points
+from sensorlake.primitives.quantiles import histogram
+from sensorlake.primitives.refinement import refine
+from sensorlake.primitives.relational import named
 
 
 def clipped_limits(

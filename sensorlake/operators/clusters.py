@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.limits import TEMPERATURE
-from sensorlake.operators.groups import Groups
 from sensorlake.operators.series import SERIES, per_series
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import Groups
+from sensorlake.primitives.scratch import materialize
 
 SENSOR = ["device_id", "site"]
 TRAITS = ["mean_value", "std_value", "mean_step"]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.limits import TEMPERATURE, VIBRATION, upper_limit
 from sensorlake.functions.times import MICROSECOND, MINUTE, micros
-from sensorlake.operators.frames import with_trailing_frame
-from sensorlake.operators.groups import Groups, per_group
-from sensorlake.operators.relational import named
 from sensorlake.operators.series import usable
+from sensorlake.primitives.frames import with_trailing_frame
+from sensorlake.primitives.groups import Groups, per_group
+from sensorlake.primitives.relational import named
 
 TOLERANCE = 5 * MINUTE
 _METRICS = {"temperature": TEMPERATURE, "vibration": VIBRATION}

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.times import HOUR, micros
 from sensorlake.operators.gold import only_anomalies
-from sensorlake.operators.groups import SlicedGroups, by_group_size
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import SlicedGroups, by_group_size
+from sensorlake.primitives.scratch import materialize
 
 DEVICE = ("device_id",)
 

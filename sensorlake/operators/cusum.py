@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.groups import Batches, Groups, SlicedGroups
 from sensorlake.operators.outliers import z_score
-from sensorlake.operators.relational import join_on
 from sensorlake.operators.series import POINT_COLUMNS, per_series
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import Batches, Groups, SlicedGroups
+from sensorlake.primitives.relational import join_on
+from sensorlake.primitives.scratch import materialize
 
 _SUMS = "struct<up: double, down: double>"
 

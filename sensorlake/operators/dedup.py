@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.keys import key_date
-from sensorlake.operators.relational import first_per_key, join_on
+from sensorlake.primitives.relational import first_per_key, join_on
 
 METRIC_KEY = ["event_second", "device_id", "metric"]
 TIE_BREAKERS = ["event_ts", "value", "site"]

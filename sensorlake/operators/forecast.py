@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.limits import upper_limit
 from sensorlake.functions.times import DAY, elapsed, midnight, within_dates
-from sensorlake.operators.groups import Groups
-from sensorlake.operators.relational import join_on, named
 from sensorlake.operators.series import POINT_COLUMNS, SERIES, per_series, points
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import Groups
+from sensorlake.primitives.relational import join_on, named
+from sensorlake.primitives.scratch import materialize
 
 
 def series_trend(

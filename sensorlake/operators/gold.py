@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.times import HOUR, period_start
 from sensorlake.functions.values import finite, is_finite
-from sensorlake.operators.relational import named
 from sensorlake.operators.series import SERIES
+from sensorlake.primitives.relational import named
 
 GOLD_KEYS = ("event_date", "site", "metric")
 

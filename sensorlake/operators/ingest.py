@@ -12,6 +12,7 @@ from sensorlake.functions.limits import DEFAULT_LIMITS, Limits, is_flagged
 from sensorlake.functions.times import (
     MILLISECOND,
     SECOND,
+    parse_epoch_time,
     parse_iso_time,
     period_start,
     utc_date,
@@ -87,6 +88,13 @@ def rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def recovered_readings(quarantined: DataFrame) -> DataFrame:
+    """The rejects whose only fault is a time sent as an epoch number, as readings."""
+    sent_time = payloads.payload_fields(F.col("json"))["ts"]
+    parsed = parse_readings(quarantined.where(F.col("reason") == "bad_time"))
+    return parsed.withColumn("event_ts", parse_epoch_time(sent_time)).where(has_key()).drop("pk")
+
+
 def with_flag_and_date(
     readings: DataFrame, limits: Mapping[str, Limits] = DEFAULT_LIMITS
 ) -> DataFrame:

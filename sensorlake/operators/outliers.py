@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import DAY, HOUR, midnight, period_index, within_dates
 from sensorlake.functions.values import is_finite
-from sensorlake.operators.groups import Groups, per_group
 from sensorlake.operators.ingest import READING_COLUMNS
-from sensorlake.operators.quantiles import histogram, with_median
-from sensorlake.operators.relational import join_on, named
 from sensorlake.operators.series import POINT_COLUMNS, SERIES, per_series
+from sensorlake.primitives.groups import Groups, per_group
+from sensorlake.primitives.quantiles import histogram, with_median
+from sensorlake.primitives.relational import join_on, named
 
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MAD = 0.6745

@@ -7,13 +7,13 @@ readings count once and the result never depends on row order.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.values import is_finite
-from sensorlake.operators.groups import Groups, per_group
+from sensorlake.primitives.groups import Groups, SlicedGroups, by_group_size
 
 SERIES = ["device_id", "metric", "site"]
 POINT_COLUMNS = schemas.POINT.fieldNames()
@@ -31,5 +31,17 @@ def points(readings: DataFrame) -> DataFrame:
 
 def per_series(readings: DataFrame, compute: Callable[[Groups], DataFrame]) -> DataFrame:
     """Run `compute` on the points of each series in time order."""
-    rows = usable(readings).select(POINT_COLUMNS)
-    return per_group(rows, SERIES, "event_ts", compute, merge={"value": F.min("value")})
+    keys = tuple(SERIES)
+    return by_group_size(
+        usable(readings).select(POINT_COLUMNS),
+        keys,
+        small=lambda rows: compute(Groups.of(_sorted_points(rows), keys, "event_ts")),
+        large=lambda rows: compute(SlicedGroups.of(points(rows), keys, "event_ts")),
+    )
+
+
+def _sorted_points(readings: DataFrame) -> DataFrame:
+    """`points` by way of a window, whose shuffle and sort the later steps need anyway."""
+    order = Window.partitionBy(SERIES).orderBy("event_ts", "value")
+    repeats = F.lag("event_ts").over(order).eqNullSafe(F.col("event_ts"))
+    return readings.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import micros, period_index
-from sensorlake.operators.relational import named
+from sensorlake.primitives.relational import named
 
 
 def cell_spans(rows: DataFrame, ts: str, gap: timedelta, **aggregates: Column) -> DataFrame:

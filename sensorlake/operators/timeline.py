@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.limits import TEMPERATURE, VIBRATION, is_flagged
 from sensorlake.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, micros
-from sensorlake.operators.groups import Groups, per_group
-from sensorlake.operators.quantiles import with_median
 from sensorlake.operators.series import SERIES, per_series, usable
+from sensorlake.primitives.groups import Groups, per_group
+from sensorlake.primitives.quantiles import with_median
+
+ABSOLUTE_ZERO = -273.15
 
 
 def reporting_gaps(
@@ -36,8 +38,8 @@ def reporting_gaps(
     return per_group(times, ["device_id"], "event_ts", compute, merge={})
 
 
-def time_out_of_range(readings: DataFrame, max_hold: timedelta = HOUR) -> DataFrame:
-    """Per series and date: the time covered, the time flagged and the time-weighted mean.
+def held_values(readings: DataFrame, max_hold: timedelta = HOUR) -> DataFrame:
+    """Each point with the microseconds for which it is `held` on an `event_date`.
 
     A value holds until the next point, but for `max_hold` at most, and is split at midnight.
     """
@@ -48,20 +50,53 @@ def time_out_of_range(readings: DataFrame, max_hold: timedelta = HOUR) -> DataFr
         until = F.least(F.lead(start).over(series.order), start + micros(max_hold))
         days = F.sequence(floor_div(start, day_length), floor_div(end - 1, day_length))
         held = F.least(end, (day + 1) * day_length) - F.greatest(start, day * day_length)
+        event_date = F.date_from_unix_date(day.cast("int")).alias("event_date")
         return (
             series.with_neighbours(after=1, end=until)
             .rows.withColumn("day", F.explode(days))
-            .groupBy(*SERIES, F.date_from_unix_date(day.cast("int")).alias("event_date"))
-            .agg(
-                (F.sum(held) / micros(SECOND)).alias("covered_seconds"),
-                (F.sum(held * is_flagged().cast("long")) / micros(SECOND)).alias("out_seconds"),
-                (F.sum(held * F.col("value")) / F.sum(held)).alias("weighted_mean"),
-            )
+            .select(*SERIES, event_date, "value", held.alias("held"))
         )
 
     return per_series(readings, compute)
 
 
+def time_out_of_range(readings: DataFrame, max_hold: timedelta = HOUR) -> DataFrame:
+    """Per series and date: the time covered, the time flagged and the time-weighted mean."""
+    flagged_time = F.sum(F.when(is_flagged(), F.col("held")).otherwise(0))
+    return (
+        held_values(readings, max_hold)
+        .groupBy(*SERIES, "event_date")
+        .agg(
+            (F.sum("held") / micros(SECOND)).alias("covered_seconds"),
+            (flagged_time / micros(SECOND)).alias("out_seconds"),
+            _time_weighted(F.col("value")).alias("weighted_mean"),
+        )
+    )
+
+
+def mean_kinetic_temperature(
+    readings: DataFrame, activation: float = 10_000.0, max_hold: timedelta = HOUR
+) -> DataFrame:
+    """Per sensor and date: the constant temperature that would age stored goods just as much.
+
+    Ageing speeds up exponentially with heat, so a short excursion weighs far more than in the
+    plain mean. `activation` is the activation energy over the gas constant, in kelvin; the
+    default is the usual one for medicines (Haynes, 1971).
+    """
+    temperatures = readings.where(F.col("metric") == TEMPERATURE)
+    kelvin = F.col("value") - ABSOLUTE_ZERO
+    ageing = _time_weighted(F.exp(-activation / kelvin))
+    return (
+        held_values(temperatures, max_hold)
+        .where(kelvin > 0)
+        .groupBy("device_id", "site", "event_date")
+        .agg(
+            _time_weighted(F.col("value")).alias("weighted_mean"),
+            (F.try_divide(F.lit(-activation), F.log(ageing)) + ABSOLUTE_ZERO).alias("kinetic_mean"),
+        )
+    )
+
+
 def resample(
     readings: DataFrame, every: timedelta = 15 * MINUTE, max_gap: timedelta = 2 * HOUR
 ) -> DataFrame:
@@ -120,3 +155,7 @@ def align_vibration_with_temperature(
         for name, metric in metrics.items()
     }
     return per_group(rows, keys, "event_ts", compute, merge)
+
+
+def _time_weighted(value: Column) -> Column:
+    return F.sum(F.col("held") * value) / F.sum("held")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.gold import kpis
-from sensorlake.operators.relational import partition_filter, union_all
+from sensorlake.primitives.relational import partition_filter, union_all
 from sensorlake.sources import lake
 from sensorlake.sources.models import load_model
 

@@ -7,8 +7,8 @@ from sensorlake import schemas
 from sensorlake.functions.keys import dedup_key, has_key
 from sensorlake.functions.times import SECOND, period_start
 from sensorlake.operators.dedup import ledger_entries
+from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 
 
@@ -50,3 +50,8 @@ def repair_ledger(spark: SparkSession, silver: str, ledger: str) -> DataFrame:
             F.count_if(was_recorded.isNull()).alias("ledger_only"),
         )
     )
+
+
+def compact_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """Merge the ledger's small files, and return its partitions as they were before."""
+    return lake.ledger_table(spark, ledger).compact().drop("file")

@@ -22,9 +22,9 @@ from sensorlake.operators.alerts import (
 )
 from sensorlake.operators.ingest import with_flag_and_date
 from sensorlake.plans.gold import read_dates_with_late
+from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import catalog, lake
 from sensorlake.sources.models import load_model
-from sensorlake.sources.scratch import materialize
 
 
 def monitor_rules(

@@ -10,9 +10,12 @@ from sensorlake.functions.keys import has_key
 from sensorlake.functions.times import utc_date
 from sensorlake.operators import dedup, ingest
 from sensorlake.operators.rules import apply_rules
-from sensorlake.sources import files, lake
+from sensorlake.primitives import files
+from sensorlake.primitives.relational import spread_if_narrow
+from sensorlake.primitives.scratch import materialize
+from sensorlake.sources import lake
 from sensorlake.sources.bronze import read_bronze
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.table import Table
 from sensorlake.sources.topic import open_topic
 
 
@@ -23,7 +26,8 @@ def import_readings(spark: SparkSession, readings: str, silver: str) -> None:
 
 def publish_readings(spark: SparkSession, silver: str, topic: str) -> None:
     """Send stored readings to a topic as device messages, to replay history into the chain."""
-    open_topic(topic).publish(ingest.encode_messages(lake.read_silver(spark, silver)))
+    readings = spread_if_narrow(lake.read_silver(spark, silver))
+    open_topic(topic).publish(ingest.encode_messages(readings))
 
 
 def backfill_silver(spark: SparkSession, bronze: str, silver: str, quarantine: str) -> None:
@@ -44,10 +48,14 @@ def merge_late_readings(spark: SparkSession, late: str, silver: str, quarantine:
         {"reason": ingest.missing_key_reason(), "ingestion_date": utc_date("arrived_at")}
     )
     lake.late_quarantine_table(spark, quarantine).append_missing(unkeyed)
+    _insert_missing(lake.silver_table(spark, silver), delivery.where(has_key()), "arrived_at")
 
-    table, keyed = lake.silver_table(spark, silver), delivery.where(has_key())
-    candidates = materialize(dedup.first_arrivals(keyed, "arrived_at"))
-    table.append(dedup.not_yet_stored(candidates, table.read_for_update(candidates)))
+
+def recover_rejects(spark: SparkSession, quarantine: str, silver: str) -> None:
+    """Insert the quarantined readings whose time was an epoch number, unless Silver has them."""
+    recovered = ingest.recovered_readings(lake.quarantine_table(spark, quarantine).read())
+    rows = ingest.silver_rows(recovered, "timestamp")
+    _insert_missing(lake.silver_table(spark, silver), rows, "timestamp")
 
 
 def reflag_silver(spark: SparkSession, silver: str, rules: str) -> DataFrame:
@@ -67,3 +75,9 @@ def compact_silver(spark: SparkSession, silver: str, since: date | None = None)
     """Merge the small files that appends leave, and return the partitions as they were before."""
     recent = F.col("event_date") >= since if since else None
     return lake.silver_table(spark, silver).compact(recent).drop("file")
+
+
+def _insert_missing(silver: Table, readings: DataFrame, arrival: str) -> None:
+    """Append the first arrival of each device, second and metric that Silver does not have."""
+    candidates = materialize(dedup.first_arrivals(readings, arrival))
+    silver.append(dedup.not_yet_stored(candidates, silver.read_for_update(candidates)))

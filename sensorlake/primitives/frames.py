@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import floor_div, micros
-from sensorlake.operators.groups import COMBINE, SLICE, Groups, Running
-from sensorlake.operators.relational import named
+from sensorlake.primitives.groups import COMBINE, SLICE, Groups, Running
+from sensorlake.primitives.relational import named
 
 
 def with_trailing_frame(groups: Groups, length: timedelta, **columns: Running) -> DataFrame:

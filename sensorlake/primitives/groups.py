@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from sensorlake.functions.times import MINUTE, period_index
-from sensorlake.operators.relational import join_on, named, union_all
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.relational import join_on, named, union_all
+from sensorlake.primitives.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.sensorlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000

@@ -6,18 +6,32 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.groups import Groups, SlicedGroups, per_group
-from sensorlake.operators.relational import join_on, named
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import Groups, SlicedGroups, per_group
+from sensorlake.primitives.relational import join_on, named
+from sensorlake.primitives.scratch import materialize
 
 WEIGHT = "weight"
 
+_SKETCH_ERROR = 0.001
+
 
 def histogram(rows: DataFrame, *columns: Column | str, **aggregates: Column) -> DataFrame:
     """The distinct combinations of `columns`, stored with the number of rows as `weight`."""
     return materialize(rows.groupBy(*columns).agg(*named({WEIGHT: F.count("*"), **aggregates})))
 
 
+def histogram_around(rows: DataFrame, value: str, fraction: float, count: int) -> DataFrame:
+    """A small `histogram` of `count` rows that has the same exact quantile at `fraction`.
+
+    A sketch gives two values that are sure to enclose the quantile. All others are moved to
+    the nearer of the two, which changes no rank in between and saves sorting the whole column.
+    """
+    margin = 2 * _SKETCH_ERROR + 2 / count
+    enclosing = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
+    low, high = map(F.lit, rows.approxQuantile(value, enclosing, _SKETCH_ERROR))
+    return histogram(rows, F.least(F.greatest(F.col(value), low), high).alias(value))
+
+
 def weight_where(condition: Column) -> Column:
     """The aggregate that counts a histogram's original rows meeting `condition`."""
     return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0))

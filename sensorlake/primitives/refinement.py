@@ -11,10 +11,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.groups import by_group_size
-from sensorlake.operators.quantiles import WEIGHT
-from sensorlake.operators.relational import join_on, named, spread_over_cores
-from sensorlake.sources.scratch import materialize
+from sensorlake.primitives.groups import by_group_size
+from sensorlake.primitives.quantiles import WEIGHT
+from sensorlake.primitives.relational import join_on, named, spread_over_cores
+from sensorlake.primitives.scratch import materialize
 
 
 class Estimate(Protocol):

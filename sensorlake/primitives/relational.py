@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -12,6 +13,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,6 +50,15 @@ def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_if_narrow(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with too few splits to fill the cores, ahead of slow work on each row.
+
+    Any input large enough for the shuffle to matter has enough splits and is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def partition_filter(rows: DataFrame, column: str) -> Column:
     """A literal test for the values that `rows` has in a partition column, null included.
 

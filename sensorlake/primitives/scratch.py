@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.sources.files import hadoop_path
+from sensorlake.primitives.files import hadoop_path
 
 
 class OwnFolder:

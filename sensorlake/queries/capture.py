@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
+from sensorlake.primitives.relational import spread_if_narrow
+from sensorlake.primitives.scratch import scratch_folder
 from sensorlake.sources import catalog, lake
-from sensorlake.sources.scratch import scratch_folder
 
 # The last full day of a capture, which stands in for "today".
 AS_OF = date(2024, 1, 30)
@@ -44,6 +45,10 @@ class Capture:
         """The captured readings with their rule flag and date."""
         return lake.read_silver(self.spark, self.path("silver_readings"))
 
+    def bronze(self) -> DataFrame:
+        """The captured Bronze events, ready to be parsed on all cores."""
+        return spread_if_narrow(self.read("bronze_events"))
+
     def output(self, name: str) -> str:
         """A location of this run's own; the same name gives the same location."""
         return f"{self._workspace}/{name}"

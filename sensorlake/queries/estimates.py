@@ -38,6 +38,6 @@ def approx_ledger_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze keys, screened against a stored Bloom filter of the ledger."""
     capture = Capture(spark, data_dir)
     summaries.summarise_ledger(spark, capture.path("dedup_ledger"), capture.output("filter"))
-    readings = keyed_readings(capture.read("bronze_events"))
+    readings = keyed_readings(capture.bronze())
     keys = readings.groupBy("pk").agg(F.count("*").alias("copies"))
     return sketches.screen_keys(keys, spark.read.parquet(capture.output("filter")))

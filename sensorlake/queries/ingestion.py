@@ -11,11 +11,11 @@ from sensorlake.functions.times import midnight
 from sensorlake.operators import alerts, audits, dedup, ingest
 from sensorlake.plans import ledger as ledger_jobs
 from sensorlake.plans import silver as silver_jobs
+from sensorlake.primitives.scratch import materialize
 from sensorlake.queries.capture import Capture
 from sensorlake.schemas import MESSAGE
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze, read_bronze, stream_bronze
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 from sensorlake.sources.topic import EARLIEST, LATEST
 from sensorlake.streaming.bronze import start_bronze
@@ -77,7 +77,7 @@ def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze event as a typed reading with its key."""
-    parsed = ingest.parse_readings(Capture(spark, data_dir).read("bronze_events"))
+    parsed = ingest.parse_readings(Capture(spark, data_dir).bronze())
     return parsed.select("batch_id", *ingest.READING_COLUMNS, "pk")
 
 
@@ -85,16 +85,25 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Bronze events that cannot become readings, each with its reason."""
     capture = Capture(spark, data_dir)
     quarantine = lake.quarantine_table(spark, capture.output("quarantine"))
-    quarantine.append_missing(ingest.rejects(ingest.parse_readings(capture.read("bronze_events"))))
+    quarantine.append_missing(ingest.rejects(ingest.parse_readings(capture.bronze())))
     return quarantine.read().drop("ingestion_date")
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that Silver gains from rejects whose time was sent as an epoch number."""
+    capture = Capture(spark, data_dir)
+    quarantine = lake.quarantine_table(spark, capture.output("quarantine"))
+    quarantine.append(ingest.rejects(ingest.parse_readings(capture.bronze())))
+    silver_jobs.recover_rejects(spark, quarantine.path, capture.output("silver"))
+    return lake.silver_table(spark, capture.output("silver")).read()
+
+
 def ledger_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the Bronze keys that the ledger lacks, and tell where each of its keys came from."""
     capture = Capture(spark, data_dir)
     ledger_jobs.import_keys(spark, capture.path("dedup_ledger"), capture.output("ledger"))
     ledger = lake.ledger_table(spark, capture.output("ledger"))
-    keys = dedup.distinct_keys(ingest.keyed_readings(capture.read("bronze_events")))
+    keys = dedup.distinct_keys(ingest.keyed_readings(capture.bronze()))
     looked_up = ledger_jobs.record_keys(ledger, keys)
     was_recorded = F.col("was_recorded")
     status = F.when(was_recorded, "seen").when(~was_recorded, "added").otherwise("untouched")
@@ -105,7 +114,7 @@ def ledger_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one alert for each Bronze batch that brings new rule anomalies."""
     capture = Capture(spark, data_dir)
-    readings = ingest.with_flag_and_date(ingest.keyed_readings(capture.read("bronze_events")))
+    readings = ingest.with_flag_and_date(ingest.keyed_readings(capture.bronze()))
     counts = alerts.new_anomaly_counts(readings, capture.read("dedup_ledger"))
     table = lake.alerts_table(spark, capture.output("alerts"), alerts.BATCH)
     table.upsert(alerts.batch_alerts(counts), alerts.ALERT_KEY)
@@ -160,22 +169,32 @@ def topic_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every Bronze line per ingestion hour."""
     capture = Capture(spark, data_dir)
-    return audits.reconcile(capture.read("bronze_events"), capture.read("dedup_ledger"))
+    return audits.reconcile(capture.bronze(), capture.read("dedup_ledger"))
 
 
 def dedup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which values conflict or metrics are lost."""
-    return audits.key_audit(Capture(spark, data_dir).read("bronze_events"))
+    return audits.key_audit(Capture(spark, data_dir).bronze())
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings arrive per day and site."""
-    return audits.arrival_lateness(Capture(spark, data_dir).read("bronze_events"))
+    return audits.arrival_lateness(Capture(spark, data_dir).bronze())
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's usual lag, which shows the clocks that run ahead or behind."""
+    return audits.clock_offsets(Capture(spark, data_dir).bronze())
+
+
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offsets and backward steps in time, per topic partition."""
+    return audits.offset_audit(Capture(spark, data_dir).read("topic_records"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that devices send."""
-    return audits.field_census(Capture(spark, data_dir).read("bronze_events"))
+    return audits.field_census(Capture(spark, data_dir).bronze())
 
 
 class RecoveryDrill(SilverJob):

@@ -4,6 +4,7 @@ from sensorlake.queries.shared_sql import (
     DECODED_TOPIC,
     FIELDS,
     HAS_KEY,
+    KEY,
     KEYED_EVENTS,
     PARSED_EVENTS,
     as_stored,
@@ -124,3 +125,31 @@ PAYLOAD_FIELD_CENSUS = f"""
                    unnest(json_type(object, '$.*')) AS kind
             FROM {PARSED_EVENTS}))
     GROUP BY field, json_type"""
+
+_EPOCH_READINGS = rf"""(
+    SELECT * REPLACE ({KEY} AS pk) FROM (
+        SELECT * REPLACE (
+            make_timestamptz(rpad(object ->> 'ts', 16, '0')::BIGINT) AS event_ts)
+        FROM {PARSED_EVENTS} WHERE regexp_full_match(object ->> 'ts', '\d{{10}}|\d{{13}}')))"""
+
+QUARANTINE_RECOVERY = f"""
+    SELECT {FIELDS}, is_anomaly, event_date FROM {first_arrivals(_EPOCH_READINGS, "timestamp")}"""
+
+DEVICE_CLOCK_OFFSETS = f"""
+    SELECT device_id, count(*) AS readings,
+           median((epoch_us(timestamp) - epoch_us(event_ts)) / 1e6) AS median_lag,
+           CASE WHEN median_lag < -60 THEN 'ahead' WHEN median_lag > 60 THEN 'behind'
+                ELSE 'ok' END AS clock
+    FROM {KEYED_EVENTS} GROUP BY device_id"""
+
+TOPIC_OFFSET_AUDIT = """
+    SELECT partition_id, count(*) AS records,
+           max(record_offset) - min(record_offset) + 1 - records AS missing_offsets,
+           count(*) FILTER (step > 1) AS gaps, coalesce(max(step) - 1, 0) AS longest_gap,
+           count(*) FILTER (back > 0) AS steps_back,
+           greatest(max(back), 0) / 1e6 AS max_seconds_back
+    FROM (
+        SELECT *, record_offset - lag(record_offset) OVER w AS step,
+               epoch_us(lag(timestamp) OVER w) - epoch_us(timestamp) AS back
+        FROM topic_records WINDOW w AS (PARTITION BY partition_id ORDER BY record_offset))
+    GROUP BY partition_id"""

@@ -13,7 +13,7 @@ from sensorlake.schemas import KEYED_READING
 from sensorlake.sources.models import load_model, save_model
 from sensorlake.sources.topic import EARLIEST
 from sensorlake.streaming import dedup, matching, scoring, series_state, sessions, windows
-from sensorlake.streaming.runner import AVAILABLE_NOW, CONTINUALLY
+from sensorlake.streaming.runner import AVAILABLE_NOW, CONTINUALLY, await_all
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     folders = [capture.output(name) for name in ("output", "untimely", "checkpoint")]
     bronze = capture.path("bronze_events")
-    for query in dedup.start_bounded_dedup(spark, bronze, *folders, trigger=AVAILABLE_NOW):
-        query.awaitTermination()
+    await_all(dedup.start_bounded_dedup(spark, bronze, *folders, trigger=AVAILABLE_NOW))
     return _read(spark, capture.output("output"), KEYED_READING)
 
 

@@ -35,3 +35,21 @@ MODEL_CODE_COVERAGE = """
            f.code::INTEGER AS fresh_code, s.code AS stored_code
     FROM fresh f
     FULL JOIN model_codes s ON f.column_name = s.column_name AND f.category = s.category"""
+
+MODEL_RANKING_QUALITY = f"""
+    SELECT site, metric, count(*) FILTER (is_anomaly) AS flagged, count(*) - flagged AS unflagged,
+           (sum(place) FILTER (is_anomaly) - flagged * (flagged + 1) / 2)
+               / nullif(flagged * unflagged, 0) AS auc
+    FROM (
+        SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS place
+        FROM {SCORED} WINDOW w AS (PARTITION BY site, metric ORDER BY score))
+    GROUP BY site, metric"""
+
+MODEL_VERDICT_RANGES = f"""
+    SELECT site, metric, min(value) AS low, max(value) AS high, is_hit, count(*) AS readings,
+           max(score) AS max_score
+    FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY site, metric ORDER BY value)
+                  - dense_rank() OVER (PARTITION BY site, metric, is_hit ORDER BY value) AS run
+        FROM {SCORED})
+    GROUP BY site, metric, is_hit, run"""

@@ -5,17 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import gold, runs
+from sensorlake.operators import episodes, gold
 from sensorlake.operators.features import rolling_features
-from sensorlake.operators.relational import union_all
-from sensorlake.plans import gold as gold_jobs
 from sensorlake.plans import monitor
+from sensorlake.plans import gold as gold_jobs
 from sensorlake.plans.features import build_features
 from sensorlake.plans.silver import import_readings
+from sensorlake.primitives.relational import union_all
+from sensorlake.primitives.scratch import materialize
 from sensorlake.queries.capture import AS_OF, Capture
 from sensorlake.sources import catalog, lake
 from sensorlake.sources.models import load_model
-from sensorlake.sources.scratch import materialize
 
 ANOMALIES_BETWEEN = """
     SELECT device_id, event_ts, metric, value, site, event_date
@@ -61,7 +61,7 @@ def top_anomalous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_wide_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which at least a quarter of a site's devices is anomalous."""
-    return runs.site_incidents(Capture(spark, data_dir).silver())
+    return episodes.site_incidents(Capture(spark, data_dir).silver())
 
 
 def daily_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

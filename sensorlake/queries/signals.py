@@ -7,10 +7,10 @@ from sensorlake.operators import (
     clusters,
     cooldown,
     cusum,
+    episodes,
     features,
     forecast,
     outliers,
-    runs,
     timeline,
 )
 from sensorlake.plans.features import build_features
@@ -50,14 +50,29 @@ def time_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.time_out_of_range(Capture(spark, data_dir).silver())
 
 
+def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each temperature sensor's daily heat load on stored goods, as one equivalent temperature."""
+    return timeline.mean_kinetic_temperature(Capture(spark, data_dir).silver())
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive anomalies of a series, merged into episodes."""
-    return runs.anomaly_episodes(Capture(spark, data_dir).silver())
+    return episodes.anomaly_episodes(Capture(spark, data_dir).silver())
+
+
+def deadband_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limit alarms that clear only once the value is two units back inside."""
+    return episodes.deadband_alarms(Capture(spark, data_dir).silver())
+
+
+def device_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's stays at sites, in order."""
+    return episodes.site_stays(Capture(spark, data_dir).silver())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six or more points in a row with exactly the same value."""
-    return runs.stuck_runs(Capture(spark, data_dir).silver())
+    return episodes.stuck_runs(Capture(spark, data_dir).silver())
 
 
 def rolling_zscore_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,20 +71,28 @@ REPORTING_GAPS = f"""
             FROM (SELECT DISTINCT device_id, event_ts FROM silver_readings WHERE {HAS_KEY})))
     WHERE gap > 600e6 AND gap > 5 * usual"""
 
+_HELD = f"""(
+    SELECT *, least(epoch_us(until), epoch_us(event_date + 1))
+              - greatest(epoch_us(event_ts), epoch_us(event_date)) AS held
+    FROM (
+        SELECT *, unnest([event_ts::DATE, event_ts::DATE + 1]) AS event_date
+        FROM (
+            SELECT *,
+                   least(lead(event_ts) OVER ({IN_TIME_ORDER}), event_ts + INTERVAL 1 HOUR) AS until
+            FROM {POINTS}))
+    WHERE held > 0)"""
+
 TIME_OUT_OF_RANGE = f"""
     SELECT {SERIES}, event_date, sum(held) / 1e6 AS covered_seconds,
            sum(if({FLAGGED}, held, 0)) / 1e6 AS out_seconds,
            sum(held * value) / sum(held) AS weighted_mean
-    FROM (
-        SELECT *, least(epoch_us(until), epoch_us(event_date + 1))
-                  - greatest(epoch_us(event_ts), epoch_us(event_date)) AS held
-        FROM (
-            SELECT *, unnest([event_ts::DATE, event_ts::DATE + 1]) AS event_date
-            FROM (
-                SELECT *, least(lead(event_ts) OVER ({IN_TIME_ORDER}), event_ts + INTERVAL 1 HOUR)
-                          AS until
-                FROM {POINTS})))
-    WHERE held > 0 GROUP BY ALL"""
+    FROM {_HELD} GROUP BY ALL"""
+
+MEAN_KINETIC_TEMPERATURE = f"""
+    SELECT device_id, site, event_date, sum(held * value) / sum(held) AS weighted_mean,
+           -10000 / ln(nullif(sum(held * exp(-10000 / (value + 273.15))) / sum(held), 0)) - 273.15
+               AS kinetic_mean
+    FROM {_HELD} WHERE metric = 'temp_c' AND value > -273.15 GROUP BY ALL"""
 
 ANOMALY_EPISODES = f"""
     SELECT {SERIES}, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS points,
@@ -92,6 +100,27 @@ ANOMALY_EPISODES = f"""
            last(next_ts ORDER BY event_ts) AS recovered_ts
     FROM {_runs(FLAGGED)} WHERE state GROUP BY {SERIES}, run"""
 
+_CALM = "metric = 'temp_c' AND value BETWEEN -8 AND 58 OR metric = 'vibration_mm_s' AND value <= 23"
+_LAST_VERDICT = f"""last_value(
+    CASE WHEN {FLAGGED} THEN true WHEN {_CALM} THEN false END IGNORE NULLS
+) OVER ({IN_TIME_ORDER})"""
+
+DEADBAND_ALARMS = f"""
+    SELECT {SERIES}, min(event_ts) AS raised_ts, last(next_ts ORDER BY event_ts) AS cleared_ts,
+           count(*) AS points, count(*) FILTER ({FLAGGED}) AS breaches
+    FROM {_runs(_LAST_VERDICT)} WHERE state GROUP BY {SERIES}, run"""
+
+DEVICE_SITE_HISTORY = f"""
+    SELECT device_id, site, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+           lead(min(event_ts)) OVER (PARTITION BY device_id ORDER BY min(event_ts)) AS left_at
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_ts)
+                  - row_number() OVER (PARTITION BY device_id, site ORDER BY event_ts) AS stay
+        FROM (
+            SELECT device_id, event_ts, min(site) AS site
+            FROM silver_readings WHERE {HAS_KEY} AND site <> '' GROUP BY ALL))
+    GROUP BY device_id, site, stay"""
+
 STUCK_SENSOR_RUNS = f"""
     SELECT {SERIES}, min(event_ts) AS start_ts, max(event_ts) AS end_ts, state AS value,
            count(*) AS points, bool_or(next_ts IS NULL) AS ongoing

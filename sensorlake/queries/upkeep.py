@@ -7,9 +7,9 @@ from sensorlake.functions.times import utc_hour
 from sensorlake.functions.values import finite
 from sensorlake.operators import audits
 from sensorlake.operators.ingest import silver_rows
-from sensorlake.operators.relational import join_on, partition_filter
 from sensorlake.plans import features, gold, ledger, monitor
 from sensorlake.plans import silver as silver_jobs
+from sensorlake.primitives.relational import join_on, partition_filter
 from sensorlake.queries.capture import Capture
 from sensorlake.schemas import LATE_READING
 from sensorlake.sources import lake

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-from sensorlake.sources import files
+from sensorlake.primitives import files
 from sensorlake.sources.lake import stream_parquet
 
 BRONZE_LAYOUT = ("ingestion_date", "hour")

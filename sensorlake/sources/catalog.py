@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.sources import files, lake
+from sensorlake.primitives import files
+from sensorlake.sources import lake
 from sensorlake.sources.table import Table
 
 LAKE_TABLES = {

@@ -6,9 +6,11 @@ from pyspark.sql.types import StructType
 
 from sensorlake import schemas
 from sensorlake.errors import MissingInputError
+from sensorlake.functions.limits import is_flagged
+from sensorlake.functions.times import utc_date
 from sensorlake.operators.ingest import with_flag_and_date
-from sensorlake.operators.relational import union_all
-from sensorlake.sources import files
+from sensorlake.primitives import files
+from sensorlake.primitives.relational import union_all
 from sensorlake.sources.table import Table
 
 SILVER_LAYOUT = ("metric", "site", "event_date")
@@ -109,7 +111,14 @@ def stream_parquet(
 
 
 def stream_silver(spark: SparkSession, path: str) -> DataFrame:
-    """`read_silver` as a stream of the files that are added."""
-    if files.matching(spark, path, f"{SILVER_LAYOUT[0]}=*"):
-        return stream_parquet(spark, path, schemas.SILVER).select(schemas.SILVER.fieldNames())
-    return with_flag_and_date(stream_parquet(spark, path, schemas.READING))
+    """`read_silver` as a stream of the files that are added to a folder, which may start empty.
+
+    A rewritten file counts as new, so the folder must not be compacted under the stream.
+    """
+    partitions_last = sorted(schemas.SILVER, key=lambda field: field.name in SILVER_LAYOUT)
+    rows = stream_parquet(spark, path, StructType(partitions_last))
+    derived = {
+        "is_anomaly": F.coalesce("is_anomaly", is_flagged()),
+        "event_date": utc_date("event_ts"),
+    }
+    return rows.withColumns(derived).select(schemas.SILVER.fieldNames())

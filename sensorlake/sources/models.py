@@ -13,7 +13,7 @@ from sensorlake import schemas
 from sensorlake.errors import MissingInputError
 from sensorlake.model.group_models import GROUP, GroupModels
 from sensorlake.model.scoring import Model
-from sensorlake.sources import files
+from sensorlake.primitives import files
 from sensorlake.sources.lake import read_parquet
 
 NODES, CODES, META = "model_nodes.parquet", "model_codes.parquet", "model_meta.parquet"

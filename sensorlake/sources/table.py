@@ -10,26 +10,21 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.operators.relational import join_on, named, partition_filter
-from sensorlake.sources import files
-from sensorlake.sources.scratch import OwnFolder, materialize
+from sensorlake.primitives import files
+from sensorlake.primitives.relational import empty_frame, join_on, named, partition_filter
+from sensorlake.primitives.scratch import OwnFolder, materialize
 
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _LISTED_FILE = (
-    "path string NOT NULL, modificationTime timestamp NOT NULL, length long NOT NULL, content binary"
+    "path string NOT NULL, modificationTime timestamp NOT NULL, "
+    "length long NOT NULL, content binary"
 )
 
 # How rows are distributed over the writing tasks, and so over files.
 _Arrangement = Callable[[DataFrame], DataFrame]
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's location and layout.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.sources import files
+from sensorlake.primitives import files
 from sensorlake.sources.lake import stream_parquet
 
 LATEST = "latest"

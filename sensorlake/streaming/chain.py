@@ -9,11 +9,12 @@ from sensorlake import schemas
 from sensorlake.functions.keys import has_key
 from sensorlake.operators import dedup, ingest
 from sensorlake.operators.gold import kpis
-from sensorlake.operators.relational import join_on, partition_filter
 from sensorlake.plans.monitor import store_daily_alerts
-from sensorlake.sources import files, lake
+from sensorlake.primitives import files
+from sensorlake.primitives.relational import join_on, partition_filter
+from sensorlake.primitives.scratch import materialize
+from sensorlake.sources import lake
 from sensorlake.sources.bronze import stream_bronze
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 from sensorlake.sources.topic import EARLIEST
 from sensorlake.streaming.bronze import start_bronze

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import micros, utc_date
 from sensorlake.operators.coincidence import TOLERANCE, excesses, heat_with_vibration
+from sensorlake.primitives.scratch import materialize
 from sensorlake.schemas import DATE, DOUBLE, STRING, TIMESTAMP, struct
 from sensorlake.sources.lake import BY_DATE, stream_silver
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 

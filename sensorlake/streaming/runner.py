@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.sources import files
-from sensorlake.sources.scratch import scratch_scope
+from sensorlake.primitives import files
+from sensorlake.primitives.scratch import scratch_scope
 
 # A trigger is an interval between micro-batches, or this word: work off what is there and stop.
 AVAILABLE_NOW = "available-now"
@@ -45,6 +45,17 @@ def start_handling(
     return _start(writer, checkpoint, trigger)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the streams of one job have ended. If one fails, stop the others and raise."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def has_run_before(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a trigger was ever begun on this checkpoint, so that the next may be a replay."""
     return files.has_data(spark, f"{checkpoint}/offsets")

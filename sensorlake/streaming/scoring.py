@@ -12,9 +12,9 @@ from sensorlake.functions.times import DAY, utc_date
 from sensorlake.model.scoring import Model
 from sensorlake.operators.ingest import bronze_envelope, keyed_readings
 from sensorlake.plans.training import train_model
+from sensorlake.primitives.scratch import scratch_scope
 from sensorlake.sources.lake import BY_DATE, stream_silver
 from sensorlake.sources.models import current_version, load_model
-from sensorlake.sources.scratch import scratch_scope
 from sensorlake.sources.table import Table
 from sensorlake.sources.topic import LATEST, open_topic
 from sensorlake.streaming.runner import EVERY_MINUTE, start_appending, start_handling

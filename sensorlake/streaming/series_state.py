@@ -7,10 +7,10 @@ from pyspark.sql.types import ArrayType
 
 from sensorlake import schemas
 from sensorlake.operators.features import newest_features, recent_points
-from sensorlake.operators.relational import join_on
 from sensorlake.operators.series import POINT_COLUMNS, SERIES, usable
+from sensorlake.primitives.relational import join_on
+from sensorlake.primitives.scratch import materialize
 from sensorlake.sources.lake import device_table, stream_silver, with_device_bucket
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 

@@ -11,12 +11,12 @@ from sensorlake.functions.limits import TEMPERATURE
 from sensorlake.functions.times import HOUR, MINUTE, micros
 from sensorlake.operators.gold import only_anomalies
 from sensorlake.operators.ingest import parse_readings
-from sensorlake.operators.relational import join_on, union_all
 from sensorlake.operators.sessions import cell_spans, merge_spans
+from sensorlake.primitives.relational import join_on, union_all
+from sensorlake.primitives.scratch import materialize
 from sensorlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
 from sensorlake.sources.bronze import stream_events
 from sensorlake.sources.lake import device_table, stream_silver, with_device_bucket
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.keys import has_key
 from sensorlake.operators import dedup, ingest
 from sensorlake.operators.alerts import BATCH, batch_alerts, batch_anomaly_counts
+from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import stream_bronze
-from sensorlake.sources.scratch import materialize
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import CONTINUALLY, has_run_before, start_handling
 
