@@ -129,7 +129,7 @@ PAYLOAD_FIELD_CENSUS = f"""
 _EPOCH_READINGS = rf"""(
     SELECT * REPLACE ({KEY} AS pk) FROM (
         SELECT * REPLACE (
-            make_timestamptz(rpad(object ->> 'ts', 16, '0')::BIGINT) AS event_ts)
+            make_timestamptz(try_cast(rpad(object ->> 'ts', 16, '0') AS BIGINT)) AS event_ts)
         FROM {PARSED_EVENTS} WHERE regexp_full_match(object ->> 'ts', '\d{{10}}|\d{{13}}')))"""
 
 QUARANTINE_RECOVERY = f"""
