@@ -38,6 +38,7 @@ JOBS: dict[str, Callable] = {
     "repair-ledger": ledger.repair_ledger,
     "compact-ledger": ledger.compact_ledger,
     "features": features.build_features,
+    "extend-features": features.extend_features,
     "refresh-features": features.refresh_features,
     "gold-aggregates": gold.build_aggregates,
     "refresh-aggregates": gold.refresh_aggregates,

@@ -1,5 +1,7 @@
 """Jobs that keep the Gold tables. Whole dates are recomputed, so no row can count twice."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.gold import kpis
@@ -8,10 +10,12 @@ from sensorlake.sources import lake
 from sensorlake.sources.models import load_model
 
 
-def build_aggregates(spark: SparkSession, silver: str, gold: str) -> None:
-    """Compute the daily KPIs of all of Silver, replacing its dates in the aggregates table."""
+def build_aggregates(
+    spark: SparkSession, silver: str, gold: str, since: date | None = None
+) -> None:
+    """Replace the daily KPIs of every date in Silver, or of the dates `since` one."""
     table = lake.gold_aggregates_table(spark, gold)
-    table.replace_partitions(kpis(lake.read_silver(spark, silver)))
+    table.replace_partitions(kpis(lake.read_silver(spark, silver, since)))
 
 
 def refresh_aggregates(spark: SparkSession, silver: str, late: str, gold: str) -> None:
@@ -20,9 +24,11 @@ def refresh_aggregates(spark: SparkSession, silver: str, late: str, gold: str) -
     table.replace_partitions(kpis(read_dates_with_late(spark, silver, late)))
 
 
-def build_anomalies(spark: SparkSession, silver: str, model: str, gold: str) -> None:
-    """Score all of Silver with the saved model, replacing its dates in the anomalies table."""
-    readings = lake.read_silver(spark, silver)
+def build_anomalies(
+    spark: SparkSession, silver: str, model: str, gold: str, since: date | None = None
+) -> None:
+    """Replace the saved model's hits of every date in Silver, or of the dates `since` one."""
+    readings = lake.read_silver(spark, silver, since)
     hits = load_model(spark, model).hits(readings)
     lake.gold_anomalies_table(spark, gold).replace_partitions(hits, covering=readings)
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators.sketches import device_sketches, key_filter
@@ -24,9 +23,7 @@ def summarise_devices(
     spark: SparkSession, silver: str, sketches: str, since: date | None = None
 ) -> None:
     """Sketch the active devices of every site and date, or of the dates `since` one."""
-    readings = lake.read_silver(spark, silver)
-    if since:
-        readings = readings.where(F.col("event_date") >= since)
+    readings = lake.read_silver(spark, silver, since)
     device_sketch_table(spark, sketches).replace_partitions(device_sketches(readings))
 
 

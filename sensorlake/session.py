@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses. The library runs on any session."""
+"""Sessions with settings that suit the jobs. The library also runs on any other session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even where the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keyed stream state lives on disk rather than on the heap.
@@ -20,6 +23,18 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # Inputs of a few megabytes should still fill every core.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a local folder takes less time than starting a task to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Lets streams share the generated classes and the Python workers of the main session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     app_name: str = "sensorlake",
@@ -31,3 +46,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, tuned for small data."""
+    cores = cores or os.cpu_count()
+    tuned = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    return build_session(master=f"local[{cores}]", settings=tuned)

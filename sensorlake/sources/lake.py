@@ -1,5 +1,7 @@
 """The layouts of the lake's Parquet tables, and readers of stored readings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,11 +76,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The Silver columns, from the partitioned table or from a flat export of readings."""
+def read_silver(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+    """The Silver columns, from the partitioned table or from a flat export of readings.
+
+    With `since`, only that event date and later ones are read.
+    """
     if files.matching(spark, path, f"{SILVER_LAYOUT[0]}=*"):
-        return read_parquet(spark, path, schemas.SILVER).select(schemas.SILVER.fieldNames())
-    return with_flag_and_date(read_parquet(spark, path, schemas.READING))
+        rows = silver_table(spark, path).read()
+    else:
+        rows = with_flag_and_date(read_parquet(spark, path, schemas.READING))
+    return rows.where(F.col("event_date") >= since) if since else rows
 
 
 def read_late(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Any engine can read these folders as plain Parquet. Each has one writing job at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -48,10 +48,16 @@ class Table:
         return files.has_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The rows stored now; none if the table was never written."""
-        if not self.has_data():
-            return empty_frame(self.spark, self.schema)
-        return self._scan(self.path).select(self.columns)
+        """The rows stored now; none if the table was never written.
+
+        The partitions of an interrupted rewrite are taken from its staged copy, which is whole.
+        """
+        rows = self._scan(self.path) if self.has_data() else empty_frame(self.spark, self.schema)
+        for stage in self._unpublished_stages():
+            staged = self._scan(f"{stage}/rows")
+            rewritten = staged.select(*self.partition_by).distinct()
+            rows = join_on(rows, rewritten, self.partition_by, "left_anti").unionByName(staged)
+        return rows.select(self.columns)
 
     def read_for_update(self, touched_by: DataFrame | None = None) -> DataFrame:
         """Finish any interrupted rewrite, then read.
@@ -104,8 +110,11 @@ class Table:
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not be read from this table, its whole content."""
-        self._overwrite(self._balanced(rows), "static")
+        """Make `rows`, which must not be read from this table, its whole content.
+
+        The old rows stay until the new ones are written, so a failed job leaves them intact.
+        """
+        self.replace_partitions(rows, covering=self.partitions() if self.has_data() else None)
 
     def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Replace the partitions that `rows` falls in, for rows derived from other tables.
@@ -114,7 +123,7 @@ class Table:
         """
         self.recover()
         old_files = self._one_file_per_partition(covering)
-        self._overwrite(self._balanced(rows), "dynamic")
+        self._overwrite_partitions(self._balanced(rows))
         self._empty_partitions_holding(old_files)
 
     def rewrite_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
@@ -164,11 +173,15 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that was staged in full but interrupted. Every writer starts here."""
+        for stage in self._unpublished_stages():
+            self._publish(stage, self.schema, self._balanced)
+
+    def _unpublished_stages(self) -> Iterator[str]:
         root = f"{self.path}/{self.staging}"
         for name in files.matching(self.spark, root):
             markers = files.matching(self.spark, f"{root}/{name}", "_*")
             if _READY in markers and _PUBLISHED not in markers:
-                self._publish(f"{root}/{name}", self.schema, self._balanced)
+                yield f"{root}/{name}"
 
     def _stage_and_publish(self, rows: DataFrame, arrange: _Arrangement) -> None:
         stage = OwnFolder(self.spark, f"{self.path}/{self.staging}", "rewrite")
@@ -179,7 +192,7 @@ class Table:
 
     def _publish(self, stage: str, schema: StructType, arrange: _Arrangement) -> None:
         staged = self.spark.read.schema(schema).parquet(f"{stage}/rows")
-        self._overwrite(arrange(staged), "dynamic")
+        self._overwrite_partitions(arrange(staged))
         files.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
     def _one_file_per_partition(self, covering: DataFrame | None) -> list[str]:
@@ -206,5 +219,5 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(self.columns).write.format("parquet").partitionBy(*self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
