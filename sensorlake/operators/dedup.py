@@ -20,9 +20,9 @@ def distinct_keys(readings: DataFrame) -> DataFrame:
     return readings.groupBy("pk").agg(F.min("batch_id").alias("batch_id"))
 
 
-def ledger_entries(keys: DataFrame, trigger_id: int | None = None) -> DataFrame:
+def ledger_entries(keys: DataFrame, trigger: str | None = None) -> DataFrame:
     """Keys as the ledger stores them, with the stream trigger that records them, if any."""
-    recorded_by = F.lit(trigger_id).cast("long").alias("trigger_id")
+    recorded_by = F.lit(trigger).cast("string").alias("recorded_by")
     return keys.select("pk", recorded_by, key_date().alias("key_date"))
 
 

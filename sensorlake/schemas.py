@@ -34,7 +34,7 @@ KEYED_READING = struct(
     pk=STRING, metric=STRING, device_id=STRING, event_ts=TIMESTAMP, value=DOUBLE, site=STRING
 )
 LEDGER_KEY = struct(pk=STRING)
-LEDGER = struct(LEDGER_KEY, trigger_id=LONG, key_date=STRING)
+LEDGER = struct(LEDGER_KEY, recorded_by=STRING, key_date=STRING)
 THRESHOLD_RULE = struct(
     rule_id=LONG, metric=STRING, site=STRING, valid_from=TIMESTAMP, low=DOUBLE, high=DOUBLE
 )

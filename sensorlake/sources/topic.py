@@ -1,6 +1,8 @@
 """The broker topic, live on Kafka or captured as Parquet. Both give the same record stream."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +21,16 @@ class KafkaTopic:
 
     servers: str
     name: str
-    max_records_per_trigger: int | None = None
-    min_tasks: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, starting: str = LATEST) -> dict[str, str]:
-        """The connector's options. `min_tasks` spreads a busy partition over several tasks."""
-        options = {
+        """Everything that the connector is told for a subscription."""
+        return {
+            **self.options,
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting,
-            "maxOffsetsPerTrigger": self.max_records_per_trigger,
-            "minPartitions": self.min_tasks,
         }
-        return {name: str(value) for name, value in options.items() if value is not None}
 
     def subscribe(self, spark: SparkSession, checkpoint: str, starting: str = LATEST) -> DataFrame:
         """The record stream. The connector itself pins the start in the query's checkpoint."""
@@ -41,7 +40,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send `value` and `timestamp` rows, without a key."""
         writer = messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        writer.option("topic", self.name).mode("append").save()
+        writer.options(**self.options, topic=self.name).mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -89,10 +88,15 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or captured at any other path."""
-    if not address.startswith("kafka://"):
+    """The topic at `kafka://host:port[,host:port]/name`, or captured at any other path.
+
+    Connector options may follow, as in `?maxOffsetsPerTrigger=5000000&minPartitions=64`, which
+    paces a backlog and spreads a busy partition over several tasks.
+    """
+    url = urlsplit(address)
+    if url.scheme != "kafka":
         return CapturedTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    name = url.path.removeprefix("/")
+    if not url.netloc or not name:
         raise ValueError(f"Expected kafka://host:port/topic, not {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(url.netloc, name, dict(parse_qsl(url.query)))

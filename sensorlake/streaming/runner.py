@@ -61,6 +61,11 @@ def has_run_before(spark: SparkSession, checkpoint: str) -> bool:
     return files.has_data(spark, f"{checkpoint}/offsets")
 
 
+def unique_trigger_name(spark: SparkSession, trigger_id: int) -> str:
+    """Within a handler: a name that a replay shares, but no trigger of another checkpoint."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{trigger_id}"
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()

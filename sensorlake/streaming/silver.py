@@ -7,11 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.keys import has_key
 from sensorlake.operators import dedup, ingest
 from sensorlake.operators.alerts import BATCH, batch_alerts, batch_anomaly_counts
+from sensorlake.primitives import files
 from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import stream_bronze
 from sensorlake.sources.table import Table
-from sensorlake.streaming.runner import CONTINUALLY, has_run_before, start_handling
+from sensorlake.streaming.runner import (
+    CONTINUALLY,
+    has_run_before,
+    start_handling,
+    unique_trigger_name,
+)
 
 
 def start_silver(
@@ -49,18 +55,21 @@ class SilverJob:
         self._may_be_replay = True
 
     def start(self, lines: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
+        # Streams that follow Silver can then start before its first rows are written.
+        files.make_folder(lines.sparkSession, self.silver.path)
         self._may_be_replay = has_run_before(lines.sparkSession, checkpoint)
         return start_handling(lines, self.handle, checkpoint, trigger)
 
     def handle(self, lines: DataFrame, trigger_id: int) -> None:
         parsed = materialize(ingest.parse_for_storage(lines.fillna({"batch_id": trigger_id})))
         readings = parsed.where(has_key())
-        new_keys = self._new_keys(readings, trigger_id)
+        trigger = unique_trigger_name(lines.sparkSession, trigger_id)
+        new_keys = self._new_keys(readings, trigger)
         kept = ingest.silver_rows(dedup.first_batches(readings, new_keys), "batch_id")
 
         self.write(self.quarantine, ingest.rejects(parsed))
         self.write(self.silver, kept)
-        self.write(self.ledger, dedup.ledger_entries(new_keys, trigger_id))
+        self.write(self.ledger, dedup.ledger_entries(new_keys, trigger))
         self.write(self.alerts, batch_alerts(batch_anomaly_counts(kept)))
         self._may_be_replay = False
 
@@ -70,9 +79,9 @@ class SilverJob:
         else:
             table.append(rows)
 
-    def _new_keys(self, readings: DataFrame, trigger_id: int) -> DataFrame:
+    def _new_keys(self, readings: DataFrame, trigger: str) -> DataFrame:
         keys = materialize(dedup.distinct_keys(readings))
         recorded = self.ledger.read_for_update(dedup.ledger_entries(keys))
         if self._may_be_replay:
-            recorded = recorded.where(~F.col("trigger_id").eqNullSafe(trigger_id))
+            recorded = recorded.where(~F.col("recorded_by").eqNullSafe(trigger))
         return materialize(dedup.drop_seen(keys, dedup.seen_keys(keys, recorded)))

@@ -78,6 +78,14 @@ def write_capture(folder: Path | str, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Make a stream replay its last trigger, as if it had crashed just before finishing it."""
+    for commits in Path(checkpoint).rglob("commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def data_files(folder: str) -> set[str]:
     """The paths of a table's Parquet files within its folder. A rewrite gives new names."""
     found = (str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet"))
