@@ -142,16 +142,14 @@ class Table:
         Returns the `partitions` that were considered, as they were before.
         """
         self.recover()
-        layout, needed = self.partition_by, F.ceil(F.col("bytes") / self.file_bytes)
         before = materialize(self.partitions().where(F.lit(True) if where is None else where))
-        fragmented = before.where(F.col("files") > needed).select(*layout, needed.alias("_files"))
-        if not fragmented.isEmpty():
-            # Rows are dealt out by their place in the old files, which also spreads equal rows.
-            place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-            stored = self._scan(self.path).where(partition_filter(fragmented, layout[-1]))
-            rows = join_on(stored.select("*", place), fragmented, layout)
-            dealt = rows.select(*self.columns, F.pmod("_place", "_files").alias("_file"))
-            self._stage_and_publish(dealt, lambda staged: staged.repartition(*layout, "_file"))
+        sized = before.withColumn("_needed", F.ceil(F.col("bytes") / self.file_bytes))
+        fragmented = sized.where(F.col("files") > F.col("_needed"))
+        size = fragmented.agg(F.sum("bytes")).first()[0]
+        if size:
+            tasks = max(size // self.file_bytes + 1, self.spark.sparkContext.defaultParallelism)
+            dealt = self._dealt_to_tasks(fragmented, tasks)
+            self._stage_and_publish(dealt, lambda staged: staged.repartitionById(tasks, "_task"))
         return before
 
     def upsert(
@@ -176,6 +174,18 @@ class Table:
         for stage in self._unpublished_stages():
             self._publish(stage, self.schema, self._balanced)
 
+    def _dealt_to_tasks(self, partitions: DataFrame, tasks: int) -> DataFrame:
+        """The rows of `partitions`, each spread over as many tasks as it has files `_needed`.
+
+        Rows are dealt out by their place in the old files, which also spreads equal rows.
+        """
+        layout = self.partition_by
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+        stored = self._scan(self.path).where(partition_filter(partitions, layout[-1]))
+        rows = join_on(stored.select("*", place), partitions.select(*layout, "_needed"), layout)
+        task = F.pmod(F.hash(*layout) + F.pmod("_place", "_needed"), F.lit(tasks))
+        return rows.select(*self.columns, task.cast("int").alias("_task"))
+
     def _unpublished_stages(self) -> Iterator[str]:
         root = f"{self.path}/{self.staging}"
         for name in files.matching(self.spark, root):
