@@ -34,7 +34,7 @@ def shift_alarms(
         z = z_score("mean", "std").alias("z")
         scored = scored.with_rows(scored.rows.select(*scored.task_keys, "event_ts", "value", z))
         if isinstance(scored, SlicedGroups):
-            sums = _scan_until_consistent(scored.reusable(), slack, limit)
+            sums = _scan_until_consistent(scored, slack, limit)
         else:
             sums = _scan(scored.with_columns(entry=_zero()), slack, limit).rows
         direction = F.when(F.col("sums.up") >= F.col("sums.down"), "up").otherwise("down")
@@ -61,7 +61,7 @@ def _scan_until_consistent(slices: SlicedGroups, slack: float, limit: float) ->
     """
 
     def alarms_and_ends(rows: DataFrame) -> DataFrame:
-        marked = slices.with_rows(rows).with_columns(ends=F.lead("z").over(slices.order).isNull())
+        marked = slices.with_rows(rows.withColumn("ends", F.lead("z").over(slices.order).isNull()))
         return _scan(marked, slack, limit).rows.where(F.col("ends") | (_strength() > limit))
 
     left_with = F.when(_strength() <= limit, F.col("sums"))
@@ -84,7 +84,7 @@ def _scan_until_consistent(slices: SlicedGroups, slack: float, limit: float) ->
 def _scan(groups: Groups, slack: float, limit: float) -> Groups:
     """Add the `sums` at each point, before any reset. A stretch starts from its `entry` sums."""
     is_first = F.lag("z").over(groups.order).isNull()
-    started = groups.with_columns(start=F.when(is_first, F.col("entry")))
+    started = groups.with_rows(groups.rows.withColumn("start", F.when(is_first, F.col("entry"))))
     accumulate = partial(_accumulate, slack=slack, limit=limit)
     return started.with_recurrence("sums", accumulate, ["z", "start.up", "start.down"], _SUMS)
 

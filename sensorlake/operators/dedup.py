@@ -52,8 +52,8 @@ def with_event_second(readings: DataFrame) -> DataFrame:
 
 def first_arrivals(readings: DataFrame, arrival: str) -> DataFrame:
     """One row per device, second and metric: the first by `arrival`, then the smallest."""
-    keyed = with_event_second(readings)
-    return first_per_key(keyed, METRIC_KEY, [arrival, *TIE_BREAKERS]).drop("event_second")
+    order = [F.asc_nulls_last(name) for name in (arrival, *TIE_BREAKERS)]
+    return first_per_key(with_event_second(readings), METRIC_KEY, order).drop("event_second")
 
 
 def sharing_a_key(stored: DataFrame, readings: DataFrame) -> DataFrame:

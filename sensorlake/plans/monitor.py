@@ -79,4 +79,4 @@ def _replace_alerts(path: str, kind: str, checked: DataFrame, raised: DataFrame)
     scopes = checked.select(
         F.lit(kind).alias("kind"), F.col("event_date").cast("string").alias("scope")
     )
-    lake.alerts_table(checked.sparkSession, path, kind).upsert(raised, ALERT_KEY, replacing=scopes)
+    lake.alerts_table(checked.sparkSession, path, kind).upsert(raised, ALERT_KEY, dropping=scopes)

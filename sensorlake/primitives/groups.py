@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from sensorlake.functions.times import MINUTE, period_index
-from sensorlake.primitives.relational import join_on, named, union_all
+from sensorlake.primitives.relational import first_per_key, join_on, named, union_all
 from sensorlake.primitives.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.sensorlake.maxGroupRows"
@@ -125,10 +125,15 @@ class Groups:
         return replace(self, rows=rows)
 
     def with_columns(self, **columns: Column) -> Self:
-        return self.with_rows(self.rows.withColumns(columns))
+        """Add expressions that look at one row only."""
+        return replace(self, rows=self.rows.withColumns(columns))
 
     def where(self, condition: Column) -> Self:
-        return self.with_rows(self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition))
+
+    def last_rows(self, count: int) -> DataFrame:
+        """The last `count` rows of each group."""
+        return first_per_key(self.rows, self.task_keys, [F.desc(self.axis)], count)
 
     def with_neighbours(self, before: int = 0, after: int = 0, **columns: Column) -> Self:
         """Add expressions over `order` that look at most `before` rows back and `after` ahead."""
@@ -144,14 +149,14 @@ class Groups:
         """Add aggregates from the group's start, or its end, up to and including each position."""
         direction = F.desc(self.axis) if backwards else F.asc(self.axis)
         so_far = Window.partitionBy(*self.task_keys).orderBy(direction)
-        return self.with_columns(
-            **{name: aggregate(value).over(so_far) for name, (aggregate, value) in columns.items()}
-        )
+        running = {name: fold(value).over(so_far) for name, (fold, value) in columns.items()}
+        return self.with_rows(self.rows.withColumns(running))
 
     def with_totals(self, **aggregates: Column) -> Self:
         """Add aggregates over the whole group."""
         whole = self.order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.with_columns(**{name: total.over(whole) for name, total in aggregates.items()})
+        totals = {name: total.over(whole) for name, total in aggregates.items()}
+        return self.with_rows(self.rows.withColumns(totals))
 
     def with_recurrence(
         self,
@@ -186,6 +191,7 @@ class Groups:
 class SlicedGroups(Groups):
     """Ordered groups cut into slices. Only one summary row per slice is windowed by group."""
 
+    # Whether the rows come from a scratch table by cheap steps, and so may be read repeatedly.
     stored: bool = False
 
     @classmethod
@@ -218,6 +224,15 @@ class SlicedGroups(Groups):
         """The same groups, computed once however often their rows are read."""
         return self if self.stored else replace(self, rows=materialize(self.rows), stored=True)
 
+    def last_rows(self, count: int) -> DataFrame:
+        rows = self.reusable().rows
+        following = self._slices_before(backwards=True)
+        sizes = rows.groupBy(*self.task_keys).count()
+        slices = sizes.select(*self.task_keys, F.sum("count").over(following).alias("_later"))
+        needed = materialize(slices.where(F.zeroifnull("_later") < count))
+        candidates = join_on(rows, needed, self.task_keys, "left_semi")
+        return first_per_key(candidates, self.keys, [F.desc(self.axis)], count)
+
     def using_neighbours(
         self, step: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
     ) -> Self:
@@ -231,11 +246,7 @@ class SlicedGroups(Groups):
     def with_running(self, backwards: bool = False, **columns: Running) -> Self:
         groups = self.reusable()
         totals = {name: aggregate(value) for name, (aggregate, value) in columns.items()}
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy(F.desc(SLICE) if backwards else F.asc(SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = self._slices_before(backwards)
         carried = {
             f"_carried_{name}": aggregate(F.col(name)).over(earlier)
             for name, (aggregate, _) in columns.items()
@@ -260,15 +271,17 @@ class SlicedGroups(Groups):
     ) -> DataFrame:
         return per_group(materialize(self.rows.drop(SLICE)), (*self.keys, key), axis, compute)
 
+    def _slices_before(self, backwards: bool) -> WindowSpec:
+        order = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if backwards else SLICE)
+        return order.rowsBetween(Window.unboundedPreceding, -1)
+
     def _edge_copies(self, count: int, forwards: bool) -> DataFrame:
         """Each slice's last `count` rows, relabelled for every later slice within their reach.
 
         Backwards, it is the first rows for earlier slices. Short slices are reached across.
         """
         along, against = (F.asc, F.desc) if forwards else (F.desc, F.asc)
-        from_edge = Window.partitionBy(*self.task_keys).orderBy(against(self.axis))
-        ranked = self.rows.withColumn("_place", F.row_number().over(from_edge))
-        edges = materialize(ranked.where(F.col("_place") <= count).drop("_place"))
+        edges = materialize(first_per_key(self.rows, self.task_keys, [against(self.axis)], count))
 
         onwards = Window.partitionBy(*self.keys).orderBy(along(SLICE))
         in_reach = Window.partitionBy(*self.keys).orderBy("_end").rangeBetween(0, count - 1)

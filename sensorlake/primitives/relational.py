@@ -33,14 +33,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is smallest by `order`, nulls last.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1
+) -> DataFrame:
+    """The first `count` rows of each key by `order`.
 
-    Spark applies the limit before the shuffle too, so a key's copies never meet in one task.
+    Spark applies a small limit before the shuffle too, so a key's copies never meet in one task.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(name) for name in order])
+    ranking = Window.partitionBy(*keys).orderBy(*order)
     ranked = rows.withColumn("_place", F.row_number().over(ranking))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+    return ranked.where(F.col("_place") <= count).drop("_place")
 
 
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -46,19 +46,19 @@ def stream_sliding_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's anomalies, grouped into sessions that close after 30 quiet minutes."""
     output = _work_off(sessions.start_anomaly_sessions, spark, data_dir, "silver_readings")
-    return sessions.session_table(spark, output).read().drop("bucket")
+    return sessions.session_table(spark, output).read().drop("event_date")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than six hours, and when it ended."""
     output = _work_off(sessions.start_silence_alerts, spark, data_dir, "bronze_events")
-    return sessions.silence_table(spark, output).read().drop("bucket")
+    return sessions.silence_table(spark, output).read().drop("event_date")
 
 
 def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest point with its rolling features."""
     output = _work_off(series_state.start_series_state, spark, data_dir, "silver_readings")
-    return series_state.series_state_table(spark, output).read().drop("bucket")
+    return _read(spark, output, series_state.SERIES_STATE)
 
 
 def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from sensorlake.sources.table import Table
 
 SILVER_LAYOUT = ("metric", "site", "event_date")
 BY_DATE = ("event_date",)
-DEVICE_BUCKETS = 16
 
 
 def silver_table(spark: SparkSession, path: str) -> Table:
@@ -60,16 +59,6 @@ def alerts_table(spark: SparkSession, path: str, writer: str = "any") -> Table:
     return Table(spark, path, schemas.ALERT, ("kind",), staging=f"_staged_{writer}")
 
 
-def device_table(spark: SparkSession, path: str, schema: StructType) -> Table:
-    """A table that streams update device by device. Its rows need `with_device_bucket`."""
-    return Table(spark, path, schemas.struct(schema, bucket=schemas.INT), ("bucket",))
-
-
-def with_device_bucket(rows: DataFrame) -> DataFrame:
-    """Add the partition of a `device_table`, so that an update rewrites only some of it."""
-    return rows.withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)))
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder under a declared schema. Fails clearly if it has no data."""
     files.require_data(spark, path)

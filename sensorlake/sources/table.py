@@ -3,6 +3,7 @@
 Any engine can read these folders as plain Parquet. Each has one writing job at a time.
 """
 
+import secrets
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.primitives import files
-from sensorlake.primitives.relational import empty_frame, join_on, named, partition_filter
+from sensorlake.primitives.relational import (
+    empty_frame,
+    join_on,
+    named,
+    partition_filter,
+    union_all,
+)
 from sensorlake.primitives.scratch import OwnFolder, materialize
 
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _LISTED_FILE = (
@@ -91,7 +99,10 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating the call doubles them; see `append_missing`."""
         self.recover()
-        self._writer(self._balanced(rows)).mode("append").save(self.path)
+        # Under the default attempt number, the commit would also publish whatever finished
+        # tasks a killed append has left behind.
+        writer = self._writer(self._balanced(rows)).option(_ATTEMPT, secrets.randbits(31))
+        writer.save(self.path, mode="append")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add rows, less the copies that an earlier attempt, whole or partial, already stored."""
@@ -153,21 +164,21 @@ class Table:
         return before
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
+        self, rows: DataFrame, keys: Sequence[str], dropping: DataFrame | None = None
     ) -> None:
         """Put `rows` in the place of all stored rows with the same `keys`.
 
-        A key must determine its partition. `replacing` lists the keys to clear, with their
-        partitions, when some of them may end up without rows.
+        A key must determine its partition. The stored rows with a key in `dropping`, which
+        also names their partitions, go even if nothing takes their place.
         """
         self.recover()
         if not self.has_data():
             self.replace_partitions(rows)
             return
         rows = materialize(rows.select(self.columns))
-        stale = rows if replacing is None else replacing
+        stale = rows if dropping is None else union_all([rows, dropping])
         others = join_on(self.read_for_update(stale), stale.select(*keys), keys, "left_anti")
-        self.rewrite_partitions(others.unionByName(rows), covering=replacing)
+        self.rewrite_partitions(others.unionByName(rows), covering=dropping)
 
     def recover(self) -> None:
         """Finish a rewrite that was staged in full but interrupted. Every writer starts here."""

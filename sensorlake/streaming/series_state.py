@@ -1,4 +1,9 @@
-"""A live table of each series' latest point and its rolling features."""
+"""A live table of each series' latest point and its rolling features.
+
+A series whose new readings all follow its latest point just continues from its stored row.
+One with a late or replayed reading is recomputed from a log of points. They merge as a set, so
+neither the order of arrival nor a replayed trigger changes the result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,45 +11,59 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from sensorlake import schemas
-from sensorlake.operators.features import newest_features, recent_points
-from sensorlake.operators.series import POINT_COLUMNS, SERIES, usable
+from sensorlake.operators.features import first_late_times, newest_features, recent_points
+from sensorlake.operators.series import SERIES, usable
 from sensorlake.primitives.relational import join_on
-from sensorlake.primitives.scratch import materialize
-from sensorlake.sources.lake import device_table, stream_silver, with_device_bucket
+from sensorlake.sources.lake import stream_silver
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 
+BUCKETS = 16
 SERIES_STATE = schemas.struct(schemas.POINT, schemas.ROLLING)
-_HISTORY = schemas.struct(
-    **dict.fromkeys(SERIES, schemas.STRING),
-    recent=ArrayType(schemas.struct(event_ts=schemas.TIMESTAMP, value=schemas.DOUBLE)),
-)
+
+_STORED = schemas.struct(SERIES_STATE, last_values=ArrayType(schemas.DOUBLE), bucket=schemas.INT)
+_LOGGED = schemas.struct(schemas.POINT, bucket=schemas.INT)
 
 
 def series_state_table(spark: SparkSession, path: str) -> Table:
-    """One row per series, ready for scoring."""
-    return device_table(spark, path, SERIES_STATE)
+    """One row per series with the columns of `SERIES_STATE`, ready for scoring."""
+    return Table(spark, path, _STORED, ("bucket",))
 
 
 def start_series_state(
-    spark: SparkSession, silver: str, output: str, checkpoint: str, trigger: str = EVERY_MINUTE
+    spark: SparkSession,
+    silver: str,
+    output: str,
+    checkpoint: str,
+    trim_every: int = 100,
+    trigger: str = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Keep each series' latest features current. A late reading takes its place in time.
 
-    The job remembers every point that can still bear on those features. Points merge as a set,
-    so neither the order of arrival nor a replayed trigger changes the result.
+    Once in `trim_every` triggers, the log is cut to the points that can still bear on a result.
     """
-    history = device_table(spark, f"{checkpoint}/history", _HISTORY)
+    log = Table(spark, f"{checkpoint}/points", _LOGGED, ("bucket",))
     state = series_state_table(spark, output)
 
-    def update(arrived: DataFrame, _: int) -> None:
-        known = join_on(
-            history.read_for_update(), arrived.select(SERIES).distinct(), SERIES, "left_semi"
-        )
-        merged = recent_points(arrived.unionByName(known.select(*SERIES, F.inline("recent"))))
-        changed = materialize(merged)
-        history.upsert(with_device_bucket(changed), SERIES)
-        state.upsert(with_device_bucket(newest_features(changed)), SERIES)
+    def update(arrived: DataFrame, trigger_id: int) -> None:
+        points, continuing = arrived, None
+        stored = state.read_for_update()
+        if state.has_data():
+            touched = join_on(stored, first_late_times(arrived), SERIES)
+            is_in_order = F.col("event_ts") < F.col("stale_from")
+            continuing, upset = touched.where(is_in_order), touched.where(~is_in_order)
+            logged = join_on(log.read_for_update(upset), upset.select(SERIES), SERIES, "left_semi")
+            points = arrived.unionByName(logged)
+
+        log.append(arrived)
+        state.upsert(_bucketed(newest_features(recent_points(points), continuing)), SERIES)
+        if (trigger_id + 1) % trim_every == 0:
+            kept = recent_points(log.read()).select(*SERIES, F.inline("recent"))
+            log.rewrite_partitions(_bucketed(kept))
 
-    readings = usable(stream_silver(spark, silver)).select(POINT_COLUMNS)
+    readings = _bucketed(usable(stream_silver(spark, silver))).select(log.columns)
     return start_handling(readings, update, checkpoint, trigger)
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(BUCKETS)))

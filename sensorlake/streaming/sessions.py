@@ -1,4 +1,8 @@
-"""Live sessions per device: bursts of anomalies, and silences between signs of life."""
+"""Live sessions per device: bursts of anomalies, and silences between signs of life.
+
+All tables are partitioned by date. A trigger recomputes each of its devices from the earliest
+session that it can change, so it rewrites old dates only for rows that come that late.
+"""
 
 from datetime import timedelta
 
@@ -8,32 +12,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.limits import TEMPERATURE
-from sensorlake.functions.times import HOUR, MINUTE, micros
+from sensorlake.functions.times import HOUR, MINUTE, micros, period_start, utc_date
 from sensorlake.operators.gold import only_anomalies
 from sensorlake.operators.ingest import parse_readings
 from sensorlake.operators.sessions import cell_spans, merge_spans
 from sensorlake.primitives.relational import join_on, union_all
 from sensorlake.primitives.scratch import materialize
-from sensorlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
+from sensorlake.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, struct
 from sensorlake.sources.bronze import stream_events
-from sensorlake.sources.lake import device_table, stream_silver, with_device_bucket
+from sensorlake.sources.lake import BY_DATE, stream_silver
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 
 DEVICE = ["device_id"]
 SPAN = struct(device_id=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP)
-SESSION = struct(SPAN, anomalies=LONG, temp_anomalies=LONG)
-SILENCE = struct(device_id=STRING, last_heard=TIMESTAMP, resumed_at=TIMESTAMP)
+SESSION = struct(SPAN, anomalies=LONG, temp_anomalies=LONG, event_date=DATE)
+SILENCE = struct(device_id=STRING, last_heard=TIMESTAMP, resumed_at=TIMESTAMP, event_date=DATE)
+
+_CELL = struct(SESSION, cell=LONG)
+_PRESENCE = struct(SPAN, resumed_at=TIMESTAMP, alerted=BOOLEAN, event_date=DATE)
 
 
 def session_table(spark: SparkSession, path: str) -> Table:
     """One row per burst of a device's anomalies."""
-    return device_table(spark, path, SESSION)
+    return Table(spark, path, SESSION, BY_DATE)
 
 
 def silence_table(spark: SparkSession, path: str) -> Table:
     """One row per silence; `resumed_at` is null while it lasts."""
-    return device_table(spark, path, SILENCE)
+    return Table(spark, path, SILENCE, BY_DATE)
 
 
 def start_anomaly_sessions(
@@ -51,14 +58,27 @@ def start_anomaly_sessions(
     """
     is_temperature = F.col("metric") == TEMPERATURE
     counts = {"anomalies": F.count("*"), "temp_anomalies": F.count_if(is_temperature)}
-    cells = device_table(spark, f"{checkpoint}/cells", struct(SESSION, cell=LONG))
+    cell_date = utc_date(period_start("start_ts", gap))
+    cells = Table(spark, f"{checkpoint}/cells", _CELL, BY_DATE)
     sessions = session_table(spark, output)
 
     def update(changed: DataFrame, _: int) -> None:
-        changed = materialize(with_device_bucket(changed))
+        changed = materialize(changed.withColumn("event_date", cell_date))
         cells.upsert(changed, [*DEVICE, "cell"])
-        history = cells.read_for_update(changed).join(changed, DEVICE, "left_semi")
-        sessions.upsert(with_device_bucket(merge_spans(history, gap, list(counts))), DEVICE)
+
+        in_reach = F.unix_micros("since") - F.unix_micros("end_ts") <= micros(gap)
+        stored = sessions.read_for_update().join(_earliest_starts(changed), DEVICE)
+        reopened = materialize(stored.where(in_reach))
+        stale = union_all([changed, reopened])
+        first_date = stale.agg(F.min("event_date")).first()[0]
+        recent = (
+            cells.read()
+            .where(F.col("event_date") >= first_date)
+            .join(_earliest_starts(stale), DEVICE)
+            .where(F.col("start_ts") >= F.col("since"))
+        )
+        merged = merge_spans(recent, gap, list(counts)).withColumn("event_date", cell_date)
+        sessions.upsert(merged, [*DEVICE, "start_ts"], dropping=reopened)
 
     anomalies = only_anomalies(stream_silver(spark, silver)).where(has_key())
     spans = cell_spans(anomalies, "event_ts", gap, **counts)
@@ -77,26 +97,34 @@ def start_silence_alerts(
 
     The clock is the latest record time seen, so replaying history gives the same alerts.
     """
-    presence = device_table(spark, f"{checkpoint}/presence", struct(SPAN, alerted=BOOLEAN))
+    presence = Table(spark, f"{checkpoint}/presence", _PRESENCE, BY_DATE)
     silences = silence_table(spark, output)
+    next_start = F.lead("start_ts").over(Window.partitionBy(DEVICE).orderBy("start_ts"))
 
     def update(events: DataFrame, _: int) -> None:
         # Lines without a device are kept as a device of their own, since they move the clock.
-        heard = materialize(cell_spans(parse_readings(events), "timestamp", gap).drop("cell"))
-        spans = union_all([heard, presence.read_for_update()])
-        clock = spans.agg(F.max(F.unix_micros("end_ts"))).first()[0]
+        heard = materialize(cell_spans(parse_readings(events), "timestamp", gap))
+        known = presence.read_for_update()
+        clock = union_all([heard, known]).agg(F.max(F.unix_micros("end_ts"))).first()[0]
         if clock is None:
             return
         is_over = F.unix_micros("end_ts") < clock - micros(gap)
-        is_news = F.col("alerted").isNull() | (is_over & ~F.col("alerted"))
-        devices = materialize(with_device_bucket(spans.where(is_news).select(DEVICE).distinct()))
-        merged = merge_spans(join_on(spans, devices.select(DEVICE), DEVICE, "left_semi"), gap)
-        merged = materialize(with_device_bucket(merged).withColumn("alerted", is_over))
+        is_disturbed = F.coalesce("resumed_at", "since") >= F.col("since")
+        stored = join_on(known, _earliest_starts(heard), DEVICE, "left")
+        stale = materialize(stored.where(is_disturbed | (is_over & ~F.col("alerted"))))
+        marks = {"resumed_at": next_start, "alerted": is_over, "event_date": utc_date("end_ts")}
+        merged = materialize(merge_spans(union_all([heard, stale]), gap).withColumns(marks))
 
-        resumed = F.lead("start_ts").over(Window.partitionBy(DEVICE).orderBy("start_ts"))
-        found = merged.withColumns({"last_heard": F.col("end_ts"), "resumed_at": resumed})
         # Alerts go first: a span that is stored as alerted is not looked at again.
-        silences.upsert(found.where("alerted").dropna(subset=DEVICE), DEVICE, replacing=devices)
-        presence.upsert(merged, DEVICE)
+        silences.upsert(_silences_after(merged), [*DEVICE, "last_heard"], _silences_after(stale))
+        presence.upsert(merged, [*DEVICE, "end_ts"], dropping=stale)
 
     return start_handling(stream_events(spark, bronze), update, checkpoint, trigger)
+
+
+def _earliest_starts(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(DEVICE).agg(F.min("start_ts").alias("since"))
+
+
+def _silences_after(spans: DataFrame) -> DataFrame:
+    return spans.where("alerted").dropna(subset=DEVICE).withColumnRenamed("end_ts", "last_heard")

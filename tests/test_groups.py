@@ -71,6 +71,11 @@ def test_a_trailing_frame_leaves_out_the_row_exactly_one_length_back(rows):
     assert_same_rows(per_group(rows, ["key"], "ts", compute), expected)
 
 
+def test_the_last_rows_of_a_group_may_lie_in_several_slices(rows):
+    last = per_group(rows, ["key"], "ts", lambda groups: groups.last_rows(33).select(rows.columns))
+    assert_same_rows(last, [(key, *point) for key in SERIES for point in SERIES[key][-33:]])
+
+
 def test_no_slice_exceeds_the_limit_despite_bursts_and_copies(spark, rows, small_tasks):
     copies = frame(spark, [ROWS[5]] * 300, SCHEMA)
     sliced = SlicedGroups.of(rows.union(copies), ("key",), "ts", {"value": F.min("value")})

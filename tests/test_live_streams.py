@@ -21,12 +21,11 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 def feed(spark, odd_fleet, at) -> Callable[..., str]:
     """Give a job a table in three parts, restarting it for each and replaying the second.
 
-    Readings come in no order at all, and raw records in the order of their arrival.
+    Unless an `order` is given, the rows come in none at all.
     """
 
-    def run(start: Callable, table: str, **options) -> str:
-        order = "hash(event_ts, value, site)" if table == "silver_readings" else "timestamp"
-        rows = run_sql(f"FROM {table} ORDER BY {order}", odd_fleet).to_pylist()
+    def run(start: Callable, table: str, order: str = "hash(whole)", **options) -> str:
+        rows = run_sql(f"FROM {table} whole ORDER BY {order}", odd_fleet).to_pylist()
         source = at(f"{table}.parquet")
         options |= {"output": at("output"), "checkpoint": at("state"), "trigger": AVAILABLE_NOW}
         for number, part in enumerate(batched(rows, len(rows) // 3 + 1)):
@@ -60,13 +59,18 @@ def test_sliding_anomaly_rates(spark, odd_fleet, feed):
 
 def test_anomaly_sessions(spark, odd_fleet, feed):
     table = sessions.session_table(spark, feed(sessions.start_anomaly_sessions, "silver_readings"))
-    assert_matches_sql(table.read().drop("bucket"), live_sql.STREAM_ANOMALY_SESSIONS, odd_fleet)
+    assert_matches_sql(table.read().drop("event_date"), live_sql.STREAM_ANOMALY_SESSIONS, odd_fleet)
 
 
 def test_series_state(spark, odd_fleet, feed):
-    output = feed(series_state.start_series_state, "silver_readings")
-    state = series_state.series_state_table(spark, output).read()
-    assert_matches_sql(state.drop("bucket"), live_sql.STREAM_SERIES_STATE, odd_fleet)
+    temperatures_in_order = """if(
+        metric = 'temp_c',
+        percent_rank() OVER (ORDER BY event_ts),
+        hash(event_ts, value) % 1000 / 1000)"""
+    start = series_state.start_series_state
+    output = feed(start, "silver_readings", temperatures_in_order, trim_every=2)
+    state = series_state.series_state_table(spark, output).read().drop("last_values", "bucket")
+    assert_matches_sql(state, live_sql.STREAM_SERIES_STATE, odd_fleet)
 
 
 def test_heat_and_vibration_matches(spark, odd_fleet, feed):
@@ -77,7 +81,7 @@ def test_heat_and_vibration_matches(spark, odd_fleet, feed):
 
 def test_silences(spark, odd_fleet, feed):
     table = sessions.silence_table(spark, feed(sessions.start_silence_alerts, "bronze_events"))
-    assert_matches_sql(table.read().drop("bucket"), live_sql.STREAM_SILENCE_ALERTS, odd_fleet)
+    assert_matches_sql(table.read().drop("event_date"), live_sql.STREAM_SILENCE_ALERTS, odd_fleet)
 
 
 def test_a_silence_is_stored_while_it_lasts_and_closed_on_return(spark, at):
@@ -87,7 +91,7 @@ def test_a_silence_is_stored_while_it_lasts_and_closed_on_return(spark, at):
         sessions.start_silence_alerts(
             spark, bronze, at("output"), at("state"), trigger=AVAILABLE_NOW
         ).awaitTermination()
-        return rows_of(sessions.silence_table(spark, at("output")).read().drop("bucket"))
+        return rows_of(sessions.silence_table(spark, at("output")).read().drop("event_date"))
 
     assert silences_after((payload(), 0), ("{}", 360)) == []
     assert silences_after(("{}", 361)) == [("a", minute(0), None)]
@@ -100,7 +104,7 @@ def test_dedup_remembers_keys_across_restarts(spark, odd_fleet, feed):
 
 
 def test_bounded_dedup_diverts_untimely_rows(spark, odd_fleet, feed, at):
-    output = feed(dedup.start_bounded_dedup, "bronze_events", untimely=at("untimely"))
+    output = feed(dedup.start_bounded_dedup, "bronze_events", "timestamp", untimely=at("untimely"))
     timely = live_sql.TIMELY_DEDUP_CANDIDATES
     assert_one_candidate_per_key(spark.read.parquet(output), timely, odd_fleet)
     diverted = spark.read.parquet(at("untimely")).select(schemas.KEYED_READING.names)

@@ -40,6 +40,14 @@ def test_append_missing_completes_a_partial_write(table):
         assert_same_rows(table.read(), whole)
 
 
+def test_the_finished_tasks_of_a_killed_append_never_surface(table):
+    row = ("d", 5, "x")
+    left_behind = f"{table.path}/_temporary/0/task_202401300000_0001_m_000000"
+    rows_for(table, [row]).write.partitionBy("part").parquet(left_behind)
+    table.append_missing(rows_for(table, [row]))
+    assert_same_rows(table.read(), [*ROWS, row])
+
+
 def test_upsert_matches_null_keys_and_leaves_other_partitions_alone(table):
     before = data_files(table.path)
     table.upsert(rows_for(table, [(None, 9, "x"), ("e", 8, "x")]), ["key"])
