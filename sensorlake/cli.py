@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.errors import MissingInputError, TooFewRowsError
 from sensorlake.functions.times import DAY, HOUR, MINUTE, SECOND
 from sensorlake.plans import features, gold, ledger, monitor, silver, summaries, training
+from sensorlake.plans.late import absorb_late_delivery
+from sensorlake.plans.notify import publish_alerts
 from sensorlake.queries.index import queries_by_name
 from sensorlake.session import build_session
 from sensorlake.sources import catalog
@@ -31,6 +33,7 @@ JOBS: dict[str, Callable] = {
     "import-readings": silver.import_readings,
     "backfill-silver": silver.backfill_silver,
     "merge-late": silver.merge_late_readings,
+    "absorb-late": absorb_late_delivery,
     "recover-rejects": silver.recover_rejects,
     "reflag": silver.reflag_silver,
     "compact-silver": silver.compact_silver,
@@ -52,6 +55,7 @@ JOBS: dict[str, Callable] = {
     "monitor-rules": monitor.monitor_rules,
     "monitor-model": monitor.monitor_model,
     "backfill-alerts": monitor.backfill_daily_alerts,
+    "notify": publish_alerts,
     "live-dedup": dedup.start_dedup,
     "live-bounded-dedup": dedup.start_bounded_dedup,
     "live-kpis": windows.start_window_kpis,
@@ -89,8 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, **_described_by(job))
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
 
@@ -103,11 +106,17 @@ def build_parser() -> argparse.ArgumentParser:
     _add_option(sql, "database", str)
 
     query = commands.add_parser("query", help="Run a named report over a folder of tables.")
-    query.add_argument("name", choices=queries_by_name(), metavar="NAME", help="%(choices)s")
-    query.add_argument("data_dir")
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in queries_by_name().items():
+        names.add_parser(name, **_described_by(function)).add_argument("data_dir")
     return parser
 
 
+def _described_by(function: Callable) -> dict[str, str]:
+    text = inspect.getdoc(function)
+    return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> object:
     if options.command == "register":
         return spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": options.database})

@@ -1,4 +1,4 @@
-"""Alerts as rows, keyed by kind and scope. Whatever sends mail or pages can read their table."""
+"""Alerts as rows, keyed by kind and scope. The scope is a batch or a date."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,12 @@ def model_alerts(summary: DataFrame) -> DataFrame:
     return _alerts(summary, MODEL, "event_date", "hits", model_message())
 
 
+def encode_alerts(alerts: DataFrame) -> DataFrame:
+    """Alerts as topic messages: a UTF-8 JSON `value`, and the time of sending as `timestamp`."""
+    text = F.to_json(F.struct("*"))
+    return alerts.select(text.cast("binary").alias("value"), F.now().alias("timestamp"))
+
+
 def _alerts(rows: DataFrame, kind: str, scope: str, count: str, message: Column) -> DataFrame:
     return rows.where(F.col(scope).isNotNull() & (F.col(count) > 0)).select(
         F.lit(kind).alias("kind"),

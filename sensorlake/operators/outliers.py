@@ -12,6 +12,7 @@ from sensorlake.operators.series import POINT_COLUMNS, SERIES, per_series
 from sensorlake.primitives.groups import Groups, per_group
 from sensorlake.primitives.quantiles import histogram, with_median
 from sensorlake.primitives.relational import join_on, named
+from sensorlake.primitives.scratch import materialize
 
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MAD = 0.6745
@@ -62,7 +63,7 @@ def hourly_baseline_outliers(
     rows = silver.where(is_finite()).withColumn(
         "hour", F.pmod(period_index("event_ts", HOUR), F.lit(24))
     )
-    baselines = (
+    baselines = materialize(
         rows.where(within_dates(as_of - days * DAY, as_of - DAY))
         .groupBy(keys)
         .agg(

@@ -6,7 +6,7 @@ its kind and date, so later passes update it rather than repeat it.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import utc_today
@@ -34,7 +34,7 @@ def monitor_rules(
     catalog.recover_partitions(spark, database, "silver")
     silver = spark.table(catalog.table_name(database, "silver"))
     count = materialize(gold.daily_anomaly_count(silver, as_of or utc_today()))
-    store_daily_alerts(count, alerts)
+    _store_daily_alerts(count, alerts)
     return count.select(
         F.col("event_date").alias("as_of"), "anomalies", daily_message().alias("message")
     )
@@ -67,10 +67,18 @@ def backfill_daily_alerts(
 ) -> None:
     """Upsert the daily alert of every date in Silver, or of those a late delivery touches."""
     rows = read_dates_with_late(spark, silver, late) if late else lake.read_silver(spark, silver)
-    store_daily_alerts(materialize(gold.anomaly_counts(rows, ["event_date"])), alerts)
+    _store_daily_alerts(materialize(gold.anomaly_counts(rows, ["event_date"])), alerts)
 
 
-def store_daily_alerts(counts: DataFrame, alerts: str) -> None:
+def refresh_daily_reports(silver: DataFrame, dates: Column, aggregates: str, alerts: str) -> None:
+    """Recompute the Gold KPIs of the `dates` that a condition picks, and from them the alerts."""
+    table = lake.gold_aggregates_table(silver.sparkSession, aggregates)
+    table.replace_partitions(gold.kpis(silver.where(dates)))
+    days = table.read().where(dates).groupBy("event_date")
+    _store_daily_alerts(days.agg(F.sum("anomalies").alias("anomalies")), alerts)
+
+
+def _store_daily_alerts(counts: DataFrame, alerts: str) -> None:
     """Leave one alert for each `event_date` in `counts` that has `anomalies`, and none else."""
     _replace_alerts(alerts, DAILY, counts, daily_alerts(counts))
 

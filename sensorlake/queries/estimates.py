@@ -12,12 +12,18 @@ from sensorlake.sources.models import load_model
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of the values per site and metric."""
+    """Daily percentiles of the values, for dashboards and for choosing limits.
+
+    One row per date, site and metric. Each is a value that occurs, within 0.05% in rank.
+    """
     return sketches.value_quantiles(Capture(spark, data_dir).silver())
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and three-day active devices per site, from stored sketches alone."""
+    """Daily and three-day active devices per site, from stored sketches alone.
+
+    One row per site and date. Counts are exact up to 16,384 devices and about 1% off beyond.
+    """
     capture = Capture(spark, data_dir)
     stored = summaries.device_sketch_table(spark, capture.output("sketches"))
     summaries.summarise_devices(spark, capture.path("silver_readings"), stored.path)
@@ -25,17 +31,26 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cutoff that would keep the saved model at 5% outliers, day by day."""
+    """The cutoff that would keep the saved model at 5% outliers, to see it age day by day.
+
+    One row per date, with its exact number of hits under the stored threshold.
+    """
     return daily_score_cutoffs(Capture(spark, data_dir).silver(), load_model(spark, data_dir))
 
 
 def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices that send about 1% or more of their site's readings."""
+    """Find the devices that flood a site's traffic, in memory that ignores the fleet's size.
+
+    Every device with 1% of its site's readings is listed, and none with under half of that.
+    """
     return sketches.chatty_devices(Capture(spark, data_dir).silver())
 
 
 def approx_ledger_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze keys, screened against a stored Bloom filter of the ledger."""
+    """Screen the Bronze keys against a Bloom filter of the ledger, to save most lookups.
+
+    One row per key. `maybe_seen` is true for every recorded key and about 0.5% of the others.
+    """
     capture = Capture(spark, data_dir)
     summaries.summarise_ledger(spark, capture.path("dedup_ledger"), capture.output("filter"))
     readings = keyed_readings(capture.bronze())

@@ -27,7 +27,11 @@ FIRST_SUBSCRIPTION = date(2024, 1, 26)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the readings as topic messages, and decode what was written."""
+    """Publish the readings as topic messages, to replay history into the chain.
+
+    One row per reading: the stored `payload` and `timestamp`, and the five fields decoded again.
+    Like a device's own, a message has whole seconds and two decimals.
+    """
     capture = Capture(spark, data_dir)
     silver_jobs.publish_readings(spark, capture.path("silver_readings"), capture.output("topic"))
     messages = spark.read.schema(MESSAGE).parquet(capture.output("topic"))
@@ -36,7 +40,10 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the whole topic in Bronze."""
+    """Land the whole topic in Bronze unparsed, so that a bad payload loses nothing.
+
+    One row per record, repeated and broken ones too, with its ingestion time, date and hour.
+    """
     capture = Capture(spark, data_dir)
     _land(capture, capture.path("topic_records"), EARLIEST)
     lines = read_bronze(spark, capture.output("bronze"))
@@ -44,9 +51,10 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the topic as it stood one midnight, stop, and restart once the rest is in.
+    """Subscribe at the latest offsets: skip the backlog, but miss nothing after a restart.
 
-    Per partition: the backlog that was skipped and the records that were landed.
+    The subscriber first sees the topic as it stood at `FIRST_SUBSCRIPTION`, stops, and restarts
+    once the rest is in. One row per partition, with the records skipped and landed.
     """
     capture = Capture(spark, data_dir)
     records, topic = capture.read("topic_records"), capture.output("topic")
@@ -76,13 +84,20 @@ def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze event as a typed reading with its key."""
+    """Parse every Bronze event into a typed reading with its deduplication key.
+
+    One row per event. Whatever cannot be read becomes null, so no payload can stop a job.
+    """
     parsed = ingest.parse_readings(Capture(spark, data_dir).bronze())
     return parsed.select("batch_id", *ingest.READING_COLUMNS, "pk")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the Bronze events that cannot become readings, each with its reason."""
+    """Store the Bronze events that cannot become readings, so that they can be examined.
+
+    One row per event without a device or a time, with its raw payload and the `reason`:
+    `empty_payload`, `not_an_object`, `no_device_id` or `bad_time`.
+    """
     capture = Capture(spark, data_dir)
     quarantine = lake.quarantine_table(spark, capture.output("quarantine"))
     quarantine.append_missing(ingest.rejects(ingest.parse_readings(capture.bronze())))
@@ -90,7 +105,10 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that Silver gains from rejects whose time was sent as an epoch number."""
+    """Rescue the rejects whose only fault is a time sent as an epoch number.
+
+    Returns what an empty Silver table gains: one row per device, second and metric.
+    """
     capture = Capture(spark, data_dir)
     quarantine = lake.quarantine_table(spark, capture.output("quarantine"))
     quarantine.append(ingest.rejects(ingest.parse_readings(capture.bronze())))
@@ -99,7 +117,11 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the Bronze keys that the ledger lacks, and tell where each of its keys came from."""
+    """Insert the Bronze keys that the ledger lacks, so that later copies are recognised.
+
+    One row per key of the final ledger. Its `status` is `added` if it is new, `seen` if it came
+    again and `untouched` if it did not.
+    """
     capture = Capture(spark, data_dir)
     ledger_jobs.import_keys(spark, capture.path("dedup_ledger"), capture.output("ledger"))
     ledger = lake.ledger_table(spark, capture.output("ledger"))
@@ -112,7 +134,11 @@ def ledger_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one alert for each Bronze batch that brings new rule anomalies."""
+    """Store one alert for each Bronze batch that brings new rule anomalies.
+
+    A row is new unless its key is in the ledger or came in an earlier batch, so a redelivery never
+    raises a second alert.
+    """
     capture = Capture(spark, data_dir)
     readings = ingest.with_flag_and_date(ingest.keyed_readings(capture.bronze()))
     counts = alerts.new_anomaly_counts(readings, capture.read("dedup_ledger"))
@@ -123,7 +149,11 @@ def silver_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze into an empty Silver table, starting from the captured ledger."""
+    """Stream Bronze into Silver: parse, flag, drop known keys, record the new ones and alert.
+
+    Silver starts empty and the ledger as captured. Returns Silver, which keeps every row of the
+    first batch that brings a key.
+    """
     capture = Capture(spark, data_dir)
     bronze, outputs = _prepare_silver_stream(capture)
     checkpoint = capture.output("checkpoint")
@@ -134,7 +164,8 @@ def silver_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the Silver stream fails before its keys, then before its alerts.
 
-    The counts come from the stored tables after the last restart and equal an undisturbed run's.
+    One row per event date. The counts come from the stored tables after the last restart and equal
+    those of an undisturbed run.
     """
     capture = Capture(spark, data_dir)
     bronze, outputs = _prepare_silver_stream(capture)
@@ -160,40 +191,65 @@ def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from the topic, and return the Gold aggregates."""
+    """Run the whole chain from the topic through Bronze and Silver to Gold and daily alerts.
+
+    Returns the Gold aggregates, over the earliest record of each device, second and metric.
+    """
     capture = Capture(spark, data_dir)
     run_topic_to_gold(spark, capture.path("topic_records"), capture.output("lake"))
     return lake.gold_aggregates_table(spark, capture.output("lake/gold_aggregates")).read()
 
 
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every Bronze line per ingestion hour."""
+    """Account for every Bronze line, to show that none goes missing on its way to Silver.
+
+    One row per ingestion hour, whose lines are `rejected`, `known` to the ledger, `repeated` from
+    an earlier batch or `kept`.
+    """
     capture = Capture(spark, data_dir)
     return audits.reconcile(capture.bronze(), capture.read("dedup_ledger"))
 
 
 def dedup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys under which values conflict or metrics are lost."""
+    """Find the keys under which deduplication throws information away.
+
+    One row per key that has different values for one metric, or a metric that only came after its
+    first batch. Plain redeliveries are not listed.
+    """
     return audits.key_audit(Capture(spark, data_dir).bronze())
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late readings arrive per day and site."""
+    """Measure how late readings arrive, to choose horizons and to know what monitoring misses.
+
+    One row per ingestion date and site, with the exact median and 99th percentile of the lag in
+    seconds and the anomalies that came after their own day.
+    """
     return audits.arrival_lateness(Capture(spark, data_dir).bronze())
 
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's usual lag, which shows the clocks that run ahead or behind."""
+    """Find the devices whose clocks run ahead or behind.
+
+    One row per device, with its median lag in seconds. More than a minute either way counts.
+    """
     return audits.clock_offsets(Capture(spark, data_dir).bronze())
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets and backward steps in time, per topic partition."""
+    """Check each topic partition for lost records and for times that run backwards.
+
+    One row per partition, with the number and extent of its gaps and backward steps.
+    """
     return audits.offset_audit(Capture(spark, data_dir).read("topic_records"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that devices send."""
+    """Detect schema drift: the fields and JSON types that devices send.
+
+    One row per top-level field and type, with how often and when it was seen, and whether the
+    payload schema `expected` it.
+    """
     return audits.field_census(Capture(spark, data_dir).bronze())
 
 

@@ -17,13 +17,20 @@ from sensorlake.streaming.runner import AVAILABLE_NOW, CONTINUALLY, await_all
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first reading of each device, second and metric, with keys remembered forever."""
+    """Deduplicate the reading stream, remembering keys forever and accepting any late row.
+
+    One row per device, second and metric.
+    """
     output = _work_off(dedup.start_dedup, spark, data_dir, "bronze_events")
     return _read(spark, output, KEYED_READING)
 
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same in bounded memory, among readings within an hour of their arrival."""
+    """Deduplicate the reading stream in bounded memory.
+
+    One row per device, second and metric among the readings within an hour of their arrival. The
+    others go to a side output.
+    """
     capture = Capture(spark, data_dir)
     folders = [capture.output(name) for name in ("output", "untimely", "checkpoint")]
     bronze = capture.path("bronze_events")
@@ -32,43 +39,65 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live KPIs per quarter hour, site and metric."""
+    """Keep live KPIs, correcting old windows when late readings arrive.
+
+    One row per quarter hour, site and metric.
+    """
     output = _work_off(windows.start_window_kpis, spark, data_dir, "silver_readings")
     return windows.window_kpi_table(spark, output).read().drop("event_date")
 
 
 def stream_sliding_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding hours in which a site's anomaly rate is high."""
+    """Watch each site's anomaly rate over the last hour, every 15 minutes.
+
+    One row per site and window in which three or more anomalies are at least a tenth of all
+    readings.
+    """
     output = _work_off(windows.start_anomaly_rates, spark, data_dir, "silver_readings")
     return windows.high_rates(windows.anomaly_rate_table(spark, output).read()).drop("event_date")
 
 
 def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's anomalies, grouped into sessions that close after 30 quiet minutes."""
+    """Group each device's streaming anomalies into incidents that close after 30 quiet minutes.
+
+    One row per incident, open ones too. A late anomaly can join two into one.
+    """
     output = _work_off(sessions.start_anomaly_sessions, spark, data_dir, "silver_readings")
     return sessions.session_table(spark, output).read().drop("event_date")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than six hours, and when it ended."""
+    """Alert when a device has sent nothing for over six hours, and record when it came back.
+
+    One row per silence. `resumed_at` is null while it lasts.
+    """
     output = _work_off(sessions.start_silence_alerts, spark, data_dir, "bronze_events")
     return sessions.silence_table(spark, output).read().drop("event_date")
 
 
 def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' latest point with its rolling features."""
+    """Keep a live table of each sensor's latest point and rolling features, ready for scoring.
+
+    One row per series, equal to its last row in the feature table whatever the order of arrival.
+    """
     output = _work_off(series_state.start_series_state, spark, data_dir, "silver_readings")
     return _read(spark, output, series_state.SERIES_STATE)
 
 
 def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments at which a machine overheats within five minutes of shaking."""
+    """Find machines that overheat and shake at about the same time, as failing bearings do.
+
+    One row per hot moment of a device, with its peak vibration within five minutes either way.
+    """
     output = _work_off(matching.start_heat_vibration_match, spark, data_dir, "silver_readings")
     return matching.match_table(spark, output).read().drop("event_date")
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic records that the saved model calls anomalous."""
+    """Score topic records as they arrive, without waiting for the scheduled check.
+
+    One row per record that the saved model calls a hit, with its partition and offset.
+    """
     capture = Capture(spark, data_dir)
     output, checkpoint = capture.output("output"), capture.output("checkpoint")
     scoring.start_record_scoring(
@@ -78,9 +107,10 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of one uninterrupted stream whose model is retrained before the last day.
+    """Retrain the model while the scoring stream runs, and switch to it without a stop.
 
-    Version 1 is the captured model. Version 2 is trained on all that had arrived by then.
+    One row per hit. `model_version` 1 is the captured model; version 2 is trained on all that
+    arrived before the last day, and scores the rest.
     """
     capture = Capture(spark, data_dir)
     arrived, model, output, checkpoint = (

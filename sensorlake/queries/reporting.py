@@ -30,14 +30,21 @@ ROWS_PER_DATE = """
 
 
 def gold_aggregates_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of daily KPIs per site and metric."""
+    """Build the Gold table of daily KPIs, so that dashboards need not read Silver.
+
+    One row per date, site and metric: readings, devices, anomalies and statistics of the finite
+    values.
+    """
     capture = Capture(spark, data_dir)
     gold_jobs.build_aggregates(spark, capture.path("silver_readings"), capture.output("gold"))
     return lake.gold_aggregates_table(spark, capture.output("gold")).read()
 
 
 def gold_anomalies_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of the saved model's hits."""
+    """Score all of Silver with the saved model and store its hits as a Gold table.
+
+    One row per reading that scores above the model's threshold, whether or not a rule flags it.
+    """
     capture = Capture(spark, data_dir)
     anomalies = capture.output("gold")
     gold_jobs.build_anomalies(spark, capture.path("silver_readings"), data_dir, anomalies)
@@ -45,27 +52,45 @@ def gold_anomalies_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_device_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly KPIs per series, for drilling down from the daily table."""
+    """Hourly KPIs per series, for drilling down from the daily table.
+
+    One row per series and hour with readings, including the hour's last finite value.
+    """
     return gold.hourly_device_kpis(Capture(spark, data_dir).silver())
 
 
 def gold_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies and affected devices with all subtotals over date, site and metric."""
+    """Anomalies and affected devices with all subtotals over date, site and metric.
+
+    `all_dates`, `all_sites` and `all_metrics` tell a subtotal from a group whose key is null.
+    Devices are counted exactly at every level.
+    """
     return gold.kpi_rollup(Capture(spark, data_dir).silver())
 
 
 def top_anomalous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five devices with the most anomalies per site and day."""
+    """The five devices with the most rule anomalies per site and day, as a list to inspect.
+
+    `place` counts from 1, and the device id breaks ties.
+    """
     return gold.top_anomalous_devices(Capture(spark, data_dir).silver())
 
 
 def site_wide_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which at least a quarter of a site's devices is anomalous."""
+    """Find the periods in which a whole site is in trouble, rather than one device.
+
+    One row per run of clock hours in each of which at least two devices, and a quarter of those
+    reporting, are flagged.
+    """
     return episodes.site_incidents(Capture(spark, data_dir).silver())
 
 
 def daily_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pass of the rule monitor over a Silver table filled after it was registered."""
+    """One pass of the rule monitor: discover partitions, count the day's anomalies and alert.
+
+    Silver is filled after it was registered. Returns one row for `AS_OF`, whose `message` is null
+    if there is nothing to report.
+    """
     capture = Capture(spark, data_dir)
     database = capture.register({"silver": capture.output("silver")})
     import_readings(spark, capture.path("silver_readings"), capture.output("silver"))
@@ -73,7 +98,11 @@ def daily_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pass of the model monitor over a feature table filled after it was registered."""
+    """One pass of the model monitor: score the newest features, store the hits and alert.
+
+    The features are built after their table was registered. Returns one summary row for their last
+    date up to `AS_OF`, or none without such a date.
+    """
     capture = Capture(spark, data_dir)
     paths = {name: capture.output(name) for name in ("features", "gold_anomalies")}
     database = capture.register(paths)
@@ -82,7 +111,10 @@ def model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_sql_anomaly_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagged readings of the last three days, by parameterised SQL on the Silver table."""
+    """List the readings behind the last three days' alerts, by parameterised SQL on Silver.
+
+    One row per flagged reading in the registered table.
+    """
     capture = Capture(spark, data_dir)
     import_readings(spark, capture.path("silver_readings"), capture.output("silver"))
     database = capture.register({"silver": capture.output("silver")})
@@ -95,7 +127,11 @@ def silver_sql_anomaly_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_tables_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the four tables before their last day is written; count what SQL then finds."""
+    """Register the Silver, feature and Gold tables for SQL, and discover later partitions.
+
+    The last day is written after registration. One row per table and date, with the rows that SQL
+    then finds.
+    """
     capture = Capture(spark, data_dir)
     silver = capture.silver()
     contents = {

@@ -19,117 +19,196 @@ from sensorlake.sources.lake import feature_table
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of rolling features."""
+    """Build the table of rolling features that models are trained on and applied to.
+
+    One row per point: the mean and standard deviation of the last ten, an exponential moving
+    average of weight 0.25, and the changes since each of the last three.
+    """
     capture = Capture(spark, data_dir)
     build_features(spark, capture.path("silver_readings"), capture.output("features"))
     return feature_table(spark, capture.output("features")).read()
 
 
 def trailing_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of each point over the hour before it."""
+    """Features over the last hour of time, which compare between fast and slow sensors.
+
+    One row per point: the count, mean and extremes of its hour, and its change per minute.
+    """
     return features.trailing_features(Capture(spark, data_dir).silver())
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series on a 15-minute grid, interpolated across short gaps."""
+    """Put every series on a 15-minute grid, for charts and methods that need even steps.
+
+    Values are interpolated linearly across gaps of up to two hours. Longer ones stay empty.
+    """
     return timeline.resample(Capture(spark, data_dir).silver())
 
 
 def align_vibration_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vibration point with the device's latest temperature."""
+    """Attach the device's latest temperature to each vibration point.
+
+    The temperature is from the same site and at most 30 minutes old, or else null.
+    """
     return timeline.align_vibration_with_temperature(Capture(spark, data_dir).silver())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages: pauses far longer than a device's usual interval."""
+    """Find outages: pauses that are long by the standard of their own device.
+
+    One row per pause of over ten minutes and over five times the device's median interval.
+    """
     return timeline.reporting_gaps(Capture(spark, data_dir).silver())
 
 
 def time_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily time each series spent outside its limits, and its time-weighted mean."""
+    """The time each series spent outside its limits, which counts of uneven readings distort.
+
+    One row per series and date, with its time-weighted mean. A value holds until the next point,
+    but for an hour at most.
+    """
     return timeline.time_out_of_range(Capture(spark, data_dir).silver())
 
 
 def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each temperature sensor's daily heat load on stored goods, as one equivalent temperature."""
+    """Each temperature sensor's heat load on stored goods, as one equivalent temperature.
+
+    One row per sensor and date. The `kinetic_mean` is never below the `weighted_mean` beside it.
+    """
     return timeline.mean_kinetic_temperature(Capture(spark, data_dir).silver())
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive anomalies of a series, merged into episodes."""
+    """Merge a series' consecutive anomalies into episodes, so that one fault is one row.
+
+    Each has its extent and extremes, and `recovered_ts` once a normal point has followed.
+    """
     return episodes.anomaly_episodes(Capture(spark, data_dir).silver())
 
 
 def deadband_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Limit alarms that clear only once the value is two units back inside."""
+    """Limit alarms that clear only once the value is two units back inside.
+
+    One row per alarm, so a sensor that hovers at a limit gives one and not dozens. `cleared_ts` is
+    null while it stands.
+    """
     return episodes.deadband_alarms(Capture(spark, data_dir).silver())
 
 
 def device_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's stays at sites, in order."""
+    """Where each device was and when, since a move explains many a sudden change.
+
+    One row per stay at a site. `left_at` is null for the current one.
+    """
     return episodes.site_stays(Capture(spark, data_dir).silver())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six or more points in a row with exactly the same value."""
+    """Find sensors that keep sending one value, which no limit would catch.
+
+    One row per run of six or more equal points; it is `ongoing` if no other value has followed.
+    """
     return episodes.stuck_runs(Capture(spark, data_dir).silver())
 
 
 def rolling_zscore_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sudden spikes against a series' ten previous points."""
+    """Catch sudden spikes, including those that stay inside the fixed limits.
+
+    One row per point more than five standard deviations from the ten points before it.
+    """
     return outliers.rolling_spikes(Capture(spark, data_dir).silver())
 
 
 def robust_series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points far from their series' median."""
+    """Find points far from their series' median, for metrics with or without a rule.
+
+    One row per point whose robust z-score is beyond 3.5, in series of at least 20 points. Unlike a
+    mean, the median is not dragged along by the outliers.
+    """
     return outliers.robust_outliers(Capture(spark, data_dir).silver())
 
 
 def hourly_baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's readings that are unusual for their site, metric and hour."""
+    """Find the last day's readings that are unusual for their site, metric and hour of day.
+
+    One row per reading more than three standard deviations from that hour on the six days before,
+    so that the daily cycle raises no alarm.
+    """
     return outliers.hourly_baseline_outliers(Capture(spark, data_dir).silver(), AS_OF)
 
 
 def site_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sensor sits from the others of its site and metric."""
+    """Find miscalibrated sensors: how far each sits from the others of its site and metric.
+
+    One row per series, over the hours in which at least three devices reported.
+    """
     return outliers.peer_deviation(Capture(spark, data_dir).silver())
 
 
 def value_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the last day's values have moved from the six days before."""
+    """Measure how far the last day's values have moved, as a signal to retrain.
+
+    One row per site and metric. `distance` is 0 if the values are distributed as on the six days
+    before, and 1 if they do not overlap.
+    """
     return outliers.value_drift(Capture(spark, data_dir).silver(), AS_OF)
 
 
 def cusum_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small lasting level shifts in each series."""
+    """Detect level shifts that are too small for any single reading to stand out.
+
+    One row per point at which a series' cumulative deviation passes five standard deviations, with
+    its `direction`. The sums then start again.
+    """
     return cusum.shift_alarms(Capture(spark, data_dir).silver())
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device alerts, with an hour of quiet after each."""
+    """Turn rule anomalies into per-device alerts with an hour of quiet after each.
+
+    One row per alert, with the number of anomalies that it stands for.
+    """
     return cooldown.cooldown_alerts(Capture(spark, data_dir).silver())
 
 
 def sigma_clipped_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alarm limits per site and metric, derived from the readings."""
+    """Derive alarm limits from the readings, for metrics that have no rule yet.
+
+    One row per site and metric with at least 30 readings: three standard deviations about the mean,
+    after outliers were set aside up to ten times.
+    """
     return calibration.clipped_limits(Capture(spark, data_dir).silver())
 
 
 def vibration_operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's idle and loaded vibration level."""
+    """Separate each machine's normal vibration into an idle and a loaded level.
+
+    One row per device and site with at least 20 points, with the `boundary` between the two.
+    """
     return calibration.operating_modes(Capture(spark, data_dir).silver())
 
 
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' drift over the week, and the days left until its upper limit."""
+    """Estimate each series' drift over the week, to plan maintenance before a limit is reached.
+
+    One row per series of at least 20 points. `days_to_limit` is null without an upper limit, or
+    below it without a clear rise.
+    """
     return forecast.series_trend(Capture(spark, data_dir).silver(), AS_OF)
 
 
 def next_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's points, each predicted from the three before it."""
+    """Predict each of the last day's points from the three before it; large misses are suspect.
+
+    There is one least-squares fit per metric on earlier days, and `training_rmse` is its usual
+    miss.
+    """
     return forecast.next_value_forecast(Capture(spark, data_dir).silver(), AS_OF)
 
 
 def series_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature sensors in four groups by level and volatility."""
+    """Group temperature sensors by level and volatility, to find which can share limits.
+
+    One row per series of at least 20 points, in one of four clusters numbered from coolest up.
+    """
     return clusters.behaviour_clusters(Capture(spark, data_dir).silver())

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.payloads import decode_text
 from sensorlake.functions.times import utc_hour
 from sensorlake.functions.values import finite
 from sensorlake.operators import audits
 from sensorlake.operators.ingest import silver_rows
 from sensorlake.plans import features, gold, ledger, monitor
 from sensorlake.plans import silver as silver_jobs
+from sensorlake.plans.late import absorb_late_delivery
+from sensorlake.plans.notify import publish_alerts
+from sensorlake.primitives import files
 from sensorlake.primitives.relational import join_on, partition_filter
 from sensorlake.queries.capture import Capture
-from sensorlake.schemas import LATE_READING
+from sensorlake.schemas import ALERT, LATE_READING, MESSAGE
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze
 
@@ -20,7 +24,10 @@ SHIFTS = (("00", "07"), ("08", "15"), ("16", "23"))
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver from all of Bronze."""
+    """Rebuild Silver from all of Bronze in one batch run, for example after a parsing fix.
+
+    Returns Silver: the first arrival of each device, second and metric. The ledger is not used.
+    """
     capture = Capture(spark, data_dir)
     bronze, silver = capture.output("bronze"), capture.output("silver")
     deliver_bronze(capture.read("bronze_events"), bronze)
@@ -29,7 +36,10 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after the late delivery has been merged into it."""
+    """Merge the late delivery into stored Silver, inserting only what is not there yet.
+
+    Returns all of Silver. Stored rows stay, and each new device, second and metric adds one row.
+    """
     capture = Capture(spark, data_dir)
     late, silver = capture.path("late_readings"), capture.output("silver")
     silver_jobs.import_readings(spark, capture.path("silver_readings"), silver)
@@ -38,7 +48,10 @@ def silver_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reflag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the revised limits to stored Silver, and list the readings whose flag changed."""
+    """Apply the revised limits to stored Silver, and list the readings whose flag changed.
+
+    Each comes with its old and new flag and the `rule_id` that decided, null if no rule applies.
+    """
     capture = Capture(spark, data_dir)
     silver = capture.output("silver")
     silver_jobs.import_readings(spark, capture.path("silver_readings"), silver)
@@ -46,7 +59,11 @@ def silver_reflag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the readings to Silver shift by shift, compact it and describe each partition."""
+    """Merge the small files that appends leave in Silver, which slow every reader down.
+
+    The readings are appended shift by shift first. One row per partition, with a summary of its
+    rows and its number of files before and after.
+    """
     capture = Capture(spark, data_dir)
     table = lake.silver_table(spark, capture.output("silver"))
     readings = silver_rows(capture.read("silver_readings"))
@@ -71,14 +88,20 @@ def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the keys that only Silver has to the ledger, and count the keys per date."""
+    """Add the keys that a crash left in Silver but not in the ledger.
+
+    One row per date in the keys, counting those `matched`, `added` and in the `ledger_only`.
+    """
     capture = Capture(spark, data_dir)
     ledger.import_keys(spark, capture.path("dedup_ledger"), capture.output("ledger"))
     return ledger.repair_ledger(spark, capture.path("silver_readings"), capture.output("ledger"))
 
 
 def gold_refresh_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold aggregates after a late delivery; `refreshed` marks the recomputed dates."""
+    """Bring the Gold aggregates up to date with every row of the late delivery.
+
+    Returns the whole table. Only the delivery's dates are recomputed, and `refreshed` marks them.
+    """
     capture = Capture(spark, data_dir)
     silver, aggregates = capture.path("silver_readings"), capture.output("gold")
     gold.build_aggregates(spark, silver, aggregates)
@@ -89,7 +112,10 @@ def gold_refresh_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_refresh_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after a late delivery has been worked into it."""
+    """Work the late delivery into the stored features, correcting the points that follow it.
+
+    Returns the whole table, which equals a rebuild from the stored and late readings together.
+    """
     capture = Capture(spark, data_dir)
     stored = capture.output("features")
     features.build_features(spark, capture.path("silver_readings"), stored)
@@ -98,7 +124,10 @@ def feature_refresh_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily alerts of all dates, corrected for the late delivery."""
+    """Correct the daily alerts of dates whose readings came after their last monitoring pass.
+
+    Returns the alerts table: one row per date with a flagged reading, stored or late.
+    """
     capture = Capture(spark, data_dir)
     silver, alerts = capture.path("silver_readings"), capture.output("alerts")
     monitor.backfill_daily_alerts(spark, silver, alerts)
@@ -106,13 +135,51 @@ def daily_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.alerts_table(spark, alerts).read().drop("subject")
 
 
+def late_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the late delivery into Silver and carry the change on to Gold and the alerts.
+
+    Returns the Gold aggregates. Unlike in `gold_refresh_late`, a late row that repeats a stored
+    reading does not count again.
+    """
+    capture = Capture(spark, data_dir)
+    names = ("silver", "quarantine", "gold", "alerts")
+    silver, quarantine, aggregates, alerts = map(capture.output, names)
+    silver_jobs.import_readings(spark, capture.path("silver_readings"), silver)
+    gold.build_aggregates(spark, silver, aggregates)
+    late = capture.path("late_readings")
+    absorb_late_delivery(spark, late, silver, quarantine, aggregates, alerts)
+    return lake.gold_aggregates_table(spark, aggregates).read()
+
+
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notify subscribers of the daily alerts, and again after the late delivery.
+
+    One row per message sent, decoded. A date gets a second one only if its count has changed.
+    """
+    capture = Capture(spark, data_dir)
+    alerts, topic = capture.output("alerts"), capture.output("topic")
+    files.make_folder(spark, topic)
+    for late in (None, capture.path("late_readings")):
+        monitor.backfill_daily_alerts(spark, capture.path("silver_readings"), alerts, late)
+        publish_alerts(spark, alerts, topic, capture.output("sent"))
+    alert = F.from_json(decode_text(F.col("value")), ALERT).alias("alert")
+    return spark.read.schema(MESSAGE).parquet(topic).select(alert).select("alert.*")
+
+
 def union_reading_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and the late readings as one data set, matched by column name."""
+    """Load the stored and the late readings as one data set, although their columns differ.
+
+    Every row stays as it is. Columns are matched by name, and one that an input lacks is null.
+    """
     capture = Capture(spark, data_dir)
     paths = capture.path("silver_readings"), capture.path("late_readings")
     return lake.read_reading_sets(spark, *paths).select(LATE_READING.fieldNames())
 
 
 def silver_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing fields, non-finite values and surplus copies per day."""
+    """Profile the defects of Silver, to notice when a device or a job starts to misbehave.
+
+    One row per event date, counting missing fields, non-finite values, and the rows beyond one per
+    distinct row and per device, second and metric.
+    """
     return audits.quality_profile(Capture(spark, data_dir).read("silver_readings"))

@@ -16,6 +16,15 @@ from sensorlake.queries.shared_sql import (
 
 _STORED = as_stored("silver_readings")
 
+
+def _daily_alerts(source: str) -> str:
+    return f"""
+        SELECT 'daily' AS kind, event_date::VARCHAR AS scope, count(*) AS anomalies,
+               'IoT Anomaly Detected' AS subject,
+               printf('Detected %d anomalies in Silver today.', anomalies) AS message
+        FROM {flagged(source)} WHERE is_anomaly AND event_date IS NOT NULL GROUP BY event_date"""
+
+
 SILVER_BACKFILL = f"""
     SELECT {FIELDS}, is_anomaly, event_date
     FROM {first_arrivals(parsed("bronze_events"), "batch_id")}"""
@@ -68,10 +77,11 @@ GOLD_REFRESH_LATE = f"""
 
 FEATURE_REFRESH_LATE = features_of(WITH_LATE)
 
-DAILY_ALERTS_BACKFILL = f"""
-    SELECT 'daily' AS kind, event_date::VARCHAR AS scope, count(*) AS anomalies,
-           printf('Detected %d anomalies in Silver today.', anomalies) AS message
-    FROM {flagged(WITH_LATE)} WHERE is_anomaly AND event_date IS NOT NULL GROUP BY event_date"""
+DAILY_ALERTS_BACKFILL = f"SELECT * EXCLUDE (subject) FROM ({_daily_alerts(WITH_LATE)})"
+
+LATE_DELIVERY_RUN = kpis_of(f"({SILVER_MERGE_LATE})")
+
+ALERT_NOTIFICATIONS = f"{_daily_alerts('silver_readings')} UNION {_daily_alerts(WITH_LATE)}"
 
 UNION_READING_SETS = "FROM silver_readings UNION ALL BY NAME FROM late_readings"
 

@@ -3,13 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.keys import has_key
 from sensorlake.operators import dedup, ingest
-from sensorlake.operators.gold import kpis
-from sensorlake.plans.monitor import store_daily_alerts
+from sensorlake.plans.monitor import refresh_daily_reports
 from sensorlake.primitives import files
 from sensorlake.primitives.relational import join_on, partition_filter
 from sensorlake.primitives.scratch import materialize
@@ -80,9 +78,6 @@ def _keep_earliest(silver: Table, candidates: DataFrame) -> None:
 
 
 def _update_gold(root: str, dates: DataFrame, _: int) -> None:
-    spark = dates.sparkSession
+    silver = _silver_table(dates.sparkSession, root).read()
     is_changed = partition_filter(dates, "event_date")
-    gold = lake.gold_aggregates_table(spark, f"{root}/gold_aggregates")
-    gold.replace_partitions(kpis(_silver_table(spark, root).read().where(is_changed)))
-    days = gold.read().where(is_changed).groupBy("event_date")
-    store_daily_alerts(days.agg(F.sum("anomalies").alias("anomalies")), f"{root}/alerts")
+    refresh_daily_reports(silver, is_changed, f"{root}/gold_aggregates", f"{root}/alerts")

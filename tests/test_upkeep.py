@@ -4,7 +4,10 @@ import pytest
 
 from sensorlake import schemas
 from sensorlake.errors import MissingInputError
+from sensorlake.operators.features import rolling_features
 from sensorlake.plans import gold, ledger, silver
+from sensorlake.plans.features import build_features
+from sensorlake.plans.late import absorb_late_delivery
 from sensorlake.queries import ingestion, upkeep, upkeep_sql
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze
@@ -78,6 +81,22 @@ def test_a_gold_refresh_touches_late_dates_only_and_counts_once(spark, stored, l
     assert data_files(at("gold")) & before == {min(before)}
 
 
+def test_all_tables_agree_after_overlapping_deliveries(spark, stored, late, at):
+    build_features(spark, stored.path, at("features"))
+    gold.build_aggregates(spark, stored.path, at("gold"))
+    rows = [(*reading(7, 5), minute(60)), (*reading(8, 90), minute(60))]
+    outputs = [at(name) for name in ("quarantine", "gold", "alerts", "features")]
+    for delivery in (late, deliver(at("later"), rows, schemas.LATE_READING)):
+        absorb_late_delivery(spark, delivery, stored.path, *outputs)
+
+    days = lake.gold_aggregates_table(spark, at("gold")).read().select("event_date", "readings")
+    assert_same_rows(days, [(YESTERDAY, 1), (TODAY, 5)])
+    alerts = lake.alerts_table(spark, at("alerts")).read().select("scope", "anomalies")
+    assert_same_rows(alerts, [("2024-01-30", 2)])
+    features = lake.feature_table(spark, at("features")).read()
+    assert_same_rows(features, rolling_features(stored.read()))
+
+
 def test_rescoring_clears_the_dates_that_lose_their_hits(spark, stored, at):
     for threshold, since in ((0.0, None), (1.0, TODAY)):
         model = write_capture(at(f"{threshold}"), model_meta=[(1, 4, 0.05, threshold, ["value"])])
