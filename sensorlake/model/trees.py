@@ -4,12 +4,16 @@ A tree's root has position 1, and position p has the children 2p (smaller values
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 EULER_GAMMA = 0.5772156649
 
+# Every index is in range. This mode only spares numpy its slower way of checking that.
+_take = partial(np.take, mode="clip")
+
 
 def expected_path(size):
     """The mean depth at which a random tree isolates one of `size` rows."""
@@ -76,9 +80,9 @@ class Forest:
         total = np.zeros(len(rows))
         for node in self.roots:
             for _ in range(self.height):
-                value = cells.take(column_start.take(node) + rows)
-                node = self.left.take(node) + (value >= self.split.take(node))
-            total += self.path.take(node)
+                value = _take(cells, _take(column_start, node) + rows)
+                node = _take(self.left, node) + (value >= _take(self.split, node))
+            total += _take(self.path, node)
         return np.exp2(-total / self.typical_total)
 
 

@@ -61,7 +61,8 @@ def _scan_until_consistent(slices: SlicedGroups, slack: float, limit: float) ->
     """
 
     def alarms_and_ends(rows: DataFrame) -> DataFrame:
-        marked = slices.with_rows(rows.withColumn("ends", F.lead("z").over(slices.order).isNull()))
+        is_last = F.lead("z").over(slices.order).isNull()
+        marked = slices.with_rows(slices.spread(rows).withColumn("ends", is_last))
         return _scan(marked, slack, limit).rows.where(F.col("ends") | (_strength() > limit))
 
     left_with = F.when(_strength() <= limit, F.col("sums"))

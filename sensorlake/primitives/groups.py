@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from sensorlake.functions.times import MINUTE, period_index
-from sensorlake.primitives.relational import first_per_key, join_on, named, union_all
+from sensorlake.primitives.relational import (
+    first_per_key,
+    join_on,
+    named,
+    spread_over_cores,
+    union_all,
+)
 from sensorlake.primitives.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.sensorlake.maxGroupRows"
@@ -25,7 +31,7 @@ DEFAULT_MAX_GROUP_ROWS = 1_000_000
 SLICE = "_slice"
 
 _MAX_LISTED_GROUPS = 1_000
-_SLICES_PER_LIMIT = 8
+_SLICES_PER_LIMIT = 20
 _CELLS_PER_E_FOLD = 1_024
 
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
@@ -224,6 +230,10 @@ class SlicedGroups(Groups):
         """The same groups, computed once however often their rows are read."""
         return self if self.stored else replace(self, rows=materialize(self.rows), stored=True)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by slice. One group's rows compress so well that Spark would merge them again."""
+        return spread_over_cores(rows, *self.task_keys)
+
     def last_rows(self, count: int) -> DataFrame:
         rows = self.reusable().rows
         following = self._slices_before(backwards=True)
@@ -241,7 +251,7 @@ class SlicedGroups(Groups):
         for count, forwards in ((before, True), (after, False)):
             if count:
                 parts.append(groups._edge_copies(count, forwards).withColumn("_own", F.lit(False)))
-        return self.with_rows(step(union_all(parts)).where("_own").drop("_own"))
+        return self.with_rows(step(self.spread(union_all(parts))).where("_own").drop("_own"))
 
     def with_running(self, backwards: bool = False, **columns: Running) -> Self:
         groups = self.reusable()
@@ -257,7 +267,8 @@ class SlicedGroups(Groups):
             name: COMBINE[aggregate](F.col(f"_carried_{name}"), F.col(name))
             for name, (aggregate, _) in columns.items()
         }
-        within = Groups.with_running(groups, backwards, **columns).rows
+        each_slice = Groups(self.spread(groups.rows), self.task_keys, self.axis)
+        within = each_slice.with_running(backwards, **columns).rows
         joined = join_on(within, slices, self.task_keys)
         return self.with_rows(joined.withColumns(combined).drop(*carried))
 

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from sensorlake import schemas
-from sensorlake.operators.features import first_late_times, newest_features, recent_points
-from sensorlake.operators.series import SERIES, usable
+from sensorlake.operators.features import newest_features, recent_points
+from sensorlake.operators.series import SERIES
 from sensorlake.primitives.relational import join_on
+from sensorlake.primitives.scratch import materialize
 from sensorlake.sources.lake import stream_silver
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
@@ -22,7 +23,11 @@ BUCKETS = 16
 SERIES_STATE = schemas.struct(schemas.POINT, schemas.ROLLING)
 
 _STORED = schemas.struct(SERIES_STATE, last_values=ArrayType(schemas.DOUBLE), bucket=schemas.INT)
-_LOGGED = schemas.struct(schemas.POINT, bucket=schemas.INT)
+_LOGGED = schemas.struct(
+    **dict.fromkeys(SERIES, schemas.STRING),
+    recent=ArrayType(schemas.struct(event_ts=schemas.TIMESTAMP, value=schemas.DOUBLE)),
+    bucket=schemas.INT,
+)
 
 
 def series_state_table(spark: SparkSession, path: str) -> Table:
@@ -45,24 +50,31 @@ def start_series_state(
     log = Table(spark, f"{checkpoint}/points", _LOGGED, ("bucket",))
     state = series_state_table(spark, output)
 
-    def update(arrived: DataFrame, trigger_id: int) -> None:
-        points, continuing = arrived, None
-        stored = state.read_for_update()
-        if state.has_data():
-            touched = join_on(stored, first_late_times(arrived), SERIES)
-            is_in_order = F.col("event_ts") < F.col("stale_from")
-            continuing, upset = touched.where(is_in_order), touched.where(~is_in_order)
-            logged = join_on(log.read_for_update(upset), upset.select(SERIES), SERIES, "left_semi")
-            points = arrived.unionByName(logged)
-
-        log.append(arrived)
-        state.upsert(_bucketed(newest_features(recent_points(points), continuing)), SERIES)
+    def update(readings: DataFrame, trigger_id: int) -> None:
+        arrived = materialize(recent_points(readings))
+        log.append(_bucketed(arrived))
+        state.recover()
+        newest = _advanced(state, log, arrived) if state.has_data() else newest_features(arrived)
+        state.upsert(_bucketed(newest), SERIES)
         if (trigger_id + 1) % trim_every == 0:
-            kept = recent_points(log.read()).select(*SERIES, F.inline("recent"))
-            log.rewrite_partitions(_bucketed(kept))
+            log.rewrite_partitions(_bucketed(_merged(log.read())))
 
-    readings = _bucketed(usable(stream_silver(spark, silver))).select(log.columns)
-    return start_handling(readings, update, checkpoint, trigger)
+    return start_handling(stream_silver(spark, silver), update, checkpoint, trigger)
+
+
+def _advanced(state: Table, log: Table, arrived: DataFrame) -> DataFrame:
+    """The next state of each series that has `arrived` points, which the log already holds."""
+    starts = arrived.select(*SERIES, F.col("recent.event_ts")[0].alias("first_ts"))
+    touched = materialize(join_on(state.read(), starts, SERIES))
+    is_late = F.col("first_ts") <= F.col("event_ts")
+    upset = touched.where(is_late).select(SERIES)
+    in_order = join_on(arrived, upset, SERIES, "left_anti")
+    redone = _merged(materialize(join_on(log.read(), upset, SERIES, "left_semi")))
+    return newest_features(in_order.unionByName(redone), earlier=touched.where(~is_late))
+
+
+def _merged(logged: DataFrame) -> DataFrame:
+    return recent_points(logged.select(*SERIES, F.inline("recent")))
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:

@@ -84,6 +84,18 @@ def test_no_slice_exceeds_the_limit_despite_bursts_and_copies(spark, rows, small
     assert max(sizes) <= small_tasks
 
 
+def test_spark_does_not_merge_the_slices_back_into_one_task(rows):
+    def compute(groups):
+        lag, task = F.lag("value").over(groups.order), F.spark_partition_id()
+        placed = groups.using_neighbours(
+            lambda part: part.withColumn("lag", lag).withColumn("task", task), before=1
+        )
+        return placed.rows.select("key", "lag", "task")
+
+    placed = per_group(rows, ["key"], "ts", compute).collect()
+    assert len({row.task for row in placed if row.key is None}) > 2
+
+
 @pytest.mark.parametrize("listed", [0, 10], ids=["joined", "listed"])
 def test_every_row_takes_exactly_one_route(rows, monkeypatch, listed):
     monkeypatch.setattr(groups_module, "_MAX_LISTED_GROUPS", listed)
