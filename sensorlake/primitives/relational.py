@@ -33,6 +33,22 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def except_all(rows: DataFrame, others: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """`exceptAll`, but a row's remaining copies are made in chunks instead of all in one task."""
+    copies, first = F.col("_copies"), F.col("_first")
+    sides = rows.withColumn("_copies", F.lit(1)), others.withColumn("_copies", F.lit(-1))
+    chunks = (
+        union_all(sides)
+        .groupBy(rows.columns)
+        .agg(F.sum(copies).alias("_copies"))
+        .where(copies > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
+    )
+    each = F.explode(F.sequence(first, F.least(first + chunk - 1, copies)))
+    spread = spread_over_cores(chunks, *rows.columns, "_first")
+    return spread.withColumn("_copy", each).select(rows.columns)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1
 ) -> DataFrame:

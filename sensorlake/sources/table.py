@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from sensorlake.primitives import files
 from sensorlake.primitives.relational import (
     empty_frame,
+    except_all,
     join_on,
     named,
     partition_filter,
@@ -117,7 +118,7 @@ class Table:
                 digest == F.col("_digest"),
                 "left_semi",
             )
-            rows = rows.exceptAll(candidates)
+            rows = except_all(rows, candidates)
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:

@@ -21,6 +21,8 @@ TEMP, VIBRATION = "temp_c", "vibration_mm_s"
 MIDNIGHT = datetime(2024, 1, 30, tzinfo=UTC)
 TODAY = MIDNIGHT.date()
 YESTERDAY = TODAY - timedelta(days=1)
+# A limit of rows per group and task at which even test data has to be sliced.
+FEW_ROWS = 40
 
 # One tree on four rows, of which one was 50 or more: only such values are hits.
 ONE_SPLIT_MODEL = {

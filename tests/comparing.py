@@ -43,9 +43,10 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """A query gives the columns, types and rows that its SQL states."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = run_sql(sql, data_dir)
     assert wanted.num_rows, "The capture gives this query nothing to find"
     assert _layout(found) == _layout(wanted), f"{_layout(found)} != {_layout(wanted)}"
     assert_same_rows(found, wanted)

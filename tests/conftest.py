@@ -1,14 +1,15 @@
 """One Spark session for all tests, and the captures that they read."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sensorlake.primitives.groups import MAX_GROUP_ROWS
 from sensorlake.session import local_session
-from tests.building import write_capture
+from tests.building import FEW_ROWS, write_capture
 from tests.odd_fleet import odd_tables
 
 # With a few rows per job, compiling code takes far longer than running it.
@@ -29,7 +30,7 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(4, TEST_SETTINGS)
+    session = local_session(6, TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -56,7 +57,22 @@ def at(tmp_path) -> Callable[[str], str]:
 @pytest.fixture
 def small_tasks(spark) -> Iterator[int]:
     """Make any group of more than a few rows count as too large for one task."""
-    limit = 40
-    spark.conf.set(MAX_GROUP_ROWS, limit)
-    yield limit
+    spark.conf.set(MAX_GROUP_ROWS, FEW_ROWS)
+    yield FEW_ROWS
     spark.conf.unset(MAX_GROUP_ROWS)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark) -> Iterator[Callable[[Callable], dict[Hashable, Future]]]:
+    """Start `work(session, case)` for the `case` of each selected test of the module.
+
+    A job on a few rows mostly waits for its own planning, so several at once take little longer.
+    """
+    cases = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.path == request.path and "case" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield lambda work: {case: pool.submit(work, spark.newSession(), case) for case in cases}
+    pool.shutdown(cancel_futures=True)

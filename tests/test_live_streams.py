@@ -1,42 +1,72 @@
 """The live tables end up the same however rows fall into triggers, with restarts and a replay."""
 
-from collections.abc import Callable
+from functools import partial
 from itertools import batched
 
 import pytest
 
 from sensorlake import schemas
 from sensorlake.errors import MissingInputError
-from sensorlake.functions.times import SECOND
+from sensorlake.functions.times import MILLISECOND
 from sensorlake.queries import live, live_sql
 from sensorlake.queries.capture import TABLES
+from sensorlake.sources.models import current_version, load_model, save_model
 from sensorlake.sources.topic import EARLIEST
 from sensorlake.streaming import dedup, matching, scoring, series_state, sessions, windows
 from sensorlake.streaming.runner import AVAILABLE_NOW, await_all
 from tests.building import TODAY, deliver, forget_last_commit, minute, payload, write_capture
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
-
-@pytest.fixture
-def feed(spark, odd_fleet, at) -> Callable[..., str]:
-    """Give a job a table in three parts, restarting it for each and replaying the second.
-
-    Unless an `order` is given, the rows come in none at all.
-    """
-
-    def run(start: Callable, table: str, order: str = "hash(whole)", **options) -> str:
+ANY_ORDER = "hash(whole)"
+# Series then take both routes: continuing from their state, and recomputing from the log.
+TEMPERATURES_IN_ORDER = """if(
+    metric = 'temp_c', percent_rank() OVER (ORDER BY event_ts), hash(whole) % 1000 / 1000)"""
+
+
+@pytest.fixture(scope="module")
+def outputs(side_by_side, odd_fleet, tmp_path_factory):
+    """Each job's output after three deliveries, a restart for each and a replay of the second."""
+    root = tmp_path_factory.mktemp("live")
+    trimmed_often = partial(series_state.start_series_state, trim_every=2)
+    bounded = partial(dedup.start_bounded_dedup, untimely=f"{root}/bounded/output-untimely")
+    scored = partial(scoring.start_record_scoring, model=odd_fleet, starting=EARLIEST)
+    jobs = {
+        "kpis": (windows.start_window_kpis, "silver_readings", ANY_ORDER),
+        "rates": (windows.start_anomaly_rates, "silver_readings", ANY_ORDER),
+        "sessions": (sessions.start_anomaly_sessions, "silver_readings", ANY_ORDER),
+        "series": (trimmed_often, "silver_readings", TEMPERATURES_IN_ORDER),
+        "matches": (matching.start_heat_vibration_match, "silver_readings", ANY_ORDER),
+        "silences": (sessions.start_silence_alerts, "bronze_events", ANY_ORDER),
+        "dedup": (dedup.start_dedup, "bronze_events", ANY_ORDER),
+        "bounded": (bounded, "bronze_events", "timestamp"),
+        "hits": (scored, "topic_records", ANY_ORDER),
+    }
+
+    def feed(session, case: str) -> str:
+        start, table, order = jobs[case]
+        output, checkpoint = f"{root}/{case}/output", f"{root}/{case}/state"
+        source = f"{root}/{case}/{table}.parquet"
         rows = run_sql(f"FROM {table} whole ORDER BY {order}", odd_fleet).to_pylist()
-        source = at(f"{table}.parquet")
-        options |= {"output": at("output"), "checkpoint": at("state"), "trigger": AVAILABLE_NOW}
+        options = {"output": output, "checkpoint": checkpoint, "trigger": AVAILABLE_NOW}
         for number, part in enumerate(batched(rows, len(rows) // 3 + 1)):
             deliver(source, [tuple(row.values()) for row in part], TABLES[table])
-            started = start(spark, source, **options)
+            started = start(session, source, **options)
             await_all(started if isinstance(started, list) else [started])
             if number == 1:
-                forget_last_commit(at("state"))
-        return at("output")
+                forget_last_commit(checkpoint)
+        return output
+
+    return side_by_side(feed)
+
+
+@pytest.fixture
+def output(outputs, case) -> str:
+    return outputs[case].result()
 
-    return run
+
+def job(case: str):
+    """Name the job whose `output` a test is given."""
+    return pytest.mark.parametrize("case", [case])
 
 
 def assert_one_candidate_per_key(kept, candidates_sql: str, data_dir: str) -> None:
@@ -46,42 +76,61 @@ def assert_one_candidate_per_key(kept, candidates_sql: str, data_dir: str) -> No
     assert_same_rows([row[:2] for row in kept], {row[:2] for row in candidates})
 
 
-def test_window_kpis(spark, odd_fleet, feed):
-    kpis = windows.window_kpi_table(spark, feed(windows.start_window_kpis, "silver_readings"))
-    assert_matches_sql(kpis.read().drop("event_date"), live_sql.STREAM_WINDOW_KPIS, odd_fleet)
+@job("kpis")
+def test_window_kpis(spark, odd_fleet, output):
+    kpis = windows.window_kpi_table(spark, output).read().drop("event_date")
+    assert_matches_sql(kpis, live_sql.STREAM_WINDOW_KPIS, odd_fleet)
 
 
-def test_sliding_anomaly_rates(spark, odd_fleet, feed):
-    rates = windows.anomaly_rate_table(spark, feed(windows.start_anomaly_rates, "silver_readings"))
-    high = windows.high_rates(rates.read()).drop("event_date")
+@job("rates")
+def test_sliding_anomaly_rates(spark, odd_fleet, output):
+    high = windows.high_rates(windows.anomaly_rate_table(spark, output).read()).drop("event_date")
     assert_matches_sql(high, live_sql.STREAM_SLIDING_ANOMALY_RATE, odd_fleet)
 
 
-def test_anomaly_sessions(spark, odd_fleet, feed):
-    table = sessions.session_table(spark, feed(sessions.start_anomaly_sessions, "silver_readings"))
-    assert_matches_sql(table.read().drop("event_date"), live_sql.STREAM_ANOMALY_SESSIONS, odd_fleet)
+@job("sessions")
+def test_anomaly_sessions(spark, odd_fleet, output):
+    found = sessions.session_table(spark, output).read().drop("event_date")
+    assert_matches_sql(found, live_sql.STREAM_ANOMALY_SESSIONS, odd_fleet)
 
 
-def test_series_state(spark, odd_fleet, feed):
-    temperatures_in_order = """if(
-        metric = 'temp_c',
-        percent_rank() OVER (ORDER BY event_ts),
-        hash(event_ts, value) % 1000 / 1000)"""
-    start = series_state.start_series_state
-    output = feed(start, "silver_readings", temperatures_in_order, trim_every=2)
+@job("series")
+def test_series_state(spark, odd_fleet, output):
     state = series_state.series_state_table(spark, output).read().drop("last_values", "bucket")
     assert_matches_sql(state, live_sql.STREAM_SERIES_STATE, odd_fleet)
 
 
-def test_heat_and_vibration_matches(spark, odd_fleet, feed):
-    output = feed(matching.start_heat_vibration_match, "silver_readings")
+@job("matches")
+def test_heat_and_vibration_matches(spark, odd_fleet, output):
     matches = matching.match_table(spark, output).read().drop("event_date")
     assert_matches_sql(matches, live_sql.STREAM_HEAT_VIBRATION_MATCH, odd_fleet)
 
 
-def test_silences(spark, odd_fleet, feed):
-    table = sessions.silence_table(spark, feed(sessions.start_silence_alerts, "bronze_events"))
-    assert_matches_sql(table.read().drop("event_date"), live_sql.STREAM_SILENCE_ALERTS, odd_fleet)
+@job("silences")
+def test_silences(spark, odd_fleet, output):
+    silences = sessions.silence_table(spark, output).read().drop("event_date")
+    assert_matches_sql(silences, live_sql.STREAM_SILENCE_ALERTS, odd_fleet)
+
+
+@job("dedup")
+def test_dedup_remembers_keys_across_restarts(spark, odd_fleet, output):
+    for kept in (spark.read.parquet(output), live.stream_dedup(spark, odd_fleet)):
+        assert_one_candidate_per_key(kept, live_sql.DEDUP_CANDIDATES, odd_fleet)
+
+
+@job("bounded")
+def test_bounded_dedup_diverts_untimely_rows(spark, odd_fleet, output):
+    timely = live_sql.TIMELY_DEDUP_CANDIDATES
+    for kept in (spark.read.parquet(output), live.stream_dedup_horizon(spark, odd_fleet)):
+        assert_one_candidate_per_key(kept, timely, odd_fleet)
+    diverted = spark.read.parquet(f"{output}-untimely").select(schemas.KEYED_READING.names)
+    assert_matches_sql(diverted, f"{live_sql.DEDUP_CANDIDATES} EXCEPT ALL {timely}", odd_fleet)
+
+
+@job("hits")
+def test_record_scoring(spark, odd_fleet, output):
+    hits = spark.read.parquet(output).drop("event_date")
+    assert_matches_sql(hits, live_sql.STREAM_MODEL_SCORING, odd_fleet)
 
 
 def test_a_silence_is_stored_while_it_lasts_and_closed_on_return(spark, at):
@@ -98,19 +147,6 @@ def test_a_silence_is_stored_while_it_lasts_and_closed_on_return(spark, at):
     assert silences_after((payload(), 500)) == [("a", minute(0), minute(500))]
 
 
-def test_dedup_remembers_keys_across_restarts(spark, odd_fleet, feed):
-    kept = spark.read.parquet(feed(dedup.start_dedup, "bronze_events"))
-    assert_one_candidate_per_key(kept, live_sql.DEDUP_CANDIDATES, odd_fleet)
-
-
-def test_bounded_dedup_diverts_untimely_rows(spark, odd_fleet, feed, at):
-    output = feed(dedup.start_bounded_dedup, "bronze_events", "timestamp", untimely=at("untimely"))
-    timely = live_sql.TIMELY_DEDUP_CANDIDATES
-    assert_one_candidate_per_key(spark.read.parquet(output), timely, odd_fleet)
-    diverted = spark.read.parquet(at("untimely")).select(schemas.KEYED_READING.names)
-    assert_matches_sql(diverted, f"{live_sql.DEDUP_CANDIDATES} EXCEPT ALL {timely}", odd_fleet)
-
-
 def test_bounded_dedup_forgets_old_keys(spark, at):
     events = [(0, payload(offset), minute(offset)) for offset in (0, 1, 2, 600)]
     bronze = deliver(at("bronze.parquet"), events, schemas.BRONZE_EVENT)
@@ -122,18 +158,12 @@ def test_bounded_dedup_forgets_old_keys(spark, at):
     assert sum(trigger.stateOperators[0].numRowsRemoved for trigger in triggers) == 3
 
 
-def test_record_scoring(spark, odd_fleet, feed):
-    output = feed(scoring.start_record_scoring, "topic_records", model=odd_fleet, starting=EARLIEST)
-    hits = spark.read.parquet(output).drop("event_date")
-    assert_matches_sql(hits, live_sql.STREAM_MODEL_SCORING, odd_fleet)
-
-
 def test_scoring_does_not_start_without_a_model(spark, at):
     folders = at("input"), at("model"), at("output"), at("state")
     with pytest.raises(MissingInputError, match="No saved model"):
         scoring.start_record_scoring(spark, *folders)
     with pytest.raises(MissingInputError, match="No saved model"):
-        scoring.score_and_retrain(spark, *folders, retrain_every=SECOND)
+        scoring.score_and_retrain(spark, *folders)
 
 
 def test_a_retrained_model_takes_over_without_a_stop(spark, at):
@@ -145,3 +175,11 @@ def test_a_retrained_model_takes_over_without_a_stop(spark, at):
     assert hits.where("model_version = 1").count() == 99
     newest = hits.where("model_version = 2").select("event_date", "value")
     assert_same_rows(newest, [(TODAY, 9.0)])
+
+
+def test_the_model_is_retrained_for_as_long_as_the_stream_runs(spark, odd_fleet, at):
+    save_model(load_model(spark, odd_fleet), at("model"))
+    folders = f"{odd_fleet}/silver_readings.parquet", at("model"), at("output"), at("state")
+    scoring.score_and_retrain(spark, *folders, retrain_every=MILLISECOND, trigger=AVAILABLE_NOW)
+    assert current_version(spark, at("model")) > 1
+    assert not scoring.versioned_hit_table(spark, at("output")).read().isEmpty()
