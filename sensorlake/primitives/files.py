@@ -47,6 +47,12 @@ def matching(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a glob."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether `path` is or holds a data file. The search ends at the first one."""
     file_system, root = hadoop_path(spark, path)

@@ -77,11 +77,17 @@ def spread_if_narrow(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
-def partition_filter(rows: DataFrame, column: str) -> Column:
-    """A literal test for the values that `rows` has in a partition column, null included.
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a partition column that has few of them, such as dates."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
 
-    Only for columns with few values, such as dates. As literals they prune folders in planning.
-    """
-    values = [row[0] for row in rows.select(column).distinct().collect()]
+
+def is_one_of(column: str, values: Sequence) -> Column:
+    """`isin` for values that may include null."""
     test = F.col(column).isin([value for value in values if value is not None])
     return test | F.col(column).isNull() if None in values else test
+
+
+def partition_filter(rows: DataFrame, column: str) -> Column:
+    """A test for the `partition_values` of `rows`. As literals they prune folders in planning."""
+    return is_one_of(column, partition_values(rows, column))

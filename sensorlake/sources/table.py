@@ -3,6 +3,7 @@
 Any engine can read these folders as plain Parquet. Each has one writing job at a time.
 """
 
+import re
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -15,9 +16,11 @@ from sensorlake.primitives import files
 from sensorlake.primitives.relational import (
     empty_frame,
     except_all,
+    is_one_of,
     join_on,
     named,
     partition_filter,
+    partition_values,
     union_all,
 )
 from sensorlake.primitives.scratch import OwnFolder, materialize
@@ -71,12 +74,20 @@ class Table:
     def read_for_update(self, touched_by: DataFrame | None = None) -> DataFrame:
         """Finish any interrupted rewrite, then read.
 
-        With `touched_by`, only folders whose last partition column occurs in it are read.
+        With `touched_by`, only folders whose last partition column occurs in it are listed and
+        read, so that a stream's triggers do not slow down as the table ages.
         """
         self.recover()
         if touched_by is None or not self.has_data():
             return self.read()
-        return self.read().where(partition_filter(touched_by, self.partition_by[-1]))
+        *outer, last = self.partition_by
+        values = partition_values(touched_by, last)
+        choice = f"{last}={{{','.join(map(_folder_glob, values))}}}"
+        folders = "/".join([self.path, *(f"{name}=*" for name in outer), choice])
+        if not files.any_match(self.spark, folders):
+            return empty_frame(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(folders)
+        return rows.where(is_one_of(last, values)).select(self.columns)
 
     def read_partitions(self, named_by: DataFrame) -> DataFrame:
         """`read_for_update` for exactly the partitions that occur in `named_by`."""
@@ -243,3 +254,8 @@ class Table:
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+
+def _folder_glob(value: object) -> str:
+    """A glob that fits a partition value however Spark has escaped it in the folder's name."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else re.sub(r"[^\w-]+", "*", str(value))

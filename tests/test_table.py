@@ -33,6 +33,13 @@ def test_a_table_that_was_never_written_is_empty(spark, at):
     assert absent.read().isEmpty() and absent.compact().isEmpty()
 
 
+def test_an_update_lists_only_the_partitions_that_it_touches(table):
+    touched = table.read_for_update(rows_for(table, [*ROWS[3:], ("d", 5, "new")]))
+    assert_same_rows(touched, ROWS[3:])
+    assert len(touched.inputFiles()) == 2
+    assert table.read_for_update(rows_for(table, [])).isEmpty()
+
+
 def test_append_missing_completes_a_partial_write(table):
     whole = [*ROWS, ROWS[0], ("d", 5, "new")]
     for _ in range(2):
