@@ -3,6 +3,8 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sensorlake import schemas
 from sensorlake.operators.sketches import device_sketches, key_filter
@@ -12,6 +14,9 @@ from sensorlake.sources.table import Table
 DEVICE_SKETCH = schemas.struct(
     site=schemas.STRING, event_date=schemas.DATE, readings=schemas.LONG, sketch=schemas.BINARY
 )
+KEY_FILTER = schemas.struct(
+    first_word=schemas.LONG, bits=ArrayType(schemas.LONG), words=schemas.LONG, kind=schemas.STRING
+)
 
 
 def device_sketch_table(spark: SparkSession, path: str) -> Table:
@@ -19,6 +24,11 @@ def device_sketch_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DEVICE_SKETCH, lake.BY_DATE)
 
 
+def key_filter_table(spark: SparkSession, path: str) -> Table:
+    """The shards of a Bloom filter over the ledger's keys."""
+    return Table(spark, path, KEY_FILTER, ("kind",))
+
+
 def summarise_devices(
     spark: SparkSession, silver: str, sketches: str, since: date | None = None
 ) -> None:
@@ -30,4 +40,5 @@ def summarise_devices(
 def summarise_ledger(spark: SparkSession, ledger: str, summary: str) -> None:
     """Store a Bloom filter of the ledger's keys, replacing the previous one."""
     keys = lake.read_parquet(spark, ledger, schemas.LEDGER_KEY)
-    key_filter(keys).write.mode("overwrite").parquet(summary)
+    shards = key_filter(keys).withColumn("kind", F.lit("bloom"))
+    key_filter_table(spark, summary).replace_partitions(shards)

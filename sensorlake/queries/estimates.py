@@ -52,7 +52,8 @@ def approx_ledger_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per key. `maybe_seen` is true for every recorded key and about 0.5% of the others.
     """
     capture = Capture(spark, data_dir)
-    summaries.summarise_ledger(spark, capture.path("dedup_ledger"), capture.output("filter"))
+    stored = summaries.key_filter_table(spark, capture.output("filter"))
+    summaries.summarise_ledger(spark, capture.path("dedup_ledger"), stored.path)
     readings = keyed_readings(capture.bronze())
     keys = readings.groupBy("pk").agg(F.count("*").alias("copies"))
-    return sketches.screen_keys(keys, spark.read.parquet(capture.output("filter")))
+    return sketches.screen_keys(keys, stored.read())

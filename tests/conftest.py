@@ -38,7 +38,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def fleet() -> str:
-    """The smallest capture of the real-looking fleet."""
+    """The smallest capture of the whole fleet."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
