@@ -261,11 +261,11 @@ class RecoveryDrill(SilverJob):
         self.failing_at = failing_at
         self.has_failed = False
 
-    def write(self, table: Table, rows: DataFrame) -> None:
+    def write(self, table: Table, rows: DataFrame, all_new: bool = False) -> None:
         if table.path == self.failing_at:
             self.has_failed = True
             raise InterruptedError(f"Recovery drill: stopping before {table.path} is written")
-        super().write(table, rows)
+        super().write(table, rows, all_new)
 
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         """Work off `lines` until they end or the planned failure occurs. Any other one raises."""

@@ -63,25 +63,27 @@ class SilverJob:
     def handle(self, lines: DataFrame, trigger_id: int) -> None:
         parsed = materialize(ingest.parse_for_storage(lines.fillna({"batch_id": trigger_id})))
         readings = parsed.where(has_key())
+        keys = materialize(dedup.distinct_keys(readings))
+        recorded = self.ledger.read_for_update(dedup.ledger_entries(keys))
+        seen = materialize(dedup.seen_keys(keys, recorded))
+
         trigger = unique_trigger_name(lines.sparkSession, trigger_id)
-        new_keys = self._new_keys(readings, trigger)
+        is_own = F.col("recorded_by").eqNullSafe(trigger)
+        new_keys = dedup.drop_seen(keys, seen.where(~is_own))
         kept = ingest.silver_rows(dedup.first_batches(readings, new_keys), "batch_id")
 
-        self.write(self.quarantine, ingest.rejects(parsed))
-        self.write(self.silver, kept)
-        self.write(self.ledger, dedup.ledger_entries(new_keys, trigger))
+        # Keys are written after the rows, so any key of its own shows that the rows are all in.
+        rows_are_stored = self._may_be_replay and not seen.where(is_own).isEmpty()
+        if not rows_are_stored:
+            self.write(self.quarantine, ingest.rejects(parsed))
+            self.write(self.silver, kept)
+        unrecorded = dedup.ledger_entries(dedup.drop_seen(keys, seen), trigger)
+        self.write(self.ledger, unrecorded, all_new=True)
         self.write(self.alerts, batch_alerts(batch_anomaly_counts(kept)))
         self._may_be_replay = False
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        if self._may_be_replay:
+    def write(self, table: Table, rows: DataFrame, all_new: bool = False) -> None:
+        if self._may_be_replay and not all_new:
             table.append_missing(rows)
         else:
             table.append(rows)
-
-    def _new_keys(self, readings: DataFrame, trigger: str) -> DataFrame:
-        keys = materialize(dedup.distinct_keys(readings))
-        recorded = self.ledger.read_for_update(dedup.ledger_entries(keys))
-        if self._may_be_replay:
-            recorded = recorded.where(~F.col("recorded_by").eqNullSafe(trigger))
-        return materialize(dedup.drop_seen(keys, dedup.seen_keys(keys, recorded)))

@@ -84,6 +84,21 @@ def test_silver_recovers_from_a_crash_before_each_of_its_writes(spark, outputs,
     assert_both_batches_stored_once(job)
 
 
+def test_silver_completes_writes_that_stopped_halfway(spark, outputs, at):
+    class HalfwayDrill(RecoveryDrill):
+        def write(self, table, rows, all_new=False):
+            if table.path == self.failing_at:
+                table.append(rows.limit(1))
+            super().write(table, rows, all_new)
+
+    land(spark, at("bronze"), 1, FIRST_BATCH)
+    land(spark, at("bronze"), 2, SECOND_BATCH)
+    for failing in (at("silver"), at("ledger"), at("alerts"), None):
+        job = HalfwayDrill(spark, *outputs, failing_at=failing)
+        job.run(stream_bronze(spark, at("bronze")), at("state"))
+    assert_both_batches_stored_once(job)
+
+
 def test_the_ledger_outlives_the_checkpoint_that_filled_it(spark, outputs, at):
     land(spark, at("old"), 1, FIRST_BATCH)
     start_silver(spark, at("old"), *outputs, at("old state"), AVAILABLE_NOW).awaitTermination()
