@@ -1,11 +1,14 @@
 """Token ids from a `tokenizers` definition, without encoding the same word over and over."""
 
+from collections.abc import Sequence
+from itertools import batched, filterfalse, islice
+
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sensorlake.llm.arrays import byte_strings, flat_bytes
-from sensorlake.llm.words import SPACE
+from sensorlake.llm.arrays import bounds_of, byte_strings, flat_bytes
+from sensorlake.llm.words import SPACE, between
 
 REMEMBERED_BYTES = 1 << 22
 # The first bytes of every white space character beyond ASCII.
@@ -24,35 +27,45 @@ class Encoder:
         self._by_word = _starts_afresh_at_words(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, packed as `id_type`."""
         if not self._by_word:
-            return [self._packed(text) for text in texts.to_pylist()]
+            return [self._ids([text]).tobytes() for text in texts.to_pylist()]
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == SPACE) & (data[1:] > SPACE))
-        is_cut[spaces[~np.isin(data[spaces + 1], SPACE_LEADS)]] = True
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, bounds)
         words = byte_strings(data, cuts).dictionary_encode()
         ids, id_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return byte_strings(ids, id_bounds[np.searchsorted(cuts, bounds)]).to_pylist()
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known, each = self._known.get, words.to_numpy(zero_copy_only=False)
-        return pa.array([known(word) or self._learn(word) for word in each], pa.large_binary())
+            # The words that were met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = sum(map(len, self._known))
+        words = distinct.to_numpy(zero_copy_only=False)
+        self._learn(list(filterfalse(self._known.__contains__, words)))
+        return pa.array(map(self._known.__getitem__, words), pa.large_binary())
 
-    def _learn(self, word: bytes) -> bytes:
-        self._known_bytes += len(word)
-        self._known[word] = ids = self._packed(word.decode())
-        return ids
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode many words in a few calls, and tell their ids apart by the bytes they stand for."""
+        if not words:
+            return
+        ids = np.concatenate([self._ids(part) for part in batched(map(bytes.decode, words), 4096)])
+        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
+        packed = byte_strings(ids.view(np.uint8), id_bounds * ids.itemsize)
+        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False)))
+        self._known_bytes += word_bounds[-1]
 
-    def _packed(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self._id_type).tobytes()
+    def _ids(self, parts: Sequence[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [list(parts)], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, self._id_type)
 
 
 def narrowest_id_type(definition: str, end_id: int) -> str:
@@ -61,17 +74,30 @@ def narrowest_id_type(definition: str, end_id: int) -> str:
     return "<u2" if largest < 1 << 16 else "<u4"
 
 
-def _starts_afresh_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text before the space that leads a word leaves its ids unchanged.
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pattern always starts a new piece.
 
-    The byte-level pattern always starts a piece there, and pieces are encoded independently.
+    These are the space before a word, and an ASCII character other than a letter after a letter.
     """
-    splitter = tokenizer.pre_tokenizer
+    is_letter = between(data | 0x20, "a", "z")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero((data[:-1] == SPACE) & (data[1:] > SPACE))
+    is_cut[spaces[~np.isin(data[spaces + 1], SPACE_LEADS)]] = True
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _starts_afresh_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, which gives the same ids for a text in `_cuts`."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not getattr(tokenizer.model, "dropout", None)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
