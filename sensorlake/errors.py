@@ -1,4 +1,4 @@
-"""Errors that a job raises when it cannot start."""
+"""Errors that a job raises when it cannot do its work."""
 
 
 class MissingInputError(FileNotFoundError):
@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class TooFewRowsError(ValueError):
     """The input holds too few usable rows to train on."""
+
+
+class SplitBatchError(ValueError):
+    """Lines of a numbered batch arrived after that batch, or a later one, had been processed."""

@@ -53,23 +53,26 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is or holds a data file. The search ends at the first one."""
+def has_data(spark: SparkSession, path: str, suffix: str = "") -> bool:
+    """Whether `path` is or holds a data file with that ending. The search ends at the first."""
     file_system, root = hadoop_path(spark, path)
 
     def search(location) -> bool:
         entries = file_system.listStatusIterator(location)
         while entries.hasNext():
             entry = entries.next()
-            hidden = entry.getPath().getName().startswith(("_", "."))
-            if not hidden and (entry.isFile() or search(entry.getPath())):
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if name.endswith(suffix) if entry.isFile() else search(entry.getPath()):
                 return True
         return False
 
     return file_system.exists(root) and search(root)
 
 
-def require_data(spark: SparkSession, path: str) -> None:
+def require_data(spark: SparkSession, path: str, suffix: str = "") -> None:
     """Fail with a clear message unless `path` holds data."""
-    if not has_data(spark, path):
-        raise MissingInputError(f"No data files found at {path}")
+    if not has_data(spark, path, suffix):
+        ending = f" (their names must end in {suffix})" if suffix else ""
+        raise MissingInputError(f"No data files found at {path}{ending}")

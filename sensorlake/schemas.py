@@ -34,7 +34,7 @@ KEYED_READING = struct(
     pk=STRING, metric=STRING, device_id=STRING, event_ts=TIMESTAMP, value=DOUBLE, site=STRING
 )
 LEDGER_KEY = struct(pk=STRING)
-LEDGER = struct(LEDGER_KEY, recorded_by=STRING, key_date=STRING)
+LEDGER = struct(LEDGER_KEY, recorded_by=STRING, key_date=STRING, key_hour=STRING)
 THRESHOLD_RULE = struct(
     rule_id=LONG, metric=STRING, site=STRING, valid_from=TIMESTAMP, low=DOUBLE, high=DOUBLE
 )
@@ -50,6 +50,7 @@ ROLLING = struct(
     delta_3=DOUBLE,
 )
 FEATURES = struct(POINT, struct(event_date=DATE), ROLLING)
+FEATURE_SEED = struct(FEATURES, last_values=T.ArrayType(DOUBLE))
 GOLD_AGGREGATES = struct(
     event_date=DATE,
     site=STRING,
@@ -65,6 +66,7 @@ GOLD_AGGREGATES = struct(
 )
 GOLD_ANOMALIES = struct(SILVER, score=DOUBLE, threshold=DOUBLE)
 ALERT = struct(kind=STRING, scope=STRING, anomalies=LONG, subject=STRING, message=STRING)
+BATCH_NOTICE = struct(ALERT, taken_batch_id=LONG)
 
 # The anomaly model.
 MODEL_NODES = struct(tree_id=LONG, node_pos=LONG, feature=INT, split=DOUBLE, size=INT)

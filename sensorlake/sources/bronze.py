@@ -1,6 +1,9 @@
 """The Bronze folder: unparsed payloads as JSON lines."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.primitives import files
@@ -26,14 +29,32 @@ def stream_bronze(spark: SparkSession, path: str, max_files: int | None = None)
     return reader.json(path)
 
 
-def stream_events(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze as a stream, from the JSON folder or from a capture whose name ends in `.parquet`.
+def has_numbered_batches(spark: SparkSession, path: str) -> bool:
+    """Whether a folder's lines carry a `batch_id`, as those landed from the topic do not."""
+    line = read_bronze(spark, path).select("batch_id").first() if files.has_data(spark, path) else None
+    return line is not None and line.batch_id is not None
 
-    The files of a capture have no order, so a trigger takes all that are there.
-    """
+
+def stream_events(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Bronze as a stream, from the JSON folder or from a capture whose name ends in `.parquet`."""
     if path.rstrip("/").endswith(".parquet"):
-        return stream_parquet(spark, path, schemas.BRONZE_EVENT, max_bytes=None)
-    return stream_bronze(spark, path).select(schemas.BRONZE_EVENT.fieldNames())
+        return stream_parquet(spark, path, schemas.BRONZE_EVENT, max_files)
+    return stream_bronze(spark, path, max_files).select(schemas.BRONZE_EVENT.fieldNames())
+
+
+def lay_out_by_arrival(events: DataFrame, path: str, parts: int) -> int:
+    """Copy a capture in consecutive `parts` of its record time, so that a stream meets it in order.
+
+    Returns the number of files of each part, which is the pace at which to read them.
+    """
+    instant = F.unix_micros("timestamp")
+    shares = [number / parts for number in range(parts)]
+    starts = events.agg(F.percentile_approx(instant, shares)).first()[0] or [0]
+    tasks = events.rdd.getNumPartitions() or 1
+    for start, end in pairwise([-(2**63), *starts[1:], 2**63 - 1]):
+        part = events.where((instant >= start) & (instant < end))
+        part.repartition(tasks).write.mode("append").parquet(path)
+    return tasks
 
 
 def deliver_bronze(events: DataFrame, path: str) -> None:

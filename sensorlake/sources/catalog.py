@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.primitives import files
 from sensorlake.sources import lake
-from sensorlake.sources.table import Table
+from sensorlake.sources.table import PARQUET, Table
 
 LAKE_TABLES = {
     "silver": lake.silver_table,
@@ -36,8 +36,9 @@ def register_tables(
         table = LAKE_TABLES[name](spark, path)
         files.make_folder(spark, path)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table_name(database, name)} ({table.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({', '.join(table.partition_by)}) "
+            f"CREATE TABLE IF NOT EXISTS {table_name(database, name)} "
+            f"({table.stored_schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(table.partition_by)}) "
             f"LOCATION {_text(files.qualified(spark, path))}"
         )
         recover_partitions(spark, database, name)
@@ -49,6 +50,12 @@ def recover_partitions(spark: SparkSession, database: str, *names: str) -> None:
         spark.catalog.recoverPartitions(table_name(database, name))
 
 
+def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The partitions that the catalog knows, without any stray files that lie in them."""
+    is_data = F.col("_metadata.file_name").endswith(PARQUET)
+    return spark.table(table_name(database, name)).where(is_data)
+
+
 def registered_table(spark: SparkSession, database: str, name: str) -> Table:
     """The folder behind a registered table, for writing to it."""
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(database, name)}")
@@ -56,15 +63,19 @@ def registered_table(spark: SparkSession, database: str, name: str) -> Table:
     return LAKE_TABLES[name](spark, location)
 
 
-def newest_date(spark: SparkSession, database: str, name: str, not_after: date) -> date | None:
-    """The last date with rows in a table partitioned by date, found without a full scan."""
-    table = table_name(database, name)
+def latest_features(spark: SparkSession, database: str, not_after: date) -> DataFrame:
+    """The features of the last date up to `not_after`, so that clocks running ahead do not count.
+
+    The date comes from the catalog, without a scan. There are no rows if there is no such date.
+    """
+    table = table_name(database, "features")
     day = F.substring_index("partition", "=", -1).try_cast("date").alias("day")
     listed = spark.sql(f"SHOW PARTITIONS {table}").select(day).where(F.col("day") <= not_after)
     for candidate in sorted({row.day for row in listed.collect()}, reverse=True):
-        if not spark.table(table).where(F.col("event_date") == candidate).isEmpty():
-            return candidate
-    return None
+        rows = read_table(spark, database, "features").where(F.col("event_date") == candidate)
+        if not rows.isEmpty():
+            return rows
+    return spark.table(table).limit(0)
 
 
 def query_tables(

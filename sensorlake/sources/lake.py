@@ -1,5 +1,6 @@
 """The layouts of the lake's Parquet tables, and readers of stored readings."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,74 @@ from sensorlake.functions.times import utc_date
 from sensorlake.operators.ingest import with_flag_and_date
 from sensorlake.primitives import files
 from sensorlake.primitives.relational import union_all
-from sensorlake.sources.table import Table
+from sensorlake.primitives.scratch import materialize
+from sensorlake.sources.table import PARQUET, Table
 
 SILVER_LAYOUT = ("metric", "site", "event_date")
 BY_DATE = ("event_date",)
+TRIGGER_BYTES = 64 * 2**30
 
+_FEED = "_feed"
+_ONLY_PARQUET = {"pathGlobFilter": f"*{PARQUET}"}
 
-def silver_table(spark: SparkSession, path: str) -> Table:
+
+class SilverTable(Table):
+    """Silver, which also hands each new row to the live jobs once any of them follows it.
+
+    They cannot follow its own files, since a compacted or re-flagged file would look new. The feed
+    is only ever added to, and always before the table, so a repeated write can complete both.
+    """
+
+    @property
+    def feed(self) -> Table:
+        return Table(self.spark, f"{self.path}/{_FEED}/rows", schemas.SILVER, BY_DATE)
+
+    def create(self) -> None:
+        """Mark the folder as Silver, so that live jobs can start before its first rows."""
+        files.make_folder(self.spark, f"{self.path}/{_FEED}")
+
+    def exists(self) -> bool:
+        """Whether the path is such a table, rather than a flat export of readings."""
+        return files.any_match(self.spark, f"{self.path}/{{{_FEED},{self.partition_by[0]}=*}}")
+
+    def open_feed(self) -> Table:
+        """The feed. The first call starts it with the stored rows, and needs the writer idle."""
+        if not self._is_followed():
+            self.feed.replace(self.read())
+            files.make_folder(self.spark, self.feed.path)
+            files.touch(self.spark, f"{self.path}/{_FEED}/_OPEN")
+        return self.feed
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(self._fed(rows, Table.append))
+
+    def append_missing(self, rows: DataFrame) -> None:
+        super().append_missing(self._fed(rows, Table.append_missing))
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add rows that the table is known to lack, though a failed run may have fed them."""
+        super().append(self._fed(rows, Table.append_missing))
+
+    def _is_followed(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{_FEED}/_OPEN")
+
+    def _fed(self, rows: DataFrame, add: Callable[[Table, DataFrame], None]) -> DataFrame:
+        if self._is_followed():
+            rows = materialize(rows)
+            add(self.feed, rows)
+        return rows
+
+
+def silver_table(
+    spark: SparkSession, path: str, schema: StructType = schemas.SILVER
+) -> SilverTable:
     """Parsed, flagged and deduplicated readings."""
-    return Table(spark, path, schemas.SILVER, SILVER_LAYOUT)
+    return SilverTable(spark, path, schema, SILVER_LAYOUT, free_text=("metric", "site"))
 
 
 def ledger_table(spark: SparkSession, path: str) -> Table:
-    """Keys already seen. A key names its date, so a lookup reads only the dates it needs."""
-    return Table(spark, path, schemas.LEDGER, ("key_date",))
+    """Keys already seen. A key names its hour, so a lookup reads only the hours it needs."""
+    return Table(spark, path, schemas.LEDGER, ("key_hour",))
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
@@ -44,6 +99,16 @@ def feature_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.FEATURES, BY_DATE)
 
 
+def feature_seed_table(spark: SparkSession, features: str) -> Table:
+    """How each series of a feature table stood at the end of each of its dates."""
+    return Table(spark, f"{features}/_seeds/rows", schemas.FEATURE_SEED, BY_DATE)
+
+
+def delivered_table(spark: SparkSession, report: str) -> Table:
+    """The late readings that a report counts on top of Silver, from all deliveries so far."""
+    return Table(spark, f"{report}/_delivered/rows", schemas.SILVER_WITH_ARRIVAL, BY_DATE)
+
+
 def gold_aggregates_table(spark: SparkSession, path: str) -> Table:
     """Daily KPIs per site and metric."""
     return Table(spark, path, schemas.GOLD_AGGREGATES, BY_DATE)
@@ -61,17 +126,20 @@ def alerts_table(spark: SparkSession, path: str, writer: str = "any") -> Table:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder under a declared schema. Fails clearly if it has no data."""
-    files.require_data(spark, path)
-    return spark.read.schema(schema).parquet(path)
+    files.require_data(spark, path, PARQUET)
+    return spark.read.schema(schema).parquet(path, **_ONLY_PARQUET)
 
 
 def read_silver(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
     """The Silver columns, from the partitioned table or from a flat export of readings.
 
-    With `since`, only that event date and later ones are read.
+    With `since`, only that event date and later ones are read. Files whose names do not end in
+    `.parquet` are passed over, and a folder without any that do is an error.
     """
-    if files.matching(spark, path, f"{SILVER_LAYOUT[0]}=*"):
-        rows = silver_table(spark, path).read()
+    table = silver_table(spark, path)
+    if table.exists():
+        files.require_data(spark, path, PARQUET)
+        rows = table.read()
     else:
         rows = with_flag_and_date(read_parquet(spark, path, schemas.READING))
     return rows.where(F.col("event_date") >= since) if since else rows
@@ -85,34 +153,30 @@ def read_late(spark: SparkSession, path: str) -> DataFrame:
 def read_reading_sets(spark: SparkSession, *paths: str) -> DataFrame:
     """Several Parquet inputs as one, although their columns differ in order and number."""
     for path in paths:
-        files.require_data(spark, path)
-    return union_all(spark.read.parquet(path) for path in paths)
+        files.require_data(spark, path, PARQUET)
+    return union_all(spark.read.parquet(path, **_ONLY_PARQUET) for path in paths)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = 64 * 2**30
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """A Parquet file, or a folder that files are added to, as a stream.
+    """A Parquet file, or a folder that files are added to, as a stream, oldest file first.
 
-    A trigger takes at most `max_bytes`, so a large backlog is worked off in steps.
+    A trigger takes at most `max_files`, or else `TRIGGER_BYTES`, so a backlog is taken in steps.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"Nothing to stream at {path}")
-    reader = spark.readStream.schema(schema)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    pace = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": TRIGGER_BYTES}
+    reader = spark.readStream.schema(schema).options(**pace, **_ONLY_PARQUET)
     # The file source takes a single file only when it is written as a glob.
     parent, _, name = files.qualified(spark, path).rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}" if files.is_file(spark, path) else path)
 
 
 def stream_silver(spark: SparkSession, path: str) -> DataFrame:
-    """`read_silver` as a stream of the files that are added to a folder, which may start empty.
-
-    A rewritten file counts as new, so the folder must not be compacted under the stream.
-    """
-    partitions_last = sorted(schemas.SILVER, key=lambda field: field.name in SILVER_LAYOUT)
-    rows = stream_parquet(spark, path, StructType(partitions_last))
+    """`read_silver` as a stream: the table's feed, or the files added to a flat folder."""
+    table = silver_table(spark, path)
+    rows = stream_parquet(spark, table.open_feed().path if table.exists() else path, schemas.SILVER)
     derived = {
         "is_anomaly": F.coalesce("is_anomaly", is_flagged()),
         "event_date": utc_date("event_ts"),

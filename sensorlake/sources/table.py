@@ -1,14 +1,14 @@
 """A partitioned Parquet folder, and ways of writing it that are safe to repeat.
 
 Any engine can read these folders as plain Parquet. Each has one writing job at a time.
+Files whose names do not end in `.parquet` are passed over.
 """
 
-import re
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,15 @@ from sensorlake.primitives import files
 from sensorlake.primitives.relational import (
     empty_frame,
     except_all,
-    is_one_of,
     join_on,
     named,
-    partition_filter,
     partition_values,
     union_all,
 )
 from sensorlake.primitives.scratch import OwnFolder, materialize
+from sensorlake.sources import folder_names
 
+PARQUET = ".parquet"
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -42,7 +42,8 @@ class Table:
     """A table's location and layout.
 
     The last partition column must have few values (a date, a kind or a bucket): writers list
-    its values to read only the folders that their rows touch.
+    its values to read only the folders that their rows touch. Those in `free_text` may hold
+    anything that a device sends; see `folder_names`.
     """
 
     spark: SparkSession
@@ -51,13 +52,19 @@ class Table:
     partition_by: tuple[str, ...]
     file_bytes: int = 128 * 2**20
     staging: str = "_staged"
+    free_text: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns as other engines see them."""
+        return folder_names.with_text_columns(self.schema, self.free_text)
+
     def has_data(self) -> bool:
-        return files.has_data(self.spark, self.path)
+        return files.has_data(self.spark, self.path, PARQUET)
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table was never written.
@@ -66,9 +73,10 @@ class Table:
         """
         rows = self._scan(self.path) if self.has_data() else empty_frame(self.spark, self.schema)
         for stage in self._unpublished_stages():
-            staged = self._scan(f"{stage}/rows")
-            rewritten = staged.select(*self.partition_by).distinct()
-            rows = join_on(rows, rewritten, self.partition_by, "left_anti").unionByName(staged)
+            staged = self._staged_rows(stage, self.schema)
+            rewritten = self._covered_by(stage).unionByName(staged.select(*self.partition_by))
+            rows = join_on(rows, rewritten.distinct(), self.partition_by, "left_anti")
+            rows = rows.unionByName(staged)
         return rows.select(self.columns)
 
     def read_for_update(self, touched_by: DataFrame | None = None) -> DataFrame:
@@ -78,43 +86,37 @@ class Table:
         read, so that a stream's triggers do not slow down as the table ages.
         """
         self.recover()
-        if touched_by is None or not self.has_data():
-            return self.read()
-        *outer, last = self.partition_by
-        values = partition_values(touched_by, last)
-        choice = f"{last}={{{','.join(map(_folder_glob, values))}}}"
-        folders = "/".join([self.path, *(f"{name}=*" for name in outer), choice])
-        if not files.any_match(self.spark, folders):
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(folders)
-        return rows.where(is_one_of(last, values)).select(self.columns)
+        folders = self._folders(touched_by)
+        rows = self._scan(folders) if folders else empty_frame(self.spark, self.schema)
+        return rows.select(self.columns)
 
     def read_partitions(self, named_by: DataFrame) -> DataFrame:
         """`read_for_update` for exactly the partitions that occur in `named_by`."""
         wanted = materialize(named_by.select(*self.partition_by).distinct())
         return join_on(self.read_for_update(wanted), wanted, self.partition_by, "left_semi")
 
-    def partitions(self) -> DataFrame:
+    def partitions(self, touched_by: DataFrame | None = None, suffix: str = PARQUET) -> DataFrame:
         """Each partition with its number of `files`, their `bytes` and the path of one `file`.
 
-        This comes from the folder listing; no data is read.
+        This comes from the folder listing, which `touched_by` narrows as in `read_for_update`.
         """
-        layout = [self.schema[name] for name in self.partition_by]
-        schema = StructType([*StructType.fromDDL(_LISTED_FILE), *layout])
-        if self.has_data():
-            listing = self.spark.read.format("binaryFile").schema(schema).load(self.path)
+        schema = StructType([*StructType.fromDDL(_LISTED_FILE), *self._layout])
+        folders = self._folders(touched_by)
+        if folders:
+            listing = self._reader(schema, suffix).format("binaryFile").load(folders)
         else:
             listing = empty_frame(self.spark, schema)
         totals = {"files": F.count("*"), "bytes": F.sum("length"), "file": F.min("path")}
-        return listing.groupBy(*self.partition_by).agg(*named(totals))
+        found = listing.groupBy(*self.partition_by).agg(*named(totals))
+        if folders and self._has_stand_ins():
+            stored = self._reader(self.stored_schema).parquet(folders)
+            return folder_names.restored_from(stored, found, self.free_text)
+        return found
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating the call doubles them; see `append_missing`."""
         self.recover()
-        # Under the default attempt number, the commit would also publish whatever finished
-        # tasks a killed append has left behind.
-        writer = self._writer(self._balanced(rows)).option(_ATTEMPT, secrets.randbits(31))
-        writer.save(self.path, mode="append")
+        self._add(rows)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add rows, less the copies that an earlier attempt, whole or partial, already stored."""
@@ -130,7 +132,7 @@ class Table:
                 "left_semi",
             )
             rows = except_all(rows, candidates)
-        self.append(rows)
+        self._add(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content.
@@ -145,9 +147,13 @@ class Table:
         Partitions that occur in `covering` but get no rows are emptied.
         """
         self.recover()
-        old_files = self._one_file_per_partition(covering)
+        if covering is None or not self.has_data():
+            self._overwrite_partitions(self._balanced(rows))
+            return
+        before = materialize(self._existing(covering))
         self._overwrite_partitions(self._balanced(rows))
-        self._empty_partitions_holding(old_files)
+        # A file that outlived the overwrite marks a partition that got no new rows.
+        self._empty(before.join(self.partitions(before), "file", "left_semi"))
 
     def rewrite_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Like `replace_partitions`, for rows that are read from this very table.
@@ -155,9 +161,7 @@ class Table:
         Spark swaps a partition by deleting and then renaming, and a crash in between would
         lose the only copy. So the new rows are staged first, and `recover` can finish the swap.
         """
-        old_files = self._one_file_per_partition(covering)
-        self._stage_and_publish(rows.select(self.columns), self._balanced)
-        self._empty_partitions_holding(old_files)
+        self._stage_and_publish(rows.select(self.columns), self._balanced, covering)
 
     def compact(self, where: Column | None = None) -> DataFrame:
         """Rewrite the partitions that have more files than their size calls for.
@@ -180,12 +184,12 @@ class Table:
     ) -> None:
         """Put `rows` in the place of all stored rows with the same `keys`.
 
-        A key must determine its partition. The stored rows with a key in `dropping`, which
-        also names their partitions, go even if nothing takes their place.
+        Stored rows are looked for in the partitions of `rows` and of `dropping`. Those with a
+        key in `dropping` go even if nothing takes their place. It happens wholly or not at all.
         """
         self.recover()
         if not self.has_data():
-            self.replace_partitions(rows)
+            self.rewrite_partitions(rows)
             return
         rows = materialize(rows.select(self.columns))
         stale = rows if dropping is None else union_all([rows, dropping])
@@ -204,8 +208,8 @@ class Table:
         """
         layout = self.partition_by
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        stored = self._scan(self.path).where(partition_filter(partitions, layout[-1]))
-        rows = join_on(stored.select("*", place), partitions.select(*layout, "_needed"), layout)
+        stored = self._scan(self._folders(partitions), place)
+        rows = join_on(stored, partitions.select(*layout, "_needed"), layout)
         task = F.pmod(F.hash(*layout) + F.pmod("_place", "_needed"), F.lit(tasks))
         return rows.select(*self.columns, task.cast("int").alias("_task"))
 
@@ -216,46 +220,84 @@ class Table:
             if _READY in markers and _PUBLISHED not in markers:
                 yield f"{root}/{name}"
 
-    def _stage_and_publish(self, rows: DataFrame, arrange: _Arrangement) -> None:
+    def _stage_and_publish(
+        self, rows: DataFrame, arrange: _Arrangement, covering: DataFrame | None = None
+    ) -> None:
         stage = OwnFolder(self.spark, f"{self.path}/{self.staging}", "rewrite")
         rows.write.parquet(f"{stage.path}/rows")
+        if covering is not None:
+            covering.select(*self.partition_by).distinct().write.parquet(f"{stage.path}/covered")
         files.touch(self.spark, f"{stage.path}/{_READY}")
         self._publish(stage.path, rows.schema, arrange)
         stage.remove()
 
     def _publish(self, stage: str, schema: StructType, arrange: _Arrangement) -> None:
-        staged = self.spark.read.schema(schema).parquet(f"{stage}/rows")
+        staged = self._staged_rows(stage, schema)
         self._overwrite_partitions(arrange(staged))
+        if files.exists(self.spark, f"{stage}/covered"):
+            filled = staged.select(*self.partition_by).distinct()
+            unfilled = join_on(self._covered_by(stage), filled, self.partition_by, "left_anti")
+            self._empty(self._existing(unfilled))
         files.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
-    def _one_file_per_partition(self, covering: DataFrame | None) -> list[str]:
-        if covering is None or not self.has_data():
-            return []
-        wanted = covering.select(*self.partition_by).distinct()
-        found = join_on(self.partitions(), wanted, self.partition_by, "left_semi")
-        return [row.file for row in found.select("file").collect()]
+    def _staged_rows(self, stage: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{stage}/rows")
 
-    def _empty_partitions_holding(self, old_files: Sequence[str]) -> None:
-        """A file that outlived the overwrite marks a partition that got no new rows."""
-        for file in old_files:
-            if files.exists(self.spark, file):
-                nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.mode("overwrite").parquet(file.rsplit("/", 1)[0])
+    def _covered_by(self, stage: str) -> DataFrame:
+        if not files.exists(self.spark, f"{stage}/covered"):
+            return empty_frame(self.spark, self._layout)
+        return self.spark.read.schema(self._layout).parquet(f"{stage}/covered")
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _existing(self, named_by: DataFrame) -> DataFrame:
+        wanted = named_by.select(*self.partition_by).distinct()
+        return join_on(self.partitions(wanted), wanted, self.partition_by, "left_semi")
+
+    def _empty(self, partitions: DataFrame) -> None:
+        nothing = empty_frame(self.spark, self.stored_schema).drop(*self.partition_by)
+        for partition in partitions.select("file").collect():
+            nothing.write.mode("overwrite").parquet(partition.file.rsplit("/", 1)[0])
+
+    @property
+    def _layout(self) -> StructType:
+        return StructType([self.schema[name] for name in self.partition_by])
+
+    def _folders(self, touched_by: DataFrame | None) -> str | None:
+        """A glob for the whole table or for the touched folders; none if they do not exist."""
+        if not self.has_data():
+            return None
+        if touched_by is None:
+            return self.path
+        values = partition_values(touched_by, self.partition_by[-1])
+        folders = f"{self.path}/{folder_names.glob_by_last(self.partition_by, values)}"
+        return folders if values and files.any_match(self.spark, folders) else None
+
+    def _has_stand_ins(self) -> bool:
+        globs = folder_names.stand_in_globs(self.partition_by, self.free_text)
+        return any(files.any_match(self.spark, f"{self.path}/{glob}") for glob in globs)
+
+    def _reader(self, schema: StructType, suffix: str = PARQUET) -> DataFrameReader:
+        options = {"basePath": self.path, "pathGlobFilter": f"*{suffix}"}
+        return self.spark.read.schema(schema).options(**options)
+
+    def _scan(self, folders: str, *extra: Column) -> DataFrame:
+        if not self._has_stand_ins():
+            return self._reader(self.schema).parquet(folders).select("*", *extra)
+        stored = self._reader(self.stored_schema).parquet(folders).select("*", *extra)
+        return folder_names.restored(stored, self.free_text)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits a large one over several tasks."""
         return rows.select(self.columns).hint("rebalance", *self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(self.columns).write.format("parquet").partitionBy(*self.partition_by)
+        storable = folder_names.with_stand_ins(rows.select(self.columns), self.free_text)
+        return storable.write.format("parquet").partitionBy(*self.partition_by)
+
+    def _add(self, rows: DataFrame) -> None:
+        # Under the default attempt number, the commit would also publish whatever finished
+        # tasks a killed append has left behind.
+        writer = self._writer(self._balanced(rows)).option(_ATTEMPT, secrets.randbits(31))
+        writer.save(self.path, mode="append")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-
-
-def _folder_glob(value: object) -> str:
-    """A glob that fits a partition value however Spark has escaped it in the folder's name."""
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else re.sub(r"[^\w-]+", "*", str(value))

@@ -42,6 +42,11 @@ class KafkaTopic:
         writer = messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.options(**self.options, topic=self.name).mode("append").save()
 
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """What the topic holds now. Within a partition, `place` rises in the order of sending."""
+        held = spark.read.format("kafka").options(**self.read_options(EARLIEST)).load()
+        return held.select("value", F.struct("partition", "offset").alias("place"))
+
 
 @dataclass(frozen=True)
 class CapturedTopic:
@@ -69,6 +74,12 @@ class CapturedTopic:
         """Store `value` and `timestamp` rows. Only a broker assigns partitions and offsets."""
         messages.write.mode("append").parquet(self.path)
 
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """What the topic holds now. `place` rises in the order of sending."""
+        files.make_folder(spark, self.path)
+        held = spark.read.schema(schemas.MESSAGE).parquet(self.path)
+        return held.select("value", F.struct("timestamp", "_metadata.row_index").alias("place"))
+
     def _end_offsets(self, spark: SparkSession) -> DataFrame:
         positions = spark.read.schema(schemas.TOPIC_POSITION).parquet(self.path)
         return positions.groupBy("partition_id").agg(F.max("record_offset").alias("backlog_end"))

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -92,3 +93,26 @@ def data_files(folder: str) -> set[str]:
     """The paths of a table's Parquet files within its folder. A rewrite gives new names."""
     found = (str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet"))
     return {path for path in found if not path.startswith(("_", "."))}
+
+
+@contextmanager
+def out_of_bounds(folder: str, is_barred: Callable[[str], bool]) -> Iterator[None]:
+    """Make any job fail that reads or lists the partitions of a table's barred files.
+
+    For that time their files hold made-up junk, and a misplaced subfolder breaks a listing.
+    """
+    barred = [Path(folder, name) for name in data_files(folder) if is_barred(name)]
+    assert barred
+    contents = {path: path.read_bytes() for path in barred}
+    traps = {path.parent / "trap=1" / "trap.parquet" for path in barred}
+    for path in (*barred, *traps):
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(b"junk")
+    try:
+        yield
+    finally:
+        for trap in traps:
+            trap.unlink()
+            trap.parent.rmdir()
+        for path, content in contents.items():
+            path.write_bytes(content)
