@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import iso_second
 
-_DATED_KEY = r"#(\d{4}-\d\d-\d\d)T\d\d:\d\d:\d\dZ\z"
+_DATED_KEY = r"#(\d{4}-\d\d-\d\dT\d\d):\d\d:\d\dZ\z"
 
 
 def has_key() -> Column:
@@ -18,6 +18,6 @@ def dedup_key() -> Column:
     return F.concat_ws("#", "device_id", iso_second("event_ts"))
 
 
-def key_date(pk: Column | str = "pk") -> Column:
-    """The `yyyy-MM-dd` text inside a key, or null for a key that does not end in a time."""
+def key_hour(pk: Column | str = "pk") -> Column:
+    """The `yyyy-MM-ddTHH` text inside a key, or null for a key that does not end in a time."""
     return F.nullif(F.regexp_extract(pk, _DATED_KEY, 1), F.lit(""))

@@ -35,12 +35,15 @@ def payload_fields(text: Column) -> Column:
 
 
 def numeric_value(text: Column, parsed: Column) -> Column:
-    """The `parsed` value, unless the payload had it in quotes.
+    """The `parsed` value, if the payload had a JSON number or a bare NaN, Infinity or -Infinity.
 
-    Spark refuses quoted numbers except "NaN" and "Infinity", so only those get a second look.
+    Spark also takes those three in quotes, and +Infinity, +INF and -INF. So values that are not
+    finite get a second look.
     """
-    is_quoted = F.schema_of_variant(F.from_json(text, "value variant")["value"]) == "STRING"
-    return F.when(~is_finite(parsed), F.when(is_quoted, None).otherwise(parsed)).otherwise(parsed)
+    strict = F.regexp_replace(text, r"\+Infinity|[+-]INF", "true")
+    sent_as = F.schema_of_variant(F.from_json(strict, "value variant")["value"])
+    is_other = sent_as.isin("STRING", "BOOLEAN")
+    return F.when(~is_finite(parsed), F.when(is_other, None).otherwise(parsed)).otherwise(parsed)
 
 
 def is_blank(text: Column) -> Column:

@@ -2,7 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sensorlake import schemas
+from sensorlake.functions.payloads import decode_text
 from sensorlake.operators.dedup import drop_seen
 
 ALERT_KEY = ["kind", "scope"]
@@ -15,22 +18,10 @@ DAILY_MESSAGE = "Detected %d anomalies in Silver today."
 MODEL_MESSAGE = "The model found %d anomalies on %s."
 
 
-def batch_anomaly_counts(silver: DataFrame) -> DataFrame:
-    """The number of flagged rows per `batch_id`."""
-    return silver.groupBy("batch_id").agg(F.count_if("is_anomaly").alias("anomalies"))
-
-
-def new_anomaly_counts(readings: DataFrame, ledger: DataFrame) -> DataFrame:
-    """`batch_anomaly_counts` of the flagged rows that deduplication would keep.
-
-    Counting per key first finds a key's first batch without joining back to the rows.
-    """
-    per_batch = readings.groupBy("pk", "batch_id").agg(F.count_if("is_anomaly").alias("flagged"))
-    firsts = per_batch.groupBy("pk").agg(
-        F.min("batch_id").alias("batch_id"), F.min_by("flagged", "batch_id").alias("flagged")
-    )
-    new = drop_seen(firsts.where(F.col("flagged") > 0), ledger)
-    return new.groupBy("batch_id").agg(F.sum("flagged").alias("anomalies"))
+def batch_anomaly_counts(keys: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per `batch_id`, the flagged rows that deduplication keeps, from `keys_with_anomalies`."""
+    new = drop_seen(keys.where(F.col("anomalies") > 0), ledger)
+    return new.groupBy("batch_id").agg(F.sum("anomalies").alias("anomalies"))
 
 
 def batch_alerts(counts: DataFrame) -> DataFrame:
@@ -66,6 +57,12 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(text.cast("binary").alias("value"), F.now().alias("timestamp"))
 
 
+def decode_alerts(messages: DataFrame, schema: StructType = schemas.ALERT) -> DataFrame:
+    """Topic messages with the fields of their alerts in place of the `value`."""
+    alert = F.from_json(decode_text(F.col("value")), schema)
+    return messages.select("*", F.inline(F.array(alert))).drop("value")
+
+
 def _alerts(rows: DataFrame, kind: str, scope: str, count: str, message: Column) -> DataFrame:
     return rows.where(F.col(scope).isNotNull() & (F.col(count) > 0)).select(
         F.lit(kind).alias("kind"),

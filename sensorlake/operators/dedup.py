@@ -5,10 +5,12 @@ which is the rule of the live Silver stream. `first_arrivals` keeps exactly one
 metric, so a device's other metrics survive even if they come in a later batch.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.keys import key_date
+from sensorlake.functions.keys import key_hour
 from sensorlake.primitives.relational import first_per_key, join_on
 
 METRIC_KEY = ["event_second", "device_id", "metric"]
@@ -20,10 +22,19 @@ def distinct_keys(readings: DataFrame) -> DataFrame:
     return readings.groupBy("pk").agg(F.min("batch_id").alias("batch_id"))
 
 
+def keys_with_anomalies(readings: DataFrame) -> DataFrame:
+    """`distinct_keys`, with the number of `anomalies` that each key has in that first batch."""
+    per_batch = readings.groupBy("pk", "batch_id").agg(F.count_if("is_anomaly").alias("flagged"))
+    return per_batch.groupBy("pk").agg(
+        F.min("batch_id").alias("batch_id"), F.min_by("flagged", "batch_id").alias("anomalies")
+    )
+
+
 def ledger_entries(keys: DataFrame, trigger: str | None = None) -> DataFrame:
     """Keys as the ledger stores them, with the stream trigger that records them, if any."""
     recorded_by = F.lit(trigger).cast("string").alias("recorded_by")
-    return keys.select("pk", recorded_by, key_date().alias("key_date"))
+    entries = keys.select("pk", recorded_by, key_hour().alias("key_hour"))
+    return entries.withColumn("key_date", F.substring_index("key_hour", "T", 1))
 
 
 def seen_keys(keys: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -50,9 +61,9 @@ def with_event_second(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_second", F.unix_seconds("event_ts"))
 
 
-def first_arrivals(readings: DataFrame, arrival: str) -> DataFrame:
+def first_arrivals(readings: DataFrame, arrival: str, then_by: Sequence[str] = ()) -> DataFrame:
     """One row per device, second and metric: the first by `arrival`, then the smallest."""
-    order = [F.asc_nulls_last(name) for name in (arrival, *TIE_BREAKERS)]
+    order = [F.asc_nulls_last(name) for name in (arrival, *TIE_BREAKERS, *then_by)]
     return first_per_key(with_event_second(readings), METRIC_KEY, order).drop("event_second")
 
 

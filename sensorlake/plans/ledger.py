@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.functions.keys import dedup_key, has_key
 from sensorlake.functions.times import SECOND, period_start
-from sensorlake.operators.dedup import ledger_entries
+from sensorlake.operators.dedup import ledger_entries, seen_keys
 from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
 from sensorlake.sources.table import Table
@@ -24,7 +24,9 @@ def import_keys(spark: SparkSession, keys: str, ledger: str) -> None:
 
 def record_keys(ledger: Table, keys: DataFrame) -> DataFrame:
     """Insert those of the distinct `keys` that are absent; return all with `was_recorded`."""
-    recorded = ledger.read_for_update().select("pk", F.lit(True).alias("was_recorded"))
+    keys = materialize(keys)
+    recorded = seen_keys(keys, ledger.read_for_update(ledger_entries(keys)))
+    recorded = recorded.select("pk", F.lit(True).alias("was_recorded"))
     looked_up = materialize(keys.join(recorded, "pk", "left").fillna({"was_recorded": False}))
     ledger.append(ledger_entries(looked_up.where(~F.col("was_recorded"))))
     return looked_up

@@ -1,8 +1,9 @@
 """Handing alerts to their subscribers."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.operators.alerts import ALERT_KEY, encode_alerts
+from sensorlake.operators.alerts import ALERT_KEY, decode_alerts, encode_alerts
 from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
 from sensorlake.sources.topic import open_topic
@@ -18,5 +19,19 @@ def publish_alerts(spark: SparkSession, alerts: str, topic: str, sent: str) -> N
     current = lake.alerts_table(spark, alerts).read()
     due = materialize(current.subtract(delivered.read_for_update()))
     if not due.isEmpty():
-        open_topic(topic).publish(encode_alerts(due))
+        send_alerts(due, topic)
         delivered.upsert(due, ALERT_KEY)
+
+
+def send_alerts(alerts: DataFrame, topic: str) -> None:
+    """Send a few alerts from one task, in ascending order of their batch or date."""
+    order = "kind", F.col("scope").try_cast("long"), "scope"
+    open_topic(topic).publish(encode_alerts(alerts.repartition(1).sortWithinPartitions(*order)))
+
+
+def send_unsent_alerts(alerts: DataFrame, topic: str) -> None:
+    """`send_alerts` for those that the topic lacks, so that a repeated call repeats no message."""
+    sent = decode_alerts(open_topic(topic).messages(alerts.sparkSession))
+    due = materialize(alerts.join(sent, [*ALERT_KEY, "message"], "left_anti"))
+    if not due.isEmpty():
+        send_alerts(due, topic)

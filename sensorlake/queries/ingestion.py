@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.payloads import decode_text, payload_fields
@@ -13,11 +13,11 @@ from sensorlake.plans import ledger as ledger_jobs
 from sensorlake.plans import silver as silver_jobs
 from sensorlake.primitives.scratch import materialize
 from sensorlake.queries.capture import Capture
-from sensorlake.schemas import MESSAGE
+from sensorlake.schemas import BATCH_NOTICE, MESSAGE
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze, read_bronze, stream_bronze
 from sensorlake.sources.table import Table
-from sensorlake.sources.topic import EARLIEST, LATEST
+from sensorlake.sources.topic import EARLIEST, LATEST, open_topic
 from sensorlake.streaming.bronze import start_bronze
 from sensorlake.streaming.chain import run_topic_to_gold
 from sensorlake.streaming.runner import AVAILABLE_NOW
@@ -60,10 +60,8 @@ def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     records, topic = capture.read("topic_records"), capture.output("topic")
     offset = F.col("record_offset")
     earlier = F.when(F.col("timestamp") < midnight(FIRST_SUBSCRIPTION), offset)
-    partitions = materialize(
-        records.groupBy("partition_id").agg(F.max(earlier).alias("end"), F.count("*").alias("all"))
-    )
-    placed = records.join(partitions, "partition_id")
+    backlog_ends = materialize(records.groupBy("partition_id").agg(F.max(earlier).alias("end")))
+    placed = records.join(backlog_ends, "partition_id")
     is_backlog = F.coalesce(offset <= F.col("end"), F.lit(False))
     for has_arrived in (is_backlog, ~is_backlog):
         placed.where(has_arrived).select(records.columns).write.mode("append").parquet(topic)
@@ -78,9 +76,8 @@ def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(offset).alias("last_offset"),
         )
     )
-    report = partitions.join(landed, "partition_id", "left").fillna({"landed": 0})
-    skipped = (F.col("all") - F.col("landed")).alias("skipped")
-    return report.select("partition_id", skipped, "landed", "first_offset", "last_offset")
+    skipped = placed.groupBy("partition_id").agg(F.count_if(is_backlog).alias("skipped"))
+    return skipped.join(landed, "partition_id", "left").fillna({"landed": 0})
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +109,9 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     quarantine = lake.quarantine_table(spark, capture.output("quarantine"))
     quarantine.append(ingest.rejects(ingest.parse_readings(capture.bronze())))
-    silver_jobs.recover_rejects(spark, quarantine.path, capture.output("silver"))
-    return lake.silver_table(spark, capture.output("silver")).read()
+    silver, ledger = capture.output("silver"), capture.output("ledger")
+    silver_jobs.recover_rejects(spark, quarantine.path, silver, ledger)
+    return lake.silver_table(spark, silver).read()
 
 
 def ledger_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +139,8 @@ def silver_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     capture = Capture(spark, data_dir)
     readings = ingest.with_flag_and_date(ingest.keyed_readings(capture.bronze()))
-    counts = alerts.new_anomaly_counts(readings, capture.read("dedup_ledger"))
+    keys = dedup.keys_with_anomalies(readings)
+    counts = alerts.batch_anomaly_counts(keys, capture.read("dedup_ledger"))
     table = lake.alerts_table(spark, capture.output("alerts"), alerts.BATCH)
     table.upsert(alerts.batch_alerts(counts), alerts.ALERT_KEY)
     batch_id = F.col("scope").cast("long").alias("batch_id")
@@ -151,8 +150,8 @@ def silver_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into Silver: parse, flag, drop known keys, record the new ones and alert.
 
-    Silver starts empty and the ledger as captured. Returns Silver, which keeps every row of the
-    first batch that brings a key.
+    Silver starts empty and the ledger as captured, and 64 whole batches are taken at a time.
+    Returns Silver, which keeps every row of the first batch that brings a key.
     """
     capture = Capture(spark, data_dir)
     bronze, outputs = _prepare_silver_stream(capture)
@@ -190,6 +189,27 @@ def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the Silver stream publish each batch's alert as it is raised, once, though a send fails.
+
+    One row per message on the topic, with its place there and the greatest batch that the stream
+    had taken when it went out.
+    """
+    capture = Capture(spark, data_dir)
+    (bronze, outputs), topic = _prepare_silver_stream(capture), capture.output("topic")
+    for failing in (topic, None):
+        job = RecoveryDrill(spark, *outputs, failing_at=failing, alert_topic=topic)
+        job.run(stream_bronze(spark, bronze), capture.output("checkpoint"))
+    return alerts.decode_alerts(open_topic(topic).messages(spark), BATCH_NOTICE).select(
+        F.col("scope").cast("long").alias("batch_id"),
+        "anomalies",
+        "subject",
+        "message",
+        F.row_number().over(Window.orderBy("place")).cast("long").alias("message_no"),
+        "taken_batch_id",
+    )
+
+
 def topic_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the topic through Bronze and Silver to Gold and daily alerts.
 
@@ -254,19 +274,27 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RecoveryDrill(SilverJob):
-    """A Silver job that fails on purpose just before it writes the table at `failing_at`."""
+    """A Silver job that fails on purpose just before it writes to `failing_at`."""
 
-    def __init__(self, spark: SparkSession, *outputs: str, failing_at: str | None):
-        super().__init__(spark, *outputs)
+    def __init__(self, spark: SparkSession, *outputs: str, failing_at: str | None, **options):
+        super().__init__(spark, *outputs, **options)
         self.failing_at = failing_at
         self.has_failed = False
 
     def write(self, table: Table, rows: DataFrame, all_new: bool = False) -> None:
-        if table.path == self.failing_at:
-            self.has_failed = True
-            raise InterruptedError(f"Recovery drill: stopping before {table.path} is written")
+        self._fail_if_planned(table.path)
         super().write(table, rows, all_new)
 
+    def send(self, raised: DataFrame) -> None:
+        if self.alert_topic == self.failing_at and not raised.isEmpty():
+            self._fail_if_planned(self.alert_topic)
+        super().send(raised)
+
+    def _fail_if_planned(self, location: str) -> None:
+        if location == self.failing_at:
+            self.has_failed = True
+            raise InterruptedError(f"Recovery drill: stopping before {location} is written")
+
     def run(self, lines: DataFrame, checkpoint: str) -> None:
         """Work off `lines` until they end or the planned failure occurs. Any other one raises."""
         try:

@@ -3,17 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.keys import has_key
 from sensorlake.operators import dedup, ingest
 from sensorlake.plans.monitor import refresh_daily_reports
 from sensorlake.primitives import files
-from sensorlake.primitives.relational import join_on, partition_filter
+from sensorlake.primitives.relational import join_on, partition_filter, union_all
 from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import stream_bronze
-from sensorlake.sources.table import Table
 from sensorlake.sources.topic import EARLIEST
 from sensorlake.streaming.bronze import start_bronze
 from sensorlake.streaming.runner import AVAILABLE_NOW, start_handling
@@ -45,8 +45,8 @@ def run_topic_to_gold(spark: SparkSession, topic: str, root: str, starting: str
     ).awaitTermination()
 
 
-def _silver_table(spark: SparkSession, root: str) -> Table:
-    return Table(spark, f"{root}/silver", schemas.SILVER_WITH_ARRIVAL, lake.SILVER_LAYOUT)
+def _silver_table(spark: SparkSession, root: str) -> lake.SilverTable:
+    return lake.silver_table(spark, f"{root}/silver", schemas.SILVER_WITH_ARRIVAL)
 
 
 def _update_silver(root: str, lines: DataFrame, trigger_id: int) -> None:
@@ -60,18 +60,20 @@ def _update_silver(root: str, lines: DataFrame, trigger_id: int) -> None:
     readings.select("event_date").distinct().write.mode("append").parquet(f"{root}/changed_dates")
 
 
-def _keep_earliest(silver: Table, candidates: DataFrame) -> None:
+def _keep_earliest(silver: lake.SilverTable, candidates: DataFrame) -> None:
     """Append new keys. Partitions are rewritten only if an earlier record was delivered later."""
     silver.recover()
     if not silver.has_data():
-        silver.append(candidates)
+        silver.append_new(candidates)
         return
     candidates = materialize(candidates)
     rivals = materialize(dedup.sharing_a_key(silver.read_for_update(candidates), candidates))
-    winners = materialize(dedup.first_arrivals(rivals.unionByName(candidates), "arrived_at"))
-    silver.append(winners.exceptAll(rivals))
+    # A stored row wins a full tie, so a replay changes nothing.
+    sides = rivals.withColumn("is_new", F.lit(False)), candidates.withColumn("is_new", F.lit(True))
+    winners = materialize(dedup.first_arrivals(union_all(sides), "arrived_at", then_by=["is_new"]))
+    silver.append_new(winners.where("is_new"))
 
-    displaced = materialize(rivals.exceptAll(winners))
+    displaced = join_on(rivals, winners, silver.columns, "left_anti")
     if not displaced.isEmpty():
         staying = join_on(silver.read_partitions(displaced), displaced, silver.columns, "left_anti")
         silver.rewrite_partitions(staying, covering=displaced)

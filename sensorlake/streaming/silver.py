@@ -1,5 +1,7 @@
 """Bronze to Silver: parse, quarantine, drop the keys seen before, write, record and alert."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.keys import has_key
 from sensorlake.operators import dedup, ingest
 from sensorlake.operators.alerts import BATCH, batch_alerts, batch_anomaly_counts
-from sensorlake.primitives import files
-from sensorlake.primitives.scratch import materialize
+from sensorlake.plans.notify import send_alerts, send_unsent_alerts
+from sensorlake.primitives.relational import partition_values
+from sensorlake.primitives.scratch import materialize, scratch_scope
 from sensorlake.sources import lake
-from sensorlake.sources.bronze import stream_bronze
+from sensorlake.sources.bronze import has_numbered_batches, stream_bronze
 from sensorlake.sources.table import Table
+from sensorlake.streaming.pacing import BatchSteps
 from sensorlake.streaming.runner import (
     CONTINUALLY,
     has_run_before,
@@ -19,6 +23,8 @@ from sensorlake.streaming.runner import (
     unique_trigger_name,
 )
 
+MAX_BATCHES = 64
+
 
 def start_silver(
     spark: SparkSession,
@@ -30,60 +36,95 @@ def start_silver(
     checkpoint: str,
     trigger: str = CONTINUALLY,
     max_files: int | None = None,
+    max_batches: int = MAX_BATCHES,
+    alert_topic: str | None = None,
 ) -> StreamingQuery:
     """Turn new Bronze files into Silver rows, ledger keys, rejects and batch alerts.
 
-    All rows of the first batch that brings a key are kept, however late. A batch is the
-    `batch_id` of a line, which must arrive whole, or the trigger for lines without one.
+    All rows of the first batch that brings a key are kept, however late. Lines landed from the
+    topic form one batch per trigger, of at most `max_files`. Lines with a `batch_id` are never cut
+    by file: they are taken `max_batches` whole batches at a time, and a batch that arrives in
+    parts stops the stream. Each alert goes to `alert_topic` once, as soon as its batch is stored.
     """
-    job = SilverJob(spark, silver, ledger, quarantine, alerts)
+    if max_files and has_numbered_batches(spark, bronze):
+        max_files = None
+    job = SilverJob(spark, silver, ledger, quarantine, alerts, max_batches, alert_topic)
     return job.start(stream_bronze(spark, bronze, max_files), checkpoint, trigger)
 
 
 class SilverJob:
-    """Writes each trigger to four tables, and finishes it correctly after a crash at any point.
+    """Writes each step to four tables, and finishes it correctly after a crash at any point.
 
-    Only the first trigger after a restart can have run before. That trigger ignores the keys it
-    recorded itself, so it keeps the same rows again, and adds to each table what is missing.
+    Only the first step after a restart can have run before. That step ignores the keys it
+    recorded itself, so it keeps the same rows again, and adds to each output what is missing.
     """
 
-    def __init__(self, spark: SparkSession, silver: str, ledger: str, quarantine: str, alerts: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        silver: str,
+        ledger: str,
+        quarantine: str,
+        alerts: str,
+        max_batches: int = MAX_BATCHES,
+        alert_topic: str | None = None,
+    ):
         self.silver = lake.silver_table(spark, silver)
         self.ledger = lake.ledger_table(spark, ledger)
         self.quarantine = lake.quarantine_table(spark, quarantine)
         self.alerts = lake.alerts_table(spark, alerts, BATCH)
+        self.max_batches = max_batches
+        self.alert_topic = alert_topic
         self._may_be_replay = True
 
     def start(self, lines: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
-        # Streams that follow Silver can then start before its first rows are written.
-        files.make_folder(lines.sparkSession, self.silver.path)
+        self.silver.create()
         self._may_be_replay = has_run_before(lines.sparkSession, checkpoint)
-        return start_handling(lines, self.handle, checkpoint, trigger)
+        return start_handling(lines, partial(self._handle, checkpoint), checkpoint, trigger)
+
+    def write(self, table: Table, rows: DataFrame, all_new: bool = False) -> None:
+        if self._may_be_replay and not all_new:
+            table.append_missing(rows)
+        else:
+            table.append(rows)
+
+    def send(self, raised: DataFrame) -> None:
+        (send_unsent_alerts if self._may_be_replay else send_alerts)(raised, self.alert_topic)
+
+    def _handle(self, checkpoint: str, lines: DataFrame, trigger_id: int) -> None:
+        spark, batch_id = lines.sparkSession, F.col("batch_id")
+        # In this order, Parquet's statistics let each step skip the other steps' rows.
+        parsed = materialize(ingest.parse_for_storage(lines).sortWithinPartitions(batch_id))
+        found = partition_values(parsed, "batch_id")
+        numbered = [number for number in found if number is not None]
+        steps = BatchSteps(spark, checkpoint, trigger_id, self.max_batches)
+        steps.refuse_stragglers(numbered)
 
-    def handle(self, lines: DataFrame, trigger_id: int) -> None:
-        parsed = materialize(ingest.parse_for_storage(lines.fillna({"batch_id": trigger_id})))
-        readings = parsed.where(has_key())
-        keys = materialize(dedup.distinct_keys(readings))
+        name, as_trigger = unique_trigger_name(spark, trigger_id), {"batch_id": trigger_id}
+        if not steps.has_begun():
+            self.write(self.quarantine, ingest.rejects(parsed).fillna(as_trigger))
+            if None in found:
+                self._store(parsed.where(batch_id.isNull()).fillna(as_trigger), name, trigger_id)
+        for first, last in steps.over(numbered):
+            with scratch_scope():
+                self._store(parsed.where(batch_id.between(first, last)), f"{name}/{last}", last)
+        self._may_be_replay = False
+
+    def _store(self, parsed: DataFrame, step: str, last_batch: int) -> None:
+        readings = ingest.silver_rows(parsed.where(has_key()), "pk", "batch_id")
+        keys = materialize(dedup.keys_with_anomalies(readings))
         recorded = self.ledger.read_for_update(dedup.ledger_entries(keys))
         seen = materialize(dedup.seen_keys(keys, recorded))
-
-        trigger = unique_trigger_name(lines.sparkSession, trigger_id)
-        is_own = F.col("recorded_by").eqNullSafe(trigger)
-        new_keys = dedup.drop_seen(keys, seen.where(~is_own))
-        kept = ingest.silver_rows(dedup.first_batches(readings, new_keys), "batch_id")
+        is_own = F.col("recorded_by").eqNullSafe(step)
+        earlier = seen.where(~is_own)
 
         # Keys are written after the rows, so any key of its own shows that the rows are all in.
-        rows_are_stored = self._may_be_replay and not seen.where(is_own).isEmpty()
-        if not rows_are_stored:
-            self.write(self.quarantine, ingest.rejects(parsed))
-            self.write(self.silver, kept)
-        unrecorded = dedup.ledger_entries(dedup.drop_seen(keys, seen), trigger)
+        if not self._may_be_replay or seen.where(is_own).isEmpty():
+            self.write(self.silver, dedup.first_batches(readings, dedup.drop_seen(keys, earlier)))
+        unrecorded = dedup.ledger_entries(dedup.drop_seen(keys, seen), step)
         self.write(self.ledger, unrecorded, all_new=True)
-        self.write(self.alerts, batch_alerts(batch_anomaly_counts(kept)))
+        raised = batch_alerts(batch_anomaly_counts(keys, earlier))
+        self.write(self.alerts, raised)
+        if self.alert_topic:
+            self.send(raised.withColumn("taken_batch_id", F.lit(last_batch)))
         self._may_be_replay = False
-
-    def write(self, table: Table, rows: DataFrame, all_new: bool = False) -> None:
-        if self._may_be_replay and not all_new:
-            table.append_missing(rows)
-        else:
-            table.append(rows)

@@ -1,18 +1,30 @@
 """The streams from the topic to Silver and Gold, across restarts, replays and crashes."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from sensorlake import schemas
-from sensorlake.queries.ingestion import RecoveryDrill
+from sensorlake.operators.alerts import decode_alerts
+from sensorlake.plans.silver import backfill_silver, compact_silver
+from sensorlake.queries.ingestion import RecoveryDrill, stream_alert_delivery
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze, read_bronze, stream_bronze
-from sensorlake.sources.topic import EARLIEST
+from sensorlake.sources.topic import EARLIEST, open_topic
 from sensorlake.streaming.bronze import start_bronze
 from sensorlake.streaming.chain import run_topic_to_gold
 from sensorlake.streaming.runner import AVAILABLE_NOW, CONTINUALLY
 from sensorlake.streaming.silver import SilverJob, start_silver
 from sensorlake.streaming.windows import start_window_kpis, window_kpi_table
-from tests.building import TODAY, YESTERDAY, deliver, forget_last_commit, frame, minute, payload
+from tests.building import (
+    TODAY,
+    YESTERDAY,
+    deliver,
+    forget_last_commit,
+    frame,
+    minute,
+    payload,
+    write_capture,
+)
 from tests.comparing import assert_same_rows
 
 FIRST_BATCH = [payload(0, 70.0), payload(0, 70.0), payload(1, 20.0), "{}"]
@@ -74,6 +86,56 @@ def test_restarts_replays_and_empty_batches_add_nothing_to_silver(spark, outputs
     assert_both_batches_stored_once(SilverJob(spark, *outputs))
 
 
+def test_pacing_keeps_batches_whole_and_in_order_across_files(spark, outputs, at):
+    for part in (slice(1, None), slice(1)):
+        land(spark, at("bronze"), 2, SECOND_BATCH[part])
+        land(spark, at("bronze"), 1, FIRST_BATCH[part])
+    # The replay has another pace, which must not change the step that it repeats.
+    for max_batches in (1, 64):
+        pace = {"max_files": 1, "max_batches": max_batches, "alert_topic": at("topic")}
+        query = start_silver(spark, at("bronze"), *outputs, at("state"), AVAILABLE_NOW, **pace)
+        query.awaitTermination()
+        forget_last_commit(at("state"))
+    assert_both_batches_stored_once(SilverJob(spark, *outputs))
+    sent = decode_alerts(open_topic(at("topic")).messages(spark), schemas.BATCH_NOTICE)
+    assert_same_rows(sent.select("scope", "taken_batch_id"), [("1", 1), ("2", 2)])
+
+
+def test_a_batch_that_arrives_in_parts_stops_the_stream(spark, outputs, at):
+    def run():
+        land(spark, at("bronze"), 1, FIRST_BATCH)
+        start_silver(spark, at("bronze"), *outputs, at("state"), AVAILABLE_NOW).awaitTermination()
+
+    run()
+    with pytest.raises(StreamingQueryException, match="batch 1 arrived after batch 1"):
+        run()
+
+
+def test_alerts_go_out_once_and_in_order_while_the_backlog_is_worked_off(spark, at):
+    values = {batch: 70.0 if batch in (9, 10, 66) else 20.0 for batch in range(70)}
+    events = [(batch, payload(batch, value), minute(batch)) for batch, value in values.items()]
+    sent = stream_alert_delivery(spark, write_capture(at("in"), bronze_events=events))
+    places = sent.select("batch_id", "message_no", "taken_batch_id")
+    assert_same_rows(places, [(9, 1, 63), (10, 2, 63), (66, 3, 69)])
+
+
+def test_names_that_no_folder_can_have_pass_through_unchanged(spark, outputs, at):
+    names = [("m" * 280, "ß/" * 140), ("temp_c", "a\0b"), ("temp_c", "__HIVE_DEFAULT_PARTITION__")]
+    names += [("temp_c", "mill"), ("~~", None)]
+    texts = [payload(step, metric=metric, site=site) for step, (metric, site) in enumerate(names)]
+    land(spark, at("bronze"), 1, texts)
+    start_silver(spark, at("bronze"), *outputs, at("state"), AVAILABLE_NOW).awaitTermination()
+    backfill_silver(spark, at("bronze"), at("rebuilt"), at("rejects"))
+    send(at("topic"), *((offset, text, 9) for offset, text in enumerate(texts)))
+    run_topic_to_gold(spark, at("topic"), at("lake"))
+    for silver in (at("silver"), at("rebuilt"), at("lake/silver")):
+        assert_same_rows(lake.read_silver(spark, silver).select("metric", "site"), names)
+
+    lake.silver_table(spark, at("silver")).append(lake.read_silver(spark, at("rebuilt")))
+    assert_same_rows(compact_silver(spark, at("silver")).select("metric", "site"), names)
+    assert_same_rows(lake.read_silver(spark, at("silver")).select("metric", "site"), names * 2)
+
+
 def test_silver_recovers_from_a_crash_before_each_of_its_writes(spark, outputs, at):
     land(spark, at("bronze"), 1, FIRST_BATCH)
     land(spark, at("bronze"), 2, SECOND_BATCH)
