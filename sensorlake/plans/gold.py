@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators.gold import kpis
 from sensorlake.primitives.relational import partition_filter, union_all
@@ -14,14 +15,15 @@ def build_aggregates(
     spark: SparkSession, silver: str, gold: str, since: date | None = None
 ) -> None:
     """Replace the daily KPIs of every date in Silver, or of the dates `since` one."""
-    table = lake.gold_aggregates_table(spark, gold)
-    table.replace_partitions(kpis(lake.read_silver(spark, silver, since)))
+    readings = read_with_deliveries(spark, silver, gold)
+    recent = readings.where(F.col("event_date") >= since) if since else readings
+    lake.gold_aggregates_table(spark, gold).replace_partitions(kpis(recent))
 
 
 def refresh_aggregates(spark: SparkSession, silver: str, late: str, gold: str) -> None:
-    """Recompute the dates touched by a late delivery that has not been merged into Silver."""
+    """Count every row of a late delivery that is not to be merged into Silver, on its dates."""
     table = lake.gold_aggregates_table(spark, gold)
-    table.replace_partitions(kpis(read_dates_with_late(spark, silver, late)))
+    table.replace_partitions(kpis(read_with_deliveries(spark, silver, gold, late)))
 
 
 def build_anomalies(
@@ -33,8 +35,18 @@ def build_anomalies(
     lake.gold_anomalies_table(spark, gold).replace_partitions(hits, covering=readings)
 
 
-def read_dates_with_late(spark: SparkSession, silver: str, late: str) -> DataFrame:
-    """A late delivery together with the Silver rows of its dates."""
+def read_with_deliveries(
+    spark: SparkSession, silver: str, report: str, late: str | None = None
+) -> DataFrame:
+    """Silver and all deliveries that a report has taken in; with a `late` one, only its dates.
+
+    The report keeps the delivered rows. Their time of arrival tells deliveries apart, so one that
+    is handed in again adds nothing, and a later one never displaces an earlier one.
+    """
+    stored, delivered = lake.read_silver(spark, silver), lake.delivered_table(spark, report)
+    if late is None:
+        return union_all([stored, delivered.read()]) if delivered.has_data() else stored
     delivery = lake.read_late(spark, late)
-    stored = lake.read_silver(spark, silver).where(partition_filter(delivery, "event_date"))
-    return union_all([stored, delivery])
+    delivered.append_missing(delivery)
+    touched = stored.where(partition_filter(delivery, "event_date"))
+    return union_all([touched, delivered.read_for_update(delivery)])

@@ -20,13 +20,14 @@ def absorb_late_delivery(
     gold: str,
     alerts: str,
     features: str | None = None,
+    ledger: str | None = None,
 ) -> None:
     """Merge a late delivery into Silver, then update Gold, the daily alerts and any features.
 
     The later steps read the merged Silver table rather than the delivery. So they agree with
     it after any number of deliveries, and a run that stopped halfway can simply be repeated.
     """
-    merge_late_readings(spark, late, silver, quarantine)
+    merge_late_readings(spark, late, silver, quarantine, ledger)
     delivery = silver_rows(lake.read_late(spark, late))
     is_touched = partition_filter(delivery, "event_date")
     merged = lake.silver_table(spark, silver).read()

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions.keys import has_key
+from sensorlake.functions.keys import dedup_key, has_key
 from sensorlake.functions.times import utc_date
+from sensorlake.functions.values import finite
 from sensorlake.operators import dedup, ingest
 from sensorlake.operators.rules import apply_rules
+from sensorlake.plans.ledger import record_keys
 from sensorlake.primitives import files
-from sensorlake.primitives.relational import spread_if_narrow
+from sensorlake.primitives.relational import join_on, spread_if_narrow
 from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import read_bronze
-from sensorlake.sources.table import Table
 from sensorlake.sources.topic import open_topic
 
 
@@ -41,21 +42,30 @@ def backfill_silver(spark: SparkSession, bronze: str, silver: str, quarantine: s
     lake.silver_table(spark, silver).replace(dedup.first_arrivals(readings, "arrival"))
 
 
-def merge_late_readings(spark: SparkSession, late: str, silver: str, quarantine: str) -> None:
-    """Insert the late readings that Silver lacks. Only the delivery's dates are read."""
+def merge_late_readings(
+    spark: SparkSession, late: str, silver: str, quarantine: str, ledger: str | None = None
+) -> None:
+    """Insert the late readings that Silver lacks. Only the delivery's dates are read.
+
+    Give the `ledger` of the stream that fills Silver, so that it will not store them again.
+    """
     delivery = ingest.silver_rows(lake.read_late(spark, late), "arrived_at")
     unkeyed = delivery.where(~has_key()).withColumns(
         {"reason": ingest.missing_key_reason(), "ingestion_date": utc_date("arrived_at")}
     )
     lake.late_quarantine_table(spark, quarantine).append_missing(unkeyed)
-    _insert_missing(lake.silver_table(spark, silver), delivery.where(has_key()), "arrived_at")
+    _insert_missing(delivery.where(has_key()), "arrived_at", silver, ledger)
+
 
+def recover_rejects(
+    spark: SparkSession, quarantine: str, silver: str, ledger: str | None = None
+) -> None:
+    """Insert the quarantined readings whose time was an epoch number, unless Silver has them.
 
-def recover_rejects(spark: SparkSession, quarantine: str, silver: str) -> None:
-    """Insert the quarantined readings whose time was an epoch number, unless Silver has them."""
+    Give the `ledger` of the stream that fills Silver, so that it will not store them again.
+    """
     recovered = ingest.recovered_readings(lake.quarantine_table(spark, quarantine).read())
-    rows = ingest.silver_rows(recovered, "timestamp")
-    _insert_missing(lake.silver_table(spark, silver), rows, "timestamp")
+    _insert_missing(ingest.silver_rows(recovered, "timestamp"), "timestamp", silver, ledger)
 
 
 def reflag_silver(spark: SparkSession, silver: str, rules: str) -> DataFrame:
@@ -77,7 +87,31 @@ def compact_silver(spark: SparkSession, silver: str, since: date | None = None)
     return lake.silver_table(spark, silver).compact(recent).drop("file")
 
 
-def _insert_missing(silver: Table, readings: DataFrame, arrival: str) -> None:
+def report_load(spark: SparkSession, silver: str) -> DataFrame:
+    """Load Silver as training does, and report each partition's rows and its used and stray files."""
+    table = lake.silver_table(spark, silver)
+    layout = table.partition_by
+    report = (
+        lake.read_silver(spark, silver)
+        .groupBy(*layout)
+        .agg(
+            F.count("*").alias("loaded"),
+            F.count(finite()).alias("usable"),
+            F.min(finite()).alias("min_value"),
+            F.max(finite()).alias("max_value"),
+        )
+    )
+    data_files = table.partitions().select(*layout, F.col("files").alias("data_files"))
+    all_files = table.partitions(suffix="").select(*layout, "files")
+    report = join_on(join_on(report, data_files, layout), all_files, layout)
+    return report.withColumn("skipped_files", F.col("files") - F.col("data_files")).drop("files")
+
+
+def _insert_missing(readings: DataFrame, arrival: str, silver: str, ledger: str | None) -> None:
     """Append the first arrival of each device, second and metric that Silver does not have."""
+    table = lake.silver_table(readings.sparkSession, silver)
     candidates = materialize(dedup.first_arrivals(readings, arrival))
-    silver.append(dedup.not_yet_stored(candidates, silver.read_for_update(candidates)))
+    table.append_new(dedup.not_yet_stored(candidates, table.read_for_update(candidates)))
+    if ledger:
+        keys = candidates.select(dedup_key().alias("pk")).distinct()
+        record_keys(lake.ledger_table(table.spark, ledger), keys)

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.payloads import decode_text
 from sensorlake.functions.times import utc_hour
 from sensorlake.functions.values import finite
 from sensorlake.operators import audits
+from sensorlake.operators.alerts import decode_alerts
 from sensorlake.operators.ingest import silver_rows
 from sensorlake.plans import features, gold, ledger, monitor
 from sensorlake.plans import silver as silver_jobs
 from sensorlake.plans.late import absorb_late_delivery
 from sensorlake.plans.notify import publish_alerts
-from sensorlake.primitives import files
 from sensorlake.primitives.relational import join_on, partition_filter
 from sensorlake.queries.capture import Capture
-from sensorlake.schemas import ALERT, LATE_READING, MESSAGE
+from sensorlake.schemas import LATE_READING
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze
+from sensorlake.sources.topic import open_topic
 
 # The first and last UTC hour of the day's three work shifts.
 SHIFTS = (("00", "07"), ("08", "15"), ("16", "23"))
@@ -142,12 +142,12 @@ def late_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     reading does not count again.
     """
     capture = Capture(spark, data_dir)
-    names = ("silver", "quarantine", "gold", "alerts")
-    silver, quarantine, aggregates, alerts = map(capture.output, names)
+    names = ("silver", "quarantine", "gold", "alerts", "ledger")
+    silver, quarantine, aggregates, alerts, keys = map(capture.output, names)
     silver_jobs.import_readings(spark, capture.path("silver_readings"), silver)
     gold.build_aggregates(spark, silver, aggregates)
     late = capture.path("late_readings")
-    absorb_late_delivery(spark, late, silver, quarantine, aggregates, alerts)
+    absorb_late_delivery(spark, late, silver, quarantine, aggregates, alerts, ledger=keys)
     return lake.gold_aggregates_table(spark, aggregates).read()
 
 
@@ -158,12 +158,10 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     capture = Capture(spark, data_dir)
     alerts, topic = capture.output("alerts"), capture.output("topic")
-    files.make_folder(spark, topic)
     for late in (None, capture.path("late_readings")):
         monitor.backfill_daily_alerts(spark, capture.path("silver_readings"), alerts, late)
         publish_alerts(spark, alerts, topic, capture.output("sent"))
-    alert = F.from_json(decode_text(F.col("value")), ALERT).alias("alert")
-    return spark.read.schema(MESSAGE).parquet(topic).select(alert).select("alert.*")
+    return decode_alerts(open_topic(topic).messages(spark)).drop("place")
 
 
 def union_reading_sets(spark: SparkSession, data_dir: str) -> DataFrame:

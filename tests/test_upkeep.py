@@ -1,16 +1,23 @@
 """Maintenance jobs change only what they must, and running one again changes nothing."""
 
+from pathlib import Path
+
 import pytest
 
 from sensorlake import schemas
 from sensorlake.errors import MissingInputError
 from sensorlake.operators.features import rolling_features
-from sensorlake.plans import gold, ledger, silver
+from sensorlake.plans import gold, ledger, monitor, silver
 from sensorlake.plans.features import build_features
 from sensorlake.plans.late import absorb_late_delivery
+from sensorlake.plans.training import train_model
 from sensorlake.queries import ingestion, upkeep, upkeep_sql
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze
+from sensorlake.sources.models import load_model
+from sensorlake.streaming.runner import AVAILABLE_NOW
+from sensorlake.streaming.silver import start_silver
+from sensorlake.streaming.windows import start_window_kpis, window_kpi_table
 from tests.building import (
     TEMP,
     TODAY,
@@ -81,6 +88,68 @@ def test_a_gold_refresh_touches_late_dates_only_and_counts_once(spark, stored, l
     assert data_files(at("gold")) & before == {min(before)}
 
 
+def test_a_second_delivery_adds_to_the_first(spark, stored, at):
+    for arrival in (50, 60):
+        late = deliver(at(f"{arrival}"), [(*reading(7, 90), minute(arrival))], schemas.LATE_READING)
+        gold.refresh_aggregates(spark, stored.path, late, at("gold"))
+        monitor.backfill_daily_alerts(spark, stored.path, at("alerts"), late)
+    table = lake.gold_aggregates_table(spark, at("gold"))
+    assert_same_rows(table.read().select("readings"), [(5,)])
+    assert_same_rows(lake.alerts_table(spark, at("alerts")).read().select("anomalies"), [(3,)])
+    gold.build_aggregates(spark, stored.path, at("gold"))
+    assert_same_rows(table.read().select("readings"), [(1,), (5,)])
+
+
+def test_the_stream_does_not_store_recovered_or_merged_readings_again(spark, late, at):
+    outputs = [at(name) for name in ("silver", "ledger", "quarantine", "alerts")]
+
+    def stream(batch_id, *texts):
+        events = [(batch_id, text, minute(9)) for text in texts]
+        deliver_bronze(frame(spark, events, schemas.BRONZE_EVENT), at("bronze"))
+        start_silver(spark, at("bronze"), *outputs, at("state"), AVAILABLE_NOW).awaitTermination()
+
+    stream(1, payload(value=1.0, ts=int(minute(1).timestamp())))
+    silver.recover_rejects(spark, at("quarantine"), at("silver"), at("ledger"))
+    silver.merge_late_readings(spark, late, at("silver"), at("late rejects"), at("ledger"))
+    stream(2, payload(1, 1.0), payload(7, 31.0), payload(8, 2.0))
+    values = lake.read_silver(spark, at("silver")).select("value")
+    assert_same_rows(values, [(1.0,), (99.0,), (31.0,), (2.0,)])
+
+
+def test_compaction_leaves_live_counts_unchanged(spark, stored, late, at):
+    def live_readings():
+        start_window_kpis(
+            spark, stored.path, at("kpis"), at("state"), trigger=AVAILABLE_NOW
+        ).awaitTermination()
+        return sum(row.readings for row in window_kpi_table(spark, at("kpis")).read().collect())
+
+    assert live_readings() == 4
+    silver.merge_late_readings(spark, late, stored.path, at("quarantine"))
+    before = data_files(stored.path)
+    silver.compact_silver(spark, stored.path)
+    assert data_files(stored.path) != before
+    assert live_readings() == 5
+
+
+def test_stray_files_are_passed_over_and_left_alone(spark, stored, at):
+    newest = Path(stored.path, max(data_files(stored.path)))
+    newest.with_name("manifest.csv").write_text("file,rows")
+    newest.with_name("old.parquet.bak").write_bytes(newest.read_bytes())
+    train_model(spark, stored.path, at("model"))
+    assert load_model(spark, at("model")).sample_size == 4
+    assert_same_rows(
+        silver.report_load(spark, stored.path).drop("metric", "site"),
+        [(YESTERDAY, 1, 1, 20.0, 20.0, 1, 0), (TODAY, 3, 3, 21.0, 65.0, 1, 2)],
+    )
+
+
+def test_a_silver_folder_with_stray_files_only_is_an_error(spark, tmp_path):
+    (tmp_path / "metric=temp_c").mkdir()
+    (tmp_path / "metric=temp_c" / "manifest.csv").write_text("file,rows")
+    with pytest.raises(MissingInputError, match=".parquet"):
+        lake.read_silver(spark, str(tmp_path))
+
+
 def test_all_tables_agree_after_overlapping_deliveries(spark, stored, late, at):
     build_features(spark, stored.path, at("features"))
     gold.build_aggregates(spark, stored.path, at("gold"))
