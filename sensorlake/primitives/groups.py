@@ -137,10 +137,6 @@ class Groups:
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
-    def last_rows(self, count: int) -> DataFrame:
-        """The last `count` rows of each group."""
-        return first_per_key(self.rows, self.task_keys, [F.desc(self.axis)], count)
-
     def with_neighbours(self, before: int = 0, after: int = 0, **columns: Column) -> Self:
         """Add expressions over `order` that look at most `before` rows back and `after` ahead."""
         return self.using_neighbours(lambda rows: rows.withColumns(columns), before, after)
@@ -186,6 +182,13 @@ class Groups:
         whole_row = F.inline(F.array(F.struct("*")))
         return self.with_rows(in_order.withColumn(name, column).select(whole_row))
 
+    def with_linear_recurrence(self, name: str, added: Column, kept: Column) -> Self:
+        """Add `name = added + kept * previous`, where the value before a group's first is 0."""
+        is_first = F.lag(self.axis).over(self.order).isNull()
+        steps = {"_added": added, "_kept": F.when(is_first, 0.0).otherwise(kept)}
+        solved = self.with_rows(self.rows.withColumns(steps)).with_recurrence(name, _solve, [*steps])
+        return solved.with_rows(solved.rows.drop(*steps))
+
     def per_subgroup(
         self, key: str, axis: str, compute: Callable[["Groups"], DataFrame]
     ) -> DataFrame:
@@ -234,15 +237,6 @@ class SlicedGroups(Groups):
         """Shuffle by slice. One group's rows compress so well that Spark would merge them again."""
         return spread_over_cores(rows, *self.task_keys)
 
-    def last_rows(self, count: int) -> DataFrame:
-        rows = self.reusable().rows
-        following = self._slices_before(backwards=True)
-        sizes = rows.groupBy(*self.task_keys).count()
-        slices = sizes.select(*self.task_keys, F.sum("count").over(following).alias("_later"))
-        needed = materialize(slices.where(F.zeroifnull("_later") < count))
-        candidates = join_on(rows, needed, self.task_keys, "left_semi")
-        return first_per_key(candidates, self.keys, [F.desc(self.axis)], count)
-
     def using_neighbours(
         self, step: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
     ) -> Self:
@@ -277,6 +271,24 @@ class SlicedGroups(Groups):
         totals = materialize(groups.rows.groupBy(*self.keys).agg(*named(aggregates)))
         return replace(groups, rows=join_on(groups.rows, totals, self.keys))
 
+    def with_linear_recurrence(self, name: str, added: Column, kept: Column) -> Self:
+        # Each slice is solved from 0, along with the share of its true entry that is left at each
+        # row. The slices' last rows then follow the same kind of recurrence, which gives the entries.
+        is_first = F.lag(self.axis).over(self.order).isNull()
+        is_last = F.lead(self.axis).over(self.order).isNull()
+        rows = materialize(
+            Groups(self.spread(self.rows).withColumn("_last", is_last), self.task_keys, self.axis)
+            .with_linear_recurrence("_own", added, kept)
+            .with_linear_recurrence("_left", F.when(is_first, kept).otherwise(0.0), kept)
+            .rows
+        )
+        ends = Groups(rows.where("_last").select(*self.task_keys, "_own", "_left"), self.keys, SLICE)
+        exits = ends.with_linear_recurrence("_exit", F.col("_own"), F.col("_left")).rows
+        entry = F.lag("_exit", 1, 0.0).over(self.slice_order).alias("_entry")
+        joined = join_on(rows, materialize(exits.select(*self.task_keys, entry)), self.task_keys)
+        solved = joined.withColumn(name, F.col("_own") + F.col("_left") * F.col("_entry"))
+        return self.with_rows(solved.drop("_last", "_own", "_left", "_entry"))
+
     def per_subgroup(
         self, key: str, axis: str, compute: Callable[[Groups], DataFrame]
     ) -> DataFrame:
@@ -307,6 +319,21 @@ class SlicedGroups(Groups):
         return copies.withColumn(SLICE, F.explode("_targets")).drop("_targets")
 
 
+def _solve(batches: Batches) -> Iterator[pa.Array]:
+    """Linear steps compose, so a batch is solved by doubling the span that each row covers."""
+    previous = 0.0
+    for columns in batches:
+        added, kept = (column.to_numpy().copy() for column in columns)
+        span = 1
+        while kept[span:].any():
+            added[span:] += kept[span:] * added[:-span]
+            kept[span:] *= kept[:-span]
+            span *= 2
+        values = added + kept * previous
+        previous = values[-1]
+        yield pa.array(values)
+
+
 def _add_ignoring_nulls(left: Column, right: Column) -> Column:
     """The sum of two partial sums, either of which is null if it covered nothing."""
     return F.coalesce(left + right, left, right)

@@ -1,38 +1,43 @@
 """A live table of each series' latest point and its rolling features.
 
-A series whose new readings all follow its latest point just continues from its stored row.
-One with a late or replayed reading is recomputed from a log of points. They merge as a set, so
-neither the order of arrival nor a replayed trigger changes the result.
+A trigger appends one row for each series that it changes, and readers take a series' newest row.
+Now and then the older rows are cleared away.
+
+A series whose new readings all follow its latest point continues from that row. One with a late or
+replayed reading starts again from its seed of an earlier date, through a log of the points since.
+Points merge as a set, so neither the order of arrival nor a replayed trigger changes the result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from sensorlake import schemas
-from sensorlake.operators.features import newest_features, recent_points
-from sensorlake.operators.series import SERIES
-from sensorlake.primitives.relational import join_on
+from sensorlake.operators.features import (
+    SERIES_DAY,
+    continued_features,
+    first_times,
+    seeds_before,
+)
+from sensorlake.operators.series import SERIES, usable
+from sensorlake.primitives.relational import first_per_key, join_on, union_all
 from sensorlake.primitives.scratch import materialize
-from sensorlake.sources.lake import stream_silver
+from sensorlake.sources.lake import BY_DATE, stream_silver
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 
-BUCKETS = 16
 SERIES_STATE = schemas.struct(schemas.POINT, schemas.ROLLING)
 
-_STORED = schemas.struct(SERIES_STATE, last_values=ArrayType(schemas.DOUBLE), bucket=schemas.INT)
-_LOGGED = schemas.struct(
-    **dict.fromkeys(SERIES, schemas.STRING),
-    recent=ArrayType(schemas.struct(event_ts=schemas.TIMESTAMP, value=schemas.DOUBLE)),
-    bucket=schemas.INT,
-)
+_VERSIONED = schemas.struct(schemas.FEATURE_SEED, trigger_id=schemas.LONG)
+_LOGGED = schemas.struct(schemas.POINT, event_date=schemas.DATE)
 
 
-def series_state_table(spark: SparkSession, path: str) -> Table:
-    """One row per series with the columns of `SERIES_STATE`, ready for scoring."""
-    return Table(spark, path, _STORED, ("bucket",))
+def read_series_state(spark: SparkSession, path: str) -> DataFrame:
+    """One row per series, ready for scoring."""
+    rows = Table(spark, path, _VERSIONED, BY_DATE).read()
+    return _newest(rows, SERIES).select(SERIES_STATE.fieldNames())
 
 
 def start_series_state(
@@ -40,42 +45,55 @@ def start_series_state(
     silver: str,
     output: str,
     checkpoint: str,
-    trim_every: int = 100,
+    trim_every: int = 20,
     trigger: str = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Keep each series' latest features current. A late reading takes its place in time.
 
-    Once in `trim_every` triggers, the log is cut to the points that can still bear on a result.
+    Once in `trim_every` triggers, the rows that newer ones have replaced are removed.
     """
-    log = Table(spark, f"{checkpoint}/points", _LOGGED, ("bucket",))
-    state = series_state_table(spark, output)
+    state = Table(spark, output, _VERSIONED, BY_DATE)
+    seeds = Table(spark, f"{checkpoint}/seeds", _VERSIONED, BY_DATE)
+    log = Table(spark, f"{checkpoint}/points", _LOGGED, BY_DATE)
 
     def update(readings: DataFrame, trigger_id: int) -> None:
-        arrived = materialize(recent_points(readings))
-        log.append(_bucketed(arrived))
-        state.recover()
-        newest = _advanced(state, log, arrived) if state.has_data() else newest_features(arrived)
-        state.upsert(_bucketed(newest), SERIES)
+        arrived = materialize(usable(readings).select(log.columns))
+        log.append(arrived)
+        _, closing = continued_features(*_resumption(state, seeds, log, arrived))
+        closing = materialize(closing.withColumn("trigger_id", F.lit(trigger_id).cast("long")))
+        seeds.append(closing)
+        state.append(_newest(closing, SERIES))
         if (trigger_id + 1) % trim_every == 0:
-            log.rewrite_partitions(_bucketed(_merged(log.read())))
+            _trim(state, SERIES, state.partitions())
+            _trim(seeds, SERIES_DAY, seeds.partitions().where(F.col("files") > 1))
 
     return start_handling(stream_silver(spark, silver), update, checkpoint, trigger)
 
 
-def _advanced(state: Table, log: Table, arrived: DataFrame) -> DataFrame:
-    """The next state of each series that has `arrived` points, which the log already holds."""
-    starts = arrived.select(*SERIES, F.col("recent.event_ts")[0].alias("first_ts"))
-    touched = materialize(join_on(state.read(), starts, SERIES))
+def _resumption(
+    state: Table, seeds: Table, log: Table, arrived: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The row from which each series with `arrived` points goes on, and its points from there."""
+    current = state.read_for_update()
+    if not state.has_data():
+        return current, arrived
+    known = materialize(_newest(join_on(current, first_times(arrived), SERIES), SERIES))
     is_late = F.col("first_ts") <= F.col("event_ts")
-    upset = touched.where(is_late).select(SERIES)
-    in_order = join_on(arrived, upset, SERIES, "left_anti")
-    redone = _merged(materialize(join_on(log.read(), upset, SERIES, "left_semi")))
-    return newest_features(in_order.unionByName(redone), earlier=touched.where(~is_late))
+    upset = known.where(is_late).select(*SERIES, "first_date")
+    if upset.isEmpty():
+        return known, arrived
+
+    history = materialize(join_on(seeds.read_for_update(), upset, SERIES, "left_semi"))
+    days = join_on(history, upset, SERIES).where(F.col("event_date") >= F.col("first_date"))
+    logged = join_on(log.read_for_update(days), days.select(SERIES_DAY), SERIES_DAY, "left_semi")
+    starts = union_all([known.where(~is_late), seeds_before(history, upset, "trigger_id")])
+    return starts, arrived.unionByName(logged)
 
 
-def _merged(logged: DataFrame) -> DataFrame:
-    return recent_points(logged.select(*SERIES, F.inline("recent")))
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, keys, [F.desc("event_ts"), F.desc("trigger_id")])
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(BUCKETS)))
+def _trim(table: Table, keys: Sequence[str], partitions: DataFrame) -> None:
+    dates = materialize(partitions.select("event_date"))
+    table.rewrite_partitions(_newest(table.read_for_update(dates), keys), covering=dates)

@@ -71,9 +71,16 @@ def test_a_trailing_frame_leaves_out_the_row_exactly_one_length_back(rows):
     assert_same_rows(per_group(rows, ["key"], "ts", compute), expected)
 
 
-def test_the_last_rows_of_a_group_may_lie_in_several_slices(rows):
-    last = per_group(rows, ["key"], "ts", lambda groups: groups.last_rows(33).select(rows.columns))
-    assert_same_rows(last, [(key, *point) for key in SERIES for point in SERIES[key][-33:]])
+def test_a_linear_recurrence_runs_through_all_slices(rows):
+    def compute(groups):
+        solved = groups.with_linear_recurrence("level", F.col("value"), F.lit(0.99))
+        return solved.rows.select(*rows.columns, "level")
+
+    expected = []
+    for key, points in SERIES.items():
+        levels = accumulate((value for _, value in points), lambda old, new: new + 0.99 * old)
+        expected += [(key, *point, level) for point, level in zip(points, levels)]
+    assert_same_rows(per_group(rows, ["key"], "ts", compute), expected)
 
 
 def test_no_slice_exceeds_the_limit_despite_bursts_and_copies(spark, rows, small_tasks):
