@@ -2,15 +2,17 @@
 
 from collections.abc import Iterator
 from functools import partial
-from math import isnan
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake import schemas
+from sensorlake.operators.cusum_walk import Walk, leave
 from sensorlake.operators.outliers import z_score
 from sensorlake.operators.series import POINT_COLUMNS, per_series
-from sensorlake.primitives.groups import Batches, Groups, SlicedGroups
+from sensorlake.primitives.groups import SLICE, Batches, Groups, SlicedGroups
 from sensorlake.primitives.relational import join_on
 from sensorlake.primitives.scratch import materialize
 
@@ -34,72 +36,66 @@ def shift_alarms(
         z = z_score("mean", "std").alias("z")
         scored = scored.with_rows(scored.rows.select(*scored.task_keys, "event_ts", "value", z))
         if isinstance(scored, SlicedGroups):
-            sums = _scan_until_consistent(scored, slack, limit)
+            entered = _with_entries(scored, slack, limit)
         else:
-            sums = _scan(scored.with_columns(entry=_zero()), slack, limit).rows
+            entered = scored.with_columns(entry=F.struct(F.lit(0.0), F.lit(0.0)).cast(_SUMS))
+        start = F.when(F.lag("z").over(scored.order).isNull(), F.col("entry"))
+        scanned = entered.with_rows(entered.rows.withColumn("start", start)).with_recurrence(
+            "sums", partial(_scan, slack=slack, limit=limit), ["z", "start.up", "start.down"], _SUMS
+        )
         direction = F.when(F.col("sums.up") >= F.col("sums.down"), "up").otherwise("down")
-        return sums.where(_strength() > limit).select(
-            *POINT_COLUMNS, direction.alias("direction"), _strength().alias("strength")
+        strength = F.greatest("sums.up", "sums.down")
+        return scanned.rows.where(strength > 0).select(
+            *POINT_COLUMNS, direction.alias("direction"), strength.alias("strength")
         )
 
     return per_series(readings, compute)
 
 
-def _zero() -> Column:
-    return F.struct(F.lit(0.0).alias("up"), F.lit(0.0).alias("down"))
-
-
-def _strength() -> Column:
-    return F.greatest("sums.up", "sums.down")
+def _with_entries(slices: SlicedGroups, slack: float, limit: float) -> SlicedGroups:
+    """Add the sums at which each slice starts, in one pass whatever the number of slices.
 
-
-def _scan_until_consistent(slices: SlicedGroups, slack: float, limit: float) -> DataFrame:
-    """Scan all slices in parallel from zero, then again those that started from the wrong sums.
-
-    The sums keep returning to zero, so how a slice ends rarely depends on how it starts and
-    two scans usually suffice. Each scan settles at least one more slice of every series.
+    Each slice is summarised for all possible starts, and the summaries are then chained.
     """
-
-    def alarms_and_ends(rows: DataFrame) -> DataFrame:
-        is_last = F.lead("z").over(slices.order).isNull()
-        marked = slices.with_rows(slices.spread(rows).withColumn("ends", is_last))
-        return _scan(marked, slack, limit).rows.where(F.col("ends") | (_strength() > limit))
-
-    left_with = F.when(_strength() <= limit, F.col("sums"))
-    handed_over = F.coalesce(F.lag(left_with).over(slices.slice_order), _zero())
-    found = materialize(alarms_and_ends(slices.rows.withColumn("entry", _zero())))
-    while True:
-        corrections = materialize(
-            found.where("ends")
-            .withColumn("due", handed_over)
-            .where(F.col("due") != F.col("entry"))
-            .select(*slices.task_keys, F.col("due").alias("entry"))
-        )
-        if corrections.isEmpty():
-            return found
-        settled = join_on(found, corrections.drop("entry"), slices.task_keys, "left_anti")
-        redone = alarms_and_ends(join_on(slices.rows, corrections, slices.task_keys))
-        found = materialize(settled.unionByName(redone))
-
-
-def _scan(groups: Groups, slack: float, limit: float) -> Groups:
-    """Add the `sums` at each point, before any reset. A stretch starts from its `entry` sums."""
-    is_first = F.lag("z").over(groups.order).isNull()
-    started = groups.with_rows(groups.rows.withColumn("start", F.when(is_first, F.col("entry"))))
-    accumulate = partial(_accumulate, slack=slack, limit=limit)
-    return started.with_recurrence("sums", accumulate, ["z", "start.up", "start.down"], _SUMS)
-
-
-def _accumulate(batches: Batches, slack: float, limit: float) -> Iterator[pa.Array]:
-    up = down = 0.0
+    keys = list(slices.task_keys)
+
+    def summarise(rows: pa.Table) -> pa.Table:
+        summary = Walk(rows.sort_by("event_ts")["z"].to_numpy(), slack, limit).summary()
+        return rows.select(keys).slice(0, 1).append_column("summary", [[summary.tobytes()]])
+
+    schema = schemas.struct(slices.rows.select(keys).schema, summary=schemas.BINARY)
+    summaries = slices.spread(slices.rows).groupBy(keys).applyInArrow(summarise, schema)
+    marked = summaries.withColumn("first", F.row_number().over(slices.slice_order) == 1)
+    chained = Groups(marked, slices.keys, SLICE).with_recurrence(
+        "entry", _chain, ["summary", "first"], _SUMS
+    )
+    entries = materialize(chained.rows.select(*keys, "entry"))
+    return slices.with_rows(slices.spread(join_on(slices.rows, entries, keys)))
+
+
+def _chain(batches: Batches) -> Iterator[pa.Array]:
+    sums = np.zeros(2)
+    for summaries, firsts in batches:
+        entries = []
+        for summary, is_first in zip(summaries.to_pylist(), firsts.to_pylist()):
+            entries.append(np.zeros(2) if is_first else sums)
+            sums = leave(np.frombuffer(summary).reshape(-1, 4), entries[-1])
+        yield _as_sums(np.transpose(entries))
+
+
+def _scan(batches: Batches, slack: float, limit: float) -> Iterator[pa.Array]:
+    """The sums at each alarm, and zeros elsewhere. A row with starting sums opens a stretch."""
+    carried = np.zeros(2)
     for columns in batches:
-        ups, downs = [], []
-        for z, start_up, start_down in zip(*(array.to_numpy(False).tolist() for array in columns)):
-            if not isnan(start_up):
-                up, down = start_up, start_down
-            elif up > limit or down > limit:
-                up = down = 0.0
-            up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
-            ups.append(up)
-            downs.append(down)
-        yield pa.StructArray.from_arrays([ups, downs], ["up", "down"])
+        z, *given = (column.to_numpy(zero_copy_only=False) for column in columns)
+        entries = np.array(given)
+        entries[:, 0] = np.where(np.isnan(entries[:, 0]), carried, entries[:, 0])
+        starts = np.flatnonzero(~np.isnan(entries[0]))
+        alarms, at_alarms, carried = Walk(z, slack, limit).scan(starts, entries[:, starts])
+        sums = np.zeros((2, len(z)))
+        sums[:, alarms - 1] = at_alarms
+        yield _as_sums(sums)
+
+
+def _as_sums(sums: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(sums), ["up", "down"])
