@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,18 @@ from sensorlake.model.trees import Forest, ScoreGrid
 MAX_NODES = 2_000_000
 
 
-def forest_score(nodes: DataFrame, sample_size: int, features: Sequence[str]) -> Column:
-    """The forest's score, between 0 and 1, of rows whose `features` are all finite."""
+def collect_forest(nodes: DataFrame, sample_size: int) -> Forest:
+    """A node table of checked size, in the form that tasks use."""
     table = nodes.limit(MAX_NODES + 1).toArrow()
     if not 0 < table.num_rows <= MAX_NODES:
         raise ValueError(f"A forest must have between 1 and {MAX_NODES} nodes")
+    return Forest(table, sample_size)
+
+
+def forest_score(nodes: DataFrame, sample_size: int, features: Sequence[str]) -> Column:
+    """The forest's score, between 0 and 1, of rows whose `features` are all finite."""
     is_code = [name in CODE_COLUMNS for name in features]
-    scorer = ScoreGrid.if_small(Forest(table, sample_size), is_code)
+    scorer = ScoreGrid.if_small(collect_forest(nodes, sample_size), is_code)
 
     def isolation_score(*columns: pa.Array) -> pa.Array:
         return pa.array(scorer.score([column.to_numpy() for column in columns]))
@@ -47,11 +53,14 @@ class Model:
     def _score(self) -> Column:
         return forest_score(self.nodes, self.sample_size, self.features)
 
+    def can_score(self) -> Column:
+        """Whether all of a row's measured features are finite."""
+        measured = (name for name in self.features if name not in CODE_COLUMNS)
+        return reduce(and_, map(is_finite, measured), F.lit(True))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows with finite features, with their category codes, `score` and `is_hit`."""
-        for name in self.features:
-            if name not in CODE_COLUMNS:
-                rows = rows.where(is_finite(name))
+        rows = rows.where(self.can_score())
         encoded = encode_categories(rows, self.codes, categories_among(self.features))
         scored = encoded.withColumn("score", self._score)
         return scored.withColumn("is_hit", F.col("score") > self.threshold)

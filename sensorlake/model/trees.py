@@ -4,6 +4,7 @@ A tree's root has position 1, and position p has the children 2p (smaller values
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -75,15 +76,28 @@ class Forest:
 
     def score(self, columns: list[np.ndarray]) -> np.ndarray:
         """The scores of finite rows, given as one array per feature. Higher is more anomalous."""
+        total = sum(_take(self.path, leaves) for leaves in self._leaves(columns))
+        return np.exp2(-total / self.typical_total)
+
+    def credits(self, columns: list[np.ndarray]) -> np.ndarray:
+        """Per row and feature, by how much that feature's splits shortened the mean path."""
+        earned = np.zeros((len(self.path), len(columns)))
+        splits = np.flatnonzero(self.left != np.arange(len(self.left)))
+        for _ in range(self.height):
+            for children in (self.left[splits], self.left[splits] + 1):
+                earned[children] = earned[splits]
+                earned[children, self.feature[splits]] += self.path[splits] - self.path[children]
+        return sum(earned[leaves] for leaves in self._leaves(columns)) / len(self.roots)
+
+    def _leaves(self, columns: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each tree, the leaf that each row ends in."""
         rows = np.arange(len(columns[0]))
         cells, column_start = np.concatenate(columns, dtype=float), self.feature * len(rows)
-        total = np.zeros(len(rows))
         for node in self.roots:
             for _ in range(self.height):
                 value = _take(cells, _take(column_start, node) + rows)
                 node = _take(self.left, node) + (value >= _take(self.split, node))
-            total += _take(self.path, node)
-        return np.exp2(-total / self.typical_total)
+            yield np.broadcast_to(node, rows.shape)
 
 
 class ScoreGrid:

@@ -1,7 +1,8 @@
 """Monitoring passes for any scheduler to call, for example every 15 minutes.
 
 The alert is the last step of a pass, so a failure raises and leaves none. An alert is keyed by
-its kind and date, so later passes update it rather than repeat it.
+its kind and date, so later passes update it rather than repeat it. With a `topic`, a pass also
+publishes its alert, unless the topic already holds that very message.
 """
 
 from datetime import date
@@ -21,44 +22,60 @@ from sensorlake.operators.alerts import (
     model_message,
 )
 from sensorlake.operators.ingest import with_flag_and_date
-from sensorlake.plans.gold import read_dates_with_late
+from sensorlake.plans.gold import read_with_deliveries
+from sensorlake.plans.notify import send_unsent_alerts
 from sensorlake.primitives.scratch import materialize
 from sensorlake.sources import catalog, lake
 from sensorlake.sources.models import load_model
 
 
 def monitor_rules(
-    spark: SparkSession, database: str, alerts: str, as_of: date | None = None
+    spark: SparkSession,
+    database: str,
+    alerts: str,
+    as_of: date | None = None,
+    topic: str | None = None,
 ) -> DataFrame:
     """Discover new Silver partitions, count the day's flagged rows and alert if there are any."""
     catalog.recover_partitions(spark, database, "silver")
-    silver = spark.table(catalog.table_name(database, "silver"))
+    silver = catalog.read_table(spark, database, "silver")
     count = materialize(gold.daily_anomaly_count(silver, as_of or utc_today()))
     _store_daily_alerts(count, alerts)
+    if topic:
+        send_unsent_alerts(daily_alerts(count), topic)
     return count.select(
         F.col("event_date").alias("as_of"), "anomalies", daily_message().alias("message")
     )
 
 
 def monitor_model(
-    spark: SparkSession, database: str, model: str, alerts: str, as_of: date | None = None
+    spark: SparkSession,
+    database: str,
+    model: str,
+    alerts: str,
+    as_of: date | None = None,
+    topic: str | None = None,
 ) -> DataFrame:
-    """Score the newest day of features, store its hits in Gold and alert if there are any."""
+    """Score the newest day of features, store its hits in Gold and alert if there are any.
+
+    The model may have been trained on the readings or on the rolling features.
+    """
     catalog.recover_partitions(spark, database, "features", "gold_anomalies")
     in_service = load_model(spark, model)
-    day = catalog.newest_date(spark, database, "features", as_of or utc_today())
-    latest = gold.on_date(spark.table(catalog.table_name(database, "features")), day)
+    latest = catalog.latest_features(spark, database, as_of or utc_today())
+    scored = F.count_if(in_service.can_score()).alias("scored")
+    day = materialize(latest.groupBy("event_date").agg(scored))
 
     anomalies = catalog.registered_table(spark, database, "gold_anomalies")
-    hits = with_flag_and_date(in_service.hits(latest))
-    anomalies.replace_partitions(hits, covering=latest)
+    anomalies.replace_partitions(with_flag_and_date(in_service.hits(latest)), covering=day)
     catalog.recover_partitions(spark, database, "gold_anomalies")
 
-    scored = latest.groupBy("event_date").agg(F.count("*").alias("scored"))
-    stored = gold.hit_summary(gold.on_date(anomalies.read(), day))
-    summary = scored.join(stored, "event_date", "left").fillna(0, ["hits", "devices"])
+    stored = gold.hit_summary(anomalies.read_for_update(day))
+    summary = day.join(stored, "event_date", "left").fillna(0, ["hits", "devices"])
     summary = materialize(summary.withColumn("message", model_message()))
     _replace_alerts(alerts, MODEL, summary, model_alerts(summary))
+    if topic:
+        send_unsent_alerts(model_alerts(summary), topic)
     return summary
 
 
@@ -66,7 +83,7 @@ def backfill_daily_alerts(
     spark: SparkSession, silver: str, alerts: str, late: str | None = None
 ) -> None:
     """Upsert the daily alert of every date in Silver, or of those a late delivery touches."""
-    rows = read_dates_with_late(spark, silver, late) if late else lake.read_silver(spark, silver)
+    rows = read_with_deliveries(spark, silver, alerts, late)
     _store_daily_alerts(materialize(gold.anomaly_counts(rows, ["event_date"])), alerts)
 
 

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import episodes, gold
+from sensorlake.operators.alerts import decode_alerts
 from sensorlake.operators.features import rolling_features
+from sensorlake.operators.series import SERIES
 from sensorlake.plans import gold as gold_jobs
 from sensorlake.plans import monitor
 from sensorlake.plans.features import build_features
 from sensorlake.plans.silver import import_readings
-from sensorlake.primitives.relational import union_all
+from sensorlake.plans.training import train_feature_model
+from sensorlake.primitives.relational import join_on, union_all
 from sensorlake.primitives.scratch import materialize
 from sensorlake.queries.capture import AS_OF, Capture
 from sensorlake.sources import catalog, lake
 from sensorlake.sources.models import load_model
+from sensorlake.sources.topic import open_topic
 
 ANOMALIES_BETWEEN = """
-    SELECT device_id, event_ts, metric, value, site, event_date
+    SELECT device_id, event_ts, coalesce(metric_text, metric) AS metric, value,
+           coalesce(site_text, site) AS site, event_date
     FROM IDENTIFIER(:silver)
     WHERE is_anomaly AND event_date BETWEEN :date_from AND :date_to
 """
@@ -107,7 +112,41 @@ def model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = {name: capture.output(name) for name in ("features", "gold_anomalies")}
     database = capture.register(paths)
     build_features(spark, capture.path("silver_readings"), paths["features"])
-    return monitor.monitor_model(spark, database, data_dir, capture.output("alerts"), AS_OF)
+    alerts, topic = capture.output("alerts"), capture.output("topic")
+    return monitor.monitor_model(spark, database, data_dir, alerts, AS_OF, topic)
+
+
+def feature_model_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole model pass on rolling features: reload, score, store the hits and notify once.
+
+    Features and model are stored first, and the pass then runs twice. One row per point that it
+    scores, with its number of `gold_rows` and the `notices` on the topic, which the rerun must not
+    raise above one.
+    """
+    capture = Capture(spark, data_dir)
+    paths = {name: capture.output(name) for name in ("features", "gold_anomalies")}
+    model, alerts, topic = map(capture.output, ("model", "alerts", "topic"))
+    database = capture.register(paths)
+    build_features(spark, capture.path("silver_readings"), paths["features"])
+    train_feature_model(spark, paths["features"], model)
+    for _ in range(2):
+        monitor.monitor_model(spark, database, model, alerts, AS_OF, topic)
+
+    saved, point = load_model(spark, model), [*SERIES, "event_ts"]
+    scored = saved.mark_outliers(saved.score(catalog.latest_features(spark, database, AS_OF)))
+    stored = catalog.read_table(spark, database, "gold_anomalies").groupBy(point).count()
+    sent = decode_alerts(open_topic(topic).messages(spark))
+    notices, message = sent.agg(F.count("*"), F.max("message")).first()
+    return join_on(scored, stored, point, "left").select(
+        *point,
+        "event_date",
+        *saved.features,
+        "score",
+        "threshold",
+        F.zeroifnull("count").alias("gold_rows"),
+        F.lit(notices).cast("long").alias("notices"),
+        F.lit(message).cast("string").alias("message"),
+    )
 
 
 def silver_sql_anomaly_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from sensorlake.errors import MissingInputError
 from sensorlake.functions.times import utc_today
 from sensorlake.plans.features import build_features
 from sensorlake.plans.monitor import monitor_model, monitor_rules
+from sensorlake.queries.reporting import feature_model_pass
 from sensorlake.sources import catalog, lake
 from tests.building import TODAY, YESTERDAY, data_files, deliver, reading, silver, write_capture
 from tests.comparing import assert_same_rows
@@ -49,6 +51,8 @@ def test_later_passes_update_the_one_alert_of_the_day(spark, database, add_to_si
     assert_same_rows(monitor_rules(spark, database, at("alerts"), TODAY), [(TODAY, 0, None)])
     assert alerts_at(spark, at("alerts")).isEmpty()
 
+    folder = at("the lake/silver")
+    Path(folder, max(data_files(folder))).with_name("manifest.csv").write_text("file,rows")
     for site in ("mill", "new"):
         add_to_silver(reading(1, 99, site=site))
         monitor_rules(spark, database, at("alerts"), TODAY)
@@ -84,3 +88,14 @@ def test_the_model_pass_replaces_its_own_date_only(spark, database, at):
         alerts_at(spark, at("alerts")).select("kind", "scope", "anomalies"),
         [("model", "2024-01-29", 1), ("model", "2024-01-30", 2)],
     )
+
+
+def test_the_feature_model_pass_stores_its_hits_and_notifies_once(spark, at):
+    rows = [reading(step - 100, 55 if step == 150 else 20 + step % 5 / 10) for step in range(200)]
+    rows += [reading(1, 20, "too short"), reading(1e6, 99)]
+    points = feature_model_pass(spark, write_capture(at("in"), silver_readings=rows)).collect()
+    hits = [point for point in points if point.score > point.threshold]
+    assert len(points) == 100 and 55 in {hit.value for hit in hits}
+    assert all(point.gold_rows == (point in hits) for point in points)
+    message = f"The model found {len(hits)} anomalies on 2024-01-30."
+    assert {(point.notices, point.message) for point in points} == {(1, message)}
