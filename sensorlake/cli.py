@@ -22,7 +22,6 @@ from sensorlake.session import build_session
 from sensorlake.sources import catalog
 from sensorlake.streaming import chain, dedup, matching, scoring, series_state, sessions, windows
 from sensorlake.streaming.bronze import start_bronze
-from sensorlake.streaming.runner import await_all
 from sensorlake.streaming.silver import start_silver
 
 JOBS: dict[str, Callable] = {
@@ -37,6 +36,7 @@ JOBS: dict[str, Callable] = {
     "recover-rejects": silver.recover_rejects,
     "reflag": silver.reflag_silver,
     "compact-silver": silver.compact_silver,
+    "report-load": silver.report_load,
     "import-keys": ledger.import_keys,
     "repair-ledger": ledger.repair_ledger,
     "compact-ledger": ledger.compact_ledger,
@@ -134,8 +134,6 @@ def _finish(result: object, options: argparse.Namespace) -> None:
     match result:
         case StreamingQuery():
             result.awaitTermination()
-        case [StreamingQuery(), *_]:
-            await_all(result)
         case DataFrame() if options.save:
             result.write.parquet(options.save)
         case DataFrame():

@@ -10,9 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import micros, period_index
+from sensorlake.functions.times import DAY, micros, period_index
 from sensorlake.primitives.relational import named
 
+# Periods last 1, 2, 4, ... days. The longest holds any span between two timestamps.
+PERIOD_DAYS = [2**power for power in range(23)]
+
 
 def cell_spans(rows: DataFrame, ts: str, gap: timedelta, **aggregates: Column) -> DataFrame:
     """The first and last `ts` per device and `cell`, with any further aggregates."""
@@ -37,3 +40,56 @@ def merge_spans(spans: DataFrame, gap: timedelta, sums: Sequence[str] = ()) -> D
         )
         .drop("session")
     )
+
+
+def gaps_left(gaps: DataFrame, spans: DataFrame, longer_than: timedelta) -> DataFrame:
+    """What remains of each device's gaps, from `last_heard` to `resumed_at`, around its spans.
+
+    The spans must not overlap each other, and each gap must touch at least one.
+    """
+    touches = (F.col("start_ts") <= F.col("resumed_at")) & (F.col("end_ts") >= F.col("last_heard"))
+    in_gap = Window.partitionBy("device_id", "last_heard").orderBy("start_ts")
+    before = F.coalesce(F.lag("end_ts").over(in_gap), "last_heard"), F.col("start_ts")
+    after = F.col("end_ts"), F.when(F.lead("start_ts").over(in_gap).isNull(), F.col("resumed_at"))
+    pieces = [F.struct(a.alias("last_heard"), b.alias("resumed_at")) for a, b in (before, after)]
+    return (
+        gaps.join(spans, "device_id")
+        .where(touches)
+        .select("device_id", F.array(*pieces).alias("pieces"))
+        .select("device_id", F.inline("pieces"))
+        .where(F.unix_micros("resumed_at") - F.unix_micros("last_heard") > micros(longer_than))
+    )
+
+
+def period_of(start: str, end: str) -> Column:
+    """Where a span is filed, such as `2024-01-28_4d`, or null if it has no end yet.
+
+    That is the period holding its start, among the shortest periods that are as long as the span.
+    """
+    first = period_index(start, DAY)
+    length = F.get(F.filter(F.lit(PERIOD_DAYS), lambda n: n >= period_index(end, DAY) - first), 0)
+    return _period_name(first, length)
+
+
+def periods_near(spans: DataFrame, reach: timedelta) -> DataFrame:
+    """Every `period` in which a span that comes within `reach` of one of these can be filed.
+
+    For each day these are two periods of each length, however much history is stored.
+    """
+    first, last = (
+        period_index(F.timestamp_micros(F.unix_micros(ts) + shift), DAY)
+        for ts, shift in (("start_ts", -micros(reach)), ("end_ts", micros(reach)))
+    )
+    day, length = F.col("day"), F.col("length")
+    names = F.array(_period_name(day, length), _period_name(day - length, length))
+    return (
+        spans.select(F.explode(F.sequence(first, last)).alias("day"))
+        .distinct()
+        .withColumn("length", F.explode(F.lit(PERIOD_DAYS)))
+        .select(F.explode(names).alias("period"))
+    )
+
+
+def _period_name(day: Column, length: Column) -> Column:
+    first_date = F.date_from_unix_date((day - F.pmod(day, length)).cast("int"))
+    return F.concat(first_date.cast("string"), F.lit("_"), length.cast("string"), F.lit("d"))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.functions.times import midnight
-from sensorlake.plans.training import train_model
+from sensorlake.functions.times import DAY, MILLISECOND, midnight
+from sensorlake.primitives import files
 from sensorlake.queries.capture import AS_OF, Capture
 from sensorlake.schemas import KEYED_READING
+from sensorlake.sources.bronze import lay_out_by_arrival
 from sensorlake.sources.models import load_model, save_model
 from sensorlake.sources.topic import EARLIEST
 from sensorlake.streaming import dedup, matching, scoring, series_state, sessions, windows
-from sensorlake.streaming.runner import AVAILABLE_NOW, CONTINUALLY, await_all
+from sensorlake.streaming.runner import AVAILABLE_NOW, CONTINUALLY
+
+REPLAY_TRIGGERS = 4
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +32,16 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the reading stream in bounded memory.
 
     One row per device, second and metric among the readings within an hour of their arrival. The
-    others go to a side output.
+    others go to a side output. The capture is replayed in order of arrival, over several triggers.
     """
     capture = Capture(spark, data_dir)
     folders = [capture.output(name) for name in ("output", "untimely", "checkpoint")]
-    bronze = capture.path("bronze_events")
-    await_all(dedup.start_bounded_dedup(spark, bronze, *folders, trigger=AVAILABLE_NOW))
-    return _read(spark, capture.output("output"), KEYED_READING)
+    bronze = capture.output("bronze.parquet")
+    pace = lay_out_by_arrival(capture.read("bronze_events"), bronze, REPLAY_TRIGGERS)
+    dedup.start_bounded_dedup(
+        spark, bronze, *folders, trigger=AVAILABLE_NOW, max_files=pace
+    ).awaitTermination()
+    return dedup.timely_table(spark, capture.output("output")).read().drop("key_hour")
 
 
 def stream_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def stream_anomaly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per incident, open ones too. A late anomaly can join two into one.
     """
     output = _work_off(sessions.start_anomaly_sessions, spark, data_dir, "silver_readings")
-    return sessions.session_table(spark, output).read().drop("event_date")
+    return sessions.session_table(spark, output).read().drop("period")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +78,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per silence. `resumed_at` is null while it lasts.
     """
     output = _work_off(sessions.start_silence_alerts, spark, data_dir, "bronze_events")
-    return sessions.silence_table(spark, output).read().drop("event_date")
+    return sessions.silence_table(spark, output).read().drop("period")
 
 
 def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per series, equal to its last row in the feature table whatever the order of arrival.
     """
     output = _work_off(series_state.start_series_state, spark, data_dir, "silver_readings")
-    return _read(spark, output, series_state.SERIES_STATE)
+    return series_state.read_series_state(spark, output)
 
 
 def stream_heat_vibration_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,24 +115,27 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the model while the scoring stream runs, and switch to it without a stop.
 
-    One row per hit. `model_version` 1 is the captured model; version 2 is trained on all that
-    arrived before the last day, and scores the rest.
+    The readings arrive in three parts: the earlier days, the day before `AS_OF`, and the rest.
+    While one part is being scored, the next model is trained on everything so far. One row per hit,
+    with the `model_version` that found it; version 1 is the captured model.
     """
     capture = Capture(spark, data_dir)
     arrived, model, output, checkpoint = (
         capture.output(name) for name in ("arrived", "model", "output", "checkpoint")
     )
-    readings = capture.read("silver_readings")
-    comes_later = F.coalesce(F.col("event_ts") >= midnight(AS_OF), F.lit(False))
+    readings, ts = capture.read("silver_readings"), F.col("event_ts")
+    part = F.when(ts >= midnight(AS_OF), 2).when(ts >= midnight(AS_OF - DAY), 1).otherwise(0)
     save_model(load_model(spark, data_dir), model)
-    readings.where(~comes_later).write.parquet(arrived)
+    files.make_folder(spark, arrived)
 
     query = scoring.start_live_scoring(spark, arrived, model, output, checkpoint, CONTINUALLY)
+    cycles = scoring.retrainings(spark, query, arrived, model, every=100 * MILLISECOND)
     try:
-        query.processAllAvailable()
-        train_model(spark, arrived, model)
-        readings.where(comes_later).write.mode("append").parquet(arrived)
-        query.processAllAvailable()
+        for number in range(3):
+            readings.where(part == number).write.mode("append").parquet(arrived)
+            if number < 2:
+                next(cycles)
+            query.processAllAvailable()
     finally:
         query.stop()
     return scoring.versioned_hit_table(spark, output).read().drop("trigger_id")

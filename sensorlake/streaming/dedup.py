@@ -1,4 +1,4 @@
-"""One row per device, second and metric, with the keys kept in Spark's state store.
+"""One row per device, second and metric, either for all time or within a horizon.
 
 Keys that are never forgotten need the RocksDB state store, which `build_session` selects.
 """
@@ -12,14 +12,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import schemas
-from sensorlake.functions.times import HOUR, SECOND, interval, micros, utc_date
+from sensorlake.functions.keys import key_hour
+from sensorlake.functions.times import HOUR, micros, utc_date
+from sensorlake.operators.dedup import first_arrivals, not_yet_stored
 from sensorlake.operators.ingest import keyed_readings
+from sensorlake.primitives.scratch import materialize
 from sensorlake.sources.bronze import stream_events
 from sensorlake.sources.lake import BY_DATE
-from sensorlake.streaming.runner import EVERY_MINUTE, start_appending
+from sensorlake.sources.table import Table
+from sensorlake.streaming.runner import EVERY_MINUTE, appender, start_appending, start_handling
 
 KEY = ["pk", "metric"]
 COLUMNS = schemas.KEYED_READING.fieldNames()
+TIMELY = schemas.struct(schemas.KEYED_READING, key_hour=schemas.STRING)
+UNTIMELY = schemas.struct(
+    schemas.KEYED_READING,
+    timestamp=schemas.TIMESTAMP,
+    trigger_id=schemas.LONG,
+    ingestion_date=schemas.DATE,
+)
+
+
+def timely_table(spark: SparkSession, path: str) -> Table:
+    """The first timely reading of each key, by the hour of the key."""
+    return Table(spark, path, TIMELY, ("key_hour",))
+
+
+def untimely_table(spark: SparkSession, path: str) -> Table:
+    """The readings that were too far from their arrival to be deduplicated."""
+    return Table(spark, path, UNTIMELY, ("ingestion_date",))
 
 
 def is_timely(horizon: timedelta) -> Column:
@@ -27,25 +48,18 @@ def is_timely(horizon: timedelta) -> Column:
     return F.abs(F.unix_micros("timestamp") - F.unix_micros("event_ts")) <= micros(horizon)
 
 
-def dedup_stream(readings: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """The first row of each key. Without a horizon, keys are kept forever and no row is late.
-
-    With one, only timely rows count, and a key is forgotten once no timely copy can arrive.
-    The watermark follows the arrival time, which a device with a wrong clock cannot move.
-    """
-    if horizon is None:
-        return _thinned(readings.select(COLUMNS)).dropDuplicates(KEY)
-    timely = _thinned(readings.where(is_timely(horizon)).select(*COLUMNS, "timestamp"))
-    watermarked = timely.withWatermark("timestamp", interval(2 * (horizon + SECOND)))
-    return watermarked.dropDuplicatesWithinWatermark(KEY).select(COLUMNS)
+def dedup_stream(readings: DataFrame) -> DataFrame:
+    """The first row of each key. Keys are kept forever, so no row is too late."""
+    return _thinned(readings.select(COLUMNS)).dropDuplicates(KEY)
 
 
 def start_dedup(
     spark: SparkSession, bronze: str, output: str, checkpoint: str, trigger: str = EVERY_MINUTE
 ) -> StreamingQuery:
     """Append the first reading of each key to a table, however late it or its copies come."""
-    readings = keyed_readings(stream_events(spark, bronze))
-    return _append_by_date(dedup_stream(readings), output, checkpoint, trigger)
+    firsts = dedup_stream(keyed_readings(stream_events(spark, bronze)))
+    dated = firsts.withColumn("event_date", utc_date("event_ts"))
+    return start_appending(dated, output, checkpoint, trigger, BY_DATE)
 
 
 def start_bounded_dedup(
@@ -56,19 +70,26 @@ def start_bounded_dedup(
     checkpoint: str,
     horizon: timedelta = HOUR,
     trigger: str = EVERY_MINUTE,
-) -> list[StreamingQuery]:
-    """Deduplicate in bounded memory, diverting readings that are far from their arrival time."""
-    readings = keyed_readings(stream_events(spark, bronze))
-    diverted = readings.where(~is_timely(horizon)).select(*COLUMNS, "timestamp")
-    return [
-        _append_by_date(dedup_stream(readings, horizon), output, f"{checkpoint}/timely", trigger),
-        _append_by_date(diverted, untimely, f"{checkpoint}/untimely", trigger),
-    ]
-
-
-def _append_by_date(rows: DataFrame, path: str, checkpoint: str, trigger: str) -> StreamingQuery:
-    dated = rows.withColumn("event_date", utc_date("event_ts"))
-    return start_appending(dated, path, checkpoint, trigger, BY_DATE)
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Deduplicate in bounded memory, diverting readings that are far from their arrival time.
+
+    A trigger consults only the stored keys of the hours that its timely rows fall in. A key is thus
+    forgotten as soon as no timely copy can arrive, and nothing is held between triggers. There is
+    no watermark to be moved by a wrong clock: every row is kept, is a copy, or is diverted.
+    """
+    kept = timely_table(spark, output)
+    divert = appender(untimely_table(spark, untimely), checkpoint)
+
+    def handle(events: DataFrame, trigger_id: int) -> None:
+        hour = key_hour().alias("key_hour")
+        readings = materialize(keyed_readings(events).select(*COLUMNS, "timestamp", hour))
+        strays = readings.where(~is_timely(horizon))
+        divert(strays.withColumn("ingestion_date", utc_date("timestamp")), trigger_id)
+        timely = readings.where(is_timely(horizon))
+        kept.append(not_yet_stored(first_arrivals(timely, "timestamp"), kept.read_for_update(timely)))
+
+    return start_handling(stream_events(spark, bronze, max_files), handle, checkpoint, trigger)
 
 
 def _thinned(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorlake.primitives import files
 from sensorlake.primitives.scratch import scratch_scope
+from sensorlake.sources.table import Table
 
 # A trigger is an interval between micro-batches, or this word: work off what is there and stop.
 AVAILABLE_NOW = "available-now"
@@ -45,15 +47,17 @@ def start_handling(
     return _start(writer, checkpoint, trigger)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the streams of one job have ended. If one fails, stop the others and raise."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+def appender(table: Table, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A handler that adds each trigger's rows exactly once to a table with a `trigger_id`."""
+    may_be_replay = has_run_before(table.spark, checkpoint)
+
+    def append(rows: DataFrame, trigger_id: int) -> None:
+        nonlocal may_be_replay
+        add = table.append_missing if may_be_replay else table.append
+        add(rows.withColumn("trigger_id", F.lit(trigger_id).cast("long")))
+        may_be_replay = False
+
+    return append
 
 
 def has_run_before(spark: SparkSession, checkpoint: str) -> bool:

@@ -1,5 +1,7 @@
 """Scoring readings as they arrive, with a fixed model or with whichever was saved last."""
 
+import logging
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import lru_cache
 
@@ -8,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import schemas
+from sensorlake.errors import MissingInputError, TooFewRowsError
 from sensorlake.functions.times import DAY, utc_date
 from sensorlake.model.scoring import Model
 from sensorlake.operators.ingest import bronze_envelope, keyed_readings
 from sensorlake.plans.training import train_model
+from sensorlake.primitives import files
 from sensorlake.primitives.scratch import scratch_scope
 from sensorlake.sources.lake import BY_DATE, stream_silver
 from sensorlake.sources.models import current_version, load_model
 from sensorlake.sources.table import Table
 from sensorlake.sources.topic import LATEST, open_topic
-from sensorlake.streaming.runner import EVERY_MINUTE, start_appending, start_handling
+from sensorlake.streaming.runner import EVERY_MINUTE, appender, start_appending, start_handling
+
+logger = logging.getLogger(__name__)
 
 RECORD_HIT = schemas.struct(schemas.TOPIC_POSITION, schemas.READING, score=schemas.DOUBLE)
 VERSIONED_HIT = schemas.struct(
@@ -27,7 +33,7 @@ VERSIONED_HIT = schemas.struct(
 
 def versioned_hit_table(spark: SparkSession, path: str) -> Table:
     """Hits with the version of the model that found them."""
-    return Table(spark, path, VERSIONED_HIT, ("trigger_id",))
+    return Table(spark, path, VERSIONED_HIT, BY_DATE)
 
 
 def start_record_scoring(
@@ -55,23 +61,46 @@ def start_live_scoring(
     checkpoint: str,
     trigger: str = EVERY_MINUTE,
 ) -> StreamingQuery:
-    """Score new readings, switching to each newly saved model between two triggers."""
+    """Score new readings, switching to each newly saved model between two triggers.
+
+    The checkpoint notes each model before its first use. The first trigger after a restart keeps
+    the last of these, so that a replay finds the same hits.
+    """
+    append, used = appender(versioned_hit_table(spark, output), checkpoint), f"{checkpoint}/models"
+    pinned = max(map(int, files.matching(spark, used, "[0-9]*")), default=None)
 
     @lru_cache(maxsize=1)
     def model_of(version: int | None) -> Model:
         return load_model(spark, model, version)
 
     def score(readings: DataFrame, trigger_id: int) -> None:
-        version = current_version(spark, model)
+        nonlocal pinned
+        version, pinned = pinned or current_version(spark, model), None
+        if version:
+            files.touch(spark, f"{used}/{version}")
         hits = model_of(version).hits(readings)
-        # A replay may meet a newer model, so it replaces the trigger's hits as a whole.
-        versioned = hits.withColumn("model_version", F.lit(version).cast("int"))
-        versioned.write.mode("overwrite").parquet(f"{output}/trigger_id={trigger_id}")
+        append(hits.withColumn("model_version", F.lit(version).cast("int")), trigger_id)
 
-    model_of(current_version(spark, model))
+    model_of(pinned or current_version(spark, model))
     return start_handling(stream_silver(spark, silver), score, checkpoint, trigger)
 
 
+def retrainings(
+    spark: SparkSession, query: StreamingQuery, silver: str, model: str, every: timedelta
+) -> Iterator[int | None]:
+    """Retrain on Silver after each pause while `query` runs, and give the version in service.
+
+    As long as Silver holds too little to train on, the model stays as it is.
+    """
+    while not query.awaitTermination(every.total_seconds()):
+        try:
+            with scratch_scope():
+                train_model(spark, silver, model)
+        except (MissingInputError, TooFewRowsError) as error:
+            logger.warning("The model was not retrained: %s", error)
+        yield current_version(spark, model)
+
+
 def score_and_retrain(
     spark: SparkSession,
     silver: str,
@@ -84,8 +113,7 @@ def score_and_retrain(
     """Run live scoring and retrain its model on Silver at intervals, until the stream ends."""
     query = start_live_scoring(spark, silver, model, output, checkpoint, trigger)
     try:
-        while not query.awaitTermination(retrain_every.total_seconds()):
-            with scratch_scope():
-                train_model(spark, silver, model)
+        for version in retrainings(spark, query, silver, model, retrain_every):
+            logger.info("Scoring goes on with model version %s", version)
     finally:
         query.stop()

@@ -1,46 +1,50 @@
 """Live sessions per device: bursts of anomalies, and silences between signs of life.
 
-All tables are partitioned by date. A trigger recomputes each of its devices from the earliest
-session that it can change, so it rewrites old dates only for rows that come that late.
+Both tables are partitioned by a period that follows from a row's start and length. A trigger reads
+only the periods that can reach its own rows, so its cost does not grow with the stored history.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.keys import has_key
 from sensorlake.functions.limits import TEMPERATURE
-from sensorlake.functions.times import HOUR, MINUTE, micros, period_start, utc_date
+from sensorlake.functions.times import HOUR, MINUTE, micros
 from sensorlake.operators.gold import only_anomalies
 from sensorlake.operators.ingest import parse_readings
-from sensorlake.operators.sessions import cell_spans, merge_spans
-from sensorlake.primitives.relational import join_on, union_all
+from sensorlake.operators.sessions import (
+    cell_spans,
+    gaps_left,
+    merge_spans,
+    period_of,
+    periods_near,
+)
+from sensorlake.primitives.relational import union_all
 from sensorlake.primitives.scratch import materialize
-from sensorlake.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, struct
+from sensorlake.schemas import LONG, STRING, TIMESTAMP, struct
 from sensorlake.sources.bronze import stream_events
-from sensorlake.sources.lake import BY_DATE, stream_silver
+from sensorlake.sources.lake import stream_silver
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import EVERY_MINUTE, start_handling
 
 DEVICE = ["device_id"]
+BY_PERIOD = ("period",)
 SPAN = struct(device_id=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP)
-SESSION = struct(SPAN, anomalies=LONG, temp_anomalies=LONG, event_date=DATE)
-SILENCE = struct(device_id=STRING, last_heard=TIMESTAMP, resumed_at=TIMESTAMP, event_date=DATE)
-
-_CELL = struct(SESSION, cell=LONG)
-_PRESENCE = struct(SPAN, resumed_at=TIMESTAMP, alerted=BOOLEAN, event_date=DATE)
+SESSION = struct(SPAN, anomalies=LONG, temp_anomalies=LONG, period=STRING)
+SILENCE = struct(device_id=STRING, last_heard=TIMESTAMP, resumed_at=TIMESTAMP, period=STRING)
 
 
 def session_table(spark: SparkSession, path: str) -> Table:
     """One row per burst of a device's anomalies."""
-    return Table(spark, path, SESSION, BY_DATE)
+    return Table(spark, path, SESSION, BY_PERIOD)
 
 
 def silence_table(spark: SparkSession, path: str) -> Table:
-    """One row per silence; `resumed_at` is null while it lasts."""
-    return Table(spark, path, SILENCE, BY_DATE)
+    """One row per silence; `resumed_at` and `period` are null while it lasts."""
+    return Table(spark, path, SILENCE, BY_PERIOD)
 
 
 def start_anomaly_sessions(
@@ -53,36 +57,27 @@ def start_anomaly_sessions(
 ) -> StreamingQuery:
     """Keep a table of each device's anomaly sessions, which end after more than `gap` of quiet.
 
-    Spark's own session windows close for good at a watermark. Here the state counts anomalies
-    per cell of time, so a late one can still extend a session or join two.
+    Spark's own session windows close for good at a watermark. Here new anomalies are merged with
+    the stored sessions around them, so a late one can still extend a session or join two.
     """
     is_temperature = F.col("metric") == TEMPERATURE
     counts = {"anomalies": F.count("*"), "temp_anomalies": F.count_if(is_temperature)}
-    cell_date = utc_date(period_start("start_ts", gap))
-    cells = Table(spark, f"{checkpoint}/cells", _CELL, BY_DATE)
-    sessions = session_table(spark, output)
-
-    def update(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed.withColumn("event_date", cell_date))
-        cells.upsert(changed, [*DEVICE, "cell"])
-
-        in_reach = F.unix_micros("since") - F.unix_micros("end_ts") <= micros(gap)
-        stored = sessions.read_for_update().join(_earliest_starts(changed), DEVICE)
-        reopened = materialize(stored.where(in_reach))
-        stale = union_all([changed, reopened])
-        first_date = stale.agg(F.min("event_date")).first()[0]
-        recent = (
-            cells.read()
-            .where(F.col("event_date") >= first_date)
-            .join(_earliest_starts(stale), DEVICE)
-            .where(F.col("start_ts") >= F.col("since"))
+    sessions = Table(spark, output, struct(SESSION, trigger_id=LONG), BY_PERIOD)
+
+    def update(anomalies: DataFrame, trigger_id: int) -> None:
+        arrived = materialize(cell_spans(anomalies, "event_ts", gap, **counts))
+        stored = sessions.read_for_update(periods_near(arrived, gap))
+        reopened = materialize(_near(stored, "start_ts", "end_ts", arrived, gap))
+        # A trigger's sessions are stored all at once, so one of them proves that it has run.
+        if not reopened.where(F.col("trigger_id") == trigger_id).isEmpty():
+            return
+        merged = merge_spans(union_all([arrived, reopened]), gap, list(counts)).withColumns(
+            {"period": period_of("start_ts", "end_ts"), "trigger_id": F.lit(trigger_id).cast(LONG)}
         )
-        merged = merge_spans(recent, gap, list(counts)).withColumn("event_date", cell_date)
         sessions.upsert(merged, [*DEVICE, "start_ts"], dropping=reopened)
 
     anomalies = only_anomalies(stream_silver(spark, silver)).where(has_key())
-    spans = cell_spans(anomalies, "event_ts", gap, **counts)
-    return start_handling(spans, update, checkpoint, trigger, "update")
+    return start_handling(anomalies, update, checkpoint, trigger)
 
 
 def start_silence_alerts(
@@ -95,36 +90,62 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Keep a table of silences longer than `gap`, stored while they last and closed on return.
 
-    The clock is the latest record time seen, so replaying history gives the same alerts.
+    The state is when each device was first and last heard. New signs of life are cut out of the
+    known silences and of the time that they add, which changes nothing if it is done twice. The
+    clock is the latest record time seen, so replaying history gives the same alerts.
     """
-    presence = Table(spark, f"{checkpoint}/presence", _PRESENCE, BY_DATE)
+    extents = Table(spark, f"{checkpoint}/extents", struct(SPAN, period=STRING), BY_PERIOD)
     silences = silence_table(spark, output)
-    next_start = F.lead("start_ts").over(Window.partitionBy(DEVICE).orderBy("start_ts"))
+    no_period = F.lit(None).cast(STRING).alias("period")
 
     def update(events: DataFrame, _: int) -> None:
         # Lines without a device are kept as a device of their own, since they move the clock.
-        heard = materialize(cell_spans(parse_readings(events), "timestamp", gap))
-        known = presence.read_for_update()
-        clock = union_all([heard, known]).agg(F.max(F.unix_micros("end_ts"))).first()[0]
+        heard = materialize(merge_spans(cell_spans(parse_readings(events), "timestamp", gap), gap))
+        now = materialize(_widened(extents.read_for_update(), heard))
+        clock = now.agg(F.max(F.unix_micros("end_ts"))).first()[0]
         if clock is None:
             return
-        is_over = F.unix_micros("end_ts") < clock - micros(gap)
-        is_disturbed = F.coalesce("resumed_at", "since") >= F.col("since")
-        stored = join_on(known, _earliest_starts(heard), DEVICE, "left")
-        stale = materialize(stored.where(is_disturbed | (is_over & ~F.col("alerted"))))
-        marks = {"resumed_at": next_start, "alerted": is_over, "event_date": utc_date("end_ts")}
-        merged = materialize(merge_spans(union_all([heard, stale]), gap).withColumns(marks))
-
-        # Alerts go first: a span that is stored as alerted is not looked at again.
-        silences.upsert(_silences_after(merged), [*DEVICE, "last_heard"], _silences_after(stale))
-        presence.upsert(merged, [*DEVICE, "end_ts"], dropping=stale)
+        periods = periods_near(heard, timedelta(0)).union(spark.range(1).select(no_period))
+        stored = silences.read_for_update(periods)
+        broken = materialize(_near(stored, "last_heard", "resumed_at", heard, timedelta(0)))
+
+        gaps = union_all([broken, _added_time(now)]).groupBy(*DEVICE, "last_heard")
+        ended = gaps_left(gaps.agg(F.max("resumed_at").alias("resumed_at")), heard, gap).distinct()
+        is_silent = F.col("device_id").isNotNull() & (F.unix_micros("end_ts") < clock - micros(gap))
+        lasting = now.where(is_silent).select(*DEVICE, F.col("end_ts").alias("last_heard"))
+        found = union_all([ended, lasting]).withColumn("period", period_of("last_heard", "resumed_at"))
+        stale = broken.unionByName(stored.where(F.col("period").isNull()))
+        silences.upsert(found, [*DEVICE, "last_heard"], dropping=stale)
+        extents.rewrite_partitions(now.select("*", no_period))
 
     return start_handling(stream_events(spark, bronze), update, checkpoint, trigger)
 
 
-def _earliest_starts(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(DEVICE).agg(F.min("start_ts").alias("since"))
+def _near(stored: DataFrame, start: str, end: str, spans: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored rows that come within `reach` of a span of their device."""
+    others = spans.select(
+        F.col("device_id").alias("_device"),
+        (F.unix_micros("start_ts") - micros(reach)).alias("_from"),
+        (F.unix_micros("end_ts") + micros(reach)).alias("_until"),
+    )
+    overlaps = (F.unix_micros(start) <= F.col("_until")) & (F.unix_micros(end) >= F.col("_from"))
+    return stored.join(others, (F.col("device_id") == F.col("_device")) & overlaps, "left_semi")
+
+
+def _widened(known: DataFrame, heard: DataFrame) -> DataFrame:
+    """Each device's extent with the new spans, and as `old_start` and `old_end` without them."""
+    old = known.withColumns({"old_start": F.col("start_ts"), "old_end": F.col("end_ts")})
+    starts = (F.min(name).alias(name) for name in ("start_ts", "old_start"))
+    ends = (F.max(name).alias(name) for name in ("end_ts", "old_end"))
+    return union_all([old, heard]).groupBy(DEVICE).agg(*starts, *ends)
+
+
+def _added_time(extents: DataFrame) -> DataFrame:
+    """The stretches by which the extents have grown, as gaps. For a new device that is all of it."""
 
+    def stretch(start: str, end: Column) -> Column:
+        return F.struct(F.col(start).alias("last_heard"), end.alias("resumed_at"))
 
-def _silences_after(spans: DataFrame) -> DataFrame:
-    return spans.where("alerted").dropna(subset=DEVICE).withColumnRenamed("end_ts", "last_heard")
+    ends = stretch("start_ts", F.coalesce("old_start", "end_ts")), stretch("old_end", F.col("end_ts"))
+    added = extents.select(*DEVICE, F.inline(F.array(*ends)))
+    return added.where(F.col("last_heard") < F.col("resumed_at"))

@@ -13,8 +13,16 @@ from sensorlake.queries.capture import TABLES
 from sensorlake.sources.models import current_version, load_model, save_model
 from sensorlake.sources.topic import EARLIEST
 from sensorlake.streaming import dedup, matching, scoring, series_state, sessions, windows
-from sensorlake.streaming.runner import AVAILABLE_NOW, await_all
-from tests.building import TODAY, deliver, forget_last_commit, minute, payload, write_capture
+from sensorlake.streaming.runner import AVAILABLE_NOW
+from tests.building import (
+    TODAY,
+    deliver,
+    forget_last_commit,
+    minute,
+    payload,
+    reading,
+    write_capture,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 ANY_ORDER = "hash(whole)"
@@ -38,7 +46,7 @@ def outputs(side_by_side, odd_fleet, tmp_path_factory):
         "matches": (matching.start_heat_vibration_match, "silver_readings", ANY_ORDER),
         "silences": (sessions.start_silence_alerts, "bronze_events", ANY_ORDER),
         "dedup": (dedup.start_dedup, "bronze_events", ANY_ORDER),
-        "bounded": (bounded, "bronze_events", "timestamp"),
+        "bounded": (bounded, "bronze_events", ANY_ORDER),
         "hits": (scored, "topic_records", ANY_ORDER),
     }
 
@@ -50,8 +58,7 @@ def outputs(side_by_side, odd_fleet, tmp_path_factory):
         options = {"output": output, "checkpoint": checkpoint, "trigger": AVAILABLE_NOW}
         for number, part in enumerate(batched(rows, len(rows) // 3 + 1)):
             deliver(source, [tuple(row.values()) for row in part], TABLES[table])
-            started = start(session, source, **options)
-            await_all(started if isinstance(started, list) else [started])
+            start(session, source, **options).awaitTermination()
             if number == 1:
                 forget_last_commit(checkpoint)
         return output
@@ -90,13 +97,13 @@ def test_sliding_anomaly_rates(spark, odd_fleet, output):
 
 @job("sessions")
 def test_anomaly_sessions(spark, odd_fleet, output):
-    found = sessions.session_table(spark, output).read().drop("event_date")
+    found = sessions.session_table(spark, output).read().drop("period")
     assert_matches_sql(found, live_sql.STREAM_ANOMALY_SESSIONS, odd_fleet)
 
 
 @job("series")
 def test_series_state(spark, odd_fleet, output):
-    state = series_state.series_state_table(spark, output).read().drop("last_values", "bucket")
+    state = series_state.read_series_state(spark, output)
     assert_matches_sql(state, live_sql.STREAM_SERIES_STATE, odd_fleet)
 
 
@@ -108,7 +115,7 @@ def test_heat_and_vibration_matches(spark, odd_fleet, output):
 
 @job("silences")
 def test_silences(spark, odd_fleet, output):
-    silences = sessions.silence_table(spark, output).read().drop("event_date")
+    silences = sessions.silence_table(spark, output).read().drop("period")
     assert_matches_sql(silences, live_sql.STREAM_SILENCE_ALERTS, odd_fleet)
 
 
@@ -140,22 +147,22 @@ def test_a_silence_is_stored_while_it_lasts_and_closed_on_return(spark, at):
         sessions.start_silence_alerts(
             spark, bronze, at("output"), at("state"), trigger=AVAILABLE_NOW
         ).awaitTermination()
-        return rows_of(sessions.silence_table(spark, at("output")).read().drop("event_date"))
+        return rows_of(sessions.silence_table(spark, at("output")).read().drop("period"))
 
     assert silences_after((payload(), 0), ("{}", 360)) == []
     assert silences_after(("{}", 361)) == [("a", minute(0), None)]
     assert silences_after((payload(), 500)) == [("a", minute(0), minute(500))]
 
 
-def test_bounded_dedup_forgets_old_keys(spark, at):
-    events = [(0, payload(offset), minute(offset)) for offset in (0, 1, 2, 600)]
-    bronze = deliver(at("bronze.parquet"), events, schemas.BRONZE_EVENT)
-    queries = dedup.start_bounded_dedup(
-        spark, bronze, at("output"), at("untimely"), at("state"), trigger=AVAILABLE_NOW
-    )
-    await_all(queries)
-    triggers = queries[0].recentProgress
-    assert sum(trigger.stateOperators[0].numRowsRemoved for trigger in triggers) == 3
+def test_a_record_from_the_far_future_pushes_no_timely_reading_out(spark, at):
+    for offsets in ((0, 1, 6e6), (2, 3, 1)):
+        events = [(0, payload(offset), minute(offset)) for offset in offsets]
+        bronze = deliver(at("bronze.parquet"), events, schemas.BRONZE_EVENT)
+        dedup.start_bounded_dedup(
+            spark, bronze, at("output"), at("untimely"), at("state"), trigger=AVAILABLE_NOW
+        ).awaitTermination()
+    kept = dedup.timely_table(spark, at("output")).read().select("event_ts")
+    assert_same_rows(kept, [(minute(offset),) for offset in (0, 1, 2, 3, 6e6)])
 
 
 def test_scoring_does_not_start_without_a_model(spark, at):
@@ -183,3 +190,22 @@ def test_the_model_is_retrained_for_as_long_as_the_stream_runs(spark, odd_fleet,
     scoring.score_and_retrain(spark, *folders, retrain_every=MILLISECOND, trigger=AVAILABLE_NOW)
     assert current_version(spark, at("model")) > 1
     assert not scoring.versioned_hit_table(spark, at("output")).read().isEmpty()
+
+
+def test_each_retrained_model_scores_the_next_arrivals(spark, at):
+    days = [-3_000, -1_000, 100]
+    usual = [reading(day + step, 20 + step % 7 / 10) for day in days for step in range(60)]
+    capture = write_capture(at("in"), silver_readings=usual + [reading(day, 99) for day in days])
+    hits = live.stream_model_swap(spark, capture).where("value = 99")
+    expected = [(minute(day), version) for version, day in enumerate(days, 1)]
+    assert_same_rows(hits.select("event_ts", "model_version"), expected)
+
+
+def test_a_replayed_trigger_keeps_the_model_that_it_began_with(spark, at):
+    folders = deliver(at("in"), [reading(0, 70)]), at("model"), at("output"), at("state")
+    for run in range(2):
+        save_model(load_model(spark, write_capture(at(f"capture {run}"))), at("model"))
+        scoring.start_live_scoring(spark, *folders, AVAILABLE_NOW).awaitTermination()
+        forget_last_commit(at("state"))
+    hits = scoring.versioned_hit_table(spark, at("output")).read()
+    assert_same_rows(hits.select("event_date", "model_version"), [(TODAY, 1)])
