@@ -17,6 +17,7 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheS
 TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": f"{QUICK_START} -Xms2g -XX:MetaspaceSize=512m",
+    # The comparisons on the whole fleet turn this back on.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.shuffle.partitions": "3",
     # Checksum files would more than double the cost of every small write.
@@ -39,6 +40,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def fleet() -> str:
     """The smallest capture of the whole fleet."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
