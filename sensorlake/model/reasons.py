@@ -28,7 +28,7 @@ def hit_reasons(readings: DataFrame, model: Model) -> DataFrame:
         return pa.StructArray.from_arrays(list(earned.T), credits)
 
     hits = model.score(readings).where("is_hit").withColumn("_credits", explain(*model.features))
-    greatest = F.array_max(F.array(*credits))
-    leading = [F.when(F.col(credit) >= greatest - TIE, name) for name, credit in zip(names, credits)]
+    needed = F.array_max(F.array(*credits)) - TIE
+    leading = [F.when(F.col(credit) >= needed, name) for name, credit in zip(names, credits)]
     explained = hits.select(*readings.columns, "score", "_credits.*")
     return explained.withColumn("reason", F.coalesce(*leading))

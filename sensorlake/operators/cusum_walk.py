@@ -9,7 +9,7 @@ import numpy as np
 
 
 class Walk:
-    """The totals of some z-scores. In each array of two rows, the first is up and the second down."""
+    """The totals of some z-scores. Arrays of two rows hold the upward and the downward sum."""
 
     def __init__(self, z: np.ndarray, slack: float, limit: float):
         self.size, self.never, self._limit = len(z), len(z) + 1, limit
@@ -48,10 +48,12 @@ class Walk:
         and what follows an alarm is fixed. Each row has the two starting sums above which one such
         peak is an alarm, and the final sums after it. The last row serves if there is no alarm.
         """
-        last_alarm = np.where(self._next_alarm < self.never, self._next_alarm, range(self.never + 1))
+        positions = np.arange(self.never + 1)
+        last_alarm = np.where(self._next_alarm < self.never, self._next_alarm, positions)
         for _ in range(self.size.bit_length()):
             last_alarm = last_alarm[last_alarm]
-        finals = self._totals[:, -1:] - np.minimum.accumulate(self._totals[:, ::-1], axis=1)[:, ::-1]
+        lowest_ahead = np.minimum.accumulate(self._totals[:, ::-1], axis=1)[:, ::-1]
+        finals = self._totals[:, -1:] - lowest_ahead
 
         certain = self._next_alarm[0]
         needed = self._limit - np.maximum.accumulate(self._totals[:, : certain + 1], axis=1)

@@ -88,7 +88,7 @@ def compact_silver(spark: SparkSession, silver: str, since: date | None = None)
 
 
 def report_load(spark: SparkSession, silver: str) -> DataFrame:
-    """Load Silver as training does, and report each partition's rows and its used and stray files."""
+    """Load Silver as training does, and report each partition's rows, data and stray files."""
     table = lake.silver_table(spark, silver)
     layout = table.partition_by
     report = (

@@ -186,7 +186,8 @@ class Groups:
         """Add `name = added + kept * previous`, where the value before a group's first is 0."""
         is_first = F.lag(self.axis).over(self.order).isNull()
         steps = {"_added": added, "_kept": F.when(is_first, 0.0).otherwise(kept)}
-        solved = self.with_rows(self.rows.withColumns(steps)).with_recurrence(name, _solve, [*steps])
+        stepped = self.with_rows(self.rows.withColumns(steps))
+        solved = stepped.with_recurrence(name, _solve, [*steps])
         return solved.with_rows(solved.rows.drop(*steps))
 
     def per_subgroup(
@@ -273,7 +274,7 @@ class SlicedGroups(Groups):
 
     def with_linear_recurrence(self, name: str, added: Column, kept: Column) -> Self:
         # Each slice is solved from 0, along with the share of its true entry that is left at each
-        # row. The slices' last rows then follow the same kind of recurrence, which gives the entries.
+        # row. The slices' last rows follow a recurrence of the same kind, which gives the entries.
         is_first = F.lag(self.axis).over(self.order).isNull()
         is_last = F.lead(self.axis).over(self.order).isNull()
         rows = materialize(
@@ -282,7 +283,8 @@ class SlicedGroups(Groups):
             .with_linear_recurrence("_left", F.when(is_first, kept).otherwise(0.0), kept)
             .rows
         )
-        ends = Groups(rows.where("_last").select(*self.task_keys, "_own", "_left"), self.keys, SLICE)
+        last_rows = rows.where("_last").select(*self.task_keys, "_own", "_left")
+        ends = Groups(last_rows, self.keys, SLICE)
         exits = ends.with_linear_recurrence("_exit", F.col("_own"), F.col("_left")).rows
         entry = F.lag("_exit", 1, 0.0).over(self.slice_order).alias("_entry")
         joined = join_on(rows, materialize(exits.select(*self.task_keys, entry)), self.task_keys)

@@ -31,7 +31,7 @@ def stream_bronze(spark: SparkSession, path: str, max_files: int | None = None)
 
 def has_numbered_batches(spark: SparkSession, path: str) -> bool:
     """Whether a folder's lines carry a `batch_id`, as those landed from the topic do not."""
-    line = read_bronze(spark, path).select("batch_id").first() if files.has_data(spark, path) else None
+    line = read_bronze(spark, path).first() if files.has_data(spark, path) else None
     return line is not None and line.batch_id is not None
 
 

@@ -71,7 +71,8 @@ def restored_from(stored: DataFrame, listing: DataFrame, columns: Sequence[str])
     """A listing of folders, with the texts that the stored rows give for its stand-ins."""
     order = listing.columns
     for name in columns:
-        texts = stored.where(_is_stand_in(name)).groupBy(name).agg(F.max(f"{name}_text").alias("_text"))
+        text = F.max(f"{name}_text").alias("_text")
+        texts = stored.where(_is_stand_in(name)).groupBy(name).agg(text)
         listing = listing.join(texts, name, "left").withColumn(name, F.coalesce("_text", name))
         listing = listing.select(order)
     return listing

@@ -87,7 +87,8 @@ def start_bounded_dedup(
         strays = readings.where(~is_timely(horizon))
         divert(strays.withColumn("ingestion_date", utc_date("timestamp")), trigger_id)
         timely = readings.where(is_timely(horizon))
-        kept.append(not_yet_stored(first_arrivals(timely, "timestamp"), kept.read_for_update(timely)))
+        in_reach = kept.read_for_update(timely)
+        kept.append(not_yet_stored(first_arrivals(timely, "timestamp"), in_reach))
 
     return start_handling(stream_events(spark, bronze, max_files), handle, checkpoint, trigger)
 

@@ -113,7 +113,8 @@ def start_silence_alerts(
         ended = gaps_left(gaps.agg(F.max("resumed_at").alias("resumed_at")), heard, gap).distinct()
         is_silent = F.col("device_id").isNotNull() & (F.unix_micros("end_ts") < clock - micros(gap))
         lasting = now.where(is_silent).select(*DEVICE, F.col("end_ts").alias("last_heard"))
-        found = union_all([ended, lasting]).withColumn("period", period_of("last_heard", "resumed_at"))
+        period = period_of("last_heard", "resumed_at")
+        found = union_all([ended, lasting]).withColumn("period", period)
         stale = broken.unionByName(stored.where(F.col("period").isNull()))
         silences.upsert(found, [*DEVICE, "last_heard"], dropping=stale)
         extents.rewrite_partitions(now.select("*", no_period))
@@ -141,11 +142,12 @@ def _widened(known: DataFrame, heard: DataFrame) -> DataFrame:
 
 
 def _added_time(extents: DataFrame) -> DataFrame:
-    """The stretches by which the extents have grown, as gaps. For a new device that is all of it."""
+    """The stretches by which the extents have grown, as gaps. For a new device, all of it."""
 
     def stretch(start: str, end: Column) -> Column:
         return F.struct(F.col(start).alias("last_heard"), end.alias("resumed_at"))
 
-    ends = stretch("start_ts", F.coalesce("old_start", "end_ts")), stretch("old_end", F.col("end_ts"))
-    added = extents.select(*DEVICE, F.inline(F.array(*ends)))
+    earlier = stretch("start_ts", F.coalesce("old_start", "end_ts"))
+    later = stretch("old_end", F.col("end_ts"))
+    added = extents.select(*DEVICE, F.inline(F.array(earlier, later)))
     return added.where(F.col("last_heard") < F.col("resumed_at"))

@@ -20,7 +20,8 @@ def parse(spark, texts):
 def test_only_json_numbers_are_values(spark):
     numbers = [(payload(value=value), float(value)) for value in (7, -1e300, NAN, INF, -INF)]
     others = [(payload(value=value), None) for value in ("9.5", "NaN", "Infinity", True, [1], {})]
-    others += [(payload(value=7).replace("7", bare), None) for bare in ("+INF", "-INF", "+Infinity")]
+    misspelt = "+INF", "-INF", "+Infinity"
+    others += [(payload(value=7).replace("7", bare), None) for bare in misspelt]
     numbers += [(payload(value=INF, note="+INF"), INF)]
     parsed = parse(spark, dict(numbers + others))
     assert_same_rows(parsed.select("json", "value"), numbers + others)

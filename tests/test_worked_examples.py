@@ -70,7 +70,10 @@ def test_a_value_that_hovers_at_its_limit_alarms_once(result):
     readings = [reading(*point) for point in enumerate([59, 61, 59, 62, 58, 59, 61])]
     assert_same_rows(
         result(signals.deadband_alarms, silver_readings=readings),
-        [("a", TEMP, "mill", minute(1), minute(4), 3, 2), ("a", TEMP, "mill", minute(6), None, 1, 1)],
+        [
+            ("a", TEMP, "mill", minute(1), minute(4), 3, 2),
+            ("a", TEMP, "mill", minute(6), None, 1, 1),
+        ],
     )
 
 
