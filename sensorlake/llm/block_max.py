@@ -28,7 +28,8 @@ class BlockMaxIndex:
     def __init__(self, terms: np.ndarray, lengths: np.ndarray):
         self._blocks = -(-len(lengths) // BLOCK)
         places = self._blocks * BLOCK
-        self._postings, frequency = np.unique(terms * places + owners_of(lengths), return_counts=True)
+        occurrences = terms * places + owners_of(lengths)
+        self._postings, frequency = np.unique(occurrences, return_counts=True)
         terms, entries = np.divmod(self._postings, places)
 
         holders = np.bincount(terms)
@@ -51,7 +52,8 @@ class BlockMaxIndex:
         for part in map(slice, steps, [*steps[1:], None]):
             asking, query_numbers = np.unique(queries[part], return_inverse=True)
             blocks = ranges(self._term_bounds[terms[part]], widths[part])
-            cells = np.repeat(query_numbers * self._blocks, widths[part]) + self._block_numbers[blocks]
+            cells = np.repeat(query_numbers * self._blocks, widths[part])
+            cells += self._block_numbers[blocks]
             # A block whose maxima do not add up to the threshold is skipped unread.
             is_live = np.bincount(cells, self._block_maxima[blocks]) >= threshold
             entering = np.flatnonzero(is_live[cells])

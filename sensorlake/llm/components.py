@@ -17,7 +17,7 @@ STAR_SCHEMA = "id long, component long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of ids: each `id` that reaches a smaller one, and the least as `component`."""
+    """From two columns of ids: each `id` that reaches smaller ones, the least as `component`."""
     edges = links.toDF("id", "component")
     while True:
         merged = edges.mapInArrow(_merge, STAR_SCHEMA).repartition("id")

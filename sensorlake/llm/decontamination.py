@@ -56,7 +56,7 @@ class LeakSpec:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """`question` and `answer` for items that have only a `text`: its last sentence is the answer."""
+    """`question` and `answer` for items with only a `text`, whose last sentence is the answer."""
     answer = F.reverse(F.regexp_extract(F.reverse("text"), REVERSED_LAST_SENTENCE, 1))
     question = F.left("text", F.length("text") - F.length(answer))
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
@@ -127,7 +127,8 @@ class _LeakFinder:
             for (row, item), score in self._retrieve(words, terms).items():
                 shares = self._overlaps(item, terms[words.bounds[row] : words.bounds[row + 1]])
                 if shares[0] >= self._spec.min_overlap:
-                    leaks.append((chunk["doc_id"][row].as_py(), self._item_ids[item], score, *shares))
+                    doc_id = chunk["doc_id"][row].as_py()
+                    leaks.append((doc_id, self._item_ids[item], score, *shares))
             if leaks:
                 yield pa.record_batch(list(map(list, zip(*leaks))), schema=MATCHES)
 

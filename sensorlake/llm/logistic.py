@@ -42,7 +42,9 @@ def calibrate(model: LinearModel, features: np.ndarray, labels: np.ndarray) -> L
     return LinearModel(model.weights * (1 + stretch), model.bias * (1 + stretch) + shift)
 
 
-def _newton(features: np.ndarray, labels: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, float]:
+def _newton(
+    features: np.ndarray, labels: np.ndarray, offset: np.ndarray
+) -> tuple[np.ndarray, float]:
     design = np.column_stack([features, np.ones(len(labels))])
     solution = np.zeros(design.shape[1])
 

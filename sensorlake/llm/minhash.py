@@ -52,8 +52,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def sketch(batches: Batches, spec: MinHashSpec) -> Batches:
     """Each document's set size, a digest of the whole set, and one hash per collection."""
-    shape = spec.halves, spec.half_width, 1
-    multipliers = np.random.default_rng(spec.seed).integers(1 << 64, size=shape, dtype=np.uint64) | 1
+    shape, rng = (spec.halves, spec.half_width, 1), np.random.default_rng(spec.seed)
+    multipliers = rng.integers(1 << 64, size=shape, dtype=np.uint64) | 1
     for chunk in chunks(batches, "text"):
         sets = shingle_hashes(chunk["text"], spec.shingle_words)
         minima = np.full((len(sets), *shape[:2]), np.iinfo(np.uint64).max, np.uint64)

@@ -79,7 +79,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFra
     """The distinct pairs, given as two columns of ids, whose full sets are similar enough."""
     loaded = pairs = stored(pairs.toDF("left", "right").distinct())
     for side, other in (("left", "right"), ("right", "left")):
-        own = texts.select(F.col("id").alias(side), F.col("text").cast("binary").alias(f"{side}_text"))
+        own = texts.select("id", F.col("text").cast("binary")).toDF(side, f"{side}_text")
         loaded = salted_join(loaded, own, [side], [other], counts=key_counts(pairs, side))
     linked = loaded.mapInArrow(lambda batches: confirm(batches, spec), "left long, right long")
     return stored(linked)

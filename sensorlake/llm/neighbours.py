@@ -78,7 +78,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     has_direction = F.exists("embedding", lambda part: part != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
     # New names for the columns keep two sides that come from one table apart.
-    return usable.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("parts"))
+    return usable.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "parts")
 
 
 def _shape(rows: DataFrame) -> tuple[int, int]:

@@ -45,7 +45,9 @@ class ProjectedIndex:
     smaller distance. `projection` has a row for that coordinate too.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: np.ndarray, leaf_size: int):
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, projection: np.ndarray, leaf_size: int
+    ):
         self._ids, self._vectors, self._projection = ids, vectors, projection
         squares = np.square(vectors).sum(axis=1)
         self._longest = math.sqrt(squares.max())
@@ -61,7 +63,8 @@ class ProjectedIndex:
         Places that stay empty score minus infinity. `quantile` is that of the stopping test.
         """
         lengths = np.linalg.norm(queries, axis=1)
-        points, ceilings = queries @ self._projection[:-1] / lengths[:, None], lengths * self._longest
+        points = queries @ self._projection[:-1] / lengths[:, None]
+        ceilings = lengths * self._longest
         gaps = np.array([self._gaps(points, leaf) for leaf in self._leaves])
         # A query takes its nearest leaf in the first wave, and then twice as many in each.
         waves = np.log2(gaps.argsort(axis=0, kind="stable").argsort(axis=0) + 1).astype(np.int8)

@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.logistic import LinearModel, calibrate, fit_logistic, probability
-from sensorlake.llm.quality_features import metadata_features, metadata_slots, text_features
+from sensorlake.llm.quality_features import (
+    TEXT_FEATURES,
+    metadata_features,
+    metadata_slots,
+    text_features,
+)
 from sensorlake.llm.steps import stored, task_count
 from sensorlake.primitives.relational import spread_if_narrow, union_all
 
@@ -142,7 +147,8 @@ def _confident(
 
     @F.arrow_udf("text double, metadata double")
     def log_odds(*features: pa.Array) -> pa.Array:
-        scores = [classifiers[view].log_odds(_matrix(view, own)) for view, own in zip(VIEWS, features)]
+        matrices = map(_matrix, VIEWS, features)
+        scores = [classifiers[view].log_odds(matrix) for view, matrix in zip(VIEWS, matrices)]
         return pa.StructArray.from_arrays(scores, VIEWS)
 
     scored = stored(pool.select("doc_id", log_odds(*VIEWS).alias("odds")))
@@ -166,8 +172,7 @@ def _confident(
 def _matrix(view: str, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if view == "metadata":
         return metadata_features(column)
-    width = text_features(pa.array([""])).shape[1]
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, width)
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, TEXT_FEATURES)
 
 
 def _log_odds(chance: float) -> float:

@@ -25,6 +25,9 @@ CHARACTER_CLASSES = (
 )
 # Shares count this much unremarkable text too, so that a few words give no extreme values.
 PADDING_WORDS, PADDING_BYTES = 8, 48
+OVERLONG_BYTES = 20
+# Each share of characters or of four kinds of word, its square root, three sizes and the slots.
+TEXT_FEATURES = 2 * (len(CHARACTER_CLASSES) + 4) + 3 + WORD_SLOTS
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -54,7 +57,8 @@ def metadata_features(slots: pa.Array) -> np.ndarray:
 
 def _text_features(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
-    histograms = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
+    each_text = np.split(data, bounds[1:-1])
+    histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
     characters = [histograms[:, list(members)].sum(axis=1) for members in CHARACTER_CLASSES]
 
     words = split_words(pc.ascii_lower(texts))
@@ -65,12 +69,10 @@ def _text_features(texts: pa.Array) -> np.ndarray:
 
     stop_hashes = split_words(pa.array(sorted(STOP_WORDS))).hashes()
     by_word = np.sort(rows << 40 | (hashes >> 24).view(np.int64))
-    kinds_of_word = [
-        count(pc.is_in(hashes, pa.array(stop_hashes)).to_numpy(zero_copy_only=False)),
-        count(~changes(rows, hashes)),
-        count(~changes(by_word)),
-        count(words.ends - words.starts > 20),
-    ]
+    is_stop_word = pc.is_in(hashes, pa.array(stop_hashes)).to_numpy(zero_copy_only=False)
+    repeats_last, repeats_any = ~changes(rows, hashes), ~changes(by_word)
+    is_overlong = words.ends - words.starts > OVERLONG_BYTES
+    kinds_of_word = list(map(count, (is_stop_word, repeats_last, repeats_any, is_overlong)))
     slots = rows * WORD_SLOTS + (hashes % WORD_SLOTS).view(np.int64)
     frequencies = np.bincount(slots, minlength=len(texts) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
 

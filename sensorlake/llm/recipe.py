@@ -1,4 +1,4 @@
-"""The production recipe for a corpus: where its tables lie, how it is mixed and how it is stored."""
+"""The production recipe for a corpus: where its tables lie, and how it is mixed and stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

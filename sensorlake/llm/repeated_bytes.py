@@ -26,7 +26,7 @@ from sensorlake.llm.stretches import Matcher, covered_units, repeated_windows, w
 from sensorlake.llm.suffix_array import adjacent_common_prefixes, suffix_array
 
 LONGEST_WINDOW = 100_000
-RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,9 @@ def remove_repeated_bytes(
     """Remove each byte within a string of `min_length` bytes that also starts anywhere else.
 
     All occurrences go, also those in one document and overlapping ones, and no string crosses the
-    end of a document. Returns `doc_id`, `n_bytes`, the maximal removed `spans` and the `kept` bytes,
-    in which a cut may fall inside a character. A null text is empty, a repeated row repeats its
-    text, rows without an id are left out, and no rows give no rows.
+    end of a document. Returns `doc_id`, `n_bytes`, the maximal removed `spans` and the `kept`
+    bytes, in which a cut may fall inside a character. A null text is empty, a repeated row repeats
+    its text, rows without an id are left out, and no rows give no rows.
     """
     if not 1 <= min_length <= LONGEST_WINDOW:
         raise ValueError(f"The length must be between 1 and {LONGEST_WINDOW} bytes")

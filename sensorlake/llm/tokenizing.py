@@ -51,7 +51,7 @@ class Encoder:
         return pa.array(map(self._known.__getitem__, words), pa.large_binary())
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in a few calls, and tell their ids apart by the bytes they stand for."""
+        """Encode many words in a few calls, and tell their ids apart by the bytes they cover."""
         if not words:
             return
         ids = np.concatenate([self._ids(part) for part in batched(map(bytes.decode, words), 4096)])

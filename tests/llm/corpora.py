@@ -11,7 +11,8 @@ from tests.building import frame
 SYLLABLES = "ba ko ri mu te zé ño ßa ven lo pi dar".split()
 FUNCTION_WORDS = "the of and to in".split()
 # Columns that the operators use for their own purposes.
-CLASHING = "id start size digest anchor matches shard slot keep epoch runs label _salt _range".split()
+CLASHING = "id start size digest anchor matches shard slot keep epoch runs label".split()
+CLASHING += ["_salt", "_range"]
 
 Rows = list[tuple[int | None, str | None]]
 

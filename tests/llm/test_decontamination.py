@@ -39,7 +39,7 @@ def test_block_max_wand_misses_nothing(threshold):
     expected = []
     for number, own in enumerate(dict(weights(entry)) for entry in entries):
         shares = [sum(own.get(term, 0) for term in query) / sum(own.values()) for query in queries]
-        expected += [(query, number, share) for query, share in enumerate(shares) if share >= threshold]
+        expected += [(at, number, share) for at, share in enumerate(shares) if share >= threshold]
 
     index = BlockMaxIndex(np.concatenate(entries), np.array([len(entry) for entry in entries]))
     pairs = np.array([(number, term) for number, query in enumerate(queries) for term in query])

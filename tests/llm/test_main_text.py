@@ -11,6 +11,7 @@ from tests.llm.corpora import prose
 
 FIRST, SECOND, OTHER = prose(1, 90), prose(2, 90), prose(3, 90)
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
+SCRAPS = "< > </ <p <a href= ' <![ <!-- --> &# x article <script>".split()
 PAGES = {
     "marked article": (
         f"""<!DOCTYPE html><title>Site</title><script>var end = "</p>";</script><style>p{{}}</style>
@@ -29,7 +30,8 @@ PAGES = {
     ),
     "layout classes": (
         f"""<body class="sidebar-left"><div class="has-sidebar"><p>{FIRST}</div>
-        <div class="cookie_notice">{OTHER}</div><p hidden>{OTHER}<p style="display: none">{OTHER}""",
+        <div class="cookie_notice">{OTHER}</div><p hidden>{OTHER}
+        <p style="display: none">{OTHER}""",
         [FIRST],
     ),
     "spacing": (
@@ -54,7 +56,7 @@ def test_undecided_blocks_follow_their_nearest_decided_neighbours():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p <a href= ' <![ <!-- --> &# x article <script> ".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 

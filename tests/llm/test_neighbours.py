@@ -34,7 +34,8 @@ def test_recall_over_shards_and_blocks_with_uneven_lengths(spark):
     spec = SearchSpec(shard_components=40_000, block_queries=60, leaf_size=8)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, spec).collect()
     assert len(found) == 150 * 20
-    assert all(row.score == np.cumsum(matrix[row.query_id] * matrix[row.vec_id])[-1] for row in found)
+    for row in found:
+        assert row.score == np.cumsum(matrix[row.query_id] * matrix[row.vec_id])[-1]
     right = sum(row.vec_id in true_neighbours(matrix, row.query_id, 20) for row in found)
     assert right / len(found) >= spec.confidence
 
@@ -46,7 +47,8 @@ def test_the_search_stops_early_among_clusters():
     ids, queries = np.arange(5_000), np.arange(0, 5_000, 50)
     index = ProjectedIndex(ids, matrix, rng.normal(size=(65, 8)), leaf_size=32)
     found, _, verified = index.search(queries, matrix[queries], 10, chi_square_quantile(0.97, 8))
-    right = [len(true_neighbours(matrix, query, 10) & set(own)) for query, own in zip(queries, found)]
+    truths = (true_neighbours(matrix, query, 10) for query in queries)
+    right = [len(truth & set(own)) for truth, own in zip(truths, found)]
     assert np.mean(right) >= 9.7
     assert verified.mean() < 0.1 * len(matrix)
 

@@ -34,7 +34,8 @@ RESULTS = {
 
 
 def write_corpus(folder: str, texts: dict[int, str]) -> str:
-    rows = [(n, text, "en", f"src{n % 3}" if n else None, len(text), 7) for n, text in texts.items()]
+    sources = {n: f"src{n % 3}" for n in texts if n}
+    rows = [(n, text, "en", sources.get(n), len(text), 7) for n, text in texts.items()]
     tables = {
         "documents": rows + rows[:1],
         "labels": [(n, int(n in CLEAN)) for n in texts if n % 3 and n < 200],

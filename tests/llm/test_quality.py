@@ -12,6 +12,7 @@ from tests.llm.corpora import documents, prose, with_odd_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int"
+ODD_LABELS = [(-5, 1), (-2, None), (None, 0), (77, 0), (7, 1), (7, 1)]
 
 
 def accuracy(model, rows, truth) -> float:
@@ -45,7 +46,7 @@ def test_held_out_accuracy_on_the_given_corpus(spark, fleet):
     assert accuracy(model, held_out, F.col("quality") == 1) >= 0.97
 
 
-@pytest.mark.parametrize("verdicts", [[], [(-5, 1), (-2, None), (None, 0), (77, 0), (7, 1), (7, 1)]])
+@pytest.mark.parametrize("verdicts", [[], ODD_LABELS])
 def test_odd_rows_are_all_kept_if_nothing_is_known_to_be_bad(spark, verdicts):
     rows = with_odd_rows([prose(1, 50)])
     nulls = {"lang": "string", "source": "string", "n_chars": "long", "quality_score": "string"}

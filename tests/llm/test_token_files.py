@@ -92,6 +92,7 @@ def test_any_decompressor_reads_a_file_and_checksums_catch_damage():
     # These bytes are altered on purpose.
     reader = FrameReader(io.BytesIO(stored.replace(b"first", b"fjrst").replace(b"note", b"nose")))
     assert reader.frame(2) == b"second"
-    for read in (lambda: reader.frame(0), reader.note, lambda: FrameReader(io.BytesIO(stored[:-1]))):
+    cut_short = io.BytesIO(stored[:-1])
+    for read in (lambda: reader.frame(0), reader.note, lambda: FrameReader(cut_short)):
         with pytest.raises(DamagedFileError):
             read()
