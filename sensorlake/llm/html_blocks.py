@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements of HTML, by what they mean for the text.
@@ -12,6 +13,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+CONTAINER_TAGS = frozenset("article div main section td".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
@@ -38,6 +40,8 @@ FURNITURE_NAMES = frozenset(
     notice pagination popup promo related replies reply share sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+# Words in a class or id that often name the article.
+CONTENT_NAMES = frozenset("article content entry post story".split())
 # A class that starts like this describes the layout or the topic, as in "has-sidebar".
 DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -51,6 +55,9 @@ class Context(NamedTuple):
     furniture: bool = False
     in_main: bool = False
     in_article: bool = False
+    named_content: bool = False
+    # The number of the nearest enclosing container element, or 0 for the page itself.
+    container: int = 0
     heading: bool = False
     link: bool = False
 
@@ -79,6 +86,7 @@ class _BlockSplitter(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [("", Context())]
         self._open_counts = Counter()
+        self._containers = count(1)
         self._pieces: list[tuple[str, Context]] = []
         self._after_break = False
 
@@ -95,7 +103,10 @@ class _BlockSplitter(HTMLParser):
             self._close("a")
         if tag not in VOID_TAGS:
             attributes = {name: value or "" for name, value in attrs}
-            self._open.append((tag, _inside(self._open[-1][1], tag, attributes)))
+            context = _inside(self._open[-1][1], tag, attributes)
+            if tag in CONTAINER_TAGS:
+                context = context._replace(container=next(self._containers))
+            self._open.append((tag, context))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -139,18 +150,22 @@ class _BlockSplitter(HTMLParser):
 def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
     role = attributes.get("role")
     marks = {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
-    unseen = tag in UNSEEN_TAGS
+    unseen, names = tag in UNSEEN_TAGS, set()
     if attributes and tag not in ("html", "body", "main"):
-        marks |= _name_words(attributes) & FURNITURE_NAMES
+        names = _name_words(attributes)
+        marks |= names & FURNITURE_NAMES
         unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
     if outer.in_article:
         # An article's own header holds its title.
         marks.discard("header")
     return Context(
         unseen=outer.unseen or unseen or bool(marks and tag not in BLOCK_TAGS),
-        furniture=outer.furniture or bool(marks),
+        # Whatever encloses the main element only lays out the page, even a form.
+        furniture=(outer.furniture and "main" not in (tag, role)) or bool(marks),
         in_main=outer.in_main or "main" in (tag, role),
         in_article=outer.in_article or "article" in (tag, role),
+        named_content=outer.named_content or bool(names & CONTENT_NAMES),
+        container=outer.container,
         heading=outer.heading or tag in HEADING_TAGS,
         link=outer.link or (tag == "a" and "href" in attributes),
     )

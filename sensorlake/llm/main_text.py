@@ -5,12 +5,14 @@ second gives the blocks that stayed undecided the label of their nearest decided
 
 Markup adds evidence. Menus, adverts, comments and the like are bad however well they read, and so
 is everything outside a marked article. Within one, a block without stop words is only undecided,
-and the article's edges count as good neighbours.
+and the article's edges count as good neighbours. Elsewhere, a neighbour in the same container
+element is nearer than one outside it.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,6 +68,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     main = [block for block in content if block.context.in_main]
     good = (
         _good_blocks(article, rules, marked=True)
+        or _good_blocks(_named_content(main or content, rules), rules, marked=True)
         or _good_blocks(main, rules, marked=True)
         or _good_blocks(blocks, rules, marked=False)
     )
@@ -116,11 +119,20 @@ def inherit(labels: list[Label], edge: Label) -> list[bool]:
     return list(map(stays, labels, decided, on_both_sides({Label.SHORT})))
 
 
+def _named_content(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks whose class or id calls them content, unless most good text lies elsewhere."""
+    good = (block for block in blocks if classify(block, rules, marked=False) is Label.GOOD)
+    lead = sum(len(block.text) * (1 if block.context.named_content else -1) for block in good)
+    return [block for block in blocks if block.context.named_content] if lead >= 0 else []
+
+
 def _good_blocks(blocks: list[Block], rules: BlockRules, marked: bool) -> list[Block]:
     labels = [classify(block, rules, marked) for block in blocks]
     kept = inherit(labels, Label.GOOD if marked else Label.BAD)
-    # A heading belongs to the text that follows it.
-    for place in reversed(range(len(blocks) - 1)):
-        if blocks[place].context.heading and labels[place] is not Label.BAD:
-            kept[place] |= kept[place + 1]
-    return [block for block, stays in zip(blocks, kept) if stays]
+    places = range(len(blocks))
+    for neighbour, place in [*pairwise(places), *pairwise(reversed(places))]:
+        own, other = blocks[place].context, blocks[neighbour].context
+        belongs_to_it = 0 < own.container == other.container or (own.heading and place < neighbour)
+        if belongs_to_it and labels[place] is not Label.BAD:
+            kept[place] |= kept[neighbour]
+    return list(compress(blocks, kept))

@@ -28,6 +28,16 @@ PAGES = {
         <div>Posted at noon</div><div><a href="/more">{OTHER}</a></div><div>&#169; {OTHER}</div>""",
         ["A title", FIRST, "Between.", SECOND],
     ),
+    "shared container": (
+        f"<div>Buy now</div><div><p>Lead.<p>{FIRST}<ul><li>Last.</ul></div><div>Imprint</div>",
+        ["Lead.", FIRST, "Last."],
+    ),
+    "named content": (
+        '<div>Buy now</div><div class="entry-content"><p>Very.<div>Short.</div></div>',
+        ["Very.", "Short."],
+    ),
+    "misleading name": (f'<div class="post-date">Monday</div><div>{FIRST}</div>', [FIRST]),
+    "page in a form": (f"<form><div>{OTHER}</div><main>{FIRST}</main></form>", [FIRST]),
     "layout classes": (
         f"""<body class="sidebar-left"><div class="has-sidebar"><p>{FIRST}</div>
         <div class="cookie_notice">{OTHER}</div><p hidden>{OTHER}
