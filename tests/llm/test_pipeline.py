@@ -1,12 +1,14 @@
 """Each stage of the pipeline removes what was planted for it, and the queries cover all rows."""
 
+import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from sensorlake.llm import queries
+from sensorlake.llm import queries, queries_sql
 from sensorlake.llm.steps import stored
 from tests.building import deliver
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import edited, prose
 
 SCHEMAS = {
@@ -57,6 +59,10 @@ def test_query(spark, results, fleet, case):
     result = results[case].result()
     assert result.column_names[: len(columns.split())] == columns.split()
     assert len(result) == spark.read.parquet(f"{fleet}/{table}.parquet").count()
+    if sql := getattr(queries_sql, case.upper(), None):
+        with duckdb.connect() as connection:
+            connection.sql(f"CREATE VIEW documents AS FROM '{fleet}/documents.parquet'")
+            assert_same_rows(result, connection.sql(sql).to_arrow_table())
 
 
 def test_each_stage_takes_effect(spark, at, tokenizer_file):
