@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.projected_search import ProjectedIndex, chi_square_quantile
 from sensorlake.llm.steps import task_count
 
+QUERIES_PER_STEP = 2_048
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -28,7 +29,7 @@ class SearchSpec:
     confidence: float = 0.97
     leaf_size: int = 64
     shard_components: int = 1 << 20
-    block_queries: int = 1024
+    block_queries: int = 16_384
     seed: int = 0
 
 
@@ -54,7 +55,11 @@ def nearest_neighbours(
         if not len(shard) or not len(block):
             return FOUND.empty_table()
         index = ProjectedIndex(*_matrix(shard, size), projection, spec.leaf_size)
-        query_ids, points = _matrix(block, size)
+        steps = range(0, len(block), QUERIES_PER_STEP)
+        return pa.concat_tables(answer(index, block.slice(at, QUERIES_PER_STEP)) for at in steps)
+
+    def answer(index: ProjectedIndex, asking: pa.Table) -> pa.Table:
+        query_ids, points = _matrix(asking, size)
         ids, scores, _ = index.search(query_ids, points, k, quantile)
         rows, places = np.nonzero(scores > -np.inf)
         return pa.table([query_ids[rows], ids[rows, places], scores[rows, places]], schema=FOUND)
