@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return those documents' own columns, whatever they are. A row without a `doc_id`
 goes at the second stage, and a repeated row stays once from there on.
+
+Run it as `spark-submit --conf spark.checkpoint.dir=<shared> corpus_pipeline.py <corpus> <tokens>`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.decontamination import find_leaks, split_items
@@ -15,6 +19,9 @@ from sensorlake.llm.quality import co_train
 from sensorlake.llm.recipe import MIXING_LEVELS, read_table, stored_token_digests, with_domain
 from sensorlake.llm.steps import stored
 from sensorlake.primitives.relational import spread_if_narrow
+from sensorlake.session import build_session
+
+TOKEN_FOLDER = "spark.sensorlake.tokenFolder"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +51,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store the documents as token files, and report each one as it reads back.
 
-    The files go to the folder in the setting `spark.sensorlake.tokenFolder`, or else to scratch.
+    The files go to the folder in the setting `TOKEN_FOLDER`, or else to scratch.
     """
-    return stored_token_digests(docs, spark.conf.get("spark.sensorlake.tokenFolder", None))
+    return stored_token_digests(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -66,6 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Prepare the corpus that the command line names, and say how much was stored."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline", settings={TOKEN_FOLDER: options.tokens})
+    run(spark, options.corpus).agg({"doc_id": "count", "n_tokens": "sum"}).show()
+
+
 def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = stored(listed.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+
+if __name__ == "__main__":
+    main()
