@@ -125,6 +125,6 @@ class SilverJob:
         self.write(self.ledger, unrecorded, all_new=True)
         raised = batch_alerts(batch_anomaly_counts(keys, earlier))
         self.write(self.alerts, raised)
-        if self.alert_topic:
+        if self.alert_topic and not raised.isEmpty():
             self.send(raised.withColumn("taken_batch_id", F.lit(last_batch)))
         self._may_be_replay = False
