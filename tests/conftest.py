@@ -20,9 +20,6 @@ TEST_SETTINGS = {
     # The comparisons on the whole fleet turn this back on.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.shuffle.partitions": "3",
-    # Checksum files would more than double the cost of every small write.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # Results must be in UTC whatever the session's zone, and whole across Arrow batches.
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
