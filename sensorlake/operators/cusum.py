@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.functions.values import is_finite
 from sensorlake.operators.cusum_walk import Walk, leave
 from sensorlake.operators.outliers import z_score
 from sensorlake.operators.series import POINT_COLUMNS, per_series
@@ -33,6 +34,8 @@ def shift_alarms(
             lowest=F.min(value),
             highest=F.max(value),
         ).where((F.col("points") >= min_points) & (F.col("lowest") < F.col("highest")))
+        # Sums run through many series at once, so one whose spread overflows must not take part.
+        scored = scored.where(is_finite("mean") & is_finite("std") & (F.col("std") > 0))
         z = z_score("mean", "std").alias("z")
         scored = scored.with_rows(scored.rows.select(*scored.task_keys, "event_ts", "value", z))
         if isinstance(scored, SlicedGroups):

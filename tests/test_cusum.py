@@ -48,6 +48,13 @@ def test_a_summary_gives_the_exit_for_any_entry(scores, entry):
     assert leave(summary, np.array(entry)).tolist() == step_by_step(scores, *entry)[1]
 
 
+def test_a_series_of_absurd_values_disturbs_no_other(spark):
+    steps = [reading(step, step // 20, device) for step in range(40) for device in "az"]
+    absurd = [reading(step, (-1) ** step * 1.7e308, "m") for step in range(40)]
+    expected = shift_alarms(silver(spark, steps))
+    assert_same_rows(shift_alarms(silver(spark, steps + absurd)), expected)
+
+
 def test_a_flat_step_takes_no_more_jobs_in_many_slices_than_in_few(spark, small_tasks):
     def jobs_for(points: int) -> int:
         values = [20.0] * (points // 2) + [21.0] * (points // 2)
