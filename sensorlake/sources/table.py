@@ -150,7 +150,8 @@ class Table:
         if covering is None or not self.has_data():
             self._overwrite_partitions(self._balanced(rows))
             return
-        before = materialize(self._existing(covering))
+        covered = materialize(covering.select(*self.partition_by).distinct())
+        before = materialize(self._existing(covered))
         self._overwrite_partitions(self._balanced(rows))
         # A file that outlived the overwrite marks a partition that got no new rows.
         self._empty(before.join(self.partitions(before), "file", "left_semi"))
@@ -248,8 +249,7 @@ class Table:
             return empty_frame(self.spark, self._layout)
         return self.spark.read.schema(self._layout).parquet(f"{stage}/covered")
 
-    def _existing(self, named_by: DataFrame) -> DataFrame:
-        wanted = named_by.select(*self.partition_by).distinct()
+    def _existing(self, wanted: DataFrame) -> DataFrame:
         return join_on(self.partitions(wanted), wanted, self.partition_by, "left_semi")
 
     def _empty(self, partitions: DataFrame) -> None:
