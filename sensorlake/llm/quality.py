@@ -5,7 +5,7 @@ unlabelled document, and each one's most confident verdicts become training labe
 Both are calibrated on held-out true labels, so a view that knows little is seldom confident and
 teaches little. The final score adds their evidence, as befits independent views.
 
-Features and scores are computed by the executors. The driver fits on a sample whose size the
+Features and scores are computed by the executors. Only the fitting is local, on a sample that the
 settings bound: `max_labels` rows, and `pseudo_labels` more per view and round.
 """
 
@@ -26,7 +26,7 @@ from sensorlake.llm.quality_features import (
     metadata_slots,
     text_features,
 )
-from sensorlake.llm.steps import stored, task_count
+from sensorlake.llm.steps import first_rows, stored
 from sensorlake.primitives.relational import spread_if_narrow, union_all
 
 VIEWS = ("text", "metadata")
@@ -152,16 +152,12 @@ def _confident(
         return pa.StructArray.from_arrays(scores, VIEWS)
 
     scored = stored(pool.select("doc_id", log_odds(*VIEWS).alias("odds")))
-    scored = scored.coalesce(task_count(pool.sparkSession))
 
     def surest(view: str, label: int, share: float) -> DataFrame:
         certainty = F.col("odds")[view] * (1 if label else -1)
-        return (
-            scored.where(certainty >= _log_odds(spec.confidence))
-            .orderBy(certainty.desc(), "doc_id")
-            .limit(math.ceil(spec.pseudo_labels * share))
-            .select("doc_id", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
-        )
+        sure = scored.where(certainty >= _log_odds(spec.confidence))
+        sure = first_rows(sure, math.ceil(spec.pseudo_labels * share), certainty.desc(), "doc_id")
+        return sure.select("doc_id", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
 
     classes = (1, good_share), (0, 1 - good_share)
     chosen = union_all(surest(view, label, share) for view in VIEWS for label, share in classes)

@@ -11,6 +11,7 @@ from sensorlake.primitives.scratch import scratch_folder
 # Any key beyond this many of the heaviest holds less than a 2,000th of the rows.
 SALTED_KEYS = 2_000
 ROWS_PER_SALT = 64
+RANKING_TASKS = 512
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +49,11 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first rows in a unique order. Each task hands in its own, so the tasks are kept few."""
+    return rows.coalesce(RANKING_TASKS).orderBy(*order).limit(count)
+
+
 def key_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """The number of rows of each key, as `salted_join` takes it."""
     return rows.groupBy(*keys).agg(F.count("*").alias("matches"))
@@ -67,13 +73,9 @@ def salted_join(
     of those tasks gets a copy of the table's rows. Only the list of these keys is broadcast.
     """
     salts = F.least(F.ceil(F.col("matches") / ROWS_PER_SALT), F.lit(task_count(rows.sparkSession)))
-    heaviest = F.broadcast(
-        (table if counts is None else counts)
-        .where(F.col("matches") > ROWS_PER_SALT)
-        .orderBy(F.desc("matches"), *keys)
-        .limit(SALTED_KEYS)
-        .select(*keys, salts.cast("int").alias("_salts"))
-    )
+    heavy = (table if counts is None else counts).where(F.col("matches") > ROWS_PER_SALT)
+    heaviest = first_rows(heavy, SALTED_KEYS, F.desc("matches"), *keys)
+    heaviest = F.broadcast(heaviest.select(*keys, salts.cast("int").alias("_salts")))
     count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
