@@ -78,6 +78,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, spec: LeakSpec = LeakSpec
         .withColumn("shard", F.floor((F.sum(size).over(in_order) - size) / spec.max_index_bytes))
     )
     spark, texts = documents.sparkSession, spread_if_narrow(identified_texts(documents))
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
 
     def scan(shard: int) -> DataFrame:
         finder = _LeakFinder(items.where(F.col("shard") == shard).toArrow(), spec)

@@ -78,7 +78,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case, for matching that ignores formatting."""
-    data, bounds = _spaced(pc.utf8_lower(texts))
+    data, bounds = _spaced(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
     inside = (data >= 0x80) | between(data, "a", "z") | between(data, "0", "9")
     # Beyond ASCII: Latin-1 signs (U+0080-00BF), general (U+2000-207F) and CJK (U+3000-303F) marks.
     latin = np.flatnonzero(data == 0xC2)

@@ -52,7 +52,7 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, index_byte
     whole = [f"{question} {answer}" for _, question, answer in ITEMS]
     planted = [
         whole[0],
-        whole[1].replace("b", "B").replace(" ", " —\n"),
+        whole[1].upper().replace(" ", " —\n"),
         edited(whole[2], 15),
         ITEMS[3][1],
         ITEMS[20][1],
