@@ -11,11 +11,11 @@ from sensorlake.primitives.scratch import scratch_folder
 END_OF_DOCUMENT = 2
 # The sources of each domain. Any other source, or none, belongs to the web.
 DOMAIN_SOURCES = {
-    "reference": ["src1", "src2", "src3", "src4"],
+    "books": ["src1", "src2", "src3", "src4"],
     "news": ["src5", "src6", "src7", "src8", "src9"],
 }
 MIXING_LEVELS = (
-    Level("domain", {"web": 0.5, "reference": 0.25, "news": 0.25}),
+    Level("domain", {"web": 0.5, "books": 0.25, "news": 0.25}),
     Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, default_weight=0.05),
     Level("source"),
 )

@@ -49,7 +49,9 @@ class SuffixMatcher(Matcher):
         self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        return byte_strings(data[ranges(bounds[rows] + starts, sizes)], bounds_of(sizes))
+        firsts = bounds[rows] + starts
+        parts = map(slice, firsts.tolist(), (firsts + sizes).tolist())
+        return pa.array([data[part].tobytes() for part in parts], pa.binary())
 
     def classes(self, texts: pa.Array, copies: np.ndarray) -> np.ndarray:
         data, bounds = flat_bytes(texts)
