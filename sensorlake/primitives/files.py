@@ -7,7 +7,7 @@ from sensorlake.errors import MissingInputError
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
