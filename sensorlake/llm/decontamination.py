@@ -67,7 +67,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, spec: LeakSpec = LeakSpec
 
     Items have `item_id`, `question` and `answer`. Case, punctuation and spacing are ignored. A part
     without words has a null overlap, and an item or document without words matches nothing.
-    Repeated items count once and repeated documents each. Documents without an id are left out.
+    Texts of any length are searched whole. Repeated items count once and repeated documents each.
+    Documents without an id are left out, other columns are ignored, and no rows give no rows.
     """
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
     size = F.octet_length("question") + F.octet_length("answer") + 1
@@ -82,15 +83,18 @@ def find_leaks(documents: DataFrame, items: DataFrame, spec: LeakSpec = LeakSpec
 
     def scan(shard: int) -> DataFrame:
         finder = _LeakFinder(items.where(F.col("shard") == shard).toArrow(), spec)
-        return texts.mapInArrow(finder.find, MATCH_SCHEMA)
+        return stored(texts.mapInArrow(finder.find, MATCH_SCHEMA))
 
     scans = [scan(shard) for shard in partition_values(items, "shard")]
     return union_all([empty_frame(spark, MATCH_SCHEMA), *scans])
 
 
 def flag_leaks(documents: DataFrame, items: DataFrame, spec: LeakSpec = LeakSpec()) -> DataFrame:
-    """Each document with an id, whether it is `contaminated`, and its most complete leak if so."""
-    leaks = stored(find_leaks(documents, items, spec))
+    """Each document with an id, whether it is `contaminated`, and its most complete leak if so.
+
+    Among equally complete leaks, that of the smallest `item_id` is given.
+    """
+    leaks = find_leaks(documents, items, spec)
     details = F.struct(*leaks.drop("doc_id").columns)
     worst = F.min_by(details, F.struct(-F.col("overlap"), "item_id")).alias("leak")
     return (

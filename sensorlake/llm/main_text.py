@@ -47,8 +47,9 @@ class BlockRules:
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Replace `html` with `text`: the page's good blocks in order, one to a line.
 
-    Every row gives one row, without a shuffle. Null or empty HTML and pages without main text give
-    the empty string. Other columns pass through, but one named `text` is replaced.
+    Every row gives one row, repeated ones too, without a shuffle. Pages of any length are read
+    whole. Null or empty HTML and pages without main text give the empty string. Other columns pass
+    through, but one named `text` is replaced.
     """
 
     @F.arrow_udf("string")

@@ -55,7 +55,8 @@ def draw_mixture(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     `tokens` counts a document's tokens and defaults to its words. Only the last document of a leaf
     can have fewer `tokens_used` than `n_tokens`, so they add up to the leaf's budget exactly. The
     draw depends on the seed and the ids, not on the partitioning. Documents without an id or
-    without tokens are never drawn, repeated rows each count, and no rows give no rows.
+    without tokens are never drawn, and one that is longer than a whole budget is used in part.
+    Repeated rows each count, other columns are ignored, and no rows give no rows.
     """
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     sized = documents.select("doc_id", *mixture.path, tokens.cast("long").alias("n_tokens"))

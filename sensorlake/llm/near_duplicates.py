@@ -24,8 +24,9 @@ def near_duplicate_groups(documents: DataFrame, spec: MinHashSpec = MinHashSpec(
     `component_id` is the smallest id that a chain of links reaches, and that document is kept.
     Only A to Z are lower-cased. Every link is confirmed on the full sets; by default one at the
     threshold is missed with a chance below one in a million. A null text or one without words is
-    linked with nothing. Repeated rows give repeated results, rows without an id are left out, and
-    no rows give no rows.
+    linked with nothing, and long texts count whole. Rows that share an id share a group, whose
+    links are confirmed on the greatest of their texts. Rows without an id are left out, other
+    columns are ignored, and no rows give no rows.
     """
     texts = spread_if_narrow(identified_texts(documents))
     sketches = stored(texts.mapInArrow(lambda batches: sketch(batches, spec), SKETCH_SCHEMA))
@@ -38,7 +39,7 @@ def near_duplicate_groups(documents: DataFrame, spec: MinHashSpec = MinHashSpec(
     )
     seats = _bucket_seats(distinct)
     involved = texts.withColumnRenamed("doc_id", "id").join(seats.select("id").distinct(), "id")
-    involved = stored(involved.dropDuplicates(["id"]))
+    involved = stored(involved.groupBy("id").agg(F.max("text").alias("text")))
 
     with_pivots = seats.where(F.col("id") != F.col("pivot")).select("pivot", "id")
     groups = connected_components(_confirmed(with_pivots, involved, spec))

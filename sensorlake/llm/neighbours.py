@@ -41,7 +41,7 @@ def nearest_neighbours(
     Both inputs have `vec_id` and `embedding`. A query never finds its own id, and ties go to the
     smaller id. Rows without an id take no part, nor do vectors that are null, zero or hold a null
     or non-finite component. Shorter vectors count as padded with zeros. Repeated queries count
-    once and repeated vectors each. Without vectors or queries there are no rows.
+    once and repeated vectors each. Other columns are ignored, and an empty input gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries).distinct()
     (vector_count, vector_size), (query_count, query_size) = _shape(vectors), _shape(queries)

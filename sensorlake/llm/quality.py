@@ -59,8 +59,9 @@ class QualityModel:
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add `text_score`, `metadata_score`, their combined `quality_score`, and `keep`.
 
-        Every row is scored alone and without a shuffle. A null text counts as empty and null
-        metadata as a value of its own. Columns that have the names of the new ones are replaced.
+        Every row is scored alone, on its whole text and without a shuffle. A null text counts as
+        empty and null metadata as a value of its own. A score on the threshold is kept. Columns
+        that have the names of the new ones are replaced.
         """
         parts = {f"{name}_score": F.col("quality_score")[name] for name in (*VIEWS, "quality")}
         scored = documents.withColumn("quality_score", self._chances(documents)).withColumns(parts)

@@ -35,7 +35,8 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
 
     A document's size is its UTF-8 bytes plus one. A null text equals the empty text, repeated rows
     each get a slot, and rows without an id are left out. Shards are filled from the first, so the
-    last ones stay empty if one group of copies outweighs an even share. No rows give no rows.
+    last ones stay empty if a long text or a group of copies outweighs an even share. Other columns
+    are ignored, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -35,9 +35,10 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole text, end it with `end_id`, and store all in ascending `doc_id` order.
 
-    A null or empty text is `end_id` alone. Repeated rows are each stored, rows without an id are
-    left out, and invalid UTF-8 is read as U+FFFD. Returns the manifest, which has no rows for an
-    empty corpus. A folder that already has a manifest is refused.
+    A null or empty text is `end_id` alone. Rows that share an id are each stored, in the order of
+    their texts. Rows without an id are left out, other columns are ignored, and invalid UTF-8 is
+    read as U+FFFD. Returns the manifest, which has no rows for an empty corpus. A folder that
+    already has a manifest is refused.
     """
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/manifest"):

@@ -1,7 +1,10 @@
 """Each stage of the pipeline removes what was planted for it, and the queries cover all rows."""
 
+from collections import Counter
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
@@ -9,7 +12,7 @@ from sensorlake.llm import queries, queries_sql
 from sensorlake.llm.steps import stored
 from tests.building import deliver
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import documents, edited, prose, with_odd_rows
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long, domain int",
@@ -33,6 +36,15 @@ RESULTS = {
     "minhash_near_dedup": ("documents", "doc_id n_shingles component_id kept"),
     "co_trained_quality": ("documents", "doc_id keep quality_score"),
 }
+ODD_ROWS = with_odd_rows([])
+IDS = [doc_id for doc_id, _ in ODD_ROWS]
+# The ids that each stage keeps of those rows, if no document has a label.
+ODD_SURVIVORS = {
+    "quality_filter": IDS,
+    "near_dedup": set(IDS) - {None, IDS[5]},
+    "decontamination": IDS,
+    "token_output": IDS[:-1],
+}
 
 
 def write_corpus(folder: str, texts: dict[int, str]) -> str:
@@ -49,8 +61,16 @@ def write_corpus(folder: str, texts: dict[int, str]) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(side_by_side, fleet, tokenizer_file):
-    return side_by_side(lambda session, case: getattr(queries, case)(session, fleet).toArrow())
+def results(side_by_side, fleet, tokenizer_file, tmp_path_factory):
+    def run(session, case):
+        if case in RESULTS:
+            return getattr(queries, case)(session, fleet).toArrow()
+        nulls = dict.fromkeys(["lang", "source", "n_chars"], F.lit(None).cast("string"))
+        docs = documents(session, ODD_ROWS).withColumns(nulls)
+        return docs.columns, dict(corpus_pipeline.STAGES)[case](session, docs, bare).toArrow()
+
+    bare = write_corpus(str(tmp_path_factory.mktemp("bare")), {})
+    return side_by_side(run)
 
 
 @pytest.mark.parametrize("case", RESULTS)
@@ -65,6 +85,17 @@ def test_query(spark, results, fleet, case):
             assert_same_rows(result, connection.sql(sql).to_arrow_table())
 
 
+@pytest.mark.parametrize("case", dict(corpus_pipeline.STAGES))
+def test_a_stage_on_odd_rows(results, case):
+    columns, result = results[case].result()
+    assert case == "token_output" or result.column_names == columns
+    kept = result["doc_id"].to_pylist()
+    if case == "source_mixing":
+        assert IDS[7] in kept and not {None, *IDS[:4]} & set(kept)
+    else:
+        assert Counter(kept) == Counter(ODD_SURVIVORS[case])
+
+
 def test_each_stage_takes_effect(spark, at, tokenizer_file):
     folder = write_corpus(at("corpus"), CLEAN | JUNK | COPIES | LEAKED)
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")
