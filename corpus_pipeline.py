@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return those documents' own columns, whatever they are. A row without a `doc_id`
-goes at the second stage, and a repeated row stays once from there on.
+All but the last return those documents' own columns, whatever they are. Texts of any length are
+taken whole, and an empty table passes through every stage.
 
 Run it as `spark-submit --conf spark.checkpoint.dir=<shared> corpus_pipeline.py <corpus> <tokens>`.
 """
@@ -25,25 +25,34 @@ TOKEN_FOLDER = "spark.sensorlake.tokenFolder"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, co-trained on them and on `labels`, accepts."""
+    """Keep the documents that a classifier, co-trained on them and on `labels`, accepts.
+
+    Each row is judged alone, a null text as an empty one.
+    """
     model = co_train(docs, read_table(spark, sf_dir, "labels"))
     return model.accepted(spread_if_narrow(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Documents without words all stay. Of rows that share an id one stays, and rows without one go.
+    """
     groups = near_duplicate_groups(docs, MinHashSpec(shingle_words=5, percent=80))
     return _by_id(docs, groups.where("kept"), "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of `benchmark`."""
+    """Keep the documents that hold no item of `benchmark`, and those without a text or an id."""
     items = split_items(read_table(spark, sf_dir, "benchmark"))
     return _by_id(docs, find_leaks(docs, items), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep 80% of the words, drawn to the target weights. Documents stay whole and appear once."""
+    """Keep 80% of the words, drawn to the target weights. Documents stay whole and appear once.
+
+    A null language or source is one of its own. Documents without words or an id go.
+    """
     mixture = Mixture(MIXING_LEVELS, corpus_share=0.8, max_epochs=1)
     return _by_id(docs, draw_mixture(with_domain(docs), mixture), "left_semi")
 
@@ -51,7 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store the documents as token files, and report each one as it reads back.
 
-    The files go to the folder in the setting `TOKEN_FOLDER`, or else to scratch.
+    The files go to the folder in the setting `TOKEN_FOLDER`, or else to scratch. A null text is
+    stored as an empty one, repeated rows are each stored, and rows without an id are not.
     """
     return stored_token_digests(docs, spark.conf.get(TOKEN_FOLDER, None))
 
