@@ -92,7 +92,7 @@ def remove_repeated_phrases(
                 }
             )
 
-    repeats = repeated_windows(documents, PhraseMatcher(window, max_anchor_words))
+    repeats = repeated_windows(documents, PhraseMatcher(window, max_anchor_words), trace=True)
     return (
         with_runs(documents, repeats.where(F.col("first_doc") < F.col("doc_id")))
         .mapInArrow(remove, "doc_id long, n_words long, n_removed long, text binary")

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,15 +58,16 @@ class Matcher(ABC):
         """A number for each window of each text in turn, the same just for equal windows."""
 
 
-def repeated_windows(documents: DataFrame, matcher: Matcher) -> DataFrame:
+def repeated_windows(documents: DataFrame, matcher: Matcher, trace: bool = False) -> DataFrame:
     """Runs of windows that also start elsewhere: `doc_id`, `start`, `windows` and `first_doc`.
 
-    `first_doc` is the smallest id among the documents that hold the window, this one included.
+    With `trace`, `first_doc` is the smallest id among the documents that hold the window, this one
+    included. Otherwise it is 0, which gives fewer and longer runs.
     """
     texts = spread_if_narrow(identified_texts(documents)).select(
         F.col("doc_id").alias("id"),
         F.lit(1).cast("long").alias("copies"),
-        F.col("doc_id").alias("first_doc"),
+        (F.col("doc_id") if trace else F.lit(0).cast("long")).alias("first_doc"),
         F.col("text").cast("binary"),
     )
     return _repeats(texts, matcher, matcher.anchor_width).withColumnRenamed("id", "doc_id")
@@ -102,14 +103,25 @@ def _repeats(texts: DataFrame, matcher: Matcher, width: int) -> DataFrame:
     if not crowded.isEmpty():
         parts = crowded.select(F.struct(*CONTENT).alias("id"), "copies", "first_doc", "text")
         finer = _repeats(parts, matcher, matcher.window - (matcher.window - width) // SHORTENING)
-        finer = finer.select("id.*", F.col("start").alias("offset"), "windows", "first_doc")
-        found = found.unionByName(stored(finer))
+        found = found.unionByName(stored(_rejoined(finer)))
     places = candidates.select("id", "start", *CONTENT)
     return salted_join(places, found, CONTENT, ["id", "start"], counts=excerpts).select(
         "id", (F.col("start") + F.col("offset")).alias("start"), "windows", "first_doc"
     )
 
 
+def _rejoined(finer: DataFrame) -> DataFrame:
+    """The runs found in the parts of stretches, as longest runs of the stretches themselves."""
+    in_order = Window.partitionBy("id", "first_doc").orderBy("start")
+    passed_over = F.col("start") + F.col("windows") - F.sum("windows").over(in_order)
+    return (
+        finer.withColumn("run", passed_over)
+        .groupBy("id", "first_doc", "run")
+        .agg(F.min("start").alias("offset"), F.sum("windows").cast("int").alias("windows"))
+        .select("id.*", "offset", "windows", "first_doc")
+    )
+
+
 def _candidates(texts: DataFrame, matcher: Matcher, width: int) -> DataFrame:
     """The stretches whose anchor occurs more than once, and whether it is `crowded`."""
     schema = StructType([texts.schema["id"], *StructType.fromDDL(STRETCH_SCHEMA)])
