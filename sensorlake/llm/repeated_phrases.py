@@ -18,7 +18,7 @@ from sensorlake.llm.arrays import Batches, chunks, gram_hashes, ranges
 from sensorlake.llm.stretches import Matcher, covered_units, repeated_windows, with_runs
 from sensorlake.llm.words import Words, split_words
 
-MAX_ANCHOR_WORDS = 1 << 18
+MAX_ANCHOR_WORDS = 1 << 15
 # An automaton searches a state's edges one by one, so each word is spelt as two letters from
 # small alphabets. The alphabets are disjoint, and so a match can only begin where a word does.
 FIRST_LETTERS = 48

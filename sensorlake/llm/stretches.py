@@ -41,7 +41,7 @@ class Matcher(ABC):
     window: int
     anchor_width: int
     block_bytes = 1 << 17
-    max_anchor_units = 1 << 20
+    max_anchor_units = 1 << 16
 
     @abstractmethod
     def grams(self, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
