@@ -22,7 +22,7 @@ from sensorlake.llm.arrays import (
     gram_hashes,
     ranges,
 )
-from sensorlake.llm.stretches import Matcher, covered_units, repeated_windows, with_runs
+from sensorlake.llm.stretches import Matcher, covered_units, with_repeats
 from sensorlake.llm.suffix_array import adjacent_common_prefixes, suffix_array
 
 LONGEST_WINDOW = 100_000
@@ -68,8 +68,9 @@ def remove_repeated_bytes(
 
     All occurrences go, also those in one document and overlapping ones, and no string crosses the
     end of a document. Returns `doc_id`, `n_bytes`, the maximal removed `spans` and the `kept`
-    bytes, in which a cut may fall inside a character. A null text is empty, a repeated row repeats
-    its text, rows without an id are left out, and no rows give no rows.
+    bytes, in which a cut may fall inside a character. Texts of any length are taken whole and null
+    is empty. Rows that share an id are separate documents, and rows without one are left out.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= min_length <= LONGEST_WINDOW:
         raise ValueError(f"The length must be between 1 and {LONGEST_WINDOW} bytes")
@@ -96,5 +97,5 @@ def remove_repeated_bytes(
                 }
             )
 
-    repeats = repeated_windows(documents, SuffixMatcher(min_length, max_anchor_bytes))
-    return with_runs(documents, repeats).mapInArrow(remove, RESULT_SCHEMA)
+    matcher = SuffixMatcher(min_length, max_anchor_bytes)
+    return with_repeats(documents, matcher).mapInArrow(remove, RESULT_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import Batches, chunks, gram_hashes, ranges
-from sensorlake.llm.stretches import Matcher, covered_units, repeated_windows, with_runs
+from sensorlake.llm.stretches import Matcher, covered_units, with_repeats
 from sensorlake.llm.words import Words, split_words
 
 MAX_ANCHOR_WORDS = 1 << 15
@@ -72,8 +72,9 @@ def remove_repeated_phrases(
 
     Words are separated by ASCII white space and compared unchanged. A passage stays in its first
     document, however often it stands there. Returns `doc_id`, `n_words`, `n_removed` and as `text`
-    the other words, joined by single spaces. A null text has no words, repeated rows give repeated
-    results, rows without an id are left out, and no rows give no rows.
+    the other words, joined by single spaces. Texts of any length are taken whole and null has no
+    words. Rows that share an id remove nothing from each other, and rows without one are left out.
+    Other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -92,9 +93,8 @@ def remove_repeated_phrases(
                 }
             )
 
-    repeats = repeated_windows(documents, PhraseMatcher(window, max_anchor_words), trace=True)
     return (
-        with_runs(documents, repeats.where(F.col("first_doc") < F.col("doc_id")))
+        with_repeats(documents, PhraseMatcher(window, max_anchor_words), earlier_only=True)
         .mapInArrow(remove, "doc_id long, n_words long, n_removed long, text binary")
         .withColumn("text", F.col("text").cast("string"))
     )

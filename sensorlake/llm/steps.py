@@ -1,12 +1,13 @@
 """Spark steps that the operators share. None of them lets one key fill one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.primitives.relational import join_on
-from sensorlake.primitives.scratch import scratch_folder
+from sensorlake.primitives.scratch import scratch_folder, scratch_scope
 
 # Any key beyond this many of the heaviest holds less than a 2,000th of the rows.
 SALTED_KEYS = 2_000
@@ -42,6 +43,18 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stores_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have the result of a step on some rows `stored`, and its own scratch tables removed."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return stored(step(rows, *arguments, **options), folder)
+
+    return run
+
+
 def identified_texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text` alone. A null text becomes empty, and rows without an id are left out."""
     return documents.where(F.col("doc_id").isNotNull()).select(

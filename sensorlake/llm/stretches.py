@@ -21,9 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.llm.arrays import Batches, changes, chunks, owners_of, ranges, run_starts, sliding
-from sensorlake.llm.steps import identified_texts, salted_join, stored
+from sensorlake.llm.steps import (
+    identified_texts,
+    key_counts,
+    salted_join,
+    stored,
+    stores_its_result,
+)
 from sensorlake.primitives.relational import spread_if_narrow, spread_over_cores
-from sensorlake.primitives.scratch import scratch_folder, scratch_scope
 
 CONTENT = ["anchor", "digest"]
 STRETCH_SCHEMA = """copies long, first_doc long, start int, windows int, anchor long, digest long,
@@ -58,26 +63,26 @@ class Matcher(ABC):
         """A number for each window of each text in turn, the same just for equal windows."""
 
 
-def repeated_windows(documents: DataFrame, matcher: Matcher, trace: bool = False) -> DataFrame:
-    """Runs of windows that also start elsewhere: `doc_id`, `start`, `windows` and `first_doc`.
+def with_repeats(documents: DataFrame, matcher: Matcher, earlier_only: bool = False) -> DataFrame:
+    """Each document's `doc_id`, its `text` as bytes, and its `runs` of repeated windows or null.
 
-    With `trace`, `first_doc` is the smallest id among the documents that hold the window, this one
-    included. Otherwise it is 0, which gives fewer and longer runs.
+    A run has a `start` and a number of `windows`. A window is repeated if it also starts anywhere
+    else or, with `earlier_only`, in a document of smaller id.
     """
-    texts = spread_if_narrow(identified_texts(documents)).select(
-        F.col("doc_id").alias("id"),
-        F.lit(1).cast("long").alias("copies"),
-        (F.col("doc_id") if trace else F.lit(0).cast("long")).alias("first_doc"),
-        F.col("text").cast("binary"),
-    )
-    return _repeats(texts, matcher, matcher.anchor_width).withColumnRenamed("id", "doc_id")
-
-
-def with_runs(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Each document's `doc_id` and `text` as bytes, with the list of its `runs` or null."""
-    runs = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    texts = identified_texts(documents).withColumn("text", F.col("text").cast("binary"))
-    return texts.join(runs, "doc_id", "left")
+    texts = identified_texts(documents)
+    key, doc_id = F.col("doc_id"), F.col("id")
+    if not key_counts(texts, "doc_id").where(F.col("matches") > 1).isEmpty():
+        key, doc_id = F.struct("doc_id", F.xxhash64("text").alias("version")), F.col("id.doc_id")
+    texts = texts.select("doc_id", key.alias("id"), F.col("text").cast("binary"))
+
+    # Where it does not matter which document had a window first, a constant gives longer runs.
+    first_doc = F.col("doc_id") if earlier_only else F.lit(0)
+    origins = {"copies": F.lit(1).cast("long"), "first_doc": first_doc.cast("long")}
+    repeats = _repeats(spread_if_narrow(texts).withColumns(origins), matcher, matcher.anchor_width)
+    if earlier_only:
+        repeats = repeats.where(F.col("first_doc") < doc_id)
+    runs = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    return texts.join(runs, "id", "left").drop("id")
 
 
 def covered_units(runs: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
@@ -90,9 +95,8 @@ def covered_units(runs: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray
 
 
 def _repeats(texts: DataFrame, matcher: Matcher, width: int) -> DataFrame:
-    folder = scratch_folder(texts.sparkSession)
-    with scratch_scope():
-        candidates = stored(_candidates(texts, matcher, width), folder)
+    """The runs of repeated windows in texts that each stand for `copies` from `first_doc` on."""
+    candidates = _candidates(texts, matcher, width)
     excerpts = stored(_distinct_excerpts(texts, candidates, matcher))
     found = (
         spread_over_cores(excerpts.where(~F.col("crowded")), "anchor")
@@ -122,6 +126,7 @@ def _rejoined(finer: DataFrame) -> DataFrame:
     )
 
 
+@stores_its_result
 def _candidates(texts: DataFrame, matcher: Matcher, width: int) -> DataFrame:
     """The stretches whose anchor occurs more than once, and whether it is `crowded`."""
     schema = StructType([texts.schema["id"], *StructType.fromDDL(STRETCH_SCHEMA)])

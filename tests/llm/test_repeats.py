@@ -26,13 +26,15 @@ ROWS = with_odd_rows(
         *[prose(5, 13), prose(5, 13) + " more", prose(6, 12), prose(6, 12) + " more"],
     ]
 )
+SHARED_IDS = [*ROWS, (ROWS[0][0], BASE), (ROWS[0][0], "short")]
+UNIQUE_IDS = list(dict(ROWS).items())
 # The operator, its rows, the length of a window, and the most text that one anchor may have.
 RUNS = {
-    "bytes": (remove_repeated_bytes, ROWS, 400, 1 << 20),
-    "crowded bytes": (remove_repeated_bytes, ROWS, 50, 1_000),
+    "bytes": (remove_repeated_bytes, SHARED_IDS, 400, 1 << 20),
+    "crowded bytes": (remove_repeated_bytes, UNIQUE_IDS, 50, 1_000),
     "no bytes": (remove_repeated_bytes, [], 400, 1 << 20),
-    "words": (remove_repeated_phrases, ROWS, 13, 1 << 18),
-    "crowded words": (remove_repeated_phrases, ROWS, 13, 200),
+    "words": (remove_repeated_phrases, UNIQUE_IDS, 13, 1 << 18),
+    "crowded words": (remove_repeated_phrases, SHARED_IDS, 13, 200),
     "no words": (remove_repeated_phrases, [], 13, 1 << 18),
 }
 
