@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from sensorlake.llm.arrays import Batches, chunks, owners_of
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.minhash import SKETCH_SCHEMA, MinHashSpec, confirm, shingle_hashes, sketch
-from sensorlake.llm.steps import identified_texts, key_counts, salted_join, stored
+from sensorlake.llm.steps import (
+    identified_texts,
+    key_counts,
+    salted_join,
+    stored,
+    stores_its_result,
+)
 from sensorlake.primitives.relational import spread_if_narrow
 
 
-def near_duplicate_groups(documents: DataFrame, spec: MinHashSpec = MinHashSpec()) -> DataFrame:
+@stores_its_result
+def near_duplicate_groups(documents: DataFrame, /, spec: MinHashSpec = MinHashSpec()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     `component_id` is the smallest id that a chain of links reaches, and that document is kept.
@@ -57,6 +64,7 @@ def near_duplicate_groups(documents: DataFrame, spec: MinHashSpec = MinHashSpec(
     )
 
 
+@stores_its_result
 def _bucket_seats(distinct: DataFrame) -> DataFrame:
     """Each `id` in each `bucket` of several, with the `size` and smallest member of the bucket."""
     # A half that no other set has cannot be part of a shared key, so most keys are never formed.
@@ -73,7 +81,7 @@ def _bucket_seats(distinct: DataFrame) -> DataFrame:
     )
     buckets = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
     buckets = stored(buckets.where(F.col("size") > 1).withColumn("matches", F.col("size")))
-    return stored(salted_join(keys, buckets, ["bucket"], ["id"]))
+    return salted_join(keys, buckets, ["bucket"], ["id"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFrame:
@@ -136,6 +144,7 @@ def _pairs_by_rare_shingles(members: DataFrame, spec: MinHashSpec) -> DataFrame:
     )
 
 
+@stores_its_result
 def _rare_shingles(members: DataFrame, spec: MinHashSpec) -> DataFrame:
     """The shingles of each set that can be the first one it shares with a linked set."""
 
@@ -153,7 +162,7 @@ def _rare_shingles(members: DataFrame, spec: MinHashSpec) -> DataFrame:
     common = key_counts(shingles, "shingle").where(F.col("matches") > 1)
     common = stored(common.withColumn("frequency", F.col("matches")))
     from_last = Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("shingle"))
-    return stored(
+    return (
         salted_join(shingles, common, ["shingle"], ["id"])
         .withColumn("rest", F.row_number().over(from_last).cast("long"))
         .where(F.col("rest") * 100 >= F.col("size") * spec.percent)
