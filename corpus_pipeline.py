@@ -15,8 +15,13 @@ from sensorlake.llm.decontamination import find_leaks, split_items
 from sensorlake.llm.minhash import MinHashSpec
 from sensorlake.llm.mixing import Mixture, draw_mixture
 from sensorlake.llm.near_duplicates import near_duplicate_groups
-from sensorlake.llm.quality import co_train
-from sensorlake.llm.recipe import MIXING_LEVELS, read_table, stored_token_digests, with_domain
+from sensorlake.llm.recipe import (
+    MIXING_LEVELS,
+    read_table,
+    screening_model,
+    stored_token_digests,
+    with_domain,
+)
 from sensorlake.llm.steps import stored
 from sensorlake.primitives.relational import spread_if_narrow
 from sensorlake.session import build_session
@@ -27,9 +32,9 @@ TOKEN_FOLDER = "spark.sensorlake.tokenFolder"
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, co-trained on them and on `labels`, accepts.
 
-    Each row is judged alone, a null text as an empty one.
+    It rejects junk and toxic documents. Each row is judged alone, a null text as an empty one.
     """
-    model = co_train(docs, read_table(spark, sf_dir, "labels"))
+    model = screening_model(docs, read_table(spark, sf_dir, "labels"))
     return model.accepted(spread_if_narrow(docs))
 
 

@@ -5,13 +5,17 @@ unlabelled document, and each one's most confident verdicts become training labe
 Both are calibrated on held-out true labels, so a view that knows little is seldom confident and
 teaches little. The final score adds their evidence, as befits independent views.
 
+Labels may judge several aspects, such as craft and tone. Each aspect has its own two classifiers,
+and all of them share the same passes over the corpus.
+
 Features and scores are computed by the executors. Only the fitting is local, on a sample that the
-settings bound: `max_labels` rows, and `pseudo_labels` more per view and round.
+settings bound: `max_labels` rows, and `pseudo_labels` more per classifier and round.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +23,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.cue_words import learn_cue_words
 from sensorlake.llm.logistic import LinearModel, calibrate, fit_logistic, probability
-from sensorlake.llm.quality_features import (
-    TEXT_FEATURES,
-    metadata_features,
-    metadata_slots,
-    text_features,
-)
+from sensorlake.llm.quality_features import TextView, metadata_features, metadata_slots
 from sensorlake.llm.steps import first_rows, stored
 from sensorlake.primitives.relational import spread_if_narrow, union_all
+from sensorlake.primitives.scratch import scratch_scope
 
 VIEWS = ("text", "metadata")
+OTHER_VIEW = dict(zip(VIEWS, reversed(VIEWS)))
 # One labelled row in this many is held out for calibration.
 HOLD_OUT_EVERY = 4
 
+# By aspect and view: the log-odds that a document is good in that aspect.
+Classifiers = dict[tuple[str, str], LinearModel]
+
 
 @dataclass(frozen=True)
 class CoTrainingSpec:
-    """`confidence` is the calibrated chance from which a verdict may become a label."""
+    """`aspects` gives each label column the value, 0 or 1, that a good document has in it.
+
+    `confidence` is the calibrated chance from which a verdict may become a label, and `cue_words`
+    bounds the number of words that the text view learns to look out for.
+    """
 
-    label: str = "quality"
+    aspects: Mapping[str, int] = field(default_factory=lambda: {"quality": 1})
     metadata: Sequence[str] = ("lang", "source", "n_chars")
     max_labels: int = 10_000
+    cue_words: int = 5_000
     rounds: int = 3
     pseudo_labels: int = 1_000
     confidence: float = 0.97
@@ -49,127 +59,199 @@ class CoTrainingSpec:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated classifier of each view, and how many pseudo-labels each has `learnt`."""
+    """The calibrated classifiers, and how many pseudo-labels each view has `learnt`."""
 
-    classifiers: dict[str, LinearModel]
-    prior_log_odds: float
-    metadata: Sequence[str]
+    spec: CoTrainingSpec
+    text_view: TextView
+    classifiers: Classifiers
+    good_shares: dict[str, float]
     learnt: dict[str, int]
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add `text_score`, `metadata_score`, their combined `quality_score`, and `keep`.
+        """Add `<aspect>_score` for each aspect, `text_score`, `metadata_score` and `keep`.
+
+        An aspect's score is the chance, by both views, that its label is 1. A view's score is the
+        chance, by that view alone, that the document is good in all aspects. A document is kept if
+        its chance of being good reaches the threshold in each aspect.
 
         Every row is scored alone, on its whole text and without a shuffle. A null text counts as
-        empty and null metadata as a value of its own. A score on the threshold is kept. Columns
-        that have the names of the new ones are replaced.
+        empty and null metadata as a value of its own. Columns that have the names of the new ones
+        are replaced.
         """
-        parts = {f"{name}_score": F.col("quality_score")[name] for name in (*VIEWS, "quality")}
-        scored = documents.withColumn("quality_score", self._chances(documents)).withColumns(parts)
-        return scored.withColumn("keep", F.col("quality_score") >= threshold)
+        chances = F.col("keep")
+        scores = {f"{name}_score": chances[name] for name in (*self.spec.aspects, *VIEWS)}
+        scored = documents.withColumn("keep", self._chances(documents))
+        return scored.withColumns({**scores, "keep": chances["weakest"] >= threshold})
 
     def accepted(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that `score` would keep, unchanged."""
-        return documents.where(self._chances(documents)["quality"] >= threshold)
+        return documents.where(self._chances(documents)["weakest"] >= threshold)
 
     def _chances(self, documents: DataFrame) -> Column:
-        @F.arrow_udf("text double, metadata double, quality double")
-        def chances(texts: pa.Array, slots: pa.Array) -> pa.Array:
-            text = self.classifiers["text"].log_odds(text_features(texts))
-            metadata = self.classifiers["metadata"].log_odds(metadata_features(slots))
-            scores = text, metadata, text + metadata - self.prior_log_odds
-            return pa.StructArray.from_arrays(list(map(probability, scores)), [*VIEWS, "quality"])
-
-        return chances.asNondeterministic()("text", metadata_slots(documents, self.metadata))
-
+        aspects = self.spec.aspects
+        names = [*aspects, *VIEWS, "weakest"]
 
+        @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
+        def chances(texts: pa.Array, slots: pa.Array) -> pa.Array:
+            features = self.text_view.features(texts), metadata_features(slots)
+            by_view = np.array(
+                [
+                    [self.classifiers[aspect, view].log_odds(matrix) for aspect in aspects]
+                    for view, matrix in zip(VIEWS, features)
+                ]
+            )
+            priors = np.array([[_log_odds(self.good_shares[aspect])] for aspect in aspects])
+            good = probability(by_view.sum(axis=0) - priors)
+            ones = [own if wanted else 1 - own for own, wanted in zip(good, aspects.values())]
+            columns = [*ones, *probability(by_view).prod(axis=1), good.min(axis=0)]
+            return pa.StructArray.from_arrays(columns, names)
+
+        slots = metadata_slots(documents, self.spec.metadata)
+        return chances.asNondeterministic()(F.make_valid_utf8("text"), slots)
+
+
+@scratch_scope()
 def co_train(
     documents: DataFrame, labels: DataFrame, spec: CoTrainingSpec = CoTrainingSpec()
 ) -> QualityModel:
-    """Learn from `labels`, which give some ids a 1 for good or a 0, and from all other documents.
+    """Learn from `labels`, which give some ids a 0 or 1 per aspect, and from all other documents.
 
-    A null label is no label, conflicting labels count as 0, and rows without an id are not learnt
-    from. Without any label the model scores everything one half, and so keeps it.
+    A null label is no label, conflicting labels count as bad, and rows without an id are not learnt
+    from. An aspect without any label scores every document one half, and so rejects none.
     """
-    views = _views(documents, labels, spec)
-    sample = _labelled_sample(views, spec)
-    is_held_out = np.arange(1, len(sample) + 1) % HOLD_OUT_EVERY == 0
-    held_out = sample.filter(is_held_out)
-    lessons = dict.fromkeys(VIEWS, sample.filter(~is_held_out))
-    good_share = (np.sum(sample["label"].to_numpy()) + 1) / (len(sample) + 2)
-
-    def fit(view: str) -> LinearModel:
-        model = fit_logistic(_matrix(view, lessons[view][view]), lessons[view]["label"].to_numpy())
-        return calibrate(model, _matrix(view, held_out[view]), held_out["label"].to_numpy())
-
-    classifiers = {view: fit(view) for view in VIEWS}
-    pool = views.where(F.col("label").isNull())
+    spark = documents.sparkSession
+    verdicts = stored(_verdicts(labels, spec).join(documents, "doc_id", "left_semi"))
+    drawn = _draw_labels(verdicts, spec)
+    good_shares = {aspect: _good_share(drawn[aspect]) for aspect in spec.aspects}
+    chosen = F.broadcast(spark.createDataFrame(drawn))
+
+    documents = spread_if_narrow(documents.where(F.col("doc_id").isNotNull()))
+    documents = documents.withColumn("text", F.make_valid_utf8("text"))
+    training = documents.select("doc_id", "text").join(chosen, "doc_id").where("NOT held_out")
+    text_view = TextView(learn_cue_words(training, good_shares, spec.cue_words))
+    views = stored(_views(documents, text_view, spec))
+    sample = views.join(chosen, "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    pupils = {key: _Pupil(*key, sample, text_view) for key in product(spec.aspects, VIEWS)}
+
+    pool = views.join(verdicts, "doc_id", "left_anti")
     for _ in range(spec.rounds):
-        taught = _confident(pool, classifiers, good_share, spec)
+        classifiers = {key: pupil.classifier for key, pupil in pupils.items()}
+        taught = _confident(pool, classifiers, text_view, good_shares, spec)
         if not len(taught):
             break
-        for view in VIEWS:
-            from_other = taught.filter(pc.field("teacher") != view).drop_columns("teacher")
-            lessons[view] = pa.concat_tables([lessons[view], from_other.cast(sample.schema)])
-        classifiers = {view: fit(view) for view in VIEWS}
-        used = documents.sparkSession.createDataFrame(taught.select(["doc_id"]))
+        for pupil in pupils.values():
+            pupil.learn(taught)
+        used = spark.createDataFrame(taught.select(["doc_id"]))
         pool = pool.join(F.broadcast(used), "doc_id", "left_anti")
 
-    learnt = {view: len(lessons[view]) + len(held_out) - len(sample) for view in VIEWS}
-    return QualityModel(classifiers, _log_odds(good_share), spec.metadata, learnt)
+    classifiers = {key: pupil.classifier for key, pupil in pupils.items()}
+    learnt = {view: sum(pupils[aspect, view].learnt for aspect in spec.aspects) for view in VIEWS}
+    return QualityModel(spec, text_view, classifiers, good_shares, learnt)
+
+
+class _Pupil:
+    """The classifier of one aspect and view, with the rows that it is fitted and calibrated on."""
+
+    def __init__(self, aspect: str, view: str, sample: pa.Table, text_view: TextView):
+        self._aspect, self._view, self._text_view = aspect, view, text_view
+        judged = sample.filter(pc.field(aspect).is_valid())
+        features, labels = _matrix(view, judged[view], text_view), judged[aspect].to_numpy()
+        is_held_out = judged["held_out"].to_numpy()
+        self._held_out = features[is_held_out], labels[is_held_out]
+        self._features, self._labels = features[~is_held_out], labels[~is_held_out]
+        self.learnt = 0
+        self.classifier = self._fit()
+
+    def learn(self, taught: pa.Table) -> None:
+        """Take the other view's verdicts on this aspect as labels, and fit again."""
+        from_other = pc.field("teacher") == OTHER_VIEW[self._view]
+        lesson = taught.filter(from_other & (pc.field("aspect") == self._aspect))
+        if len(lesson):
+            features = _matrix(self._view, lesson[self._view], self._text_view)
+            self._features = np.vstack([self._features, features])
+            self._labels = np.append(self._labels, lesson["label"].to_numpy())
+            self.learnt += len(lesson)
+            self.classifier = self._fit()
+
+    def _fit(self) -> LinearModel:
+        return calibrate(fit_logistic(self._features, self._labels), *self._held_out)
+
+
+def _verdicts(labels: DataFrame, spec: CoTrainingSpec) -> DataFrame:
+    """Each labelled `doc_id`, and for each aspect 1 if it is good, 0 if it is bad, or null."""
+    is_good = [
+        F.min((F.col(aspect).cast("int") == wanted).cast("int")).alias(aspect)
+        for aspect, wanted in spec.aspects.items()
+    ]
+    return labels.groupBy("doc_id").agg(*is_good).dropna(how="all", subset=[*spec.aspects])
+
+
+def _draw_labels(verdicts: DataFrame, spec: CoTrainingSpec) -> pa.Table:
+    """At most `max_labels` verdicts, drawn evenly, and whether each is `held_out`."""
+    draw = F.pmod(F.xxhash64(F.lit(spec.seed), "doc_id"), F.lit(1 << 52)) / (1 << 52)
+    likely = verdicts.where(draw * verdicts.count() < 1.2 * spec.max_labels + 100)
+    drawn = likely.orderBy(draw, "doc_id").limit(spec.max_labels).toArrow()
+    is_held_out = np.arange(1, len(drawn) + 1) % HOLD_OUT_EVERY == 0
+    return drawn.append_column("held_out", pa.array(is_held_out))
+
+
+def _good_share(verdicts: pa.ChunkedArray) -> float:
+    known = verdicts.drop_null().to_numpy()
+    return float(known.sum() + 1) / (len(known) + 2)
 
 
-def _views(documents: DataFrame, labels: DataFrame, spec: CoTrainingSpec) -> DataFrame:
-    """Each document's `doc_id`, its features in both views, and its `label` or null."""
+def _views(documents: DataFrame, text_view: TextView, spec: CoTrainingSpec) -> DataFrame:
+    """Each document's `doc_id` and its features in both views."""
 
     @F.arrow_udf("binary")
     def packed_features(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in text_features(texts)], pa.binary())
+        return pa.array([row.tobytes() for row in text_view.features(texts)], pa.binary())
 
-    features = spread_if_narrow(documents.where(F.col("doc_id").isNotNull())).select(
+    return documents.select(
         "doc_id",
         packed_features.asNondeterministic()("text").alias("text"),
         metadata_slots(documents, spec.metadata).alias("metadata"),
     )
-    verdicts = labels.groupBy("doc_id").agg(F.min(F.col(spec.label).cast("int")).alias("label"))
-    return stored(features.join(verdicts, "doc_id", "left"))
-
-
-def _labelled_sample(views: DataFrame, spec: CoTrainingSpec) -> pa.Table:
-    labelled = views.where(F.col("label").isNotNull())
-    draw = F.pmod(F.xxhash64(F.lit(spec.seed), "doc_id"), F.lit(1 << 52)) / (1 << 52)
-    likely = labelled.where(draw * labelled.count() < 1.2 * spec.max_labels + 100)
-    return likely.orderBy(draw, "doc_id").limit(spec.max_labels).toArrow()
 
 
 def _confident(
-    pool: DataFrame, classifiers: dict[str, LinearModel], good_share: float, spec: CoTrainingSpec
+    pool: DataFrame,
+    classifiers: Classifiers,
+    text_view: TextView,
+    good_shares: dict[str, float],
+    spec: CoTrainingSpec,
 ) -> pa.Table:
-    """Each view's surest verdicts on the whole pool, with the classes in their known proportion."""
+    """Each classifier's surest verdicts on the whole pool, in the known proportion of classes."""
 
-    @F.arrow_udf("text double, metadata double")
+    @F.arrow_udf("array<double>")
     def log_odds(*features: pa.Array) -> pa.Array:
-        matrices = map(_matrix, VIEWS, features)
-        scores = [classifiers[view].log_odds(matrix) for view, matrix in zip(VIEWS, matrices)]
-        return pa.StructArray.from_arrays(scores, VIEWS)
+        matrices = {view: _matrix(view, own, text_view) for view, own in zip(VIEWS, features)}
+        odds = np.array([own.log_odds(matrices[view]) for (_, view), own in classifiers.items()])
+        bounds = np.arange(0, odds.size + 1, len(classifiers), dtype=np.int32)
+        return pa.ListArray.from_arrays(bounds, odds.T.ravel())
 
     scored = stored(pool.select("doc_id", log_odds(*VIEWS).alias("odds")))
 
-    def surest(view: str, label: int, share: float) -> DataFrame:
-        certainty = F.col("odds")[view] * (1 if label else -1)
+    def surest(place: int, aspect: str, view: str, label: int) -> DataFrame:
+        certainty = F.col("odds")[place] * (1 if label else -1)
+        share = good_shares[aspect] if label else 1 - good_shares[aspect]
         sure = scored.where(certainty >= _log_odds(spec.confidence))
         sure = first_rows(sure, math.ceil(spec.pseudo_labels * share), certainty.desc(), "doc_id")
-        return sure.select("doc_id", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
+        verdict = {"aspect": aspect, "teacher": view, "label": label}
+        return sure.select("doc_id", *(F.lit(value).alias(name) for name, value in verdict.items()))
 
-    classes = (1, good_share), (0, 1 - good_share)
-    chosen = union_all(surest(view, label, share) for view in VIEWS for label, share in classes)
-    taught = pool.drop("label").join(F.broadcast(chosen), "doc_id")
-    return taught.dropDuplicates(["doc_id", "teacher"]).toArrow().sort_by("doc_id")
+    chosen = union_all(
+        surest(place, *key, label) for place, key in enumerate(classifiers) for label in (0, 1)
+    )
+    keys = ["doc_id", "aspect", "teacher"]
+    taught = pool.join(F.broadcast(chosen), "doc_id").dropDuplicates(keys)
+    return taught.toArrow().sort_by("doc_id")
 
 
-def _matrix(view: str, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(view: str, column: pa.Array | pa.ChunkedArray, text_view: TextView) -> np.ndarray:
     if view == "metadata":
         return metadata_features(column)
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, TEXT_FEATURES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, text_view.width)
 
 
 def _log_odds(chance: float) -> float:

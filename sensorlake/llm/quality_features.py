@@ -1,6 +1,7 @@
 """The two views of a document that the quality classifiers see: its text, and its metadata."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sensorlake.llm.arrays import changes, chunks, flat_bytes, owners_of
+from sensorlake.llm.cue_words import term_hashes
 from sensorlake.llm.stop_words import STOP_WORDS
 from sensorlake.llm.words import split_words
 
@@ -27,13 +29,34 @@ CHARACTER_CLASSES = (
 PADDING_WORDS, PADDING_BYTES = 8, 48
 OVERLONG_BYTES = 20
 # Each share of characters or of four kinds of word, its square root, three sizes and the slots.
-TEXT_FEATURES = 2 * (len(CHARACTER_CLASSES) + 4) + 3 + WORD_SLOTS
+MAKE_UP_FEATURES = 2 * (len(CHARACTER_CLASSES) + 4) + 3 + WORD_SLOTS
+# Cue words count up to each of these shares of a text, so that a sprinkling is as plain as a flood.
+CUE_SHARES = np.array([0.002, 0.01, 0.05])
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per whole text: its make-up, its repetitiveness and its hashed word frequencies."""
-    parts = chunks([pa.record_batch({"text": texts})], "text")
-    return np.vstack([_text_features(part["text"]) for part in parts])
+@dataclass(frozen=True)
+class TextView:
+    """What a classifier sees of a text. `cues` has the hashes of each aspect's cue words."""
+
+    cues: Sequence[np.ndarray]
+
+    @property
+    def width(self) -> int:
+        return MAKE_UP_FEATURES + len(self.cues) * len(CUE_SHARES)
+
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """One row per whole text: its make-up, hashed word frequencies and shares of cue words."""
+        parts = (part["text"] for part in chunks([pa.record_batch({"text": texts})], "text"))
+        rows = [np.hstack([_make_up(part), *self._cue_shares(part)]) for part in parts]
+        return np.vstack(rows, dtype=np.float32)
+
+    def _cue_shares(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        rows, hashes = term_hashes(texts)
+        n_words = np.bincount(rows, minlength=len(texts)) + PADDING_WORDS
+        for cues in self.cues:
+            is_cue = pc.is_in(hashes, pa.array(cues)).to_numpy(zero_copy_only=False)
+            share = np.bincount(rows[is_cue], minlength=len(texts)) / n_words
+            yield np.minimum(share[:, None] / CUE_SHARES, 1)
 
 
 def metadata_slots(documents: DataFrame, columns: Sequence[str]) -> Column:
@@ -55,7 +78,7 @@ def metadata_features(slots: pa.Array) -> np.ndarray:
     return features
 
 
-def _text_features(texts: pa.Array) -> np.ndarray:
+def _make_up(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     each_text = np.split(data, bounds[1:-1])
     histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
@@ -79,5 +102,4 @@ def _text_features(texts: pa.Array) -> np.ndarray:
     n_words = words.counts + PADDING_WORDS
     shares = np.vstack([characters / (np.diff(bounds) + PADDING_BYTES), kinds_of_word / n_words])
     sizes = [np.log(n_words), PADDING_WORDS / n_words, np.log1p(np.diff(bounds) / n_words)]
-    features = np.vstack([shares, np.sqrt(shares), sizes, frequencies.T / n_words])
-    return features.T.astype(np.float32)
+    return np.vstack([shares, np.sqrt(shares), sizes, frequencies.T / n_words]).T

@@ -13,8 +13,13 @@ from sensorlake.llm.minhash import MinHashSpec
 from sensorlake.llm.mixing import Mixture, draw_mixture
 from sensorlake.llm.near_duplicates import near_duplicate_groups
 from sensorlake.llm.neighbours import nearest_neighbours
-from sensorlake.llm.quality import co_train
-from sensorlake.llm.recipe import MIXING_LEVELS, read_table, stored_token_digests, with_domain
+from sensorlake.llm.recipe import (
+    MIXING_LEVELS,
+    read_table,
+    screening_model,
+    stored_token_digests,
+    with_domain,
+)
 from sensorlake.llm.repeated_bytes import remove_repeated_bytes
 from sensorlake.llm.repeated_phrases import remove_repeated_phrases
 from sensorlake.llm.sharding import assign_shards
@@ -89,8 +94,9 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_trained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, by both views together and by each alone."""
+    """Whether to keep each document, with its score for each label and by each view alone."""
     documents = read_table(spark, data_dir, "documents")
-    model = co_train(documents, read_table(spark, data_dir, "labels"))
+    model = screening_model(documents, read_table(spark, data_dir, "labels"))
     scored = model.score(spread_if_narrow(documents))
-    return scored.select("doc_id", "keep", "quality_score", "text_score", "metadata_score")
+    by_aspect = [f"{aspect}_score" for aspect in model.spec.aspects]
+    return scored.select("doc_id", "keep", *by_aspect, "text_score", "metadata_score")

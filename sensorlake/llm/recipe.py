@@ -1,14 +1,17 @@
-"""The production recipe for a corpus: where its tables lie, and how it is mixed and stored."""
+"""The production recipe for a corpus: its tables, and how it is screened, mixed and stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.mixing import Level
+from sensorlake.llm.quality import CoTrainingSpec, QualityModel, co_train
 from sensorlake.llm.steps import use_small_batches
 from sensorlake.llm.token_files import default_tokenizer_file, read_token_files, write_token_files
 from sensorlake.primitives.scratch import scratch_folder
 
 END_OF_DOCUMENT = 2
+# The labels of a document that is worth training on.
+GOOD_LABELS = {"quality": 1, "toxic": 0}
 # The sources of each domain. Any other source, or none, belongs to the web.
 DOMAIN_SOURCES = {
     "books": ["src1", "src2", "src3", "src4"],
@@ -27,6 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def screening_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Co-train on each aspect of `GOOD_LABELS` that `labels` has a column for."""
+    aspects = {name: wanted for name, wanted in GOOD_LABELS.items() if name in labels.columns}
+    if not aspects:
+        raise ValueError(f"The labels need one of the columns {', '.join(GOOD_LABELS)}")
+    return co_train(documents, labels, CoTrainingSpec(aspects))
+
+
 def with_domain(documents: DataFrame) -> DataFrame:
     """Set each document's `domain` from its source."""
     listed = [F.when(F.col("source").isin(own), domain) for domain, own in DOMAIN_SOURCES.items()]

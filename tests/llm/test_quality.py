@@ -1,14 +1,17 @@
-"""Held-out accuracy of co-training. The junk texts are spoilt on purpose."""
+"""Held-out accuracy of co-training. The junk texts are spoilt on purpose, the insults made up."""
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.llm.cue_words import learn_cue_words, term_hashes
 from sensorlake.llm.quality import CoTrainingSpec, co_train
+from sensorlake.llm.recipe import screening_model
 from tests.building import frame
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import documents, edited, prose, with_odd_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int"
@@ -41,9 +44,41 @@ def test_held_out_accuracy_on_the_given_corpus(spark, fleet):
     corpus, labels = (
         spark.read.parquet(f"{fleet}/../sf0.01/{name}.parquet") for name in ("documents", "labels")
     )
-    model = co_train(corpus, labels.where("doc_id % 2 = 0"))
-    held_out = corpus.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    assert accuracy(model, held_out, F.col("quality") == 1) >= 0.97
+    model = screening_model(corpus, labels.where("doc_id % 2 = 0"))
+    held_out = model.score(corpus.join(labels.where("doc_id % 2 = 1"), "doc_id")).toPandas()
+    assert ((held_out.quality_score >= 0.5) == (held_out.quality == 1)).mean() >= 0.97
+    assert held_out.query("quality == 1 and toxic == 0").keep.mean() >= 0.97
+
+
+def test_toxic_documents_go_however_well_they_are_made(spark):
+    def row(number: int) -> tuple:
+        text = prose(number, 120)
+        if number % 5 == 0:
+            text = edited(text, 9, 60, word=("Grumblewort!", "snarfle,", "(drongle)")[number % 3])
+        return number, text.upper() if number % 7 == 0 else text, "en", "press", None
+
+    corpus = frame(spark, map(row, range(700)), SCHEMA).withColumn("toxic", F.lit("extra"))
+    # Either label may be missing where the other is known.
+    verdicts = [
+        (n, int(n % 7 > 0) if n % 11 else None, int(n % 5 == 0) if n % 13 else None)
+        for n in range(500)
+    ]
+    spec = CoTrainingSpec({"quality": 1, "toxic": 0}, rounds=1)
+    model = co_train(corpus, frame(spark, verdicts, f"{LABELS}, toxic int"), spec)
+    unseen = model.score(corpus.where("doc_id >= 500"))
+    assert_same_rows(
+        unseen.selectExpr("doc_id", "quality_score > 0.5", "toxic_score > 0.5", "keep"),
+        [(n, n % 7 > 0, n % 5 == 0, n % 7 > 0 and n % 5 > 0) for n in range(500, 700)],
+    )
+
+
+def test_a_cue_word_needs_precision_and_many_documents(spark):
+    bad = ["Sure, mixed"] * 8 + ["rare " * 50, None]
+    good = ["mixed"] * 8 + ["plain"] * 82
+    rows = [(text, verdict) for verdict, own in enumerate([bad, good]) for text in own]
+    judged = frame(spark, rows + [("sure", None)] * 30, "text string, tone int")
+    [cues] = learn_cue_words(judged, {"tone": 0.9}, most=10)
+    assert cues.tolist() == term_hashes(pa.array(["sure"]))[1].tolist()
 
 
 @pytest.mark.parametrize("verdicts", [[], ODD_LABELS])
