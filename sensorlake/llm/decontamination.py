@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from sensorlake.llm.arrays import Batches, changes, chunks, gram_hashes, owners_of, ranges
 from sensorlake.llm.block_max import BlockMaxIndex
-from sensorlake.llm.steps import identified_texts, stored
+from sensorlake.llm.steps import identified_texts, stored, with_total_before
 from sensorlake.llm.words import Words, split_terms
 from sensorlake.primitives.relational import (
     empty_frame,
@@ -37,6 +37,7 @@ MATCH_SCHEMA = StructType(
     ]
 )
 MATCHES = to_arrow_schema(MATCH_SCHEMA)
+ITEM_PARTS = ("question", "answer")
 # The end of a sentence or line that more text follows, as it reads in a reversed text.
 REVERSED_LAST_SENTENCE = r"(?s)^(\s*\S.*?)(?:\s[.?!]|\n)"
 
@@ -70,14 +71,11 @@ def find_leaks(documents: DataFrame, items: DataFrame, spec: LeakSpec = LeakSpec
     Texts of any length are searched whole. Repeated items count once and repeated documents each.
     Documents without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
+    parts = [F.make_valid_utf8(F.coalesce(part, F.lit(""))).alias(part) for part in ITEM_PARTS]
     size = F.octet_length("question") + F.octet_length("answer") + 1
-    in_order = Window.orderBy("item_id", "question", "answer")
-    items = stored(
-        items.select(F.col("item_id").cast("long"), *parts)
-        .distinct()
-        .withColumn("shard", F.floor((F.sum(size).over(in_order) - size) / spec.max_index_bytes))
-    )
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+    items = with_total_before(items, items.columns, size, "shard")
+    items = stored(items.withColumn("shard", F.floor(F.col("shard") / spec.max_index_bytes)))
     spark, texts = documents.sparkSession, spread_if_narrow(identified_texts(documents))
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
 
