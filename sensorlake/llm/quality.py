@@ -133,16 +133,15 @@ def co_train(
     sample = views.join(chosen, "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     pupils = {key: _Pupil(*key, sample, text_view) for key in product(spec.aspects, VIEWS)}
 
-    pool = views.join(verdicts, "doc_id", "left_anti")
+    labelled = verdicts.select("doc_id")
     for _ in range(spec.rounds):
         classifiers = {key: pupil.classifier for key, pupil in pupils.items()}
-        taught = _confident(pool, classifiers, text_view, good_shares, spec)
+        taught = _confident(views, labelled, classifiers, text_view, good_shares, spec)
         if not len(taught):
             break
         for pupil in pupils.values():
             pupil.learn(taught)
-        used = spark.createDataFrame(taught.select(["doc_id"]))
-        pool = pool.join(F.broadcast(used), "doc_id", "left_anti")
+        labelled = labelled.union(spark.createDataFrame(taught.select(["doc_id"])))
 
     classifiers = {key: pupil.classifier for key, pupil in pupils.items()}
     learnt = {view: sum(pupils[aspect, view].learnt for aspect in spec.aspects) for view in VIEWS}
@@ -214,14 +213,19 @@ def _views(documents: DataFrame, text_view: TextView, spec: CoTrainingSpec) -> D
     )
 
 
+@scratch_scope()
 def _confident(
-    pool: DataFrame,
+    views: DataFrame,
+    labelled: DataFrame,
     classifiers: Classifiers,
     text_view: TextView,
     good_shares: dict[str, float],
     spec: CoTrainingSpec,
 ) -> pa.Table:
-    """Each classifier's surest verdicts on the whole pool, in the known proportion of classes."""
+    """Each classifier's surest verdicts on all ids not yet `labelled`, in the classes' proportion.
+
+    Only ids and scores are shuffled. The far wider features are fetched for the chosen few.
+    """
 
     @F.arrow_udf("array<double>")
     def log_odds(*features: pa.Array) -> pa.Array:
@@ -230,7 +234,9 @@ def _confident(
         bounds = np.arange(0, odds.size + 1, len(classifiers), dtype=np.int32)
         return pa.ListArray.from_arrays(bounds, odds.T.ravel())
 
-    scored = stored(pool.select("doc_id", log_odds(*VIEWS).alias("odds")))
+    # Marking it keeps Spark from moving the join, and with it the features, ahead of the scoring.
+    scored = views.select("doc_id", log_odds.asNondeterministic()(*VIEWS).alias("odds"))
+    scored = stored(scored.join(labelled, "doc_id", "left_anti"))
 
     def surest(place: int, aspect: str, view: str, label: int) -> DataFrame:
         certainty = F.col("odds")[place] * (1 if label else -1)
@@ -244,7 +250,7 @@ def _confident(
         surest(place, *key, label) for place, key in enumerate(classifiers) for label in (0, 1)
     )
     keys = ["doc_id", "aspect", "teacher"]
-    taught = pool.join(F.broadcast(chosen), "doc_id").dropDuplicates(keys)
+    taught = views.join(F.broadcast(chosen), "doc_id").dropDuplicates(keys)
     return taught.toArrow().sort_by("doc_id")
 
 
