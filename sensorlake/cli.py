@@ -12,9 +12,9 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.errors import MissingInputError, TooFewRowsError
+from sensorlake.errors import MissingInputError, SealedDateError, TooFewRowsError
 from sensorlake.functions.times import DAY, HOUR, MINUTE, SECOND
-from sensorlake.plans import features, gold, ledger, monitor, silver, summaries, training
+from sensorlake.plans import features, gold, ledger, monitor, retention, silver, summaries, training
 from sensorlake.plans.late import absorb_late_delivery
 from sensorlake.plans.notify import publish_alerts
 from sensorlake.queries.index import queries_by_name
@@ -36,6 +36,9 @@ JOBS: dict[str, Callable] = {
     "recover-rejects": silver.recover_rejects,
     "reflag": silver.reflag_silver,
     "compact-silver": silver.compact_silver,
+    "archive-silver": retention.archive_silver,
+    "expired-files": retention.expired_files,
+    "retained-kpis": retention.retained_kpis,
     "report-load": silver.report_load,
     "import-keys": ledger.import_keys,
     "repair-ledger": ledger.repair_ledger,
@@ -81,7 +84,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if getattr(options, "table", None):
             catalog.register_tables(spark, options.database, dict(options.table))
         _finish(_run(spark, options), options)
-    except (MissingInputError, TooFewRowsError) as error:
+    except (MissingInputError, SealedDateError, TooFewRowsError) as error:
         raise SystemExit(f"sensorlake: {error}") from error
 
 

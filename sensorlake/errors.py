@@ -9,5 +9,9 @@ class TooFewRowsError(ValueError):
     """The input holds too few usable rows to train on."""
 
 
+class SealedDateError(ValueError):
+    """A job would rewrite a date of Silver that has been archived."""
+
+
 class SplitBatchError(ValueError):
     """Lines of a numbered batch arrived after that batch, or a later one, had been processed."""

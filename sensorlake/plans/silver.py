@@ -69,10 +69,14 @@ def recover_rejects(
 
 
 def reflag_silver(spark: SparkSession, silver: str, rules: str) -> DataFrame:
-    """Set `is_anomaly` by a table of revised limits, and return the readings whose flag changed."""
+    """Set `is_anomaly` by a table of revised limits, and return the readings whose flag changed.
+
+    Archived dates keep their flags.
+    """
     table = lake.silver_table(spark, silver)
     limits = lake.read_parquet(spark, rules, schemas.THRESHOLD_RULE)
-    stored = table.read_for_update().withColumnRenamed("is_anomaly", "was_anomaly")
+    stored = table.read_for_update().where(table.is_open())
+    stored = stored.withColumnRenamed("is_anomaly", "was_anomaly")
     changes = materialize(
         apply_rules(stored, limits).where(F.col("is_anomaly") != F.col("was_anomaly"))
     )

@@ -1,4 +1,6 @@
-"""Keeping stored tables right: backfills, late deliveries, revised limits and compaction."""
+"""Keeping stored tables right: backfills, late deliveries, revised limits, compaction, expiry."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,12 @@ from sensorlake.functions.values import finite
 from sensorlake.operators import audits
 from sensorlake.operators.alerts import decode_alerts
 from sensorlake.operators.ingest import silver_rows
-from sensorlake.plans import features, gold, ledger, monitor
+from sensorlake.plans import features, gold, ledger, monitor, retention
 from sensorlake.plans import silver as silver_jobs
 from sensorlake.plans.late import absorb_late_delivery
 from sensorlake.plans.notify import publish_alerts
 from sensorlake.primitives.relational import join_on, partition_filter
-from sensorlake.queries.capture import Capture
+from sensorlake.queries.capture import AS_OF, Capture
 from sensorlake.schemas import LATE_READING
 from sensorlake.sources import lake
 from sensorlake.sources.bronze import deliver_bronze
@@ -87,6 +89,21 @@ def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def silver_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age old readings into the hourly archive on two days, with the late delivery in between.
+
+    Returns the daily KPIs per site and metric, which expiry does not change, and whether they come
+    from `raw_rows` or `summaries`. The expired files count no more, but they are not deleted.
+    """
+    capture = Capture(spark, data_dir)
+    silver, archive = capture.output("silver"), capture.output("archive")
+    silver_jobs.import_readings(spark, capture.path("silver_readings"), silver)
+    retention.archive_silver(spark, silver, archive, keep_from=AS_OF - timedelta(days=1))
+    lake.silver_table(spark, silver).append(silver_rows(capture.read("late_readings")))
+    retention.archive_silver(spark, silver, archive, keep_from=AS_OF)
+    return retention.retained_kpis(spark, silver, archive)
+
+
 def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the keys that a crash left in Silver but not in the ledger.
 

@@ -1,6 +1,7 @@
 """The results of the `upkeep` queries in DuckDB's SQL."""
 
 from sensorlake.queries.shared_sql import (
+    AS_OF,
     FIELDS,
     HAS_KEY,
     KEY,
@@ -69,6 +70,17 @@ LEDGER_REPAIR = rf"""
     FULL JOIN dedup_ledger l ON s.pk = l.pk
     GROUP BY key_date"""
 
+SILVER_RETENTION_RUN = f"""
+    WITH hours AS (
+        SELECT [event_date::VARCHAR, site, metric] AS place,
+               count(DISTINCT (device_id, date_trunc('hour', event_ts))) AS hours
+        FROM {as_stored(WITH_LATE)} GROUP BY place)
+    SELECT event_date, site, metric, if(event_date < {AS_OF}, 0, readings) AS raw_rows,
+           if(event_date < {AS_OF}, hours, 0) AS summaries,
+           readings, devices, min_value, max_value, avg_value, std_value, anomalies
+    FROM ({kpis_of(as_stored(WITH_LATE))})
+    JOIN hours ON place = [event_date::VARCHAR, site, metric]"""
+
 GOLD_REFRESH_LATE = f"""
     SELECT *, EXISTS (
         SELECT 1 FROM late_readings WHERE event_ts::DATE IS NOT DISTINCT FROM event_date

@@ -51,6 +51,21 @@ ROLLING = struct(
 )
 FEATURES = struct(POINT, struct(event_date=DATE), ROLLING)
 FEATURE_SEED = struct(FEATURES, last_values=T.ArrayType(DOUBLE))
+HOUR_SUMMARY = struct(
+    device_id=STRING,
+    metric=STRING,
+    site=STRING,
+    event_date=DATE,
+    hour_start=TIMESTAMP,
+    readings=LONG,
+    anomalies=LONG,
+    min_value=DOUBLE,
+    max_value=DOUBLE,
+    avg_value=DOUBLE,
+    n_values=LONG,
+    squares=DOUBLE,
+)
+ARCHIVE = struct(HOUR_SUMMARY, file=STRING, kind=STRING)
 GOLD_AGGREGATES = struct(
     event_date=DATE,
     site=STRING,

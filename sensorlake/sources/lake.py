@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake import schemas
-from sensorlake.errors import MissingInputError
+from sensorlake.errors import MissingInputError, SealedDateError
 from sensorlake.functions.limits import is_flagged
 from sensorlake.functions.times import utc_date
 from sensorlake.operators.ingest import with_flag_and_date
@@ -22,6 +22,7 @@ BY_DATE = ("event_date",)
 TRIGGER_BYTES = 64 * 2**30
 
 _FEED = "_feed"
+_SEALED = "_sealed"
 _ONLY_PARQUET = {"pathGlobFilter": f"*{PARQUET}"}
 
 
@@ -62,6 +63,38 @@ class SilverTable(Table):
         """Add rows that the table is known to lack, though a failed run may have fed them."""
         super().append(self._fed(rows, Table.append_missing))
 
+    def seal_before(self, day: date) -> None:
+        """Let earlier dates only be added to from now on, so that their files keep their names."""
+        self.recover()
+        files.make_folder(self.spark, f"{self.path}/{_SEALED}")
+        files.touch(self.spark, f"{self.path}/{_SEALED}/{day}")
+
+    def is_open(self) -> Column:
+        """Whether a row's date may be rewritten."""
+        first = self._first_open_date()
+        return F.coalesce(F.col("event_date") >= first, F.lit(True)) if first else F.lit(True)
+
+    def compact(self, where: Column | None = None) -> DataFrame:
+        return super().compact(self.is_open() if where is None else where & self.is_open())
+
+    def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+        self._refuse_sealed(rows, covering)
+        super().replace_partitions(rows, covering)
+
+    def rewrite_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+        self._refuse_sealed(rows, covering)
+        super().rewrite_partitions(rows, covering)
+
+    def _first_open_date(self) -> date | None:
+        marks = files.matching(self.spark, f"{self.path}/{_SEALED}", "[0-9]*")
+        return date.fromisoformat(marks[-1]) if marks else None
+
+    def _refuse_sealed(self, *parts: DataFrame | None) -> None:
+        if first := self._first_open_date():
+            dates = union_all(part.select("event_date") for part in parts if part is not None)
+            if not dates.where(F.col("event_date") < first).isEmpty():
+                raise SealedDateError(f"Dates before {first} are archived and cannot be rewritten")
+
     def _is_followed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_FEED}/_OPEN")
 
@@ -79,6 +112,11 @@ def silver_table(
     return SilverTable(spark, path, schema, SILVER_LAYOUT, free_text=("metric", "site"))
 
 
+def archive_table(spark: SparkSession, path: str) -> Table:
+    """Hourly summaries of expired readings, and receipts for the Silver files that they include."""
+    return Table(spark, path, schemas.ARCHIVE, ("kind", "event_date"))
+
+
 def ledger_table(spark: SparkSession, path: str) -> Table:
     """Keys already seen. A key names its hour, so a lookup reads only the hours it needs."""
     return Table(spark, path, schemas.LEDGER, ("key_hour",))

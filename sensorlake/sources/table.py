@@ -95,19 +95,28 @@ class Table:
         wanted = materialize(named_by.select(*self.partition_by).distinct())
         return join_on(self.read_for_update(wanted), wanted, self.partition_by, "left_semi")
 
+    def read_files(self, listed: DataFrame) -> DataFrame:
+        """The rows of some of the `data_files`. Only folders that they touch are read."""
+        folders = self._folders(listed)
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        rows = self._scan(folders, F.col("_metadata.file_path").alias("uri"))
+        return rows.join(listed.select("uri"), "uri", "left_semi").select(self.columns)
+
+    def data_files(self) -> DataFrame:
+        """Each `file` by its path within the table, with its `uri`, `bytes` and partition."""
+        within = F.substring_index("path", "/", -len(self.partition_by) - 1).alias("file")
+        listing = self._listing(self._folders(None), PARQUET)
+        return listing.select(within, "uri", F.col("length").alias("bytes"), *self.partition_by)
+
     def partitions(self, touched_by: DataFrame | None = None, suffix: str = PARQUET) -> DataFrame:
         """Each partition with its number of `files`, their `bytes` and the path of one `file`.
 
         This comes from the folder listing, which `touched_by` narrows as in `read_for_update`.
         """
-        schema = StructType([*StructType.fromDDL(_LISTED_FILE), *self._layout])
         folders = self._folders(touched_by)
-        if folders:
-            listing = self._reader(schema, suffix).format("binaryFile").load(folders)
-        else:
-            listing = empty_frame(self.spark, schema)
         totals = {"files": F.count("*"), "bytes": F.sum("length"), "file": F.min("path")}
-        found = listing.groupBy(*self.partition_by).agg(*named(totals))
+        found = self._listing(folders, suffix).groupBy(*self.partition_by).agg(*named(totals))
         if folders and self._has_stand_ins():
             stored = self._reader(self.stored_schema).parquet(folders)
             return folder_names.restored_from(stored, found, self.free_text)
@@ -271,6 +280,13 @@ class Table:
         folders = f"{self.path}/{folder_names.glob_by_last(self.partition_by, values)}"
         return folders if values and files.any_match(self.spark, folders) else None
 
+    def _listing(self, folders: str | None, suffix: str) -> DataFrame:
+        schema = StructType([*StructType.fromDDL(_LISTED_FILE), *self._layout])
+        if not folders:
+            return empty_frame(self.spark, schema).withColumn("uri", F.col("path"))
+        listing = self._reader(schema, suffix).format("binaryFile").load(folders)
+        return listing.withColumn("uri", F.col("_metadata.file_path"))
+
     def _has_stand_ins(self) -> bool:
         globs = folder_names.stand_in_globs(self.partition_by, self.free_text)
         return any(files.any_match(self.spark, f"{self.path}/{glob}") for glob in globs)
