@@ -2,16 +2,20 @@
 
 Groups of equal texts are laid end to end in the order of their SHA-256, which also shuffles the
 corpus. A capacity is feasible if filling shard after shard greedily reaches the last group, and
-a binary search finds the smallest feasible one.
+a binary search finds the smallest feasible one. A group above the capacity takes a shard alone.
+The largest shard is then still as small as it can be, and the others stay even among themselves.
 
 The greedy check only needs the group ends near its cuts. So Spark summarises the ends in cells,
-the search runs on the summary, and only the cells that leave a cut in doubt are summarised more
-finely. The result is exact, and the summary's size follows the shard count and not the corpus.
+and the search assumes that the unseen ends within a cell lie just where they help. The cells
+around its cuts are summarised more finely until every cut falls on an end that has been seen.
+The result is exact, and a pass collects a bounded number of cells per shard, whatever the corpus.
 Executors run built-in functions only.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +23,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.steps import identified_texts, salted_join, stored, with_total_before
 
-CELLS_PER_PASS = 4096
+# A pass divides a cell into at most 2 ** SPLIT_BITS finer ones.
+SPLIT_BITS = 8
 
 
 class Cell(NamedTuple):
@@ -29,14 +34,23 @@ class Cell(NamedTuple):
     last: int
     ends: int
 
+    @property
+    def bits(self) -> int:
+        """Without this many low bits, the ends of the cell are equal, and no other end is."""
+        return (self.first ^ self.last).bit_length()
+
+    def is_unclear_at(self, position: int) -> bool:
+        """Whether the last end up to `position` may be one that has not been seen."""
+        return self.ends > 2 and self.first <= position < self.last
+
 
 def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     """Give each document its `size`, `text_crc32`, `shard` and gapless `slot` in that shard.
 
     A document's size is its UTF-8 bytes plus one. A null text equals the empty text, repeated rows
-    each get a slot, and rows without an id are left out. Shards are filled from the first, so the
-    last ones stay empty if a long text or a group of copies outweighs an even share. Other columns
-    are ignored, and no rows give no rows.
+    each get a slot, and rows without an id are left out. A text or group of copies that outweighs
+    the other shards gets one to itself. The last shards stay empty if there are too few groups to
+    fill them. Other columns are ignored, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -58,7 +72,7 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
         )
     )
     total = groups.agg(F.max("end")).first()[0] or 0
-    cuts = minimax_cuts(total, shards, lambda *cells: _summarise(groups, *cells))
+    cuts = minimax_cuts(total, shards, lambda cells: _divide(groups, cells))
     placed = groups.select("digest", "matches", _shard_of(F.col("end"), cuts).alias("shard"))
     members = salted_join(sized, placed, ["digest"], ["doc_id"])
     slotted = with_total_before(members, ["doc_id", "digest"], F.lit(1), "slot", within=["shard"])
@@ -66,67 +80,77 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
 
 
 def minimax_cuts(
-    total: int, shards: int, summarise: Callable[[int, int, Sequence[int]], list[Cell]]
+    total: int, shards: int, divide: Callable[[Collection[Cell]], list[Cell]]
 ) -> list[int]:
     """Where each shard ends under the smallest feasible capacity.
 
-    `summarise(width, outer_width, outer)` gives the cells of `width` bytes that lie within the
-    wider cells whose numbers are in `outer`.
+    `divide` summarises the group ends within some cells by finer ones.
     """
-    width = 1 << total.bit_length()
-    cells, doubtful = [Cell(0, 0, 1)], [0]
-    while doubtful:
-        parts = max(2, CELLS_PER_PASS >> (len(doubtful) - 1).bit_length())
-        width, outer_width = max(1, width // parts), width
-        cells = sorted([*cells, *summarise(width, outer_width, doubtful)])
-        least, most = (_smallest_capacity(cells, shards, hopeful) for hopeful in (True, False))
-        earliest = _greedy_cuts(cells, shards, least, hopeful=False)
-        latest = _greedy_cuts(cells, shards, most, hopeful=True)
-        unclear = {
-            cell
-            for low, high in zip(earliest, latest)
-            for cell in cells[_cell_at(cells, low) : _cell_at(cells, high) + 1]
-            if cell.ends > 2 and cell.last > low
-        }
-        cells = [cell for cell in cells if cell not in unclear]
-        doubtful = sorted(cell.first // width for cell in unclear)
-    return latest
-
-
-def _smallest_capacity(cells: list[Cell], shards: int, hopeful: bool) -> int:
+    cells = sorted([Cell(0, 0, 1), *divide([Cell(0, total, total)])])
+    while True:
+        cuts = _greedy_cuts(cells, shards, _smallest_capacity(cells, shards))
+        if not any(cells[_cell_at(cells, cut)].is_unclear_at(cut) for cut in cuts):
+            return cuts
+        coarse = _coarse_cells_around(cells, cuts)
+        cells = sorted([*set(cells) - coarse, *divide(coarse)])
+
+
+def _smallest_capacity(cells: list[Cell], shards: int) -> int:
     total = cells[-1].last
 
     def is_feasible(capacity: int) -> bool:
-        return _greedy_cuts(cells, shards, capacity, hopeful)[-1] == total
+        return _greedy_cuts(cells, shards, capacity)[-1] == total
 
     return bisect_left(range(total + 1), True, key=is_feasible)
 
 
-def _greedy_cuts(cells: list[Cell], shards: int, capacity: int, hopeful: bool) -> list[int]:
-    """Fill each shard as far as possible. If `hopeful`, unseen ends lie just where they help."""
+def _greedy_cuts(cells: list[Cell], shards: int, capacity: int) -> list[int]:
+    """Fill each shard as far as the cells allow, and with one group at least."""
     cuts, cut = [], 0
     for _ in range(shards):
         reach = cut + capacity
         cell = cells[_cell_at(cells, reach)]
-        if reach >= cell.last:
-            cut = cell.last
-        else:
-            cut = reach if hopeful and cell.ends > 2 else cell.first
+        if not cell.is_unclear_at(reach):
+            reach = cell.last if reach >= cell.last else cell.first
+        cut = max(reach, _next_seen_end(cells, cut))
         cuts.append(cut)
     return cuts
 
 
+def _next_seen_end(cells: list[Cell], position: int) -> int:
+    at = _cell_at(cells, position)
+    is_passed = position >= cells[at].last and at + 1 < len(cells)
+    return cells[at + 1].first if is_passed else cells[at].last
+
+
+def _coarse_cells_around(cells: list[Cell], cuts: Sequence[int]) -> set[Cell]:
+    """The cells with unseen ends at and near each cut, since finer ones move the cuts a little."""
+    before, margin = [0, *accumulate(cell.ends for cell in cells)], 1 << SPLIT_BITS
+    coarse = set()
+    for at in {_cell_at(cells, cut) for cut in cuts}:
+        first = max(bisect_right(before, before[at] - margin) - 1, 0)
+        end = bisect_left(before, before[at + 1] + margin)
+        coarse.update(cell for cell in cells[first:end] if cell.ends > 2)
+    return coarse
+
+
 def _cell_at(cells: list[Cell], position: int) -> int:
     return bisect_right(cells, position, key=lambda cell: cell.first) - 1
 
 
-def _summarise(groups: DataFrame, width: int, outer_width: int, outer: Sequence[int]) -> list[Cell]:
-    def number(cell_width: int) -> Column:
-        return F.shiftright("end", cell_width.bit_length() - 1)
+def _divide(groups: DataFrame, cells: Collection[Cell]) -> list[Cell]:
+    prefixes = defaultdict(list)
+    for cell in cells:
+        prefixes[cell.bits].append(cell.first >> cell.bits)
+
+    def finer_start(bits: int) -> Column:
+        is_inside = F.shiftright("end", bits).isin(prefixes[bits])
+        return F.when(is_inside, F.col("end").bitwiseAND(-1 << max(bits - SPLIT_BITS, 0)))
 
     summary = (
-        groups.where(number(outer_width).isin(outer))
-        .groupBy(number(width))
+        groups.select("end", F.coalesce(*map(finer_start, prefixes)).alias("cell"))
+        .dropna()
+        .groupBy("cell")
         .agg(F.min("end"), F.max("end"), F.count("*"))
     )
     return [Cell(*row[1:]) for row in summary.collect()]

@@ -4,9 +4,10 @@ import hashlib
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,20 +29,46 @@ def best_capacity(sizes: list[int], shards: int) -> int:
     return best(0, shards)
 
 
-@settings(deadline=None, max_examples=300)
+def cuts_from_summaries(sizes, shards: int) -> tuple[list[int], list[int]]:
+    """The cuts, and how many cells each pass took."""
+    ends, passes = np.cumsum(sizes, dtype=np.int64), []
+
+    def finer(cell: Cell) -> list[Cell]:
+        inside = ends[slice(*np.searchsorted(ends, [cell.first, cell.last + 1]))]
+        parts = inside >> max(cell.bits - sharding.SPLIT_BITS, 0)
+        _, firsts, counts = np.unique(parts, return_index=True, return_counts=True)
+        rows = np.column_stack([inside[firsts], inside[firsts + counts - 1], counts])
+        return [Cell(*row) for row in rows.tolist()]
+
+    def divide(cells) -> list[Cell]:
+        found = [part for cell in cells for part in finer(cell)]
+        passes.append(len(found))
+        return found
+
+    return minimax_cuts(int(sum(sizes)), shards, divide), passes
+
+
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.integers(1, 40) | st.integers(1, 5_000), max_size=40), st.integers(1, 7))
 def test_coarse_summaries_lead_to_the_exact_optimum(sizes, shards):
-    ends = list(accumulate(sizes))
+    with patch.object(sharding, "SPLIT_BITS", 1):
+        cuts, _ = cuts_from_summaries(sizes, shards)
+    with patch.object(sharding, "SPLIT_BITS", 20):
+        assert cuts == cuts_from_summaries(sizes, shards)[0]
+    assert set(cuts) <= {0, *accumulate(sizes)} and cuts[-1] == sum(sizes)
+    assert max(end - start for start, end in pairwise([0, *cuts])) == best_capacity(sizes, shards)
 
-    def summarise(width, outer_width, outer):
-        inside = (end for end in ends if end // outer_width in outer)
-        cells = (list(cell) for _, cell in groupby(inside, lambda end: end // width))
-        return [Cell(cell[0], cell[-1], len(cell)) for cell in cells]
 
-    with patch.object(sharding, "CELLS_PER_PASS", 4):
-        cuts = minimax_cuts(sum(sizes), shards, summarise)
-    assert set(cuts) <= {0, *ends} and cuts[-1] == sum(sizes)
-    assert max(end - start for start, end in pairwise([0, *cuts])) == best_capacity(sizes, shards)
+@pytest.mark.parametrize("share", [0, 0.03, 0.06, 0.5])
+def test_a_huge_group_leaves_the_summaries_small_and_no_shard_empty(share):
+    rng = np.random.default_rng(0)
+    sizes = rng.lognormal(7, 1.2, 1_000_000).astype(int) + 1
+    others = sizes.sum()
+    sizes[rng.integers(len(sizes))] += int(others * share)
+    cuts, passes = cuts_from_summaries(sizes, 16)
+    loads = sorted(np.diff([0, *cuts]))
+    assert len(passes) <= 6 and sum(passes) < 30_000
+    assert loads[0] > 0 and loads[-2] < others / 13.9
 
 
 @pytest.mark.parametrize("copies", [2, 900])
