@@ -2,10 +2,15 @@
 
 Vectors are dealt into shards and queries into blocks, both of bounded size and by a hash of the
 id, so equal vectors do not pile up. One task searches one shard for one block, by the method of
-`projected_search`, and the shards' best are merged. Nothing is broadcast or fitted.
+`projected_search`. Nothing is broadcast or fitted.
+
+The shards are taken in rounds of growing size, and a query brings its k-th best so far to the next
+round. The stopping test thus measures against the best of all shards searched, and a query gets a
+few times k rows from a round instead of k from every shard.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.llm.projected_search import ProjectedIndex, chi_square_quantile
-from sensorlake.llm.steps import task_count
+from sensorlake.llm.steps import stored, task_count
+from sensorlake.primitives.relational import empty_frame
 
 QUERIES_PER_STEP = 2_048
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -23,15 +30,23 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 
 @dataclass(frozen=True)
 class SearchSpec:
-    """`confidence` is the least chance that a true neighbour is found, so it bounds the recall."""
+    """`confidence` is the least chance that a true neighbour is found, so it bounds the recall.
+
+    The first round searches `round_growth` shards, and each further one multiplies their number.
+    """
 
     projections: int = 8
     confidence: float = 0.97
     leaf_size: int = 64
     shard_components: int = 1 << 20
     block_queries: int = 16_384
+    round_growth: int = 8
     seed: int = 0
 
+    def __post_init__(self):
+        if self.round_growth < 2 or not 0 < self.confidence < 1:
+            raise ValueError(f"Need round_growth >= 2 and 0 < confidence < 1, not {self}")
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, spec: SearchSpec = SearchSpec()
@@ -54,13 +69,14 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return FOUND.empty_table()
-        index = ProjectedIndex(*_matrix(shard, size), projection, spec.leaf_size)
+        index = ProjectedIndex(*_matrix(shard.sort_by("id"), size), projection, spec.leaf_size)
         steps = range(0, len(block), QUERIES_PER_STEP)
         return pa.concat_tables(answer(index, block.slice(at, QUERIES_PER_STEP)) for at in steps)
 
     def answer(index: ProjectedIndex, asking: pa.Table) -> pa.Table:
         query_ids, points = _matrix(asking, size)
-        ids, scores, _ = index.search(query_ids, points, k, quantile)
+        to_beat = asking["id_to_beat"].to_numpy(), asking["score_to_beat"].to_numpy()
+        ids, scores, _ = index.search(query_ids, points, k, quantile, to_beat)
         rows, places = np.nonzero(scores > -np.inf)
         return pa.table([query_ids[rows], ids[rows, places], scores[rows, places]], schema=FOUND)
 
@@ -69,15 +85,43 @@ def nearest_neighbours(
         tasks = task_count(rows.sparkSession)
         return tiled.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-    found = (
-        dealt(vectors, _one_of(shards), _each_of(blocks))
-        .cogroup(dealt(queries, _each_of(shards), _one_of(blocks)))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+    schema = from_arrow_schema(FOUND)
+    best = _ranked(empty_frame(vectors.sparkSession, schema), k)
+    for taken in _rounds(shards, spec.round_growth):
+        members = vectors.where(_one_of(shards).between(taken[0], taken[-1]))
+        found = (
+            dealt(members, _one_of(shards), _each_of(range(blocks)))
+            .cogroup(dealt(_with_kth_best(queries, best, k), _each_of(taken), _one_of(blocks)))
+            .applyInArrow(search, schema)
+        )
+        best = _ranked(found.unionByName(best.drop("rank")), k)
+        if taken.stop < shards:
+            best = stored(best)
+    return best
+
+
+def _rounds(shards: int, growth: int) -> Iterator[range]:
+    first, end = 0, growth
+    while first < shards:
+        yield range(first, min(end, shards))
+        first, end = end, end * growth
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _with_kth_best(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add `id_to_beat` and `score_to_beat`. Anything beats them while a query has fewer than k."""
+    kth = best.where(F.col("rank") == k).withColumnRenamed("query_id", "id")
+    return queries.join(kth, "id", "left").select(
+        *queries.columns,
+        F.coalesce("vec_id", "id").alias("id_to_beat"),
+        F.coalesce("score", F.lit(-math.inf)).alias("score_to_beat"),
+    )
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
     has_direction = F.exists("embedding", lambda part: part != 0)
@@ -95,13 +139,12 @@ def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def _matrix(rows: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors in double precision."""
-    rows = rows.sort_by("id")
+    """The ids, and their vectors in double precision."""
     matrix = np.zeros((len(rows), size))
     present = np.arange(size) < pc.list_value_length(rows["parts"]).to_numpy()[:, None]
     matrix[present] = pc.list_flatten(rows["parts"]).to_numpy()

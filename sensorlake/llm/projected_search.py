@@ -56,11 +56,18 @@ class ProjectedIndex:
         self._leaves = kd_leaves(self._points, leaf_size)
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, quantile: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        quantile: float,
+        to_beat: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's best ids and scores, and the number of vectors that it verified.
 
         Places that stay empty score minus infinity. `quantile` is that of the stopping test.
+        `to_beat` has the id and score of each query's k-th best from other shards. Only better
+        vectors are then looked for, so the test holds sooner.
         """
         lengths = np.linalg.norm(queries, axis=1)
         points = queries @ self._projection[:-1] / lengths[:, None]
@@ -68,7 +75,7 @@ class ProjectedIndex:
         gaps = np.array([self._gaps(points, leaf) for leaf in self._leaves])
         # A query takes its nearest leaf in the first wave, and then twice as many in each.
         waves = np.log2(gaps.argsort(axis=0, kind="stable").argsort(axis=0) + 1).astype(np.int8)
-        best = _Best(len(queries), k)
+        best = _Best(*(to_beat or (query_ids, np.full(len(queries), -np.inf))), k)
         verified = np.zeros(len(queries), np.int64)
         for wave in range(waves.max() + 1):
             for leaf, gap, leaf_waves in zip(self._leaves, gaps, waves):
@@ -77,7 +84,7 @@ class ProjectedIndex:
                 if len(asking):
                     verified[asking] += len(leaf)
                     self._verify(best, asking, query_ids, queries, ceilings, leaf)
-        return best.ids, best.scores, verified
+        return best.ids, best.new_scores(), verified
 
     def _gaps(self, points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         """The squared distance from each point to the leaf's bounding box."""
@@ -110,11 +117,19 @@ class ProjectedIndex:
 
 
 class _Best:
-    """The k best of each query so far, best first and ties to the smaller id."""
+    """The k best of each query so far, best first and ties to the smaller id.
+
+    At first every place holds the id and score that the query has to beat.
+    """
+
+    def __init__(self, ids: np.ndarray, scores: np.ndarray, k: int):
+        self._ids_to_beat, self._scores_to_beat = ids[:, None], scores[:, None]
+        self.ids = np.tile(self._ids_to_beat, k)
+        self.scores = np.tile(self._scores_to_beat, k)
 
-    def __init__(self, queries: int, k: int):
-        self.ids = np.zeros((queries, k), np.int64)
-        self.scores = np.full((queries, k), -np.inf)
+    def new_scores(self) -> np.ndarray:
+        is_unfilled = (self.ids == self._ids_to_beat) & (self.scores == self._scores_to_beat)
+        return np.where(is_unfilled, -np.inf, self.scores)
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         ids, scores = np.hstack([self.ids[rows], ids]), np.hstack([self.scores[rows], scores])

@@ -26,12 +26,13 @@ def test_quantiles_match_the_printed_tables():
     assert chi_square_quantile(0.99, 8) == pytest.approx(20.090, abs=0.002)
 
 
-def test_recall_over_shards_and_blocks_with_uneven_lengths(spark):
+@pytest.mark.parametrize("growth", [2, 8])
+def test_recall_over_shards_blocks_and_rounds_with_uneven_lengths(spark, growth):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(3_000, 32)) * rng.uniform(0.2, 3, (3_000, 1))
     matrix = matrix.astype(np.float32).astype(float)
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
-    spec = SearchSpec(shard_components=40_000, block_queries=60, leaf_size=8)
+    spec = SearchSpec(shard_components=40_000, block_queries=60, leaf_size=8, round_growth=growth)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, spec).collect()
     assert len(found) == 150 * 20
     for row in found:
@@ -53,6 +54,32 @@ def test_the_search_stops_early_among_clusters():
     assert verified.mean() < 0.1 * len(matrix)
 
 
+def test_the_best_of_other_shards_spare_work_and_lose_nothing():
+    rng = np.random.default_rng(3)
+    # A shard holds five members of each cluster, fewer than a query asks for.
+    matrix = np.tile(rng.normal(size=(1_000, 64)), (20, 1)) + rng.normal(0, 0.1, (20_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    own, queries = np.arange(15_000, 20_000), np.arange(100)
+    scores = matrix[queries] @ matrix.T
+    tenth = np.argsort(-scores[:, :15_000])[:, 10]
+    index = ProjectedIndex(own, matrix[own], rng.normal(size=(65, 8)), leaf_size=32)
+    asked = queries, matrix[queries], 10, chi_square_quantile(0.97, 8)
+
+    ids, found, verified = index.search(*asked, (tenth, scores[queries, tenth]))
+    is_better = scores > scores[queries, tenth][:, None]
+    rows, places = np.nonzero(found > -INF)
+    assert is_better[rows, ids[rows, places]].all()
+    assert len(rows) >= 0.97 * is_better[:, own].sum()
+    assert verified.sum() < 0.25 * index.search(*asked)[2].sum()
+
+
+def test_rounds_return_all_candidates_if_there_are_fewer_than_asked_for(spark):
+    vectors = vectors_of(spark, [(n, [1.0, n - 4.0]) for n in range(9)])
+    spec = SearchSpec(shard_components=4, round_growth=2)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 20, spec)
+    assert_same_rows(found, [(0, n, n, 17.0 - 4 * n) for n in range(1, 9)])
+
+
 def test_ties_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (4, [2.0, 1.0]), (7, [2.0]), (8, [-1.0, 5.0])]
     unusable = [None, [], [0.0, 0.0], [9.0, None], [NAN, 1.0], [INF, 1.0]]
@@ -63,8 +90,9 @@ def test_ties_and_unusable_vectors(spark):
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0), 5).isEmpty()
 
 
-def test_among_many_equal_vectors_the_smallest_ids_win(spark):
+@pytest.mark.parametrize("growth", [2, 8])
+def test_among_many_equal_vectors_the_smallest_ids_win(spark, growth):
     vectors = vectors_of(spark, [(n, [0.1, 0.7, -0.3]) for n in range(600)])
-    spec = SearchSpec(shard_components=500)
+    spec = SearchSpec(shard_components=500, round_growth=growth)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), 3, spec)
     assert_same_rows(found.select("rank", "vec_id"), [(1, 0), (2, 2), (3, 3)])
