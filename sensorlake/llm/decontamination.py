@@ -3,6 +3,8 @@
 The items are indexed, long ones in several entries. Every passage of every document is a query,
 and passages overlap so that a copied entry lies wholly in one of them. Each item with an entry
 above the threshold is then compared with the whole document, question and answer apart.
+A question that is only a small part of its item has entries of its own too, so that it is found
+where the long answer is missing or put in other words.
 
 The corpus is scanned and never shuffled. The index is broadcast, and a benchmark beyond the size
 limit is dealt into several indexes, each with its own term statistics and its own scan.
@@ -38,6 +40,8 @@ MATCH_SCHEMA = StructType(
 )
 MATCHES = to_arrow_schema(MATCH_SCHEMA)
 ITEM_PARTS = ("question", "answer")
+# A question with less than this share of its item's words cannot be relied on to retrieve the item.
+DOMINANT_SHARE = 0.75
 # The end of a sentence or line that more text follows, as it reads in a reversed text.
 REVERSED_LAST_SENTENCE = r"(?s)^(\s*\S.*?)(?:\s[.?!]|\n)"
 
@@ -46,11 +50,15 @@ REVERSED_LAST_SENTENCE = r"(?s)^(\s*\S.*?)(?:\s[.?!]|\n)"
 class LeakSpec:
     """An item has leaked if `min_overlap` of its words lie in `gram_words` that a document shares.
 
-    `min_score` is the share of an entry's own BM25 score that a passage needs to retrieve it.
+    It has also leaked if `min_question_overlap` of its question do, unless that has fewer than
+    `min_question_words` and so could be anyone's. `min_score` is the share of an entry's own BM25
+    score that a passage needs to retrieve it.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
+    min_question_overlap: float = 0.8
+    min_question_words: int = 13
     gram_words: int = 4
     entry_words: int = 64
     max_index_bytes: int = 1 << 24
@@ -115,11 +123,18 @@ class _LeakFinder:
         self._vocabulary, self._bounds = coded.dictionary, words.bounds
         self._terms = coded.indices.to_numpy().astype(np.int64)
 
-        pieces = -(-words.counts // spec.entry_words)
-        self._entry_items = owners_of(pieces)
-        numbers = ranges(np.zeros_like(pieces), pieces)
-        lengths = (words.counts[self._entry_items] + numbers) // pieces[self._entry_items]
-        self._index = BlockMaxIndex(self._terms, lengths) if len(lengths) else None
+        self._is_telling = self._question_lengths >= max(spec.min_question_words, 1)
+        is_minor = self._question_lengths < DOMINANT_SHARE * words.counts
+        questions = np.flatnonzero(self._is_telling & is_minor)
+        # Each whole item and each such question is a span, which is cut into even entries.
+        span_items = np.append(np.arange(len(items)), questions)
+        span_words = np.append(words.counts, self._question_lengths[questions])
+        pieces = -(-span_words // spec.entry_words)
+        spans, numbers = owners_of(pieces), ranges(np.zeros_like(pieces), pieces)
+        lengths = (span_words[spans] + numbers) // pieces[spans]
+        indexed = self._terms[ranges(words.bounds[span_items], span_words)]
+        self._entry_items = span_items[spans]
+        self._index = BlockMaxIndex(indexed, lengths) if len(lengths) else None
 
     def find(self, batches: Batches) -> Batches:
         """The leaks in some documents."""
@@ -129,12 +144,17 @@ class _LeakFinder:
             leaks = []
             for (row, item), score in self._retrieve(words, terms).items():
                 shares = self._overlaps(item, terms[words.bounds[row] : words.bounds[row + 1]])
-                if shares[0] >= self._spec.min_overlap:
+                if self._has_leaked(item, *shares[:2]):
                     doc_id = chunk["doc_id"][row].as_py()
                     leaks.append((doc_id, self._item_ids[item], score, *shares))
             if leaks:
                 yield pa.record_batch(list(map(list, zip(*leaks))), schema=MATCHES)
 
+    def _has_leaked(self, item: int, overlap: float, question_overlap: float | None) -> bool:
+        if overlap >= self._spec.min_overlap:
+            return True
+        return self._is_telling[item] and question_overlap >= self._spec.min_question_overlap
+
     def _retrieve(self, words: Words, terms: np.ndarray) -> dict[tuple[int, int], float]:
         """The best score of each document and item above the threshold.
 

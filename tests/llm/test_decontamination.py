@@ -74,6 +74,19 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, index_byte
     )
 
 
+def test_a_question_leaks_without_its_long_answer_unless_anyone_could_ask_it(spark):
+    telling, common = prose(30, 20), "Which of these is true?"
+    items = [*ITEMS, (30, telling, prose(31, 40)), (31, common, prose(32, 150))]
+    half = " ".join(telling.split()[:10])
+    planted = [telling, edited(telling, 9), half, common, f"{common} {prose(32, 150)}"]
+    rows = [(n, among_prose(200 + n, text)) for n, text in enumerate(planted)]
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, ITEM))
+    assert_same_rows(
+        leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap"),
+        [(0, 30, 1.0, 0.0), (1, 30, 0.95, 0.0), (4, 31, 1.0, 1.0)],
+    )
+
+
 def test_an_item_is_found_at_every_offset_of_the_passages(spark):
     rows = [(n, f"{prose(900, n)} {ITEMS[7][1]} {ITEMS[7][2]}") for n in range(200)]
     leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, ITEM))
