@@ -21,6 +21,7 @@ UNSEEN_TAGS = frozenset(
     video""".split()
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+WRAPPER_TAGS = frozenset("article div form section".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -58,7 +59,10 @@ class Context(NamedTuple):
     named_content: bool = False
     # The number of the nearest enclosing container element, or 0 for the page itself.
     container: int = 0
+    # The number of the nearest furniture element if that may be mere layout, or else 0.
+    wrapper: int = 0
     heading: bool = False
+    headline: bool = False
     link: bool = False
 
 
@@ -86,7 +90,7 @@ class _BlockSplitter(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [("", Context())]
         self._open_counts = Counter()
-        self._containers = count(1)
+        self._numbers = count(1)
         self._pieces: list[tuple[str, Context]] = []
         self._after_break = False
 
@@ -103,9 +107,7 @@ class _BlockSplitter(HTMLParser):
             self._close("a")
         if tag not in VOID_TAGS:
             attributes = {name: value or "" for name, value in attrs}
-            context = _inside(self._open[-1][1], tag, attributes)
-            if tag in CONTAINER_TAGS:
-                context = context._replace(container=next(self._containers))
+            context = _inside(self._open[-1][1], tag, attributes, next(self._numbers))
             self._open.append((tag, context))
             self._open_counts[tag] += 1
 
@@ -147,7 +149,7 @@ class _BlockSplitter(HTMLParser):
             self._open_counts[closed] -= 1
 
 
-def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
+def _inside(outer: Context, tag: str, attributes: dict[str, str], number: int) -> Context:
     role = attributes.get("role")
     marks = {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
     unseen, names = tag in UNSEEN_TAGS, set()
@@ -158,6 +160,9 @@ def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
     if outer.in_article:
         # An article's own header holds its title.
         marks.discard("header")
+    wrapper = outer.wrapper
+    if marks and (wrapper or not outer.furniture):
+        wrapper = number if tag in WRAPPER_TAGS and role not in FURNITURE_ROLES else 0
     return Context(
         unseen=outer.unseen or unseen or bool(marks and tag not in BLOCK_TAGS),
         # Whatever encloses the main element only lays out the page, even a form.
@@ -165,8 +170,10 @@ def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
         in_main=outer.in_main or "main" in (tag, role),
         in_article=outer.in_article or "article" in (tag, role),
         named_content=outer.named_content or bool(names & CONTENT_NAMES),
-        container=outer.container,
+        container=number if tag in CONTAINER_TAGS else outer.container,
+        wrapper=wrapper,
         heading=outer.heading or tag in HEADING_TAGS,
+        headline=outer.headline or tag == "h1",
         link=outer.link or (tag == "a" and "href" in attributes),
     )
 

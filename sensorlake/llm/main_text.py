@@ -7,10 +7,14 @@ Markup adds evidence. Menus, adverts, comments and the like are bad however well
 is everything outside a marked article. Within one, a block without stop words is only undecided,
 and the article's edges count as good neighbours. Elsewhere, a neighbour in the same container
 element is nearer than one outside it.
+
+Some sites wrap the article in a form, or in an element with a name like "content-sidebar-wrap".
+If a page gives no text otherwise, such an element counts as layout where it holds both the
+headline and good text of its own.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import compress, pairwise
 
@@ -64,15 +68,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = text_blocks(html)
-    content = [block for block in blocks if not block.context.furniture]
-    article = [block for block in content if block.context.in_article]
-    main = [block for block in content if block.context.in_main]
-    good = (
-        _good_blocks(article, rules, marked=True)
-        or _good_blocks(_named_content(main or content, rules), rules, marked=True)
-        or _good_blocks(main, rules, marked=True)
-        or _good_blocks(blocks, rules, marked=False)
-    )
+    good = _main_blocks(blocks, rules) or _main_blocks(_unwrapped(blocks, rules), rules)
     return "\n".join(block.text for block in good)
 
 
@@ -120,6 +116,33 @@ def inherit(labels: list[Label], edge: Label) -> list[bool]:
     return list(map(stays, labels, decided, on_both_sides({Label.SHORT})))
 
 
+def _main_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    content = [block for block in blocks if not block.context.furniture]
+    article = [block for block in content if block.context.in_article]
+    main = [block for block in content if block.context.in_main]
+    return (
+        _good_blocks(article, rules, marked=True)
+        or _good_blocks(_named_content(main or content, rules), rules, marked=True)
+        or _good_blocks(main, rules, marked=True)
+        or _good_blocks(blocks, rules, marked=False)
+    )
+
+
+def _unwrapped(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The same blocks, but those of a wrapper with a headline and good text are no furniture."""
+
+    def freed(block: Block) -> Block:
+        return replace(block, context=block.context._replace(furniture=False))
+
+    titled = {block.context.wrapper for block in blocks if block.context.headline} - {0}
+    layout = {
+        block.context.wrapper
+        for block in blocks
+        if block.context.wrapper in titled and classify(freed(block), rules, False) is Label.GOOD
+    }
+    return [freed(block) if block.context.wrapper in layout else block for block in blocks]
+
+
 def _named_content(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks whose class or id calls them content, unless most good text lies elsewhere."""
     good = (block for block in blocks if classify(block, rules, marked=False) is Label.GOOD)

@@ -79,3 +79,30 @@ def test_every_row_gives_one_row(spark):
     expected = [(1, None, text) for text in texts.values()] * 2
     assert_same_rows(extract_main_text(frame(spark, pages, schema)), expected)
     assert extract_main_text(frame(spark, [], schema)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "wrappers",
+    [
+        '<form id="page">',
+        '<div class="content-sidebar-wrap">',
+        '<form><div class="sidebar-right"><article class="post comments-open">',
+    ],
+)
+def test_a_wrapper_around_the_headline_and_its_text_is_only_layout(wrappers):
+    page = f"""{wrappers}<nav>{OTHER}</nav><h1>A title</h1><p>{FIRST}</p><p>Between.</p>
+        <p>{SECOND}</p><div class="sidebar">{OTHER}</div><div id="comments"><p>{OTHER}</div>"""
+    assert main_text(page) == "\n".join(["A title", FIRST, "Between.", SECOND])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="comments"><h2>Comments</h2><p>{OTHER}</div>',
+        f'<aside><div class="widget"><h1>About us</h1><p>{OTHER}</div></aside>',
+        f'<div role="dialog"><h1>Cookies</h1><p>{OTHER}</div>',
+        "<form><h1>Sign in</h1><p>Enter the name and the word that you chose.</form>",
+    ],
+)
+def test_a_page_of_nothing_but_furniture_stays_empty(page):
+    assert main_text(page) == ""
