@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from sensorlake.primitives.groups import MAX_GROUP_ROWS
+from sensorlake.primitives.groups import MAX_GROUP_ROWS, TASK_ROWS
 from sensorlake.session import local_session
 from tests.building import FEW_ROWS, write_capture
 from tests.odd_fleet import odd_tables
@@ -62,6 +62,14 @@ def small_tasks(spark) -> Iterator[int]:
     spark.conf.unset(MAX_GROUP_ROWS)
 
 
+@pytest.fixture
+def short_tasks(spark) -> Iterator[int]:
+    """Make a task take only a few rows of ordinary groups."""
+    spark.conf.set(TASK_ROWS, FEW_ROWS)
+    yield FEW_ROWS
+    spark.conf.unset(TASK_ROWS)
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request, spark) -> Iterator[Callable[[Callable], dict[Hashable, Future]]]:
     """Start `work(session, case)` for the `case` of each selected test of the module.
