@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from sensorlake.primitives.groups import MAX_GROUP_ROWS, TASK_ROWS
 from sensorlake.session import local_session
+from sensorlake.sources.table import Table
 from tests.building import FEW_ROWS, write_capture
 from tests.odd_fleet import odd_tables
 
@@ -70,6 +71,21 @@ def short_tasks(spark) -> Iterator[int]:
     spark.conf.unset(TASK_ROWS)
 
 
+@pytest.fixture
+def shuffled_writes(monkeypatch, capsys) -> dict[str, list[bool]]:
+    """By the name of a table's folder, whether each write shuffled its rows by partition."""
+    writes, writer = {}, Table._writer
+
+    def watched(table, rows):
+        rows.explain()
+        is_shuffled = "REBALANCE" in capsys.readouterr().out
+        writes.setdefault(os.path.basename(table.path), []).append(is_shuffled)
+        return writer(table, rows)
+
+    monkeypatch.setattr(Table, "_writer", watched)
+    return writes
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request, spark) -> Iterator[Callable[[Callable], dict[Hashable, Future]]]:
     """Start `work(session, case)` for the `case` of each selected test of the module.
