@@ -128,7 +128,7 @@ def feature_model_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     model, alerts, topic = map(capture.output, ("model", "alerts", "topic"))
     database = capture.register(paths)
     build_features(spark, capture.path("silver_readings"), paths["features"])
-    train_feature_model(spark, paths["features"], model)
+    train_feature_model(spark, paths["features"], model, columns=())
     for _ in range(2):
         monitor.monitor_model(spark, database, model, alerts, AS_OF, topic)
 
