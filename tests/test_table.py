@@ -107,3 +107,21 @@ def test_a_crash_in_the_middle_of_a_swap_loses_nothing(table, monkeypatch):
     for copies in (3, 4):
         table.append(rows_for(table, ROWS))
         assert_same_rows(table.spark.read.parquet(table.path), ROWS * copies)
+
+
+def test_compaction_gives_each_sizeable_file_a_task_of_its_own(spark, at, monkeypatch):
+    table = Table(spark, at("table"), SCHEMA, ("part",))
+    rows = [("a", n, f"p{part}") for part in range(16) for n in range(5)]
+    for _ in range(2):
+        table.append(rows_for(table, rows))
+    loads, overwrite = [], Table._overwrite_partitions
+
+    def watched(self, arranged):
+        loads.extend(arranged.rdd.glom().map(len).collect())
+        overwrite(self, arranged)
+
+    monkeypatch.setattr(Table, "_overwrite_partitions", watched)
+    replace(table, file_bytes=2 * table.partitions().first().bytes).compact()
+    assert max(loads) == 10
+    assert len(data_files(table.path)) == 16
+    assert_same_rows(table.read(), rows * 2)
