@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlake import schemas
-from sensorlake.model.trees import Forest, ScoreGrid, expected_path, grow_tree
+from sensorlake.model.trees import Forest, LeafMasks, ScoreGrid, expected_path, grow_tree
 from tests.building import ONE_SPLIT_MODEL, arrow_table
 
 VALUES = st.floats(-1e300, 1e300) | st.sampled_from([0.0, 1.0, math.nextafter(1, 2)])
@@ -70,3 +70,20 @@ def test_both_scorers_agree_with_a_plain_walk(sample, others):
     assert isinstance(grid, ScoreGrid)
     assert forest.score(columns) == pytest.approx(expected, abs=1e-12)
     assert grid.score(columns).tolist() == forest.score(columns).tolist()
+
+
+@pytest.mark.parametrize("size", [2, 40, 600])
+def test_leaf_masks_give_the_very_scores_of_a_walk(size, monkeypatch):
+    rng = np.random.default_rng(size)
+    samples = [*(rng.random((size, 7)).round(2) for _ in range(20)), np.ones((size, 7))]
+    forest = Forest(pa.concat_tables(grown(rows, seed) for seed, rows in enumerate(samples)), size)
+    on_splits = rng.choice(forest.split[np.isfinite(forest.split)], (7, 300))
+    rows = np.hstack([rng.uniform(-0.2, 1.2, (7, 300)), on_splits])
+    masks = LeafMasks.if_small(forest)
+    assert masks is not forest
+    for count in (0, 1, 2, 257, 600):
+        columns = list(rows[:, :count])
+        assert masks.score(columns).tolist() == forest.score(columns).tolist()
+
+    monkeypatch.setattr(LeafMasks, "MAX_BYTES", 100)
+    assert LeafMasks.if_small(forest) is forest
