@@ -11,6 +11,7 @@ from sensorlake.functions.keys import has_key
 from sensorlake.functions.times import HOUR, period_start
 from sensorlake.functions.values import finite, is_finite
 from sensorlake.operators.series import SERIES
+from sensorlake.primitives.groups import by_group_size
 from sensorlake.primitives.relational import named
 
 GOLD_KEYS = ("event_date", "site", "metric")
@@ -78,11 +79,14 @@ def hit_summary(hits: DataFrame) -> DataFrame:
 def hourly_device_kpis(silver: DataFrame) -> DataFrame:
     """KPIs per series and hour, with the hour's last finite value (the smallest among ties)."""
     recency = F.when(is_finite(), F.struct("event_ts", -F.col("value")))
-    return (
-        silver.where(has_key())
-        .groupBy(*SERIES, period_start("event_ts", HOUR).alias("hour_start"))
-        .agg(*counts(), *value_range(), F.max_by("value", recency).alias("last_value"))
-    )
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy(*SERIES, period_start("event_ts", HOUR).alias("hour_start"))
+        return hours.agg(*counts(), *value_range(), F.max_by("value", recency).alias("last_value"))
+
+    # Picking the last value makes Spark sort all that a task reads. So ordinary series go to
+    # bounded tasks first, and only those too long for one are reduced where they are read.
+    return by_group_size(silver.where(has_key()), SERIES, small=summarise, large=summarise)
 
 
 def kpi_rollup(silver: DataFrame) -> DataFrame:

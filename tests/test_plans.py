@@ -12,7 +12,8 @@ from sensorlake.queries.capture import Capture
 from sensorlake.queries.index import queries_by_name
 from sensorlake.sources import lake
 from sensorlake.sources.models import load_model
-from tests.building import TODAY, reading, silver
+from tests.building import TEMP, TODAY, minute, reading, silver
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -74,3 +75,15 @@ def test_the_daily_count_reads_one_column_of_one_date(spark, at, plan_of):
     plan = plan_of(gold.daily_anomaly_count(lake.read_silver(spark, at("silver")), TODAY))
     assert re.search(r"PartitionFilters: .*= 2024-01-30", plan)
     assert "ReadSchema: struct<is_anomaly:boolean>" in plan
+
+
+def test_hourly_kpis_sort_bounded_tasks_instead_of_whole_splits(spark, plan_of, short_tasks):
+    points, devices = [(1, 70), (2, 3), (2, 2)], [f"d{n}" for n in range(200)]
+    readings = [reading(*point, device) for device in devices for point in points]
+    hourly = gold.hourly_device_kpis(silver(spark, readings))
+    plan = plan_of(hourly)
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)\b", plan, re.MULTILINE) == ["Exchange", "Sort"]
+    tasks = int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1])
+    assert tasks * short_tasks >= len(readings)
+    figures = (3, 1, 2.0, 70.0, 25.0, 2.0)
+    assert_same_rows(hourly, [(device, TEMP, "mill", minute(0), *figures) for device in devices])
