@@ -12,7 +12,7 @@ from sensorlake.queries.capture import Capture
 from sensorlake.queries.index import queries_by_name
 from sensorlake.sources import lake
 from sensorlake.sources.models import load_model
-from tests.building import TEMP, TODAY, minute, reading, silver
+from tests.building import TEMP, TODAY, YESTERDAY, minute, reading, silver, write_capture
 from tests.comparing import assert_same_rows
 
 
@@ -87,3 +87,12 @@ def test_hourly_kpis_sort_bounded_tasks_instead_of_whole_splits(spark, plan_of,
     assert tasks * short_tasks >= len(readings)
     figures = (3, 1, 2.0, 70.0, 25.0, 2.0)
     assert_same_rows(hourly, [(device, TEMP, "mill", minute(0), *figures) for device in devices])
+
+
+def test_filling_the_lake_does_not_shuffle_the_features_again(spark, at, shuffled_writes):
+    readings = [reading(offset, 20) for offset in (-2, -1, 1)]
+    capture = write_capture(at("capture"), silver_readings=readings)
+    found = queries_by_name()["lake_tables_register"](spark, capture)
+    assert shuffled_writes["features"] == [False, False]
+    expected = [("features", YESTERDAY, 2), ("features", TODAY, 1)]
+    assert_same_rows(found.where("table_name = 'features'"), expected)
