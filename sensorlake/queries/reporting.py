@@ -1,5 +1,6 @@
 """Gold tables, SQL access and the scheduled monitors."""
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from sensorlake.plans.features import build_features
 from sensorlake.plans.silver import import_readings
 from sensorlake.plans.training import train_feature_model
 from sensorlake.primitives.relational import join_on, union_all
-from sensorlake.primitives.scratch import materialize
 from sensorlake.queries.capture import AS_OF, Capture
 from sensorlake.sources import catalog, lake
 from sensorlake.sources.models import load_model
@@ -175,18 +175,20 @@ def lake_tables_register(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = capture.silver()
     contents = {
         "silver": silver,
-        "features": materialize(rolling_features(silver)),
-        "gold_aggregates": materialize(gold.kpis(silver)),
-        "gold_anomalies": materialize(load_model(spark, data_dir).hits(silver)),
+        "features": rolling_features(silver),
+        "gold_aggregates": gold.kpis(silver),
+        "gold_anomalies": load_model(spark, data_dir).hits(silver),
     }
     tables = {name: catalog.LAKE_TABLES[name](spark, capture.output(name)) for name in contents}
-    is_last_day = F.col("event_date").eqNullSafe(AS_OF)
 
-    for name, rows in contents.items():
-        tables[name].append(rows.where(~is_last_day))
-    database = capture.register({name: table.path for name, table in tables.items()})
-    for name, rows in contents.items():
-        tables[name].append(rows.where(is_last_day))
+    with ExitStack() as held:
+        last_day = {
+            name: held.enter_context(tables[name].append_all_but(rows, AS_OF, covering=silver))
+            for name, rows in contents.items()
+        }
+        database = capture.register({name: table.path for name, table in tables.items()})
+        for name, rows in last_day.items():
+            tables[name].append(rows)
     catalog.recover_partitions(spark, database, *tables)
 
     requests = ({"name": name, "table": catalog.table_name(database, name)} for name in tables)

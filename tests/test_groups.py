@@ -12,6 +12,7 @@ from sensorlake.primitives import groups as groups_module
 from sensorlake.primitives.frames import with_trailing_frame
 from sensorlake.primitives.groups import SlicedGroups, by_group_size, per_group
 from sensorlake.primitives.quantiles import exact_quantiles, histogram, histogram_around
+from sensorlake.primitives.scratch import materialize
 from tests.building import frame, minute
 from tests.comparing import assert_same_rows
 
@@ -83,6 +84,21 @@ def test_a_linear_recurrence_runs_through_all_slices(rows):
     assert_same_rows(per_group(rows, ["key"], "ts", compute), expected)
 
 
+def test_a_linear_recurrence_shuffles_its_slices_once(rows, monkeypatch, capsys):
+    sliced = SlicedGroups.of(rows, ("key",), "ts")
+    sliced = sliced.with_rows(materialize(sliced.rows))
+    shuffles = []
+
+    def watched(part):
+        part.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange"))
+        return materialize(part)
+
+    monkeypatch.setattr(groups_module, "materialize", watched)
+    sliced.with_linear_recurrence("level", F.col("value"), F.lit(0.99))
+    assert shuffles[0] == 1
+
+
 def test_no_slice_exceeds_the_limit_despite_bursts_and_copies(spark, rows, small_tasks):
     copies = frame(spark, [ROWS[5]] * 300, SCHEMA)
     sliced = SlicedGroups.of(rows.union(copies), ("key",), "ts", {"value": F.min("value")})

@@ -1,8 +1,11 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sensorlake.operators import gold
 from sensorlake.operators.dedup import first_arrivals
@@ -10,7 +13,7 @@ from sensorlake.operators.features import rolling_features
 from sensorlake.operators.ingest import keyed_readings
 from sensorlake.queries.capture import Capture
 from sensorlake.queries.index import queries_by_name
-from sensorlake.sources import lake
+from sensorlake.sources import catalog, lake
 from sensorlake.sources.models import load_model
 from tests.building import TEMP, TODAY, YESTERDAY, minute, reading, silver, write_capture
 from tests.comparing import assert_same_rows
@@ -96,3 +99,45 @@ def test_filling_the_lake_does_not_shuffle_the_features_again(spark, at, shuffle
     assert shuffled_writes["features"] == [False, False]
     expected = [("features", YESTERDAY, 2), ("features", TODAY, 1)]
     assert_same_rows(found.where("table_name = 'features'"), expected)
+
+
+def test_filling_the_lake_writes_earlier_features_once(spark, at, monkeypatch):
+    feature_files, registered_dates, register = {}, {}, Capture.register
+
+    def watched(write):
+        def counted(writer, path, **options):
+            write(writer, path, **options)
+            for file in Path(path.removeprefix("file:")).rglob("*.parquet"):
+                if "ema" in pq.read_schema(file).names:
+                    feature_files[file.parent.name, file.name] = pq.read_metadata(file).num_rows
+
+        return counted
+
+    def noted(capture, paths):
+        database = register(capture, paths)
+        for name in paths:
+            rows = catalog.read_table(spark, database, name).collect()
+            registered_dates[name] = {row.event_date for row in rows}
+        return database
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
+    monkeypatch.setattr(Capture, "register", noted)
+    earlier, last_day = [reading(-offset, 90) for offset in range(1, 6)], [reading(1, 90)]
+    capture = write_capture(at("capture"), silver_readings=earlier + last_day)
+    found = queries_by_name()["lake_tables_register"](spark, capture)
+
+    assert registered_dates == dict.fromkeys(catalog.LAKE_TABLES, {YESTERDAY})
+    discovered = [(name, TODAY, 1) for name in catalog.LAKE_TABLES]
+    assert_same_rows(found.where(found.event_date == TODAY), discovered)
+    assert sum(feature_files.values()) == len(earlier) + 2 * len(last_day)
+
+
+def test_silver_feeds_the_rows_that_it_does_not_hold_back(spark, at):
+    table = lake.silver_table(spark, at("silver"))
+    feed = table.open_feed()
+    added, last_day = [reading(-1, 20), reading(None, 21)], [reading(1, 22)]
+    with table.append_all_but(silver(spark, added + last_day), TODAY) as waiting:
+        assert_same_rows(waiting.select("value"), [(22.0,)])
+    for stored in (table, feed):
+        assert_same_rows(stored.read().select("value"), [(20.0,), (21.0,)])

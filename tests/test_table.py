@@ -47,6 +47,19 @@ def test_append_missing_completes_a_partial_write(table):
         assert_same_rows(table.read(), whole)
 
 
+@pytest.mark.parametrize("layout", [("part",), ("key", "part")])
+@pytest.mark.parametrize("held", ["y /z", None, "absent"])
+def test_a_held_partition_waits_while_the_others_join_the_table(spark, at, layout, held):
+    table = Table(spark, at("table"), SCHEMA, layout)
+    table.append(rows_for(table, ROWS))
+    added = [*ROWS, ("d", 5, "new")]
+    with table.append_all_but(rows_for(table, added), held) as waiting:
+        assert_same_rows(table.read(), [*ROWS, *(row for row in added if row[2] != held)])
+        table.append(waiting)
+    assert_same_rows(table.read(), [*ROWS, *added])
+    assert not any(Path(table.path, table.staging).iterdir())
+
+
 def test_the_finished_tasks_of_a_killed_append_never_surface(table):
     row = ("d", 5, "x")
     left_behind = f"{table.path}/_temporary/0/task_202401300000_0001_m_000000"
